@@ -1,0 +1,44 @@
+-- Distinct residential lots bought per buyer type and year, in ten housing bands,
+-- written as the direct join of buyer rows followed by filtered distinct counts.
+WITH stab AS (
+    SELECT ucbbl FROM rentstab_list WHERE ucbbl IS NOT NULL
+    UNION
+    SELECT ucbbl FROM rentstab_list_v2 WHERE ucbbl IS NOT NULL
+),
+buyer_rows AS (
+    SELECT
+        CASE WHEN contains(p.name, 'LLC') OR contains(p.name, 'CORP') OR contains(p.name, 'INC')
+                  OR contains(p.name, 'BANK') OR contains(p.name, 'ASSOC') OR contains(p.name, 'TRUST')
+             THEN 'corp' ELSE 'person' END AS ptype,
+        CAST(year(m.docdate) AS INTEGER) AS year,
+        l.bbl,
+        pl.unitsres,
+        s.ucbbl IS NOT NULL AS rent_stab
+    FROM deed_parties p
+    JOIN deed_master m ON m.documentid = p.documentid
+    JOIN deed_legals l ON l.documentid = p.documentid
+    LEFT JOIN tax_lots pl ON pl.bbl = l.bbl
+    LEFT JOIN stab s ON s.ucbbl = l.bbl
+    WHERE m.doctype = 'DEED'
+      AND p.partytype = 2
+      AND m.docdate >= DATE '2003-01-01'
+      AND m.docamount > 100
+      AND (NOT contains(p.name, 'TRUSTEE') OR NOT contains(p.name, 'REFEREE')
+           OR NOT contains(p.name, 'WILL AND TESTAMENT'))
+      AND pl.unitsres > 0
+)
+SELECT
+    ptype,
+    year,
+    count(DISTINCT bbl) AS bldg_sales_all_residential,
+    count(DISTINCT bbl) FILTER (WHERE unitsres > 1) AS bldg_sales_2_plus_unit,
+    count(DISTINCT bbl) FILTER (WHERE unitsres > 2) AS bldg_sales_3_plus_unit,
+    count(DISTINCT bbl) FILTER (WHERE unitsres > 3) AS bldg_sales_4_plus_unit,
+    count(DISTINCT bbl) FILTER (WHERE unitsres > 5) AS bldg_sales_6_plus_unit,
+    count(DISTINCT bbl) FILTER (WHERE unitsres <= 5) AS bldg_sales_5_or_less_unit,
+    count(DISTINCT bbl) FILTER (WHERE unitsres >= 3 AND unitsres <= 5) AS bldg_sales_3_to_5_unit,
+    count(DISTINCT bbl) FILTER (WHERE unitsres < 3) AS bldg_sales_2_or_less_unit,
+    count(DISTINCT bbl) FILTER (WHERE unitsres = 1) AS bldg_sales_1_unit,
+    count(DISTINCT bbl) FILTER (WHERE rent_stab) AS bldg_sales_rent_stab
+FROM buyer_rows
+GROUP BY ptype, year
