@@ -195,7 +195,9 @@ def deed_lot_keys(t: PropertyTables, lots: DataFrame, cols, rules: Rules = DEFAU
     map-side before that shuffle.
     """
     d = deed_rollup(t, rules).select("documentid", *cols)
-    keys = _legal_lots(t).join(d, "documentid").select(*cols, "bbl").distinct()
+    keep_doc = any(isinstance(c, str) and c == "documentid" for c in cols)
+    names = d.columns if keep_doc else [c for c in d.columns if c != "documentid"]
+    keys = _legal_lots(t).join(d, "documentid").select(*names, "bbl").distinct()
     return keys.join(lots, "bbl")
 
 

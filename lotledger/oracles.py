@@ -1,0 +1,13 @@
+"""Reference SQL (DuckDB dialect) for every query whose result SQL can state.
+
+Used by the test suite to compare each Spark job with an independent
+statement of its result over the same tables.
+"""
+
+from __future__ import annotations
+
+from lotledger.plans.reference_sql import ALL_REFERENCE_SQL
+
+
+def oracle_sql_texts() -> dict[str, str]:
+    return {name: sql.strip() for name, sql in ALL_REFERENCE_SQL.items()}
