@@ -27,6 +27,11 @@ FALSE_EASTING_FT = 984250.0
 FALSE_NORTHING_FT = 0.0
 US_SURVEY_FOOT_M = 0.304800609601219
 
+# Output precision of projected coordinates, in decimal places of a foot
+# (0.001 ft is 0.3 mm, far finer than any lot position).  Rounding also makes
+# results independent of the last-bit differences between math libraries.
+FEET_DECIMALS = 3
+
 
 def _constants():
     f = 1.0 / GRS80_INV_F
@@ -50,8 +55,9 @@ def _constants():
 _E, _N, _AF, _RHO0 = _constants()
 
 
-def lcc_x_y(lat, lon) -> tuple[Column, Column]:
-    """State-plane (x, y) in US survey feet for latitude/longitude columns in degrees."""
+def lcc_x_y(lat, lon, decimals: int | None = FEET_DECIMALS) -> tuple[Column, Column]:
+    """State-plane (x, y) in US survey feet for latitude/longitude columns in degrees,
+    rounded to ``decimals`` places (``None`` keeps full precision)."""
     lat = F.col(lat) if isinstance(lat, str) else lat
     lon = F.col(lon) if isinstance(lon, str) else lon
     phi = F.radians(lat)
@@ -61,6 +67,8 @@ def lcc_x_y(lat, lon) -> tuple[Column, Column]:
     theta = (F.radians(lon) - math.radians(ORIGIN_LON)) * _N
     x = F.lit(FALSE_EASTING_FT) + rho * F.sin(theta) / US_SURVEY_FOOT_M
     y = F.lit(FALSE_NORTHING_FT) + (F.lit(_RHO0) - rho * F.cos(theta)) / US_SURVEY_FOOT_M
+    if decimals is not None:
+        x, y = F.round(x, decimals), F.round(y, decimals)
     return x, y
 
 

@@ -87,7 +87,7 @@ def project_geometry(df: DataFrame, to_srid: int = STATE_PLANE_SRID) -> DataFram
     """Geometry in state-plane feet: 2263 passes unchanged, 4326 is projected
     vertex by vertex inside ``transform``, other SRIDs raise at run time."""
     def proj(v):
-        px, py = lcc_x_y(v["y"], v["x"])
+        px, py = lcc_x_y(v["y"], v["x"], decimals=None)
         return F.struct(px.alias("x"), py.alias("y"))
 
     projected = F.transform("geometry", lambda poly: F.transform(

@@ -1,0 +1,46 @@
+"""Comparing a Spark result with the rows of a DuckDB query over the same Parquet tables."""
+
+from __future__ import annotations
+
+import decimal
+import math
+import os
+
+import duckdb
+
+
+def duckdb_over(folder: str):
+    con = duckdb.connect()
+    for f in sorted(os.listdir(folder)):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{folder}/{f}')")
+    return con
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return "nan" if math.isnan(v) else round(v, 6)
+    if isinstance(v, decimal.Decimal):
+        return float(v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def normalized(rows):
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+
+
+def assert_same(df, con, sql):
+    rel = con.execute(sql)
+    cols = [d[0] for d in rel.description]
+    expected = normalized(rel.fetchall())
+    assert df.columns == cols
+    got = normalized(df.collect())
+    assert len(got) == len(expected)
+    if got != expected:
+        missing = [r for r in expected if r not in set(got)][:3]
+        extra = [r for r in got if r not in set(expected)][:3]
+        raise AssertionError(f"rows differ; expected but missing {missing}; unexpected {extra}")
