@@ -119,10 +119,19 @@ def buyer_fanout(t: PropertyTables, lots: DataFrame, rules: Rules = DEFAULT_RULE
 
 
 def buyer_doc_years(t: PropertyTables, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Distinct (documentid, ptype, year) of kept buyers and qualifying master rows."""
-    buyers = qualifying_buyers(t, rules).select("documentid", "ptype").distinct()
-    years = qualifying_deeds(t, rules).select("documentid", sale_year("docdate").alias("year")).distinct()
-    return buyers.join(years, "documentid")
+    """Distinct (documentid, ptype, year) of kept buyers and qualifying master rows.
+
+    Both sides are reduced per ``documentid`` (a document has at most two buyer
+    types and a handful of master rows), so they come out hash-partitioned on
+    the join key and the join, and the later join with legal rows, add no
+    shuffle of their own; the sets are exploded after the join.
+    """
+    buyers = qualifying_buyers(t, rules).groupBy("documentid").agg(F.collect_set("ptype").alias("_ptypes"))
+    years = (qualifying_deeds(t, rules).groupBy("documentid")
+             .agg(F.collect_set(sale_year("docdate")).alias("_years")))
+    j = buyers.join(years, "documentid")
+    return (j.select("documentid", F.explode("_ptypes").alias("ptype"), "_years")
+            .select("documentid", "ptype", F.explode("_years").alias("year")))
 
 
 def buyer_lot_years(t: PropertyTables, lots: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -137,8 +146,8 @@ def buyer_lot_years(t: PropertyTables, lots: DataFrame, rules: Rules = DEFAULT_R
 
 def buyer_name_lots(t: PropertyTables, lots: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Distinct (name, ptype, documentid, bbl) of kept buyers on qualifying deeds, in-scope lots."""
-    buyers = qualifying_buyers(t, rules).distinct()
-    docs = qualifying_deeds(t, rules).select("documentid").distinct()
+    buyers = qualifying_buyers(t, rules)
+    docs = qualifying_deeds(t, rules).groupBy("documentid").agg(F.count(F.lit(1)).alias("_rows")).drop("_rows")
     keys = (_legal_lots(t).join(buyers.join(docs, "documentid"), "documentid")
             .select("name", "ptype", "documentid", "bbl").distinct())
     return keys.join(lots.select("bbl"), "bbl")
