@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lotledger.functions.projection import DEGREES_SRID, STATE_PLANE_SRID, lcc_x_y
 from lotledger.sources.schemas import ZIP_SHAPES
@@ -29,18 +30,26 @@ def read_boundaries(spark: SparkSession, path: str, fmt: str = "parquet", srid:
         return spark.read.schema(ZIP_SHAPES).parquet(path)
     if fmt != "geojson":
         raise ValueError(f"unsupported boundary format {fmt!r}")
-    raw = spark.read.option("multiLine", True).json(path)
+    # Coordinates are read as raw JSON text and parsed by geometry type, since
+    # Polygon and MultiPolygon nest to different depths.
+    schema = T.StructType([T.StructField("features", T.ArrayType(T.StructType([
+        T.StructField("properties", T.MapType(T.StringType(), T.StringType())),
+        T.StructField("geometry", T.StructType([T.StructField("type", T.StringType()),
+                                                T.StructField("coordinates", T.StringType())])),
+    ])))])
+    raw = spark.read.option("multiLine", True).schema(schema).json(path)
     feats = raw.select(F.posexplode("features").alias("pos", "f"))
     g = F.col("f.geometry")
-    coords = F.when(g["type"] == "Polygon", F.array(g["coordinates"])).otherwise(g["coordinates"])
-    nested = F.transform(coords, lambda poly: F.transform(poly, lambda ring: F.transform(
-        ring, lambda p: F.struct(p[0].cast("double").alias("x"), p[1].cast("double").alias("y")))))
+    poly = F.from_json(g["coordinates"], "array<array<array<double>>>")
+    multi = F.from_json(g["coordinates"], "array<array<array<array<double>>>>")
+    coords = F.when(g["type"] == "Polygon", F.array(poly)).otherwise(multi)
+    nested = F.transform(coords, lambda p: F.transform(p, lambda ring: F.transform(
+        ring, lambda v: F.struct(v[0].alias("x"), v[1].alias("y")))))
     props = F.col("f.properties")
-    prop_names = raw.schema["features"].dataType.elementType["properties"].dataType.fieldNames()
-    fid = props["feature_id"].cast("int") if "feature_id" in prop_names else F.col("pos").cast("int")
-    return feats.select(fid.alias("feature_id"), props["zipcode"].cast("string").alias("zipcode"),
-                        F.lit(None).cast("string").alias("po_name"),
-                        F.lit(None).cast("double").alias("shape_area"),
+    fid = F.coalesce(props["feature_id"].cast("int"), F.col("pos").cast("int"))
+    return feats.select(fid.alias("feature_id"), props["zipcode"].alias("zipcode"),
+                        props["po_name"].alias("po_name"),
+                        props["shape_area"].cast("double").alias("shape_area"),
                         nested.alias("geometry"),
                         F.lit(srid if srid is not None else DEGREES_SRID).alias("srid"))
 
