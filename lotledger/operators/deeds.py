@@ -38,7 +38,9 @@ from lotledger.functions.predicates import (
     owner_type,
     sale_year,
 )
+from lotledger.operators.aggregates import deed_date
 from lotledger.operators.filters import filter_amount, filter_doctype, filter_since
+from lotledger.operators.joins import join_legals, join_lots, join_parties_master
 from lotledger.operators.lots import lot_attributes
 from lotledger.rules import DEFAULT_RULES, Rules
 from lotledger.sources.tables import PropertyTables
@@ -85,7 +87,7 @@ def owner_type_labels(t: PropertyTables, rules: Rules = DEFAULT_RULES) -> DataFr
 def deed_dates(t: PropertyTables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per document: latest qualifying date, qualifying master rows, distinct years."""
     return (qualifying_deeds(t, rules).groupBy("documentid").agg(
-        F.max("docdate").alias("date"),
+        deed_date("docdate").alias("date"),
         F.count(F.lit(1)).alias("master_rows"),
         F.count_distinct(sale_year("docdate")).alias("years")))
 
@@ -105,8 +107,8 @@ def party_lot_rows(t: PropertyTables, rules: Rules = DEFAULT_RULES) -> DataFrame
     masters = qualifying_deeds(t, rules).select("documentid", "docdate")
     legals = t.deed_legals.select("documentid", "bbl")
     lots = t.tax_lots.select("bbl", "unitsres", "zipcode")
-    rows = buyers.join(masters, "documentid").join(legals, "documentid")
-    return (rows.join(lots, "bbl", "left")
+    rows = join_legals(join_parties_master(buyers, masters), legals)
+    return (join_lots(rows, lots, "left")
             .select("documentid", "ptype", "docdate", "bbl", "unitsres", "zipcode"))
 
 
@@ -114,8 +116,8 @@ def buyer_fanout(t: PropertyTables, lots: DataFrame, rules: Rules = DEFAULT_RULE
     """Buyer rows restricted to the lots of ``lots`` (inner join), repeats kept."""
     buyers = qualifying_buyers(t, rules).select("documentid", "ptype")
     masters = qualifying_deeds(t, rules).select("documentid", "docdate")
-    rows = buyers.join(masters, "documentid").join(_legal_lots(t), "documentid")
-    return rows.join(lots, "bbl")
+    rows = join_legals(join_parties_master(buyers, masters), _legal_lots(t))
+    return join_lots(rows, lots, "inner")
 
 
 def buyer_doc_years(t: PropertyTables, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -168,7 +170,7 @@ def deed_rollup(t: PropertyTables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     kw = rules.corp_keywords
     check_rollup_keywords(kw)
     masters = qualifying_deeds(t, rules).groupBy("documentid").agg(
-        F.max("docdate").alias("date"), F.count(F.lit(1)).alias("master_rows"))
+        deed_date("docdate").alias("date"), F.count(F.lit(1)).alias("master_rows"))
     is_seller = F.col("partytype") == rules.seller_role
     is_buyer = F.col("partytype") == rules.buyer_role
     parties = kept_parties(t, rules).withColumn("mask", keyword_mask("name", kw))
@@ -229,7 +231,7 @@ def combined_deeds(t: PropertyTables, rules: Rules = DEFAULT_RULES, min_units: i
     by joining parties to lots.
     """
     masters = qualifying_deeds(t, rules).groupBy("documentid").agg(
-        F.max("docdate").alias("date"), F.count(F.lit(1)).alias("master_rows"))
+        deed_date("docdate").alias("date"), F.count(F.lit(1)).alias("master_rows"))
     parties = kept_parties(t, rules).groupBy("documentid").agg(
         F.count(F.lit(1)).alias("party_rows"),
         F.collect_list(F.when(F.col("partytype") == rules.seller_role, F.col("name"))).alias("sellers"),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.predicates import ratio
+from lotledger.operators.joins import join_contacts, join_registered_lots
 from lotledger.sources.tables import PropertyTables
 
 CORPORATE_OWNER = "CorporateOwner"
@@ -30,7 +31,7 @@ def corporate_owner_counts(t: PropertyTables) -> DataFrame:
     """Per registered ``bbl`` (NULL one group): named corporate-owner contacts,
     counted once per joined contact row."""
     regs = t.bldg_registrations.select("registrationid", "bbl")
-    joined = regs.join(corporate_contacts_per_registration(t), "registrationid", "left")
+    joined = join_contacts(regs, corporate_contacts_per_registration(t))
     return (joined.groupBy("bbl")
             .agg(F.coalesce(F.sum("corp_contacts"), F.lit(0)).cast("bigint").alias("corpowners")))
 
@@ -38,7 +39,7 @@ def corporate_owner_counts(t: PropertyTables) -> DataFrame:
 def _registered_lots(t: PropertyTables) -> DataFrame:
     owners = corporate_owner_counts(t).filter(F.col("bbl").isNotNull())
     lots = t.tax_lots.select("bbl", "unitsres", "zipcode")
-    return (lots.join(owners, "bbl")
+    return (join_registered_lots(lots, owners)
             .select("bbl", "unitsres", (F.col("corpowners") > 0).alias("corporate"), "zipcode"))
 
 

@@ -14,6 +14,7 @@ from lotledger.functions.predicates import sale_timestamp, sale_year
 from lotledger.operators.bands import ALL_BANDS, count_lots_by_band
 from lotledger.operators.deeds import combined_deeds, deed_lot_keys, deed_rollup
 from lotledger.operators.filters import filter_type_changed
+from lotledger.operators.joins import join_zip_stock
 from lotledger.operators.lots import lot_attributes, zip_stock
 from lotledger.rules import DEFAULT_RULES, INTENDED, Rules
 from lotledger.sources.tables import PropertyTables
@@ -54,7 +55,7 @@ def person_to_corp_by_zip(t: PropertyTables, rules: Rules = DEFAULT_RULES, min_u
     keys = deed_lot_keys(t, lots, [sale_year("date").alias("year"), "person_to_corp"], rules)
     per_lot = keys.groupBy("year", "zipcode", "bbl").agg(F.bool_or("person_to_corp").alias("p2c"))
     counts = per_lot.groupBy("year", "zipcode").agg(F.count_if("p2c").alias("person_to_corp_sales"))
-    return (counts.join(zip_stock(t, min_units), "zipcode", "left")
+    return (join_zip_stock(counts, zip_stock(t, min_units))
             .select("year", "zipcode", "person_to_corp_sales", "res_bldgs"))
 
 
