@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.predicates import sale_timestamp, sale_year
 from lotledger.operators.bands import ALL_BANDS, count_lots_by_band
-from lotledger.operators.deeds import combined_deeds, deed_lot_keys, deed_rollup
+from lotledger.operators.deeds import deed_lot_keys, deed_rollup
 from lotledger.operators.filters import filter_type_changed
 from lotledger.operators.joins import join_zip_stock
 from lotledger.operators.lots import lot_attributes, zip_stock
@@ -104,16 +104,3 @@ def repeat_sale_lots(t: PropertyTables, rules: Rules = DEFAULT_RULES, min_units:
                 F.count_if(F.col("buyertype") == "corp").alias("corp_buys"))
             .filter(F.col("sales") >= 2))
 
-
-__all__ = [
-    "combined_deeds",
-    "person_to_corp_by_zip",
-    "person_to_corp_by_zip_intended",
-    "portfolio_deeds_by_year",
-    "repeat_sale_lots",
-    "sales_by_transition",
-    "sales_by_transition_intended",
-    "transition_matrix_by_year",
-    "transition_points",
-    "transition_points_intended",
-]

@@ -10,9 +10,8 @@ from lotledger.sources.tables import PropertyTables
 
 
 def read_sql_text(spark: SparkSession, path: str) -> str:
-    """Read a query file from any Hadoop-visible path."""
-    lines = spark.sparkContext.textFile(path, 1).collect()
-    return "\n".join(lines)
+    """Read a query file (a few lines of text) from any Hadoop-visible path."""
+    return spark.read.text(path, wholetext=True).first()[0]
 
 
 def run_sql(spark: SparkSession, tables: PropertyTables, text: str, args: Mapping | None = None) -> DataFrame:
