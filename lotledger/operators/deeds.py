@@ -259,11 +259,15 @@ def deed_lot_rows(t: PropertyTables, rules: Rules = DEFAULT_RULES, min_units: in
     both side labels and the lot's units.  The repeats come from counts per
     (deed, lot) expanded with ``sequence``, not from the party x lot product."""
     lots = lot_attributes(t, min_units).select("bbl", "unitsres")
-    per_lot = (_legal_lots(t).groupBy("documentid", "bbl").agg(F.count(F.lit(1)).alias("legal_rows")))
     d = deed_rollup(t, rules).select("documentid", "date", "sellertype", "buyertype",
                                      "party_rows", "master_rows")
+    # Legal rows are counted per (deed, lot) after the documentid join, which
+    # leaves them partitioned by documentid, so the count needs no new shuffle.
+    per_lot = (_legal_lots(t).join(d, "documentid")
+               .groupBy("documentid", "bbl", "date", "sellertype", "buyertype", "party_rows", "master_rows")
+               .agg(F.count(F.lit(1)).alias("legal_rows")))
     reps = (F.col("party_rows") * F.col("master_rows") * F.col("legal_rows")).cast("int")
-    rows = per_lot.join(d, "documentid").join(lots, "bbl")
+    rows = per_lot.join(lots, "bbl")
     return (rows.select("documentid", "bbl", "date", "sellertype", "buyertype", "unitsres",
                         F.explode(F.sequence(F.lit(1), reps)).alias("_rep"))
             .drop("_rep"))

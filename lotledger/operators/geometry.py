@@ -161,12 +161,11 @@ def simplify_boundaries(t: PropertyTables, keep: float = 0.0025, min_ring_vertic
                                      F.bool_or(F.col("_rank") <= min_ring_vertices).alias("_pin"))
              .join(degree, ["x", "y"]))
     coord = coord.withColumn("_pin", F.col("_pin") | (F.col("_degree") > 2))
-    # One global threshold: a one-row aggregate, joined on a constant key.
+    # One global threshold, as a scalar subquery: Spark evaluates the
+    # distributed percentile once and uses it as a constant in the filter.
     threshold = (coord.filter(~F.col("_pin"))
-                 .agg(F.percentile_approx("score", F.lit(1.0 - keep), F.lit(10000)).alias("_thr"))
-                 .withColumn("_k", F.lit(1)))
-    coord = coord.withColumn("_k", F.lit(1)).join(F.broadcast(threshold), "_k", "left")
-    keep_flag = F.col("_pin") | (F.col("_thr").isNotNull() & (F.col("score") >= F.col("_thr")))
+                 .agg(F.percentile_approx("score", F.lit(1.0 - keep), F.lit(10000))).scalar())
+    keep_flag = F.col("_pin") | F.coalesce(F.col("score") >= threshold, F.lit(False))
     kept_coords = coord.filter(keep_flag).select("x", "y")
     kept = v.join(kept_coords, ["x", "y"], "left_semi")
     # Close each ring by repeating its first kept vertex after the last.
