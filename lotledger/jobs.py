@@ -211,6 +211,10 @@ def top_corporate_buyers(spark, source) -> DataFrame:
     return _buyers.top_corporate_buyers(_t(spark, source))
 
 
+def corporate_buyer_concentration(spark, source) -> DataFrame:
+    return _buyers.corporate_buyer_concentration(_t(spark, source))
+
+
 def sale_points_projected(spark, source) -> DataFrame:
     return _buyers.sale_points_projected(_t(spark, source))
 

@@ -16,6 +16,8 @@ from lotledger.operators.deeds import (
     buyer_fanout,
     buyer_lot_years,
     buyer_name_lots,
+    qualifying_buyers,
+    qualifying_deeds,
 )
 from lotledger.operators.lots import lot_attributes
 from lotledger.rules import DEFAULT_RULES, INTENDED, STUDY_ZIPCODES, Rules
@@ -145,3 +147,31 @@ def sale_points_projected(t: PropertyTables, rules: Rules = DEFAULT_RULES) -> Da
     """``sale_points`` with state-plane ``x, y`` of each event's lot."""
     x, y = lcc_x_y("latitude", "longitude")
     return sale_points(t, rules).select("*", x.alias("x"), y.alias("y"))
+
+
+def corporate_buyer_concentration(t: PropertyTables, k: int = 10, rules: Rules = DEFAULT_RULES,
+                                  min_units: int = 3) -> DataFrame:
+    """Per year: lots of ``min_units``+ units with a corporate buyer, the lots bought by
+    that year's ``k`` largest corporate buyer names, and the share they take.
+
+    Names are ranked per year by distinct lots, ties by name in binary order.
+    The per-year ranking filters ``row_number() <= k``, which Spark applies
+    as a partial limit per task before the shuffle, so a year's names never
+    all land in one task.
+    """
+    lots = lot_attributes(t, min_units=min_units).select("bbl")
+    buyers = qualifying_buyers(t, rules).filter(F.col("ptype") == "corp").select("documentid", "name")
+    years = (qualifying_deeds(t, rules).groupBy("documentid")
+             .agg(F.collect_set(sale_year("docdate")).alias("_years")))
+    per_doc = buyers.join(years, "documentid").select("documentid", "name", F.explode("_years").alias("year"))
+    keys = (per_doc.join(t.deed_legals.select("documentid", "bbl").filter(F.col("bbl").isNotNull()), "documentid")
+            .select("year", "name", "bbl").distinct().join(lots, "bbl"))
+    per_name = keys.groupBy("year", "name").agg(F.count(F.lit(1)).alias("lots"))
+    rank = F.row_number().over(Window.partitionBy("year").orderBy(F.desc("lots"), F.asc("name")))
+    top = per_name.withColumn("_rank", rank).filter(F.col("_rank") <= k).select("year", "name")
+    top_lots = (keys.join(top, ["year", "name"]).select("year", "bbl").distinct()
+                .groupBy("year").agg(F.count(F.lit(1)).alias("top_lots")))
+    corp_lots = keys.select("year", "bbl").distinct().groupBy("year").agg(F.count(F.lit(1)).alias("corp_lots"))
+    return (corp_lots.join(top_lots, "year")
+            .select("year", "corp_lots", "top_lots", ratio("top_lots", "corp_lots").alias("top_share")))
+
