@@ -227,6 +227,14 @@ def repeat_sale_lots(spark, source) -> DataFrame:
     return _trans.repeat_sale_lots(_t(spark, source))
 
 
+def stabilized_units_bought_by_corp(spark, source) -> DataFrame:
+    return _buyers.stabilized_units_bought_by_corp(_t(spark, source))
+
+
+def owner_tenure_by_lot(spark, source) -> DataFrame:
+    return _trans.owner_tenure_by_lot(_t(spark, source))
+
+
 def latest_document_versions(spark, source) -> DataFrame:
     return _incr.latest_document_versions(_t(spark, source, "deed_master"))
 

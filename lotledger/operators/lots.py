@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -52,6 +53,36 @@ def stabilized_keys(t: PropertyTables) -> DataFrame:
             .filter(F.col("ucbbl").isNotNull()).distinct())
 
 
+_UNIT_YEAR = re.compile(r"^uc(\d{4})$")
+
+
+def stabilized_units(t: PropertyTables) -> DataFrame:
+    """Rent-stabilized units per lot and list year: ``bbl, year, units``.
+
+    Both lists carry one unit-count column per year (``ucYYYY``); they are
+    unpivoted to long rows (a JVM-side ``Expand``, no shuffle), NULL counts
+    dropped, and a lot listed more than once for a year keeps its largest
+    count.  The year columns are read from the schemas, so a list that gains
+    a year needs no code change.
+    """
+    parts = []
+    for lst in (t.rentstab_list, t.rentstab_list_v2):
+        years = [c for c in lst.columns if _UNIT_YEAR.match(c)]
+        if not years:
+            continue
+        long = lst.select("ucbbl", *[F.col(c).cast("int") for c in years]).unpivot(
+            "ucbbl", years, "_col", "units")
+        parts.append(long.select(
+            F.col("ucbbl").alias("bbl"),
+            F.regexp_extract("_col", _UNIT_YEAR.pattern, 1).cast("int").alias("year"),
+            "units"))
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return (rows.filter(F.col("bbl").isNotNull() & F.col("units").isNotNull())
+            .groupBy("bbl", "year").agg(F.max("units").alias("units")))
+
+
 def flag_stabilized(df: DataFrame, stabilized: DataFrame, key: str = "bbl") -> DataFrame:
     """Add ``rent_stab``: the row's lot is on either list.  Rows are never repeated
     because ``stabilized`` has distinct keys."""

@@ -19,7 +19,7 @@ from lotledger.operators.deeds import (
     qualifying_buyers,
     qualifying_deeds,
 )
-from lotledger.operators.lots import lot_attributes
+from lotledger.operators.lots import lot_attributes, stabilized_units
 from lotledger.rules import DEFAULT_RULES, INTENDED, STUDY_ZIPCODES, Rules
 from lotledger.sources.tables import PropertyTables
 
@@ -116,6 +116,30 @@ def rent_stab_corp_purchases_by_zip(t: PropertyTables, rules: Rules = DEFAULT_RU
                  F.count_if("corp").alias("corp_rent_stab_sales")))
 
 
+def stabilized_units_bought_by_corp(t: PropertyTables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per sale year: rent-stabilized units on residential lots bought, and on those
+    with a corporate buyer, weighting each lot by its stabilized units that year.
+
+    A lot counts in a year when it was bought on a qualifying deed that year
+    and a list gives it a unit count for that same year; it is corporate when
+    any kept buyer that year is.  Years the lists do not cover have no row.
+    Both sides of the join are unique on ``(bbl, year)``, so no lot or year
+    can skew it.
+    """
+    lots = lot_attributes(t, min_units=1).select("bbl")
+    per_lot = (buyer_lot_years(t, lots, rules).groupBy("year", "bbl")
+               .agg(F.bool_or(F.col("ptype") == "corp").alias("corp")))
+    rows = per_lot.join(stabilized_units(t), ["bbl", "year"])
+    corp_units = F.sum(F.when(F.col("corp"), F.col("units")).otherwise(0))
+    agg = rows.groupBy("year").agg(
+        F.count(F.lit(1)).alias("stab_lots"),
+        F.sum("units").alias("stab_units"),
+        F.count_if("corp").alias("corp_stab_lots"),
+        corp_units.alias("corp_stab_units"))
+    return agg.select("year", "stab_lots", "stab_units", "corp_stab_lots", "corp_stab_units",
+                      ratio("corp_stab_units", "stab_units").alias("corp_unit_share"))
+
+
 def top_corporate_buyers(t: PropertyTables, k: int = 100, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The ``k`` corporate buyer names with the most distinct residential lots.
 

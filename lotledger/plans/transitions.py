@@ -7,12 +7,12 @@ qualifying master rows falls in the year of its latest date only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.predicates import sale_timestamp, sale_year
 from lotledger.operators.bands import ALL_BANDS, count_lots_by_band
-from lotledger.operators.deeds import deed_lot_keys, deed_rollup
+from lotledger.operators.deeds import deed_lot_keys, deed_rollup, lot_sale_history
 from lotledger.operators.filters import filter_type_changed
 from lotledger.operators.joins import join_zip_stock
 from lotledger.operators.lots import lot_attributes, zip_stock
@@ -104,3 +104,40 @@ def repeat_sale_lots(t: PropertyTables, rules: Rules = DEFAULT_RULES, min_units:
                 F.count_if(F.col("buyertype") == "corp").alias("corp_buys"))
             .filter(F.col("sales") >= 2))
 
+
+
+def owner_tenure_by_lot(t: PropertyTables, rules: Rules = DEFAULT_RULES, min_units: int = 1) -> DataFrame:
+    """Per residential lot, each combined deed with the deed before it on that lot.
+
+    Columns: ``bbl, documentid, date, sellertype, buyertype, prev_documentid,
+    prev_date, prev_buyertype, days_held``.  Deeds on a lot are ordered by
+    date, then ``documentid``; ``prev_buyertype`` is the owner type that held
+    the lot until this deed and ``days_held`` the days between the two
+    recordings.  A lot's first deed has NULL for the ``prev_`` columns.
+
+    The predecessor is found in two levels so that no single lot lands whole in
+    one window partition: first within each (lot, day), then, for the first
+    deed of a day, from the last deed of the lot's previous day, found by a
+    window over one summary row per (lot, day).  That second window holds at
+    most one row per calendar day of the period, however busy the lot.
+    """
+    h = lot_sale_history(t, rules, min_units)
+    last = F.max(F.struct("documentid", "buyertype"))
+    in_day = Window.partitionBy("bbl", "date").orderBy("documentid")
+    rows = h.select("*", F.lag(F.struct("documentid", "buyertype")).over(in_day).alias("_same_day"))
+    days = h.groupBy("bbl", "date").agg(last.alias("_last"))
+    by_day = Window.partitionBy("bbl").orderBy("date")
+    prev_day = days.select(
+        "bbl", "date",
+        F.lag("date").over(by_day).alias("_prev_date"),
+        F.lag("_last").over(by_day).alias("_prev_last"))
+    j = rows.join(prev_day, ["bbl", "date"])
+    same = F.col("_same_day").isNotNull()
+    prev_date = F.when(same, F.col("date")).otherwise(F.col("_prev_date"))
+    prev = F.when(same, F.col("_same_day")).otherwise(F.col("_prev_last"))
+    return j.select(
+        "bbl", "documentid", "date", "sellertype", "buyertype",
+        prev.getField("documentid").alias("prev_documentid"),
+        prev_date.alias("prev_date"),
+        prev.getField("buyertype").alias("prev_buyertype"),
+        F.datediff("date", prev_date).alias("days_held"))
