@@ -141,7 +141,7 @@ def buyer_lot_years(t: PropertyTables, lots: DataFrame, rules: Rules = DEFAULT_R
 
     This is the input of every distinct-lot count over buyer rows.
     """
-    keys = (_legal_lots(t).join(buyer_doc_years(t, rules), "documentid")
+    keys = (join_legals(buyer_doc_years(t, rules), _legal_lots(t))
             .select("ptype", "year", "bbl").distinct())
     return keys.join(lots, "bbl")
 
@@ -150,7 +150,7 @@ def buyer_name_lots(t: PropertyTables, lots: DataFrame, rules: Rules = DEFAULT_R
     """Distinct (name, ptype, documentid, bbl) of kept buyers on qualifying deeds, in-scope lots."""
     buyers = qualifying_buyers(t, rules)
     docs = qualifying_deeds(t, rules).groupBy("documentid").agg(F.count(F.lit(1)).alias("_rows")).drop("_rows")
-    keys = (_legal_lots(t).join(buyers.join(docs, "documentid"), "documentid")
+    keys = (join_legals(buyers.join(docs, "documentid"), _legal_lots(t))
             .select("name", "ptype", "documentid", "bbl").distinct())
     return keys.join(lots.select("bbl"), "bbl")
 
@@ -208,7 +208,7 @@ def deed_lot_keys(t: PropertyTables, lots: DataFrame, cols, rules: Rules = DEFAU
     d = deed_rollup(t, rules).select("documentid", *cols)
     keep_doc = any(isinstance(c, str) and c == "documentid" for c in cols)
     names = d.columns if keep_doc else [c for c in d.columns if c != "documentid"]
-    keys = _legal_lots(t).join(d, "documentid").select(*names, "bbl").distinct()
+    keys = join_legals(d, _legal_lots(t)).select(*names, "bbl").distinct()
     return keys.join(lots, "bbl")
 
 
@@ -262,8 +262,9 @@ def deed_lot_rows(t: PropertyTables, rules: Rules = DEFAULT_RULES, min_units: in
     d = deed_rollup(t, rules).select("documentid", "date", "sellertype", "buyertype",
                                      "party_rows", "master_rows")
     # Legal rows are counted per (deed, lot) after the documentid join, which
-    # leaves them partitioned by documentid, so the count needs no new shuffle.
-    per_lot = (_legal_lots(t).join(d, "documentid")
+    # leaves them partitioned by documentid (unless a hot deed was split), so
+    # the count needs no new shuffle.
+    per_lot = (join_legals(d, _legal_lots(t))
                .groupBy("documentid", "bbl", "date", "sellertype", "buyertype", "party_rows", "master_rows")
                .agg(F.count(F.lit(1)).alias("legal_rows")))
     reps = (F.col("party_rows") * F.col("master_rows") * F.col("legal_rows")).cast("int")
@@ -277,5 +278,5 @@ def lot_sale_history(t: PropertyTables, rules: Rules = DEFAULT_RULES, min_units:
     """Distinct (bbl, documentid) of combined deeds with the deed's date and both owner types."""
     lots = lot_attributes(t, min_units).select("bbl")
     d = deed_rollup(t, rules).select("documentid", "date", "sellertype", "buyertype")
-    pairs = _legal_lots(t).join(d, "documentid").dropDuplicates(["bbl", "documentid"])
+    pairs = join_legals(d, _legal_lots(t)).dropDuplicates(["bbl", "documentid"])
     return pairs.join(lots, "bbl").select("bbl", "documentid", "date", "sellertype", "buyertype")

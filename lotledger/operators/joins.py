@@ -8,10 +8,21 @@ join whose skewed partitions adaptive execution can split.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lotledger.operators.lots import flag_stabilized
 
+# Session settings for joins that spread hot keys: a key with more rows than
+# HOT_KEY_ROWS is split over several tasks, and at most MAX_HOT_KEYS such keys
+# are listed (and broadcast); beyond that every key holds few enough rows.
+HOT_KEY_ROWS = "lotledger.hotKeyRows"
+MAX_HOT_KEYS = "lotledger.maxHotKeys"
+DEFAULT_HOT_KEY_ROWS = 2_000_000
+DEFAULT_MAX_HOT_KEYS = 100_000
+
 
 def join_parties_master(parties: DataFrame, master: DataFrame) -> DataFrame:
     """Each party with each master row of its document (inner)."""
@@ -19,8 +30,61 @@ def join_parties_master(parties: DataFrame, master: DataFrame) -> DataFrame:
 
 
 def join_legals(df: DataFrame, legals: DataFrame) -> DataFrame:
-    """Each row with each legal (lot) row of its document: many-to-many, inner."""
-    return df.join(legals, "documentid")
+    """Each row with each legal (lot) row of its document: many-to-many, inner.
+
+    ``df`` holds a few rows per document (a roll-up, or its parties); a
+    document carrying a large share of all legal rows is split over several
+    tasks by the hash of ``bbl`` (see :func:`join_spreading_hot_keys`).
+    Columns are those of ``df.join(legals, "documentid")``.
+    """
+    cols = ["documentid"] + [c for c in df.columns if c != "documentid"] + \
+        [c for c in legals.columns if c != "documentid"]
+    return join_spreading_hot_keys(legals, df, "documentid", ["bbl"]).select(*cols)
+
+
+def hot_keys(rows: DataFrame, key: str, hot_rows: int) -> DataFrame:
+    """Keys of ``rows`` with more than ``hot_rows`` rows, and how many parts to split
+    each into (``_parts``, about ``hot_rows`` rows each).  A count per key with a
+    map-side partial aggregate, so only per-task counts are shuffled."""
+    n = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > hot_rows)
+    return n.select(key, F.ceil(F.col("_n") / hot_rows).cast("int").alias("_parts"))
+
+
+def join_spreading_hot_keys(rows: DataFrame, per_key: DataFrame, key: str,
+                            spread_by: Sequence[str]) -> DataFrame:
+    """Inner join of ``rows`` (many per key) with ``per_key`` (few per key), with hot
+    keys split over several tasks.
+
+    Adaptive execution splits a skewed join partition only when both inputs
+    are plain shuffles; here ``per_key`` is usually an aggregate or a join
+    already partitioned on ``key``, so a key holding a large share of
+    ``rows`` (a portfolio deed with most of the legal rows) would be joined
+    in one task.  Instead, keys with more than ``lotledger.hotKeyRows`` rows
+    are found first; there are at most ``len(rows) / hotKeyRows`` of them,
+    and the list is broadcast only when it has at most ``lotledger.maxHotKeys``
+    entries (otherwise no key is large enough to matter and the plain join is
+    used).  Rows of a hot key get a salt from a hash of ``spread_by`` (stable
+    across task retries); the ``per_key`` rows of a hot key are repeated once
+    per salt.  Other keys keep salt 0, so their rows are not copied.
+
+    Columns are those of ``rows.join(per_key, key)``.
+    """
+    spark = rows.sparkSession
+    hot_rows = int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+    max_keys = int(spark.conf.get(MAX_HOT_KEYS, str(DEFAULT_MAX_HOT_KEYS)))
+    hot = hot_keys(rows, key, hot_rows)
+    found = hot.limit(max_keys + 1).collect()
+    if not found or len(found) > max_keys:
+        return rows.join(per_key, key)
+    listed = F.broadcast(spark.createDataFrame(found, hot.schema))
+    parts = F.coalesce(F.col("_parts"), F.lit(1))
+    salted = (rows.join(listed, key, "left")
+              .withColumn("_salt", F.pmod(F.xxhash64(*spread_by), parts.cast("long")).cast("int"))
+              .drop("_parts"))
+    copies = (per_key.join(listed, key, "left")
+              .withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+              .drop("_parts"))
+    return salted.join(copies, [key, "_salt"]).drop("_salt")
 
 
 def join_lots(df: DataFrame, lots: DataFrame, how: str = "left") -> DataFrame:
@@ -45,6 +109,8 @@ def join_zip_stock(df: DataFrame, stock: DataFrame) -> DataFrame:
 
 __all__ = [
     "flag_stabilized",
+    "hot_keys",
+    "join_spreading_hot_keys",
     "join_contacts",
     "join_legals",
     "join_lots",

@@ -19,6 +19,7 @@ from lotledger.operators.deeds import (
     qualifying_buyers,
     qualifying_deeds,
 )
+from lotledger.operators.joins import join_legals
 from lotledger.operators.lots import lot_attributes, stabilized_units
 from lotledger.rules import DEFAULT_RULES, INTENDED, STUDY_ZIPCODES, Rules
 from lotledger.sources.tables import PropertyTables
@@ -188,7 +189,7 @@ def corporate_buyer_concentration(t: PropertyTables, k: int = 10, rules: Rules =
     years = (qualifying_deeds(t, rules).groupBy("documentid")
              .agg(F.collect_set(sale_year("docdate")).alias("_years")))
     per_doc = buyers.join(years, "documentid").select("documentid", "name", F.explode("_years").alias("year"))
-    keys = (per_doc.join(t.deed_legals.select("documentid", "bbl").filter(F.col("bbl").isNotNull()), "documentid")
+    keys = (join_legals(per_doc, t.deed_legals.select("documentid", "bbl").filter(F.col("bbl").isNotNull()))
             .select("year", "name", "bbl").distinct().join(lots, "bbl"))
     per_name = keys.groupBy("year", "name").agg(F.count(F.lit(1)).alias("lots"))
     rank = F.row_number().over(Window.partitionBy("year").orderBy(F.desc("lots"), F.asc("name")))

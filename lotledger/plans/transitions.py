@@ -14,7 +14,7 @@ from lotledger.functions.predicates import sale_timestamp, sale_year
 from lotledger.operators.bands import ALL_BANDS, count_lots_by_band
 from lotledger.operators.deeds import deed_lot_keys, deed_rollup, lot_sale_history
 from lotledger.operators.filters import filter_type_changed
-from lotledger.operators.joins import join_zip_stock
+from lotledger.operators.joins import join_legals, join_zip_stock
 from lotledger.operators.lots import lot_attributes, zip_stock
 from lotledger.rules import DEFAULT_RULES, INTENDED, Rules
 from lotledger.sources.tables import PropertyTables
@@ -25,7 +25,7 @@ def transition_matrix_by_year(t: PropertyTables, rules: Rules = DEFAULT_RULES) -
     lots = lot_attributes(t, min_units=1, rent_stab=True).select("bbl", "unitsres", "rent_stab")
     d = deed_rollup(t, rules).select("documentid", "sellertype", "buyertype",
                                      sale_year("date").alias("year"))
-    keys = (d.join(t.deed_legals.select("documentid", "bbl").filter(F.col("bbl").isNotNull()), "documentid")
+    keys = (join_legals(d, t.deed_legals.select("documentid", "bbl").filter(F.col("bbl").isNotNull()))
             .select("sellertype", "buyertype", "year", "bbl").distinct())
     return count_lots_by_band(keys.join(lots, "bbl"), ["sellertype", "buyertype", "year"], ALL_BANDS)
 
@@ -72,7 +72,7 @@ def transition_points(t: PropertyTables, rules: Rules = DEFAULT_RULES, min_units
     lots = (lot_attributes(t, min_units=min_units, located=True)
             .select("bbl", "unitsres", "latitude", "longitude"))
     d = deed_rollup(t, rules).filter(F.col("sellertype") != F.col("buyertype"))
-    keys = (d.join(t.deed_legals.select("documentid", "bbl").filter(F.col("bbl").isNotNull()), "documentid")
+    keys = (join_legals(d, t.deed_legals.select("documentid", "bbl").filter(F.col("bbl").isNotNull()))
             .select("sellertype", "buyertype", sale_timestamp("date").alias("date"), "bbl").distinct())
     return keys.join(lots, "bbl").select("sellertype", "buyertype", "date", "bbl", "unitsres",
                                          "latitude", "longitude")
