@@ -104,4 +104,6 @@ class DistinctKeyStore:
             merged = prev.join(touched, self.group_cols, "left_anti").select(*fresh.columns).unionByName(fresh)
         else:
             merged = fresh
-        write_table(merged.coalesce(1), rpath)
+        # Hash-partitioned on the groups; adaptive execution sizes the files, so a
+        # small result stays a few files and a large one is written by many tasks.
+        write_table(merged.repartition(*self.group_cols), rpath)

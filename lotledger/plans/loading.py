@@ -3,9 +3,10 @@
 Each table is checked against its declared schema from the file footers
 alone (no data scan): a missing column, or a column whose stored type cannot
 be read as the declared one, fails the job before anything is written.
-Rows whose key (first column) is NULL go to a quarantine table, the others
-to the loaded table, unchanged.  The report counts come from the written
-tables, whose Parquet footers hold the row counts.
+Rows whose key (first column) is NULL go to the quarantine, the others are
+loaded unchanged; both come from one scan and one write per table.  The
+report counts come from the written tables, whose Parquet footers hold the
+row counts.
 """
 
 from __future__ import annotations
@@ -63,34 +64,49 @@ def read_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
     return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
 
 
+def _split_schema(name: str) -> T.StructType:
+    return T.StructType(SCHEMAS[name].fields + [T.StructField("rejected", T.BooleanType())])
+
+
+def _split(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(_split_schema(name)).parquet(f"{out_dir}/split/{name}")
+
+
+def loaded_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """Rows of ``name`` that were loaded (key present); reads only their partition."""
+    return _split(spark, out_dir, name).filter(~F.col("rejected")).drop("rejected")
+
+
+def quarantined_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """Rows of ``name`` held back because their key is NULL."""
+    return _split(spark, out_dir, name).filter(F.col("rejected")).drop("rejected")
+
+
 def load_property_tables(spark: SparkSession, source: str, out_dir: str, names=TABLE_NAMES) -> DataFrame:
     """Check, split and write every source table; report rows read, rejected and loaded.
 
-    Writes ``{out_dir}/loaded/<table>`` and ``{out_dir}/quarantine/<table>``.
-    A table already committed there (a restarted run) is not written again.
-    Returns ``table_name, rows_read, rows_rejected, rows_loaded,
-    lot_key_repeats`` (the last for ``tax_lots`` only).
+    Each table is read once and written once to ``{out_dir}/split/<table>``,
+    partitioned by ``rejected`` (key NULL), so the loaded rows and the
+    quarantine are two folders of one write; :func:`loaded_table` and
+    :func:`quarantined_table` read them.  A table already committed there (a
+    restarted run) is not written again.  Returns ``table_name, rows_read,
+    rows_rejected, rows_loaded, lot_key_repeats`` (the last for ``tax_lots``
+    only); the counts read only the Parquet footers and folder names.
     """
     frames = {n: read_checked(spark, table_path(source, n), n) for n in names}
     parts = []
     for name, df in frames.items():
-        key = F.col(df.columns[0])
-        loaded_path = f"{out_dir}/loaded/{name}"
-        quarantine_path = f"{out_dir}/quarantine/{name}"
-        if not is_committed(spark, loaded_path):
-            write_table(df.filter(key.isNotNull()), loaded_path)
-        if not is_committed(spark, quarantine_path):
-            write_table(df.filter(key.isNull()), quarantine_path)
-        schema = SCHEMAS[name]
-        loaded = spark.read.schema(schema).parquet(loaded_path).select(F.lit(False).alias("rej"))
-        rejected = spark.read.schema(schema).parquet(quarantine_path).select(F.lit(True).alias("rej"))
-        counts = (loaded.unionByName(rejected).groupBy()
-                  .agg(F.count(F.lit(1)).alias("rows_read"), F.count_if("rej").alias("rows_rejected")))
+        path = f"{out_dir}/split/{name}"
+        if not is_committed(spark, path):
+            write_table(df.withColumn("rejected", F.col(df.columns[0]).isNull()), path,
+                        partition_by=["rejected"])
+        counts = (_split(spark, out_dir, name).groupBy()
+                  .agg(F.count(F.lit(1)).alias("rows_read"), F.count_if("rejected").alias("rows_rejected")))
         parts.append(counts.select(F.lit(name).alias("table_name"), "rows_read", "rows_rejected",
                                    (F.col("rows_read") - F.col("rows_rejected")).alias("rows_loaded")))
     report = reduce(DataFrame.unionByName, parts)
     if "tax_lots" in frames:
-        lots = spark.read.schema(SCHEMAS["tax_lots"]).parquet(f"{out_dir}/loaded/tax_lots")
+        lots = loaded_table(spark, out_dir, "tax_lots")
         repeats = (lots.groupBy("bbl").count().filter(F.col("count") > 1).groupBy()
                    .agg(F.count(F.lit(1)).alias("lot_key_repeats"))
                    .select(F.lit("tax_lots").alias("table_name"), "lot_key_repeats"))
@@ -102,5 +118,4 @@ def load_property_tables(spark: SparkSession, source: str, out_dir: str, names=T
 
 def loaded_tables(spark: SparkSession, out_dir: str, names=TABLE_NAMES) -> PropertyTables:
     """The bundle of tables written by :func:`load_property_tables`."""
-    return PropertyTables(**{n: spark.read.schema(SCHEMAS[n]).parquet(f"{out_dir}/loaded/{n}")
-                             for n in names})
+    return PropertyTables(**{n: loaded_table(spark, out_dir, n) for n in names})

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from lotledger.operators.bands import ALL_BANDS
 from lotledger.plans import buyers
 from lotledger.plans.incremental import IncrementalBuyerSales, latest_document_versions, upsert_document_versions
-from lotledger.plans.loading import SchemaMismatch, check_schema, load_property_tables
+from lotledger.plans.loading import (
+    SchemaMismatch,
+    check_schema,
+    load_property_tables,
+    loaded_table,
+    quarantined_table,
+)
 from lotledger.plans.report_run import REPORT_TABLES, full_report_run
 from lotledger.sources.jdbc import jdbc_options_from_env
 from lotledger.sources.schemas import SCHEMAS
@@ -48,7 +54,9 @@ def test_load_quarantines_rows_without_key(spark, data_dir, scratch):
         assert r.rows_read == raw.count()
         assert r.rows_rejected == raw.filter(F.col(key).isNull()).count()
         assert r.rows_loaded == r.rows_read - r.rows_rejected
-        assert spark.read.parquet(f"{scratch}/quarantine/{name}").count() == r.rows_rejected
+        assert quarantined_table(spark, scratch, name).count() == r.rows_rejected
+        assert loaded_table(spark, scratch, name).filter(F.col(key).isNull()).count() == 0
+        assert loaded_table(spark, scratch, name).count() == r.rows_loaded
     assert report["tax_lots"].lot_key_repeats == 0
     assert report["deed_master"].lot_key_repeats is None
     # A second run over the same folder finds every table committed and reports the same.
