@@ -50,6 +50,20 @@ def hot_keys(rows: DataFrame, key: str, hot_rows: int) -> DataFrame:
     return n.select(key, F.ceil(F.col("_n") / hot_rows).cast("int").alias("_parts"))
 
 
+# Hot keys already found in this process, by the semantic hash of the scanned
+# key column and the settings.  The list only steers where rows go: a stale or
+# missing entry changes task sizes, never the result of the join.
+_HOT_KEY_CACHE: dict[tuple, list] = {}
+
+
+def _found_hot_keys(key_rows: DataFrame, hot: DataFrame, settings: tuple) -> list:
+    """At most ``maxHotKeys + 1`` rows of ``hot`` (the caller checks the bound)."""
+    cache_key = (key_rows.semanticHash(), *settings)
+    if cache_key not in _HOT_KEY_CACHE:
+        _HOT_KEY_CACHE[cache_key] = hot.limit(settings[2] + 1).collect()
+    return _HOT_KEY_CACHE[cache_key]
+
+
 def join_spreading_hot_keys(rows: DataFrame, per_key: DataFrame, key: str,
                             spread_by: Sequence[str]) -> DataFrame:
     """Inner join of ``rows`` (many per key) with ``per_key`` (few per key), with hot
@@ -73,7 +87,7 @@ def join_spreading_hot_keys(rows: DataFrame, per_key: DataFrame, key: str,
     hot_rows = int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
     max_keys = int(spark.conf.get(MAX_HOT_KEYS, str(DEFAULT_MAX_HOT_KEYS)))
     hot = hot_keys(rows, key, hot_rows)
-    found = hot.limit(max_keys + 1).collect()
+    found = _found_hot_keys(rows.select(key), hot, (key, hot_rows, max_keys))
     if not found or len(found) > max_keys:
         return rows.join(per_key, key)
     listed = F.broadcast(spark.createDataFrame(found, hot.schema))
