@@ -235,6 +235,10 @@ def owner_tenure_by_lot(spark, source) -> DataFrame:
     return _trans.owner_tenure_by_lot(_t(spark, source))
 
 
+def holding_period_by_owner_type(spark, source) -> DataFrame:
+    return _trans.holding_period_by_owner_type(_t(spark, source))
+
+
 def latest_document_versions(spark, source) -> DataFrame:
     return _incr.latest_document_versions(_t(spark, source, "deed_master"))
 

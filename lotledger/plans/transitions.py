@@ -141,3 +141,24 @@ def owner_tenure_by_lot(t: PropertyTables, rules: Rules = DEFAULT_RULES, min_uni
         prev_date.alias("prev_date"),
         prev.getField("buyertype").alias("prev_buyertype"),
         F.datediff("date", prev_date).alias("days_held"))
+
+
+def holding_period_by_owner_type(t: PropertyTables, rules: Rules = DEFAULT_RULES, min_units: int = 1,
+                                 quick_days: int = 730, accuracy: int = 10000) -> DataFrame:
+    """Per resale year and owner type that held the lot: how long lots were held.
+
+    Built on :func:`owner_tenure_by_lot`: every deed on a residential lot that
+    has an earlier deed on the same lot is a resale, ``held_by`` is the
+    buyer type of that earlier deed and the holding period is the days
+    between the two.  Columns: ``year, held_by, resales, avg_days_held,
+    median_days_held, quick_resales`` (resales within ``quick_days`` days).
+    The median is ``percentile_approx`` (rank error at most ``1/accuracy`` of
+    the group), a sketch merged across tasks, so no group's values are ever
+    gathered in one place.
+    """
+    held = owner_tenure_by_lot(t, rules, min_units).filter(F.col("prev_documentid").isNotNull())
+    return (held.groupBy(sale_year("date").alias("year"), F.col("prev_buyertype").alias("held_by"))
+            .agg(F.count(F.lit(1)).alias("resales"),
+                 F.avg("days_held").alias("avg_days_held"),
+                 F.percentile_approx("days_held", F.lit(0.5), F.lit(accuracy)).alias("median_days_held"),
+                 F.count_if(F.col("days_held") <= quick_days).alias("quick_resales")))

@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pytest
 
+from lotledger import jobs
 from lotledger.operators import deeds
 from lotledger.operators.lots import stabilized_units
 from lotledger.plans import buyers, transitions
@@ -101,3 +102,27 @@ def test_stabilized_units_bought_by_corp(counted_lists):
         (2017, 1, 2, 0, 0, 0.0),
         (2018, 1, 3, 0, 0, 0.0),
     ]
+
+
+def test_holding_period_by_owner_type_on_sf001(spark, sf001):
+    tenure = [r for r in jobs.owner_tenure_by_lot(spark, sf001).collect() if r.prev_documentid is not None]
+    groups = {}
+    for r in tenure:
+        groups.setdefault((r.date.year, r.prev_buyertype), []).append(r.days_held)
+    got = {(r.year, r.held_by): r for r in jobs.holding_period_by_owner_type(spark, sf001).collect()}
+    assert set(got) == set(groups) and groups
+    for k, days in groups.items():
+        r = got[k]
+        assert r.resales == len(days)
+        assert r.avg_days_held == pytest.approx(sum(days) / len(days))
+        assert r.quick_resales == sum(d <= 730 for d in days)
+        ordered = sorted(days)
+        # Within the sketch's rank error the median is an element near the middle.
+        lo, hi = (len(days) - 1) // 2, len(days) // 2
+        assert r.median_days_held in ordered[max(0, lo - 1):hi + 2]
+
+
+def test_holding_period_counts_only_resales(busy_lot):
+    rows = sorted(tuple(r) for r in transitions.holding_period_by_owner_type(busy_lot).collect())
+    # h2 and h3 follow same-day deeds (held by person, then corp), h4 follows h3 (corp), h5 follows h4 (person).
+    assert rows == [(2014, "corp", 2, 29.5, 0, 2), (2014, "person", 1, 0.0, 0, 1), (2015, "person", 1, 306.0, 306, 1)]
