@@ -42,12 +42,26 @@ def join_legals(df: DataFrame, legals: DataFrame) -> DataFrame:
     return join_spreading_hot_keys(legals, df, "documentid", ["bbl"]).select(*cols)
 
 
-def hot_keys(rows: DataFrame, key: str, hot_rows: int) -> DataFrame:
+def hot_keys(rows: DataFrame, key: str, hot_rows: int, fraction: float = 1.0) -> DataFrame:
     """Keys of ``rows`` with more than ``hot_rows`` rows, and how many parts to split
-    each into (``_parts``, about ``hot_rows`` rows each).  A count per key with a
-    map-side partial aggregate, so only per-task counts are shuffled."""
-    n = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > hot_rows)
-    return n.select(key, F.ceil(F.col("_n") / hot_rows).cast("int").alias("_parts"))
+    each into (``_parts``, about ``hot_rows`` rows each).
+
+    With ``fraction < 1`` the count runs over a Bernoulli sample of that
+    fraction and keeps keys whose sampled count passes half the scaled
+    threshold, so a key just above ``hot_rows`` is still found; the shuffle
+    then carries about ``fraction`` of the keys instead of nearly all of them
+    (most documents have one or two legal rows, so a map-side partial count
+    alone would barely shrink it).  The list only steers where rows go, so an
+    estimate is enough.
+    """
+    keys = rows.select(key)
+    cut = float(hot_rows)
+    if fraction < 1.0:
+        keys = keys.sample(fraction=fraction, seed=17)
+        cut = hot_rows * fraction / 2
+    n = keys.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > cut)
+    est = F.col("_n") / F.lit(min(fraction, 1.0))
+    return n.select(key, F.greatest(F.ceil(est / hot_rows), F.lit(2)).cast("int").alias("_parts"))
 
 
 # Hot keys already found in this process, by the semantic hash of the scanned
@@ -74,8 +88,9 @@ def join_spreading_hot_keys(rows: DataFrame, per_key: DataFrame, key: str,
     already partitioned on ``key``, so a key holding a large share of
     ``rows`` (a portfolio deed with most of the legal rows) would be joined
     in one task.  Instead, keys with more than ``lotledger.hotKeyRows`` rows
-    are found first; there are at most ``len(rows) / hotKeyRows`` of them,
-    and the list is broadcast only when it has at most ``lotledger.maxHotKeys``
+    are found first, from a sample of about ``100 / hotKeyRows`` of the rows;
+    keys from half the threshold are listed, so there are at most about
+    ``2 * len(rows) / hotKeyRows`` of them, and the list is broadcast only when it has at most ``lotledger.maxHotKeys``
     entries (otherwise no key is large enough to matter and the plain join is
     used).  Rows of a hot key get a salt from a hash of ``spread_by`` (stable
     across task retries); the ``per_key`` rows of a hot key are repeated once
@@ -86,7 +101,8 @@ def join_spreading_hot_keys(rows: DataFrame, per_key: DataFrame, key: str,
     spark = rows.sparkSession
     hot_rows = int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
     max_keys = int(spark.conf.get(MAX_HOT_KEYS, str(DEFAULT_MAX_HOT_KEYS)))
-    hot = hot_keys(rows, key, hot_rows)
+    # About 100 sampled rows are expected from a key at the threshold.
+    hot = hot_keys(rows, key, hot_rows, fraction=min(1.0, 100.0 / hot_rows))
     found = _found_hot_keys(rows.select(key), hot, (key, hot_rows, max_keys))
     if not found or len(found) > max_keys:
         return rows.join(per_key, key)

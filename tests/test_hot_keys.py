@@ -110,6 +110,12 @@ def test_hot_document_is_found(skewed, hot_folder):
     assert set(found) == {"HOT"} and found["HOT"] > 1
 
 
+def test_sampled_count_finds_the_hot_document(skewed, hot_folder):
+    legals = skewed.read.parquet(os.path.join(hot_folder, "deed_legals.parquet"))
+    found = {r.documentid: r._parts for r in hot_keys(legals, "documentid", 200, fraction=0.5).collect()}
+    assert set(found) == {"HOT"} and found["HOT"] >= 2
+
+
 def test_hot_document_rows_spread_over_salts(skewed, hot_folder):
     legals = skewed.read.parquet(os.path.join(hot_folder, "deed_legals.parquet")).select("documentid", "bbl")
     per_doc = legals.select("documentid").distinct().withColumn("one", F.lit(1))
