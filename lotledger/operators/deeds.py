@@ -136,12 +136,16 @@ def buyer_doc_years(t: PropertyTables, rules: Rules = DEFAULT_RULES) -> DataFram
             .select("documentid", "ptype", F.explode("_years").alias("year")))
 
 
-def buyer_lot_years(t: PropertyTables, lots: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def buyer_lot_years(t: PropertyTables, lots: DataFrame, rules: Rules = DEFAULT_RULES,
+                    doc_years: DataFrame | None = None) -> DataFrame:
     """Distinct (ptype, year, bbl) bought, joined to the in-scope lot attributes of ``lots``.
 
     This is the input of every distinct-lot count over buyer rows.
+    ``doc_years`` is :func:`buyer_doc_years` for ``t`` and ``rules`` when a
+    run has already written it; otherwise it is computed.
     """
-    keys = (join_legals(buyer_doc_years(t, rules), _legal_lots(t))
+    dy = doc_years if doc_years is not None else buyer_doc_years(t, rules)
+    keys = (join_legals(dy, _legal_lots(t))
             .select("ptype", "year", "bbl").distinct())
     return keys.join(lots, "bbl")
 
@@ -199,13 +203,15 @@ def deed_lots(t: PropertyTables, lots: DataFrame) -> DataFrame:
     return _legal_lots(t).join(lots, "bbl")
 
 
-def deed_lot_keys(t: PropertyTables, lots: DataFrame, cols, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def deed_lot_keys(t: PropertyTables, lots: DataFrame, cols, rules: Rules = DEFAULT_RULES,
+                  rollup: DataFrame | None = None) -> DataFrame:
     """Distinct (deed columns ``cols``, bbl) over in-scope lots, with the lot attributes.
 
     The distinct runs before the ``bbl`` join, so busy lots are collapsed
-    map-side before that shuffle.
+    map-side before that shuffle.  ``rollup`` is :func:`deed_rollup` for ``t``
+    and ``rules`` when a run has already written it; otherwise it is computed.
     """
-    d = deed_rollup(t, rules).select("documentid", *cols)
+    d = (rollup if rollup is not None else deed_rollup(t, rules)).select("documentid", *cols)
     keep_doc = any(isinstance(c, str) and c == "documentid" for c in cols)
     names = d.columns if keep_doc else [c for c in d.columns if c != "documentid"]
     keys = join_legals(d, _legal_lots(t)).select(*names, "bbl").distinct()

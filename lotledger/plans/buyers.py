@@ -25,13 +25,16 @@ from lotledger.rules import DEFAULT_RULES, INTENDED, STUDY_ZIPCODES, Rules
 from lotledger.sources.tables import PropertyTables
 
 
-def sales_by_buyer_type(t: PropertyTables, rules: Rules = DEFAULT_RULES, zipcodes=None) -> DataFrame:
+def sales_by_buyer_type(t: PropertyTables, rules: Rules = DEFAULT_RULES, zipcodes=None,
+                        doc_years: DataFrame | None = None) -> DataFrame:
     """Distinct residential lots bought per buyer type and year in the ten housing bands.
 
     ``zipcodes`` optionally limits the lots to exact ZIP codes (``None``: all).
+    ``doc_years``: buyer types and years per document already written by a
+    run (see :func:`~lotledger.operators.deeds.buyer_lot_years`).
     """
     lots = lot_attributes(t, min_units=1, zipcodes=zipcodes, rent_stab=True)
-    rows = buyer_lot_years(t, lots, rules)
+    rows = buyer_lot_years(t, lots, rules, doc_years)
     return count_lots_by_band(rows, ["ptype", "year"], ALL_BANDS)
 
 
@@ -45,22 +48,24 @@ def sales_by_buyer_type_for_zips(t: PropertyTables, zipcodes=STUDY_ZIPCODES,
     return sales_by_buyer_type(t, rules, zipcodes=zipcodes)
 
 
-def sales_by_neighborhood(t: PropertyTables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def sales_by_neighborhood(t: PropertyTables, rules: Rules = DEFAULT_RULES,
+                          doc_years: DataFrame | None = None) -> DataFrame:
     """Four bands per buyer type, study neighbourhood and year."""
     areas = rules.neighborhoods
     lots = lot_attributes(t, min_units=1, zipcodes=list(areas), rent_stab=True)
     lots = lots.withColumn("neighborhood", neighborhood("zipcode", areas))
-    rows = buyer_lot_years(t, lots, rules)
+    rows = buyer_lot_years(t, lots, rules, doc_years)
     return count_lots_by_band(rows, ["ptype", "neighborhood", "year"], NEIGHBORHOOD_BANDS)
 
 
-def sales_by_zip(t: PropertyTables, rules: Rules = DEFAULT_RULES, min_units: int = 3) -> DataFrame:
+def sales_by_zip(t: PropertyTables, rules: Rules = DEFAULT_RULES, min_units: int = 3,
+                 doc_years: DataFrame | None = None) -> DataFrame:
     """Per year and ZIP: lots bought, and lots with at least one corporate buyer that year.
 
     ZIPs must be non-NULL after trimming; blank ZIPs stay and group untrimmed.
     """
     lots = lot_attributes(t, min_units=min_units, with_zip=True).select("bbl", "zipcode")
-    rows = buyer_lot_years(t, lots, rules)
+    rows = buyer_lot_years(t, lots, rules, doc_years)
     per_lot = rows.groupBy("year", "zipcode", "bbl").agg(F.bool_or(F.col("ptype") == "corp").alias("corp"))
     return (per_lot.groupBy("year", "zipcode")
             .agg(F.count_if("corp").alias("corp_sales"), F.count(F.lit(1)).alias("total_sales"))

@@ -3,6 +3,8 @@
 Layout under ``{out_dir}/run-<run_id>``::
 
     staging/<table>      qualifying master rows and the parties and legals of their documents
+    staging/deed_rollup  per document: date and owner type of each side
+    staging/doc_years    per document: buyer types and sale years
     tables/<name>        one folder per result table
     csv/<name>           CSV exports of the located events
 
@@ -15,7 +17,9 @@ partly written.  A new ``run_id`` writes a new set of tables.
 Derived tables read the written analyses instead of recomputing them, which
 also cuts their lineage.  Staging the sale inputs once prunes the master,
 party and legal tables to qualifying deeds a single time rather than in each
-of the analyses that filter them the same way.
+of the analyses that filter them the same way, and the two per-document
+tables (the deed roll-up, and buyer types and years) are aggregated once and
+read by the three deed-side and the three buyer-side counts.
 """
 
 from __future__ import annotations
@@ -27,6 +31,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotledger.operators.deeds import buyer_doc_years, deed_rollup
 from lotledger.operators.filters import filter_amount, filter_doctype, filter_since
 from lotledger.operators.geometry import base_map_layer, simplify_boundaries
 from lotledger.operators.registrations import corporate_unit_share
@@ -88,14 +93,24 @@ def full_report_run(spark: SparkSession, t: PropertyTables, out_dir: str, run_id
         paths[name] = path
         return spark.read.parquet(path)
 
+    def staged(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        path = f"{run_dir}/staging/{name}"
+        if not is_committed(spark, path):
+            write_table(build(), path)
+        return spark.read.parquet(path)
+
+    rollup = staged("deed_rollup", lambda: deed_rollup(s, rules))
+    doc_years = staged("doc_years", lambda: buyer_doc_years(s, rules))
+
     produce("corporate_unit_share", lambda: corporate_unit_share(t))
-    sbt = produce("sales_by_buyer_type", lambda: buyers.sales_by_buyer_type(s, rules))
-    tr = produce("sales_by_transition", lambda: transitions.sales_by_transition(s, rules))
-    nb = produce("sales_by_neighborhood", lambda: buyers.sales_by_neighborhood(s, rules))
-    zs = produce("sales_by_zip", lambda: buyers.sales_by_zip(s, rules))
-    p2c = produce("person_to_corp_by_zip", lambda: transitions.person_to_corp_by_zip(s, rules))
+    sbt = produce("sales_by_buyer_type", lambda: buyers.sales_by_buyer_type(s, rules, doc_years=doc_years))
+    tr = produce("sales_by_transition", lambda: transitions.sales_by_transition(s, rules, rollup=rollup))
+    nb = produce("sales_by_neighborhood", lambda: buyers.sales_by_neighborhood(s, rules, doc_years=doc_years))
+    zs = produce("sales_by_zip", lambda: buyers.sales_by_zip(s, rules, doc_years=doc_years))
+    p2c = produce("person_to_corp_by_zip",
+                  lambda: transitions.person_to_corp_by_zip(s, rules, rollup=rollup))
     sp = produce("sale_points", lambda: buyers.sale_points(s, rules))
-    tp = produce("transition_points", lambda: transitions.transition_points(s, rules))
+    tp = produce("transition_points", lambda: transitions.transition_points(s, rules, rollup=rollup))
 
     full = t.zip_shapes
     produce("transition_sales_long", lambda: reports.transition_sales_long(tr))

@@ -20,30 +20,37 @@ from lotledger.rules import DEFAULT_RULES, INTENDED, Rules
 from lotledger.sources.tables import PropertyTables
 
 
-def transition_matrix_by_year(t: PropertyTables, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """All four seller-type to buyer-type directions per year in the ten bands."""
+def transition_matrix_by_year(t: PropertyTables, rules: Rules = DEFAULT_RULES,
+                              rollup: DataFrame | None = None) -> DataFrame:
+    """All four seller-type to buyer-type directions per year in the ten bands.
+
+    ``rollup``: the per-document roll-up already written by a run (see
+    :func:`~lotledger.operators.deeds.deed_rollup`); otherwise computed.
+    """
     lots = lot_attributes(t, min_units=1, rent_stab=True).select("bbl", "unitsres", "rent_stab")
-    d = deed_rollup(t, rules).select("documentid", "sellertype", "buyertype",
+    d = (rollup if rollup is not None else deed_rollup(t, rules)).select("documentid", "sellertype", "buyertype",
                                      sale_year("date").alias("year"))
     keys = (join_legals(d, t.deed_legals.select("documentid", "bbl").filter(F.col("bbl").isNotNull()))
             .select("sellertype", "buyertype", "year", "bbl").distinct())
     return count_lots_by_band(keys.join(lots, "bbl"), ["sellertype", "buyertype", "year"], ALL_BANDS)
 
 
-def sales_by_transition(t: PropertyTables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def sales_by_transition(t: PropertyTables, rules: Rules = DEFAULT_RULES,
+                        rollup: DataFrame | None = None) -> DataFrame:
     """Person-to-corp and corp-to-person directions per year in the ten bands.
 
     The direction filter only reads grouping keys, so Catalyst pushes it
     below the aggregation.
     """
-    return filter_type_changed(transition_matrix_by_year(t, rules))
+    return filter_type_changed(transition_matrix_by_year(t, rules, rollup))
 
 
 def sales_by_transition_intended(t: PropertyTables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return sales_by_transition(t, rules.with_mode(INTENDED))
 
 
-def person_to_corp_by_zip(t: PropertyTables, rules: Rules = DEFAULT_RULES, min_units: int = 3) -> DataFrame:
+def person_to_corp_by_zip(t: PropertyTables, rules: Rules = DEFAULT_RULES, min_units: int = 3,
+                          rollup: DataFrame | None = None) -> DataFrame:
     """Per year of the deed's date and exact ZIP (NULL a group): lots on deeds read
     as person-to-corp, beside the ZIP's stock of lots of that size.
 
@@ -52,7 +59,7 @@ def person_to_corp_by_zip(t: PropertyTables, rules: Rules = DEFAULT_RULES, min_u
     whose count is 0 are kept.
     """
     lots = lot_attributes(t, min_units=min_units).select("bbl", "zipcode")
-    keys = deed_lot_keys(t, lots, [sale_year("date").alias("year"), "person_to_corp"], rules)
+    keys = deed_lot_keys(t, lots, [sale_year("date").alias("year"), "person_to_corp"], rules, rollup)
     per_lot = keys.groupBy("year", "zipcode", "bbl").agg(F.bool_or("person_to_corp").alias("p2c"))
     counts = per_lot.groupBy("year", "zipcode").agg(F.count_if("p2c").alias("person_to_corp_sales"))
     return (join_zip_stock(counts, zip_stock(t, min_units))
@@ -63,7 +70,8 @@ def person_to_corp_by_zip_intended(t: PropertyTables, rules: Rules = DEFAULT_RUL
     return person_to_corp_by_zip(t, rules.with_mode(INTENDED))
 
 
-def transition_points(t: PropertyTables, rules: Rules = DEFAULT_RULES, min_units: int = 3) -> DataFrame:
+def transition_points(t: PropertyTables, rules: Rules = DEFAULT_RULES, min_units: int = 3,
+                      rollup: DataFrame | None = None) -> DataFrame:
     """Distinct located lot events on deeds whose owner type changed.
 
     Lot attributes are a function of ``bbl``, so the whole-row distinct is
@@ -71,7 +79,8 @@ def transition_points(t: PropertyTables, rules: Rules = DEFAULT_RULES, min_units
     """
     lots = (lot_attributes(t, min_units=min_units, located=True)
             .select("bbl", "unitsres", "latitude", "longitude"))
-    d = deed_rollup(t, rules).filter(F.col("sellertype") != F.col("buyertype"))
+    d = (rollup if rollup is not None else deed_rollup(t, rules)).filter(
+        F.col("sellertype") != F.col("buyertype"))
     keys = (join_legals(d, t.deed_legals.select("documentid", "bbl").filter(F.col("bbl").isNotNull()))
             .select("sellertype", "buyertype", sale_timestamp("date").alias("date"), "bbl").distinct())
     return keys.join(lots, "bbl").select("sellertype", "buyertype", "date", "bbl", "unitsres",

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotledger.operators.bands import ALL_BANDS
-from lotledger.plans import buyers
+from lotledger.plans import buyers, transitions
 from lotledger.plans.incremental import IncrementalBuyerSales, latest_document_versions, upsert_document_versions
 from lotledger.plans.loading import (
     SchemaMismatch,
@@ -181,3 +181,14 @@ def test_full_report_run_restarts_without_duplicates(spark, sf001, scratch):
     assert first["sales_by_buyer_type"] == buyers.sales_by_buyer_type(t).count()
     assert first["sale_points"] == buyers.sale_points(t).count()
     assert glob.glob(f"{scratch}/run-r1/csv/sale_points/*.csv")
+    # Tables built from the staged per-document roll-ups equal the direct analyses.
+    for name, direct in (("sales_by_buyer_type", buyers.sales_by_buyer_type),
+                         ("sales_by_neighborhood", buyers.sales_by_neighborhood),
+                         ("sales_by_zip", buyers.sales_by_zip),
+                         ("sales_by_transition", transitions.sales_by_transition),
+                         ("person_to_corp_by_zip", transitions.person_to_corp_by_zip),
+                         ("transition_points", transitions.transition_points)):
+        written = spark.read.parquet(f"{scratch}/run-r1/tables/{name}")
+        expected = direct(t)
+        got = sorted(map(tuple, written.select(*expected.columns).collect()), key=repr)
+        assert got == sorted(map(tuple, expected.collect()), key=repr), name
