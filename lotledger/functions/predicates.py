@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lotledger.rules import FIDUCIARY_PHRASES, Rules
+from lotledger.rules import BUILDING_ERAS, FIDUCIARY_PHRASES, UNKNOWN_ERA, Rules
 
 _REGEX_META = set(".^$*+?{}[]\\|()")
 
@@ -114,6 +114,17 @@ def sale_year(date) -> Column:
     return F.year(_col(date))
 
 
+def building_era(yearbuilt, eras=BUILDING_ERAS) -> Column:
+    """Construction era of a lot: the name of the last era in ``eras`` (start year,
+    name; ascending) whose start it reaches, ``before_<first start>`` below all of
+    them, and ``unknown`` where the year is 0 or NULL (not recorded)."""
+    c = _col(yearbuilt)
+    era = F.when(c.isNull() | (c <= 0), F.lit(UNKNOWN_ERA))
+    for start, name in reversed(eras):
+        era = era.when(c >= start, F.lit(name))
+    return era.otherwise(F.lit(f"before_{eras[0][0]}"))
+
+
 def sale_timestamp(date) -> Column:
     """A date as midnight without time zone."""
     return _col(date).cast("timestamp_ntz")

@@ -215,6 +215,18 @@ def corporate_buyer_concentration(spark, source) -> DataFrame:
     return _buyers.corporate_buyer_concentration(_t(spark, source))
 
 
+def corporate_buyer_portfolio_growth(spark, source) -> DataFrame:
+    return _buyers.corporate_buyer_portfolio_growth(_t(spark, source))
+
+
+def corporate_share_by_borough(spark, source) -> DataFrame:
+    return _buyers.corporate_share_by_borough(_t(spark, source))
+
+
+def corporate_share_by_building_era(spark, source) -> DataFrame:
+    return _buyers.corporate_share_by_building_era(_t(spark, source))
+
+
 def sale_points_projected(spark, source) -> DataFrame:
     return _buyers.sale_points_projected(_t(spark, source))
 

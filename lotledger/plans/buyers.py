@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotledger.functions.predicates import neighborhood, ratio, sale_timestamp, sale_year
+from lotledger.functions.predicates import building_era, neighborhood, ratio, sale_timestamp, sale_year
 from lotledger.functions.projection import lcc_x_y
 from lotledger.operators.bands import ALL_BANDS, NEIGHBORHOOD_BANDS, count_lots_by_band
 from lotledger.operators.deeds import (
@@ -19,6 +19,7 @@ from lotledger.operators.deeds import (
     qualifying_buyers,
     qualifying_deeds,
 )
+from lotledger.operators.filters import filter_units
 from lotledger.operators.joins import join_legals
 from lotledger.operators.lots import lot_attributes, stabilized_units
 from lotledger.rules import DEFAULT_RULES, INTENDED, STUDY_ZIPCODES, Rules
@@ -179,6 +180,23 @@ def sale_points_projected(t: PropertyTables, rules: Rules = DEFAULT_RULES) -> Da
     return sale_points(t, rules).select("*", x.alias("x"), y.alias("y"))
 
 
+def _corp_name_lot_years(t: PropertyTables, rules: Rules, min_units: int) -> DataFrame:
+    """Distinct (year, name, bbl): a kept corporate buyer name took the lot on a
+    qualifying deed in that sale year; lots with ``min_units``+ residential units.
+
+    Buyer names and sale years are each reduced per document before the join,
+    so both come out partitioned on ``documentid``; the legal-row join spreads
+    documents with very many lots over several tasks.
+    """
+    lots = lot_attributes(t, min_units=min_units).select("bbl")
+    buyers = qualifying_buyers(t, rules).filter(F.col("ptype") == "corp").select("documentid", "name")
+    years = (qualifying_deeds(t, rules).groupBy("documentid")
+             .agg(F.collect_set(sale_year("docdate")).alias("_years")))
+    per_doc = buyers.join(years, "documentid").select("documentid", "name", F.explode("_years").alias("year"))
+    return (join_legals(per_doc, t.deed_legals.select("documentid", "bbl").filter(F.col("bbl").isNotNull()))
+            .select("year", "name", "bbl").distinct().join(lots, "bbl"))
+
+
 def corporate_buyer_concentration(t: PropertyTables, k: int = 10, rules: Rules = DEFAULT_RULES,
                                   min_units: int = 3) -> DataFrame:
     """Per year: lots of ``min_units``+ units with a corporate buyer, the lots bought by
@@ -189,13 +207,7 @@ def corporate_buyer_concentration(t: PropertyTables, k: int = 10, rules: Rules =
     as a partial limit per task before the shuffle, so a year's names never
     all land in one task.
     """
-    lots = lot_attributes(t, min_units=min_units).select("bbl")
-    buyers = qualifying_buyers(t, rules).filter(F.col("ptype") == "corp").select("documentid", "name")
-    years = (qualifying_deeds(t, rules).groupBy("documentid")
-             .agg(F.collect_set(sale_year("docdate")).alias("_years")))
-    per_doc = buyers.join(years, "documentid").select("documentid", "name", F.explode("_years").alias("year"))
-    keys = (join_legals(per_doc, t.deed_legals.select("documentid", "bbl").filter(F.col("bbl").isNotNull()))
-            .select("year", "name", "bbl").distinct().join(lots, "bbl"))
+    keys = _corp_name_lot_years(t, rules, min_units)
     per_name = keys.groupBy("year", "name").agg(F.count(F.lit(1)).alias("lots"))
     rank = F.row_number().over(Window.partitionBy("year").orderBy(F.desc("lots"), F.asc("name")))
     top = per_name.withColumn("_rank", rank).filter(F.col("_rank") <= k).select("year", "name")
@@ -205,3 +217,55 @@ def corporate_buyer_concentration(t: PropertyTables, k: int = 10, rules: Rules =
     return (corp_lots.join(top_lots, "year")
             .select("year", "corp_lots", "top_lots", ratio("top_lots", "corp_lots").alias("top_share")))
 
+
+def corporate_buyer_portfolio_growth(t: PropertyTables, rules: Rules = DEFAULT_RULES,
+                                     min_units: int = 1) -> DataFrame:
+    """Per corporate buyer name and each year it bought: distinct residential lots it
+    bought that year, the lots it bought for the first time, and the distinct lots
+    it had bought up to and including that year.
+
+    This follows how fast single firms build up their holdings.  The first
+    purchase year is an aggregate per (name, lot), the yearly counts per
+    (name, year) combine partially before their shuffle, and the running total
+    is a window per name over its years only (at most one row per year), so a
+    name that buys a large share of all lots never gathers its lots in one task.
+    """
+    keys = _corp_name_lot_years(t, rules, min_units)
+    per_year = keys.groupBy("name", "year").agg(F.count(F.lit(1)).alias("lots"))
+    first = keys.groupBy("name", "bbl").agg(F.min("year").alias("year"))
+    new = first.groupBy("name", "year").agg(F.count(F.lit(1)).alias("new_lots"))
+    rows = per_year.join(new, ["name", "year"], "left").fillna(0, subset=["new_lots"])
+    upto = (Window.partitionBy("name").orderBy("year")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return rows.select("name", "year", "lots", "new_lots",
+                       F.sum("new_lots").over(upto).alias("cumulative_lots"))
+
+
+def _corp_share_by(t: PropertyTables, rules: Rules, min_units: int, groups: dict) -> DataFrame:
+    """Per year and the lot attributes in ``groups`` (name to column over ``tax_lots``):
+    ``min_units``+ unit lots bought, those with a corporate buyer that year, and the share."""
+    lots = filter_units(t.tax_lots, min_units).select("bbl", *[c.alias(n) for n, c in groups.items()])
+    keys = list(groups)
+    per_lot = (buyer_lot_years(t, lots, rules).groupBy("year", *keys, "bbl")
+               .agg(F.bool_or(F.col("ptype") == "corp").alias("corp")))
+    agg = per_lot.groupBy("year", *keys).agg(F.count(F.lit(1)).alias("total_sales"),
+                                              F.count_if("corp").alias("corp_sales"))
+    return agg.select("year", *keys, "total_sales", "corp_sales",
+                      ratio("corp_sales", "total_sales").alias("corp_share"))
+
+
+def corporate_share_by_borough(t: PropertyTables, rules: Rules = DEFAULT_RULES, min_units: int = 3) -> DataFrame:
+    """Per year and borough of the lot: 3+ unit lots bought, those with a corporate
+    buyer that year, and the corporate share, to compare the five boroughs."""
+    return _corp_share_by(t, rules, min_units, {"borough": F.col("borough")})
+
+
+def corporate_share_by_building_era(t: PropertyTables, rules: Rules = DEFAULT_RULES,
+                                    min_units: int = 3) -> DataFrame:
+    """Per year and construction era of the lot: 3+ unit lots bought, those with a
+    corporate buyer that year, and the corporate share.
+
+    Older multi-unit buildings are the ones rent regulation covers, so this
+    shows whether corporate buying leans towards the regulated housing stock.
+    """
+    return _corp_share_by(t, rules, min_units, {"era": building_era("yearbuilt")})

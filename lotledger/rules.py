@@ -29,6 +29,16 @@ NEIGHBORHOODS = {
 # ZIP codes of the optional ZIP filter on buyer-type sales.
 STUDY_ZIPCODES = ("11238", "11205")
 
+# First construction years of the building eras, named by the era they start;
+# earlier years are "before_1947".
+# 1947 and 1974 are the cut-off years the city's rent-control and
+# rent-stabilization laws use to decide which buildings they cover.
+BUILDING_ERAS = (
+    (1947, "1947_to_1973"),
+    (1974, "1974_on"),
+)
+UNKNOWN_ERA = "unknown"
+
 SELLER_ROLE = 1
 BUYER_ROLE = 2
 

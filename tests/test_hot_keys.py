@@ -32,6 +32,7 @@ QUERIES = [
     "person_to_corp_by_zip", "sale_points", "transition_points", "combined_deeds", "deed_lot_rows",
     "deed_sides", "lot_sale_history", "owner_tenure_by_lot", "repeat_sale_lots",
     "stabilized_units_bought_by_corp", "top_corporate_buyers", "portfolio_deeds_by_year",
+    "corporate_share_by_borough", "corporate_share_by_building_era", "corporate_buyer_portfolio_growth",
 ]
 
 SKEW_CONF = {
@@ -70,6 +71,10 @@ def _tables(rng):
     tax = [{"bbl": b, "unitsres": rng.choice([None, 0, 1, 2, 3, 4, 6, 12]),
             "zipcode": rng.choice(["10468", "11238", " ", None]),
             "latitude": rng.choice([None, 40.7]), "longitude": -73.9} for b in lots]
+    # Boroughs and construction years by position, era boundaries and unknown years included.
+    for i, row in enumerate(tax):
+        row["borough"] = ["MN", "BX", "BK", "QN", "SI"][i % 5]
+        row["yearbuilt"] = [0, 1920, 1946, 1947, 1973, 1974, 2005, None][i % 8]
     v1 = [{"ucbbl": b, "uc2014": rng.choice([None, 3, 8])} for b in lots[:60]]
     v2 = [{"ucbbl": b, "uc2018": 5} for b in lots[40:80]] + [{"ucbbl": "B41", "uc2018": 7}]
     return {"deed_master": master, "deed_parties": parties, "deed_legals": legals, "tax_lots": tax,

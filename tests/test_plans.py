@@ -12,7 +12,8 @@ from lotledger import jobs
 HEADLINE = ["sales_by_buyer_type", "sales_by_transition", "sales_by_neighborhood", "sales_by_zip",
             "person_to_corp_by_zip", "sale_points", "transition_points", "corporate_unit_share",
             "combined_deeds", "deed_lot_rows", "top_corporate_buyers", "simplify_boundaries",
-            "predominant_buyer_by_zip", "zip_conversion_layer", "lot_sale_history"]
+            "predominant_buyer_by_zip", "zip_conversion_layer", "lot_sale_history",
+            "corporate_share_by_borough", "corporate_share_by_building_era", "corporate_buyer_portfolio_growth"]
 
 
 def physical(df):
