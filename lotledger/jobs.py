@@ -161,6 +161,11 @@ def registered_corp_share_by_zip(spark, source) -> DataFrame:
         _t(spark, source, "bldg_registrations", "registration_contacts", "tax_lots"))
 
 
+def out_of_state_corp_owners_by_zip(spark, source) -> DataFrame:
+    return _regs.out_of_state_corp_owners_by_zip(
+        _t(spark, source, "bldg_registrations", "registration_contacts", "tax_lots"))
+
+
 def zip_stock(spark, source) -> DataFrame:
     return _lots.zip_stock(_t(spark, source, "tax_lots"))
 

@@ -66,3 +66,34 @@ def registered_corp_share_by_zip(t: PropertyTables) -> DataFrame:
     """The same shares per exact ZIP code of the registered lot (NULL one group)."""
     return (unit_totals(_registered_lots(t), ["zipcode"])
             .select("zipcode", "total_registered_units", "corp_owned_units", "percent_corp"))
+
+
+HOME_STATE = "NY"
+
+
+def out_of_state_corp_owners_by_zip(t: PropertyTables, home_state: str = HOME_STATE) -> DataFrame:
+    """Per exact ZIP code of the registered lot (NULL one group): registered units,
+    units on lots with a named corporate owner, units on lots where a named
+    corporate owner gives a business address outside ``home_state``, and that
+    share of the corporate-owned units.
+
+    The business state is compared after trimming blanks and upper-casing, as
+    it is entered in varying case.  Contacts are reduced per registration and
+    registrations per lot before the lot join, so no join sees contact fan-out.
+    """
+    away = named_corporate_owner() & (F.upper(F.trim(F.col("businessstate"))) != F.lit(home_state.upper()))
+    per_reg = (t.registration_contacts.groupBy("registrationid")
+               .agg(F.count_if(named_corporate_owner()).alias("corp_contacts"),
+                    F.count_if(away).alias("away_contacts")))
+    regs = t.bldg_registrations.select("registrationid", "bbl").filter(F.col("bbl").isNotNull())
+    per_lot = (join_contacts(regs, per_reg).groupBy("bbl")
+               .agg(F.sum("corp_contacts").alias("corp_contacts"),
+                    F.sum("away_contacts").alias("away_contacts")))
+    lots = join_registered_lots(t.tax_lots.select("bbl", "unitsres", "zipcode"), per_lot)
+    units = F.col("unitsres")
+    agg = lots.groupBy("zipcode").agg(
+        F.sum(units).cast("bigint").alias("total_registered_units"),
+        F.sum(F.when(F.col("corp_contacts") > 0, units)).cast("bigint").alias("corp_owned_units"),
+        F.sum(F.when(F.col("away_contacts") > 0, units)).cast("bigint").alias("out_of_state_corp_units"))
+    return agg.select("zipcode", "total_registered_units", "corp_owned_units", "out_of_state_corp_units",
+                      ratio("out_of_state_corp_units", "corp_owned_units").alias("out_of_state_share"))
