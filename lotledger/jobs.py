@@ -232,6 +232,10 @@ def corporate_share_by_building_era(spark, source) -> DataFrame:
     return _buyers.corporate_share_by_building_era(_t(spark, source))
 
 
+def registered_owner_vs_deed_buyer(spark, source) -> DataFrame:
+    return _buyers.registered_owner_vs_deed_buyer(_t(spark, source))
+
+
 def sale_points_projected(spark, source) -> DataFrame:
     return _buyers.sale_points_projected(_t(spark, source))
 

@@ -22,6 +22,7 @@ from lotledger.operators.deeds import (
 from lotledger.operators.filters import filter_units
 from lotledger.operators.joins import join_legals
 from lotledger.operators.lots import lot_attributes, stabilized_units
+from lotledger.operators.registrations import registered_lot_units
 from lotledger.rules import DEFAULT_RULES, INTENDED, STUDY_ZIPCODES, Rules
 from lotledger.sources.tables import PropertyTables
 
@@ -269,3 +270,32 @@ def corporate_share_by_building_era(t: PropertyTables, rules: Rules = DEFAULT_RU
     shows whether corporate buying leans towards the regulated housing stock.
     """
     return _corp_share_by(t, rules, min_units, {"era": building_era("yearbuilt")})
+
+
+def registered_owner_vs_deed_buyer(t: PropertyTables, rules: Rules = DEFAULT_RULES, min_units: int = 3) -> DataFrame:
+    """Per sale year: ``min_units``+ unit lots bought, those with a building
+    registration, the registered ones with a corporate buyer that year, the
+    registered ones whose registration names a corporate owner, the ones that
+    are corporate by both, and the share of deed-corporate registered lots the
+    registrations confirm.
+
+    Deeds and registrations are two independent records of corporate
+    ownership; this sets one against the other.  The registrations are one
+    snapshot, so a lot resold later can differ without either being wrong.
+    Both sides are unique per lot before the join (per year and lot on the
+    deed side), so the join cannot fan out or skew on a busy lot.
+    """
+    lots = lot_attributes(t, min_units=min_units).select("bbl")
+    per_lot = (buyer_lot_years(t, lots, rules).groupBy("year", "bbl")
+               .agg(F.bool_or(F.col("ptype") == "corp").alias("corp")))
+    registered = registered_lot_units(t).select("bbl", F.col("corporate").alias("_reg_corp"))
+    rows = per_lot.join(registered, "bbl", "left")
+    is_reg = F.col("_reg_corp").isNotNull()
+    agg = rows.groupBy("year").agg(
+        F.count(F.lit(1)).alias("lots_bought"),
+        F.count_if(is_reg).alias("registered_lots"),
+        F.count_if(F.col("corp") & is_reg).alias("deed_corp_lots"),
+        F.count_if(F.coalesce(F.col("_reg_corp"), F.lit(False))).alias("registry_corp_lots"),
+        F.count_if(F.col("corp") & F.coalesce(F.col("_reg_corp"), F.lit(False))).alias("both_corp_lots"))
+    return agg.select("year", "lots_bought", "registered_lots", "deed_corp_lots", "registry_corp_lots",
+                      "both_corp_lots", ratio("both_corp_lots", "deed_corp_lots").alias("confirmed_share"))

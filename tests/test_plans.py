@@ -13,7 +13,8 @@ HEADLINE = ["sales_by_buyer_type", "sales_by_transition", "sales_by_neighborhood
             "person_to_corp_by_zip", "sale_points", "transition_points", "corporate_unit_share",
             "combined_deeds", "deed_lot_rows", "top_corporate_buyers", "simplify_boundaries",
             "predominant_buyer_by_zip", "zip_conversion_layer", "lot_sale_history",
-            "corporate_share_by_borough", "corporate_share_by_building_era", "corporate_buyer_portfolio_growth"]
+            "corporate_share_by_borough", "corporate_share_by_building_era", "corporate_buyer_portfolio_growth",
+            "out_of_state_corp_owners_by_zip", "registered_owner_vs_deed_buyer"]
 
 
 def physical(df):
