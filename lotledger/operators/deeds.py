@@ -6,11 +6,12 @@ Two shapes of work start here.
 paired with every qualifying master row and every lot of the deed.  Counts of
 distinct lots only need the *set* of (buyer type, year, lot) triples, so
 :func:`buyer_lot_years` reduces buyers and master rows to one row per document
-and type or year first, joins the lots on ``documentid``, and takes the
-distinct triples with a map-side partial aggregate *before* the lot
-attributes are joined on ``bbl``.  Very busy lots (large co-ops on thousands
-of deeds) then reach the ``bbl`` shuffle once per map task and year instead
-of once per deed.
+and type or year first, joins the lots on ``documentid``, and gathers the
+distinct (type, year) pairs of each lot with a map-side partial aggregate
+*before* the lot attributes are joined on ``bbl``.  Very busy lots (large
+co-ops on thousands of deeds) then reach the ``bbl`` shuffle once per map
+task instead of once per deed, and that one shuffle both removes repeats and
+places the keys for the lot join.
 
 *Deed roll-up* (``combined_deeds``): one row per deed with its lots, its
 seller names, its buyer names and its latest date, where a side is ``corp``
@@ -145,9 +146,16 @@ def buyer_lot_years(t: PropertyTables, lots: DataFrame, rules: Rules = DEFAULT_R
     run has already written it; otherwise it is computed.
     """
     dy = doc_years if doc_years is not None else buyer_doc_years(t, rules)
+    # A lot's set holds at most two buyer types times the years covered, however
+    # many deeds name it, and grouping on ``bbl`` alone leaves the keys already
+    # partitioned for the lot join (one shuffle where a distinct on all three
+    # columns and the join would take two).
     keys = (join_legals(dy, _legal_lots(t))
-            .select("ptype", "year", "bbl").distinct())
-    return keys.join(lots, "bbl")
+            .groupBy("bbl").agg(F.collect_set(F.struct("ptype", "year")).alias("_pairs")))
+    attrs = [c for c in lots.columns if c != "bbl"]
+    return (keys.join(lots, "bbl")
+            .select("bbl", F.explode("_pairs").alias("_pair"), *attrs)
+            .select("bbl", "_pair.ptype", "_pair.year", *attrs))
 
 
 def buyer_name_lots(t: PropertyTables, lots: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
