@@ -146,16 +146,27 @@ def buyer_lot_years(t: PropertyTables, lots: DataFrame, rules: Rules = DEFAULT_R
     run has already written it; otherwise it is computed.
     """
     dy = doc_years if doc_years is not None else buyer_doc_years(t, rules)
-    # A lot's set holds at most two buyer types times the years covered, however
-    # many deeds name it, and grouping on ``bbl`` alone leaves the keys already
-    # partitioned for the lot join (one shuffle where a distinct on all three
-    # columns and the join would take two).
-    keys = (join_legals(dy, _legal_lots(t))
-            .groupBy("bbl").agg(F.collect_set(F.struct("ptype", "year")).alias("_pairs")))
+    # A lot has at most two buyer types times the years covered.
+    return few_keys_per_lot(join_legals(dy, _legal_lots(t)), ["ptype", "year"], lots)
+
+
+def few_keys_per_lot(rows: DataFrame, names, lots: DataFrame) -> DataFrame:
+    """Distinct (``bbl``, ``names``) of ``rows``, joined to the lot attributes of ``lots``
+    (inner); columns ``bbl``, ``names``, then the other columns of ``lots``.
+
+    For key columns that take few values per lot whatever the data volume
+    (owner types and years, not documents or dates): each lot's distinct keys
+    are gathered into a set with a map-side partial aggregate, so a lot named
+    on thousands of deeds leaves each task as one row, and grouping on
+    ``bbl`` alone leaves the sets partitioned for the lot join.  The keys thus
+    cross the network once, where a distinct on all the columns and then the
+    join would shuffle them twice.
+    """
+    keys = rows.groupBy("bbl").agg(F.collect_set(F.struct(*names)).alias("_keys"))
     attrs = [c for c in lots.columns if c != "bbl"]
     return (keys.join(lots, "bbl")
-            .select("bbl", F.explode("_pairs").alias("_pair"), *attrs)
-            .select("bbl", "_pair.ptype", "_pair.year", *attrs))
+            .select("bbl", F.explode("_keys").alias("_k"), *attrs)
+            .select("bbl", *[F.col("_k")[n].alias(n) for n in names], *attrs))
 
 
 def buyer_name_lots(t: PropertyTables, lots: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -212,18 +223,23 @@ def deed_lots(t: PropertyTables, lots: DataFrame) -> DataFrame:
 
 
 def deed_lot_keys(t: PropertyTables, lots: DataFrame, cols, rules: Rules = DEFAULT_RULES,
-                  rollup: DataFrame | None = None) -> DataFrame:
+                  rollup: DataFrame | None = None, few_per_lot: bool = False) -> DataFrame:
     """Distinct (deed columns ``cols``, bbl) over in-scope lots, with the lot attributes.
 
     The distinct runs before the ``bbl`` join, so busy lots are collapsed
-    map-side before that shuffle.  ``rollup`` is :func:`deed_rollup` for ``t``
-    and ``rules`` when a run has already written it; otherwise it is computed.
+    map-side before that shuffle.  With ``few_per_lot`` (the columns take few
+    values per lot, such as types and years) the keys are gathered per lot by
+    :func:`few_keys_per_lot`, saving a shuffle.  ``rollup`` is
+    :func:`deed_rollup` for ``t`` and ``rules`` when a run has already written
+    it; otherwise it is computed.
     """
     d = (rollup if rollup is not None else deed_rollup(t, rules)).select("documentid", *cols)
     keep_doc = any(isinstance(c, str) and c == "documentid" for c in cols)
     names = d.columns if keep_doc else [c for c in d.columns if c != "documentid"]
-    keys = join_legals(d, _legal_lots(t)).select(*names, "bbl").distinct()
-    return keys.join(lots, "bbl")
+    rows = join_legals(d, _legal_lots(t))
+    if few_per_lot and not keep_doc:
+        return few_keys_per_lot(rows, names, lots)
+    return rows.select(*names, "bbl").distinct().join(lots, "bbl")
 
 
 def deed_sides(t: PropertyTables, rules: Rules = DEFAULT_RULES, min_units: int = 1) -> DataFrame:

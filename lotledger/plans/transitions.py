@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.predicates import sale_timestamp, sale_year
 from lotledger.operators.bands import ALL_BANDS, count_lots_by_band
-from lotledger.operators.deeds import deed_lot_keys, deed_rollup, lot_sale_history
+from lotledger.operators.deeds import deed_lot_keys, deed_rollup, few_keys_per_lot, lot_sale_history
 from lotledger.operators.filters import filter_type_changed
 from lotledger.operators.joins import join_legals, join_zip_stock
 from lotledger.operators.lots import lot_attributes, zip_stock
@@ -30,9 +30,9 @@ def transition_matrix_by_year(t: PropertyTables, rules: Rules = DEFAULT_RULES,
     lots = lot_attributes(t, min_units=1, rent_stab=True).select("bbl", "unitsres", "rent_stab")
     d = (rollup if rollup is not None else deed_rollup(t, rules)).select("documentid", "sellertype", "buyertype",
                                      sale_year("date").alias("year"))
-    keys = (join_legals(d, t.deed_legals.select("documentid", "bbl").filter(F.col("bbl").isNotNull()))
-            .select("sellertype", "buyertype", "year", "bbl").distinct())
-    return count_lots_by_band(keys.join(lots, "bbl"), ["sellertype", "buyertype", "year"], ALL_BANDS)
+    rows = join_legals(d, t.deed_legals.select("documentid", "bbl").filter(F.col("bbl").isNotNull()))
+    keys = few_keys_per_lot(rows, ["sellertype", "buyertype", "year"], lots)
+    return count_lots_by_band(keys, ["sellertype", "buyertype", "year"], ALL_BANDS)
 
 
 def sales_by_transition(t: PropertyTables, rules: Rules = DEFAULT_RULES,
@@ -59,7 +59,8 @@ def person_to_corp_by_zip(t: PropertyTables, rules: Rules = DEFAULT_RULES, min_u
     whose count is 0 are kept.
     """
     lots = lot_attributes(t, min_units=min_units).select("bbl", "zipcode")
-    keys = deed_lot_keys(t, lots, [sale_year("date").alias("year"), "person_to_corp"], rules, rollup)
+    keys = deed_lot_keys(t, lots, [sale_year("date").alias("year"), "person_to_corp"], rules, rollup,
+                         few_per_lot=True)
     per_lot = keys.groupBy("year", "zipcode", "bbl").agg(F.bool_or("person_to_corp").alias("p2c"))
     counts = per_lot.groupBy("year", "zipcode").agg(F.count_if("p2c").alias("person_to_corp_sales"))
     return (join_zip_stock(counts, zip_stock(t, min_units))

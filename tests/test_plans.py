@@ -81,3 +81,19 @@ def with_broadcast_off(spark):
 def restore(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", _saved["t"])
     spark.conf.set("spark.sql.adaptive.enabled", _saved["a"])
+
+
+@pytest.mark.parametrize("name", ["sales_by_buyer_type", "sales_by_zip", "sales_by_transition",
+                                  "person_to_corp_by_zip", "corporate_share_by_building_era"])
+def test_lot_keys_cross_one_shuffle(spark, sf001, name):
+    """Each lot's distinct type and year keys are gathered in the shuffle on ``bbl``
+    that also feeds the lot join; they get no shuffle of their own."""
+    with_broadcast_off(spark)
+    try:
+        plan = physical(getattr(jobs, name)(spark, sf001))
+    finally:
+        restore(spark)
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    keyed_on_lot = [e for e in exchanges if re.search(r"\bbbl\b", e)]
+    assert keyed_on_lot and all(re.sub(r"#\d+", "", e).startswith("bbl,") for e in keyed_on_lot)
+    assert "partial_collect_set(struct(" in plan
