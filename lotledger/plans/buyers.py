@@ -181,21 +181,27 @@ def sale_points_projected(t: PropertyTables, rules: Rules = DEFAULT_RULES) -> Da
     return sale_points(t, rules).select("*", x.alias("x"), y.alias("y"))
 
 
-def _corp_name_lot_years(t: PropertyTables, rules: Rules, min_units: int) -> DataFrame:
-    """Distinct (year, name, bbl): a kept corporate buyer name took the lot on a
-    qualifying deed in that sale year; lots with ``min_units``+ residential units.
+def _corp_name_rows(t: PropertyTables, rules: Rules) -> DataFrame:
+    """(year, name, bbl) for each kept corporate buyer name, sale year and legal row
+    of a qualifying deed, repeats kept.
 
     Buyer names and sale years are each reduced per document before the join,
     so both come out partitioned on ``documentid``; the legal-row join spreads
     documents with very many lots over several tasks.
     """
-    lots = lot_attributes(t, min_units=min_units).select("bbl")
     buyers = qualifying_buyers(t, rules).filter(F.col("ptype") == "corp").select("documentid", "name")
     years = (qualifying_deeds(t, rules).groupBy("documentid")
              .agg(F.collect_set(sale_year("docdate")).alias("_years")))
     per_doc = buyers.join(years, "documentid").select("documentid", "name", F.explode("_years").alias("year"))
     return (join_legals(per_doc, t.deed_legals.select("documentid", "bbl").filter(F.col("bbl").isNotNull()))
-            .select("year", "name", "bbl").distinct().join(lots, "bbl"))
+            .select("year", "name", "bbl"))
+
+
+def _corp_name_lot_years(t: PropertyTables, rules: Rules, min_units: int) -> DataFrame:
+    """Distinct (year, name, bbl): a kept corporate buyer name took the lot on a
+    qualifying deed in that sale year; lots with ``min_units``+ residential units."""
+    lots = lot_attributes(t, min_units=min_units).select("bbl")
+    return _corp_name_rows(t, rules).distinct().join(lots, "bbl")
 
 
 def corporate_buyer_concentration(t: PropertyTables, k: int = 10, rules: Rules = DEFAULT_RULES,
@@ -225,17 +231,22 @@ def corporate_buyer_portfolio_growth(t: PropertyTables, rules: Rules = DEFAULT_R
     bought that year, the lots it bought for the first time, and the distinct lots
     it had bought up to and including that year.
 
-    This follows how fast single firms build up their holdings.  The first
-    purchase year is an aggregate per (name, lot), the yearly counts per
+    This follows how fast single firms build up their holdings.  Each (name,
+    lot) gathers the set of years it was bought in (at most the years covered,
+    combined map-side, so a lot on many deeds leaves a task as one row per
+    name); its smallest year is the first purchase.  The yearly counts per
     (name, year) combine partially before their shuffle, and the running total
     is a window per name over its years only (at most one row per year), so a
     name that buys a large share of all lots never gathers its lots in one task.
     """
-    keys = _corp_name_lot_years(t, rules, min_units)
-    per_year = keys.groupBy("name", "year").agg(F.count(F.lit(1)).alias("lots"))
-    first = keys.groupBy("name", "bbl").agg(F.min("year").alias("year"))
-    new = first.groupBy("name", "year").agg(F.count(F.lit(1)).alias("new_lots"))
-    rows = per_year.join(new, ["name", "year"], "left").fillna(0, subset=["new_lots"])
+    lots = lot_attributes(t, min_units=min_units).select("bbl")
+    per_lot = (_corp_name_rows(t, rules).groupBy("name", "bbl")
+               .agg(F.collect_set("year").alias("_years"))
+               .join(lots, "bbl"))
+    bought = per_lot.select("name", F.array_min("_years").alias("_first"), F.explode("_years").alias("year"))
+    rows = bought.groupBy("name", "year").agg(
+        F.count(F.lit(1)).alias("lots"),
+        F.count_if(F.col("year") == F.col("_first")).alias("new_lots"))
     upto = (Window.partitionBy("name").orderBy("year")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return rows.select("name", "year", "lots", "new_lots",
