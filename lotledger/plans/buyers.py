@@ -212,17 +212,20 @@ def corporate_buyer_concentration(t: PropertyTables, k: int = 10, rules: Rules =
     Names are ranked per year by distinct lots, ties by name in binary order.
     The per-year ranking filters ``row_number() <= k``, which Spark applies
     as a partial limit per task before the shuffle, so a year's names never
-    all land in one task.
+    all land in one task.  The top list holds at most ``k`` names per year.
     """
     keys = _corp_name_lot_years(t, rules, min_units)
     per_name = keys.groupBy("year", "name").agg(F.count(F.lit(1)).alias("lots"))
     rank = F.row_number().over(Window.partitionBy("year").orderBy(F.desc("lots"), F.asc("name")))
-    top = per_name.withColumn("_rank", rank).filter(F.col("_rank") <= k).select("year", "name")
-    top_lots = (keys.join(top, ["year", "name"]).select("year", "bbl").distinct()
-                .groupBy("year").agg(F.count(F.lit(1)).alias("top_lots")))
-    corp_lots = keys.select("year", "bbl").distinct().groupBy("year").agg(F.count(F.lit(1)).alias("corp_lots"))
-    return (corp_lots.join(top_lots, "year")
-            .select("year", "corp_lots", "top_lots", ratio("top_lots", "corp_lots").alias("top_share")))
+    top = (per_name.withColumn("_rank", rank).filter(F.col("_rank") <= k)
+           .select("year", "name", F.lit(True).alias("_top")))
+    # One pass over (year, lot) gives both counts: every corporate lot, and those
+    # with at least one top name.  Every year with a corporate lot has a top name.
+    per_lot = (keys.join(top, ["year", "name"], "left").groupBy("year", "bbl")
+               .agg(F.bool_or(F.coalesce(F.col("_top"), F.lit(False))).alias("_top")))
+    agg = per_lot.groupBy("year").agg(F.count(F.lit(1)).alias("corp_lots"),
+                                      F.count_if("_top").alias("top_lots"))
+    return agg.select("year", "corp_lots", "top_lots", ratio("top_lots", "corp_lots").alias("top_share"))
 
 
 def corporate_buyer_portfolio_growth(t: PropertyTables, rules: Rules = DEFAULT_RULES,

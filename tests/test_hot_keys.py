@@ -33,7 +33,7 @@ QUERIES = [
     "deed_sides", "lot_sale_history", "owner_tenure_by_lot", "repeat_sale_lots",
     "stabilized_units_bought_by_corp", "top_corporate_buyers", "portfolio_deeds_by_year",
     "corporate_share_by_borough", "corporate_share_by_building_era", "corporate_buyer_portfolio_growth",
-    "registered_owner_vs_deed_buyer",
+    "registered_owner_vs_deed_buyer", "corporate_buyer_concentration",
 ]
 
 SKEW_CONF = {
