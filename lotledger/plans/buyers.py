@@ -22,7 +22,7 @@ from lotledger.operators.deeds import (
 from lotledger.operators.filters import filter_units
 from lotledger.operators.joins import join_legals
 from lotledger.operators.lots import lot_attributes, stabilized_units
-from lotledger.operators.registrations import registered_lot_units
+from lotledger.operators.registrations import corporate_owner_counts
 from lotledger.rules import DEFAULT_RULES, INTENDED, STUDY_ZIPCODES, Rules
 from lotledger.sources.tables import PropertyTables
 
@@ -302,7 +302,10 @@ def registered_owner_vs_deed_buyer(t: PropertyTables, rules: Rules = DEFAULT_RUL
     lots = lot_attributes(t, min_units=min_units).select("bbl")
     per_lot = (buyer_lot_years(t, lots, rules).groupBy("year", "bbl")
                .agg(F.bool_or(F.col("ptype") == "corp").alias("corp")))
-    registered = registered_lot_units(t).select("bbl", F.col("corporate").alias("_reg_corp"))
+    # The bought lots are already tax lots, so the registrations' per-lot counts
+    # join them directly.
+    registered = (corporate_owner_counts(t).filter(F.col("bbl").isNotNull())
+                  .select("bbl", (F.col("corpowners") > 0).alias("_reg_corp")))
     rows = per_lot.join(registered, "bbl", "left")
     is_reg = F.col("_reg_corp").isNotNull()
     agg = rows.groupBy("year").agg(
