@@ -41,7 +41,7 @@ from lotledger.functions.predicates import (
 )
 from lotledger.operators.aggregates import deed_date
 from lotledger.operators.filters import filter_amount, filter_doctype, filter_since
-from lotledger.operators.joins import join_legals, join_lots, join_parties_master
+from lotledger.operators.joins import join_legals, join_lots, join_parties_master, prefilter_by_keys
 from lotledger.operators.lots import lot_attributes
 from lotledger.rules import DEFAULT_RULES, Rules
 from lotledger.sources.tables import PropertyTables
@@ -138,16 +138,22 @@ def buyer_doc_years(t: PropertyTables, rules: Rules = DEFAULT_RULES) -> DataFram
 
 
 def buyer_lot_years(t: PropertyTables, lots: DataFrame, rules: Rules = DEFAULT_RULES,
-                    doc_years: DataFrame | None = None) -> DataFrame:
+                    doc_years: DataFrame | None = None, narrow: bool = False) -> DataFrame:
     """Distinct (ptype, year, bbl) bought, joined to the in-scope lot attributes of ``lots``.
 
     This is the input of every distinct-lot count over buyer rows.
     ``doc_years`` is :func:`buyer_doc_years` for ``t`` and ``rules`` when a
-    run has already written it; otherwise it is computed.
+    run has already written it; otherwise it is computed.  ``narrow`` says
+    that ``lots`` is usually a small share of all lots (a few ZIP codes): the
+    legal rows are then limited to them at the scan when they are few enough
+    to broadcast (:func:`~lotledger.operators.joins.prefilter_by_keys`).
     """
     dy = doc_years if doc_years is not None else buyer_doc_years(t, rules)
+    legals = _legal_lots(t)
+    if narrow:
+        legals = prefilter_by_keys(legals, lots, "bbl")
     # A lot has at most two buyer types times the years covered.
-    return few_keys_per_lot(join_legals(dy, _legal_lots(t)), ["ptype", "year"], lots)
+    return few_keys_per_lot(join_legals(dy, legals), ["ptype", "year"], lots)
 
 
 def few_keys_per_lot(rows: DataFrame, names, lots: DataFrame) -> DataFrame:

@@ -23,6 +23,10 @@ MAX_HOT_KEYS = "lotledger.maxHotKeys"
 DEFAULT_HOT_KEY_ROWS = 2_000_000
 DEFAULT_MAX_HOT_KEYS = 100_000
 
+# Most keys a pre-filter may broadcast (about 40 bytes each in the hash relation).
+MAX_BROADCAST_KEYS = "lotledger.maxBroadcastKeys"
+DEFAULT_MAX_BROADCAST_KEYS = 1_000_000
+
 
 def join_parties_master(parties: DataFrame, master: DataFrame) -> DataFrame:
     """Each party with each master row of its document (inner)."""
@@ -117,6 +121,26 @@ def join_spreading_hot_keys(rows: DataFrame, per_key: DataFrame, key: str,
     return salted.join(copies, [key, "_salt"]).drop("_salt")
 
 
+def prefilter_by_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """``rows`` limited to the ``key`` values of ``keys`` before any shuffle, when
+    ``keys`` is small enough to broadcast; otherwise ``rows`` unchanged.
+
+    For callers that inner-join ``rows`` with ``keys`` later anyway and whose
+    ``keys`` are often a small share of all values (the lots of a few ZIP
+    codes): the rows that cannot match are dropped at the scan instead of
+    being carried through the shuffles before that join.  ``keys`` is counted
+    by a job that stops after ``lotledger.maxBroadcastKeys + 1`` rows, and is
+    broadcast only when it holds at most that many; beyond it, filtering would
+    cost a shuffle of ``rows`` of its own, so the later join does it.
+    """
+    spark = rows.sparkSession
+    limit = int(spark.conf.get(MAX_BROADCAST_KEYS, str(DEFAULT_MAX_BROADCAST_KEYS)))
+    distinct_keys = keys.select(key).distinct()
+    if distinct_keys.limit(limit + 1).count() > limit:
+        return rows
+    return rows.join(F.broadcast(distinct_keys), key, "left_semi")
+
+
 def join_lots(df: DataFrame, lots: DataFrame, how: str = "left") -> DataFrame:
     """Lot attributes by exact ``bbl``; left keeps rows whose lot is unknown."""
     return df.join(lots, "bbl", how)

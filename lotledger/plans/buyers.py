@@ -36,7 +36,7 @@ def sales_by_buyer_type(t: PropertyTables, rules: Rules = DEFAULT_RULES, zipcode
     run (see :func:`~lotledger.operators.deeds.buyer_lot_years`).
     """
     lots = lot_attributes(t, min_units=1, zipcodes=zipcodes, rent_stab=True)
-    rows = buyer_lot_years(t, lots, rules, doc_years)
+    rows = buyer_lot_years(t, lots, rules, doc_years, narrow=zipcodes is not None)
     return count_lots_by_band(rows, ["ptype", "year"], ALL_BANDS)
 
 
@@ -56,7 +56,7 @@ def sales_by_neighborhood(t: PropertyTables, rules: Rules = DEFAULT_RULES,
     areas = rules.neighborhoods
     lots = lot_attributes(t, min_units=1, zipcodes=list(areas), rent_stab=True)
     lots = lots.withColumn("neighborhood", neighborhood("zipcode", areas))
-    rows = buyer_lot_years(t, lots, rules, doc_years)
+    rows = buyer_lot_years(t, lots, rules, doc_years, narrow=True)
     return count_lots_by_band(rows, ["ptype", "neighborhood", "year"], NEIGHBORHOOD_BANDS)
 
 

@@ -97,3 +97,31 @@ def test_lot_keys_cross_one_shuffle(spark, sf001, name):
     keyed_on_lot = [e for e in exchanges if re.search(r"\bbbl\b", e)]
     assert keyed_on_lot and all(re.sub(r"#\d+", "", e).startswith("bbl,") for e in keyed_on_lot)
     assert "partial_collect_set(struct(" in plan
+
+
+def test_few_study_lots_filter_legal_rows_at_the_scan(spark, sf001):
+    """The lots of the study ZIP codes are few, so they are broadcast into a
+    left-semi filter on the legal rows before the document join."""
+    with_broadcast_off(spark)
+    try:
+        plan = physical(jobs.sales_by_neighborhood(spark, sf001))
+    finally:
+        restore(spark)
+    assert "BroadcastHashJoin [bbl], [bbl], LeftSemi" in re.sub(r"#\d+", "", plan)
+
+
+def test_many_lots_skip_the_prefilter(spark, sf001, data_dir):
+    """Above ``lotledger.maxBroadcastKeys`` no lot list is broadcast, and the
+    result is unchanged."""
+    from lotledger.oracles import oracle_sql_texts
+    from tests.oracle_compare import assert_same, duckdb_over
+    spark.conf.set("lotledger.maxBroadcastKeys", "1")
+    with_broadcast_off(spark)
+    try:
+        df = jobs.sales_by_neighborhood(spark, sf001)
+        plan = physical(df)
+        assert "LeftSemi" not in plan
+        assert_same(df, duckdb_over(sf001), oracle_sql_texts()["sales_by_neighborhood"])
+    finally:
+        restore(spark)
+        spark.conf.unset("lotledger.maxBroadcastKeys")
