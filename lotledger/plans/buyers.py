@@ -117,7 +117,7 @@ def rent_stab_corp_purchases_by_zip(t: PropertyTables, rules: Rules = DEFAULT_RU
     with a corporate buyer."""
     lots = (lot_attributes(t, min_units=1, rent_stab=True)
             .filter(F.col("rent_stab")).select("bbl", "zipcode"))
-    per_lot = (buyer_lot_years(t, lots, rules).groupBy("zipcode", "year", "bbl")
+    per_lot = (buyer_lot_years(t, lots, rules, narrow=True).groupBy("zipcode", "year", "bbl")
                .agg(F.bool_or(F.col("ptype") == "corp").alias("corp")))
     return (per_lot.groupBy("zipcode", "year")
             .agg(F.count(F.lit(1)).alias("rent_stab_sales"),
