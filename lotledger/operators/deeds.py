@@ -145,9 +145,9 @@ def buyer_lot_years(t: PropertyTables, lots: DataFrame, rules: Rules = DEFAULT_R
     ``doc_years`` is :func:`buyer_doc_years` for ``t`` and ``rules`` when a
     run has already written it; otherwise it is computed.  ``narrow`` says
     that ``lots`` is usually a small share of all lots (a few ZIP codes, the
-    rent-stabilized lots): the
-    legal rows are then limited to them at the scan when they are few enough
-    to broadcast (:func:`~lotledger.operators.joins.prefilter_by_keys`).
+    rent-stabilized lots): the legal rows are then limited to them at the
+    scan when they are few enough to broadcast
+    (:func:`~lotledger.operators.joins.prefilter_by_keys`).
     """
     dy = doc_years if doc_years is not None else buyer_doc_years(t, rules)
     legals = _legal_lots(t)
