@@ -6,7 +6,8 @@
   groups it touches are recounted from the stored keys of those groups.
 * :func:`latest_document_versions` and :func:`upsert_document_versions`
   keep one current row per document, the most recently modified version
-  winning, with the same table whatever the order or split of the rows.
+  winning (ties broken by a fixed order of the other columns), with the same
+  table whatever the order or split of the rows.
 """
 
 from __future__ import annotations
@@ -62,9 +63,26 @@ def _version_rows(master: DataFrame) -> DataFrame:
                          F.lit(1).cast("bigint").alias("versions"))
 
 
+# Among rows tied on ``modifieddate`` the winner has a ``docdate``, then the later
+# one, then a ``docamount``, the larger one, then a ``doctype``, the greater one.
+TIE_BREAK = ("docdate", "docamount", "doctype")
+
+
+def version_order() -> F.Column:
+    """Total order of a document's rows: ``modifieddate``, then :data:`TIE_BREAK`.
+
+    Rows equal under it have equal values, so the winner does not depend on
+    the order or split in which rows arrive, nor on which task attempt ran.
+    """
+    parts = [F.col("modifieddate")]
+    for c in TIE_BREAK:
+        parts += [F.col(c).isNotNull(), F.col(c)]
+    return F.struct(*parts)
+
+
 def _merge_versions(rows: DataFrame) -> DataFrame:
     """One row per document: the values of its latest ``modifieddate``, version counts summed."""
-    latest = F.max_by(F.struct("doctype", "docdate", "docamount", "modifieddate"), F.col("modifieddate"))
+    latest = F.max_by(F.struct("doctype", "docdate", "docamount", "modifieddate"), version_order())
     return (rows.groupBy("documentid")
             .agg(latest.alias("_v"), F.sum("versions").cast("bigint").alias("versions"))
             .select("documentid", "_v.doctype", "_v.docdate", "_v.docamount", "_v.modifieddate", "versions"))

@@ -126,15 +126,16 @@ def test_incremental_merges_equal_full_computation(spark, sf001, scratch, cuts):
 def test_document_upserts_in_any_order(spark, data_dir, scratch):
     t = load_tables(spark, os.path.join(data_dir, "odd"), ["deed_master"])
     m = t.deed_master
-    a = m.filter(F.hash("documentid", "modifieddate") % 2 == 0)
-    b = m.filter(F.hash("documentid", "modifieddate") % 2 != 0)
+    # Split on the whole row, so rows tied on modifieddate land in different batches.
+    a = m.filter(F.hash(*m.columns) % 2 == 0)
+    b = m.filter(F.hash(*m.columns) % 2 != 0)
     upsert_document_versions(spark, f"{scratch}/ab", 1, a)
     ab = upsert_document_versions(spark, f"{scratch}/ab", 2, b)
     upsert_document_versions(spark, f"{scratch}/ba", 1, b)
     ba = upsert_document_versions(spark, f"{scratch}/ba", 2, a)
     full = latest_document_versions(t)
-    key = ["documentid", "modifieddate", "versions"]
-    assert sorted_rows(ab, key) == sorted_rows(ba, key) == sorted_rows(full, key)
+    cols = ["documentid", "doctype", "docdate", "docamount", "modifieddate", "versions"]
+    assert sorted_rows(ab, cols) == sorted_rows(ba, cols) == sorted_rows(full, cols)
 
 
 def _land(spark, t, folder, part, parts):

@@ -15,10 +15,6 @@ from tests.oracle_compare import assert_same, duckdb_over
 # Jobs whose runs need arrival batches prepared outside the library.
 PREPARED_RUNS = {"streaming_sales_by_zip", "streaming_sale_points", "incremental_sales_by_buyer_type"}
 
-# Jobs whose result leaves the winner among tied rows open; the small tables
-# hold such ties with different values, so they are checked by property instead.
-TIES_OPEN = {"latest_document_versions"}
-
 NAMES = sorted(n for n in oracle_sql_texts() if n not in PREPARED_RUNS)
 
 
@@ -31,8 +27,6 @@ def sources(data_dir):
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_reference_sql(spark, sources, name, which):
-    if which == "odd" and name in TIES_OPEN:
-        pytest.skip("winner among tied rows is open")
     folder, con = sources[which]
     df = getattr(jobs, name)(spark, folder)
     assert_same(df, con, oracle_sql_texts()[name])
