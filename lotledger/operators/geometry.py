@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lotledger.functions.projection import DEGREES_SRID, STATE_PLANE_SRID, lcc_x_y
+from lotledger.session import checkpoint_table, has_shared_dir
 from lotledger.sources.schemas import ZIP_SHAPES
 from lotledger.sources.tables import PropertyTables
 
@@ -154,6 +155,11 @@ def simplify_boundaries(t: PropertyTables, keep: float = 0.0025, min_ring_vertic
     # Rank within the ring for pinning the best vertices.
     v = v.withColumn("_rank", F.row_number().over(Window.partitionBy(*ring_key)
                                                   .orderBy(F.desc("area"), "pos")))
+    # The scored vertices feed the neighbour degrees, the coordinate scores, the
+    # threshold and the kept rings; cutting lineage here computes their windows
+    # once instead of once per use.  Without a shared folder the plan is kept whole.
+    if has_shared_dir(v.sparkSession):
+        v = checkpoint_table(v)
     nbrs = (v.select("x", "y", F.struct(F.col("px").alias("a"), F.col("py").alias("b")).alias("nb"))
             .unionByName(v.select("x", "y", F.struct(F.col("nx").alias("a"), F.col("ny").alias("b")).alias("nb"))))
     degree = nbrs.groupBy("x", "y").agg(F.count_distinct("nb").alias("_degree"))

@@ -24,6 +24,12 @@ def shared_work_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def has_shared_dir(spark: SparkSession) -> bool:
+    """Whether the session names a shared folder (see :func:`shared_work_dir`)."""
+    sc = spark.sparkContext
+    return bool(sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None))
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared work folder."""
     return f"{shared_work_dir(spark)}/lotledger/{job}/run-{uuid.uuid4().hex[:12]}"
