@@ -221,7 +221,9 @@ def corporate_buyer_concentration(t: PropertyTables, k: int = 10, rules: Rules =
            .select("year", "name", F.lit(True).alias("_top")))
     # One pass over (year, lot) gives both counts: every corporate lot, and those
     # with at least one top name.  Every year with a corporate lot has a top name.
-    per_lot = (keys.join(top, ["year", "name"], "left").groupBy("year", "bbl")
+    # The top list is at most k rows per sale year, so it is broadcast: the keys
+    # of a name holding a large share of all rows then never meet in one task.
+    per_lot = (keys.join(F.broadcast(top), ["year", "name"], "left").groupBy("year", "bbl")
                .agg(F.bool_or(F.coalesce(F.col("_top"), F.lit(False))).alias("_top")))
     agg = per_lot.groupBy("year").agg(F.count(F.lit(1)).alias("corp_lots"),
                                       F.count_if("_top").alias("top_lots"))
