@@ -101,3 +101,13 @@ def test_geojson_reader(spark, scratch):
     projected = geometry.project_geometry(b).collect()
     x0 = sorted(projected, key=lambda r: r.zipcode)[0].geometry[0][0][0].x
     assert x0 == pytest.approx(lcc_point_python(40.75, -74.0)[0], abs=1e-6)
+
+
+def test_simplify_without_a_shared_folder_gives_the_same_rings(shapes, monkeypatch):
+    """Without a shared folder the scored vertices are not checkpointed; the
+    result is the same."""
+    cols = ["feature_id", "zipcode", "geometry", "srid"]
+    with_checkpoint = sorted(map(tuple, geometry.simplify_boundaries(shapes).select(*cols).collect()))
+    monkeypatch.setattr(geometry, "has_shared_dir", lambda spark: False)
+    whole_plan = sorted(map(tuple, geometry.simplify_boundaries(shapes).select(*cols).collect()))
+    assert with_checkpoint == whole_plan
