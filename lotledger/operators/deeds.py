@@ -162,12 +162,12 @@ def few_keys_per_lot(rows: DataFrame, names, lots: DataFrame) -> DataFrame:
     (inner); columns ``bbl``, ``names``, then the other columns of ``lots``.
 
     For key columns that take few values per lot whatever the data volume
-    (owner types and years, not documents or dates): each lot's distinct keys
-    are gathered into a set with a map-side partial aggregate, so a lot named
-    on thousands of deeds leaves each task as one row, and grouping on
-    ``bbl`` alone leaves the sets partitioned for the lot join.  The keys thus
-    cross the network once, where a distinct on all the columns and then the
-    join would shuffle them twice.
+    (owner types, years, calendar days; not documents or names): each lot's
+    distinct keys are gathered into a set with a map-side partial aggregate,
+    so a lot named on thousands of deeds leaves each task as one row, and
+    grouping on ``bbl`` alone leaves the sets partitioned for the lot join.
+    The keys thus cross the network once, where a distinct on all the
+    columns and then the join would shuffle them twice.
     """
     keys = rows.groupBy("bbl").agg(F.collect_set(F.struct(*names)).alias("_keys"))
     attrs = [c for c in lots.columns if c != "bbl"]

@@ -76,16 +76,17 @@ def transition_points(t: PropertyTables, rules: Rules = DEFAULT_RULES, min_units
     """Distinct located lot events on deeds whose owner type changed.
 
     Lot attributes are a function of ``bbl``, so the whole-row distinct is
-    taken on (direction, date, bbl) before the lot join.
+    taken on (direction, date, bbl), gathered per lot before the lot join.
     """
     lots = (lot_attributes(t, min_units=min_units, located=True)
             .select("bbl", "unitsres", "latitude", "longitude"))
     d = (rollup if rollup is not None else deed_rollup(t, rules)).filter(
         F.col("sellertype") != F.col("buyertype"))
-    keys = (join_legals(d, t.deed_legals.select("documentid", "bbl").filter(F.col("bbl").isNotNull()))
-            .select("sellertype", "buyertype", sale_timestamp("date").alias("date"), "bbl").distinct())
-    return keys.join(lots, "bbl").select("sellertype", "buyertype", "date", "bbl", "unitsres",
-                                         "latitude", "longitude")
+    rows = (join_legals(d, t.deed_legals.select("documentid", "bbl").filter(F.col("bbl").isNotNull()))
+            .select("sellertype", "buyertype", sale_timestamp("date").alias("date"), "bbl"))
+    # A lot has at most two directions times the days of the covered years.
+    keys = few_keys_per_lot(rows, ["sellertype", "buyertype", "date"], lots)
+    return keys.select("sellertype", "buyertype", "date", "bbl", "unitsres", "latitude", "longitude")
 
 
 def transition_points_intended(t: PropertyTables, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -84,7 +84,8 @@ def restore(spark):
 
 
 @pytest.mark.parametrize("name", ["sales_by_buyer_type", "sales_by_zip", "sales_by_transition",
-                                  "person_to_corp_by_zip", "corporate_share_by_building_era"])
+                                  "person_to_corp_by_zip", "corporate_share_by_building_era",
+                                  "transition_points"])
 def test_lot_keys_cross_one_shuffle(spark, sf001, name):
     """Each lot's distinct type and year keys are gathered in the shuffle on ``bbl``
     that also feeds the lot join; they get no shuffle of their own."""
