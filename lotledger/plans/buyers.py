@@ -82,11 +82,14 @@ def approx_sales_by_zip(t: PropertyTables, rules: Rules = DEFAULT_RULES, min_uni
                         rsd: float = 0.01) -> DataFrame:
     """``sales_by_zip`` with HyperLogLog++ distinct counts (relative error ``rsd``).
 
-    No per-lot reduction: each buyer row feeds two fixed-size sketches per
-    group, so memory stays flat however many lots a group has.
+    No per-group reduction: each (type, year, lot) key feeds two fixed-size
+    sketches per group, so memory stays flat however many lots a group has.
+    The keys are gathered per lot first (:func:`buyer_lot_years`), which
+    removes repeats before the lot join; a sketch ignores repeats, so the
+    estimates are those of the raw buyer rows.
     """
     lots = lot_attributes(t, min_units=min_units, with_zip=True).select("bbl", "zipcode")
-    rows = buyer_fanout(t, lots, rules).select("ptype", sale_year("docdate").alias("year"), "zipcode", "bbl")
+    rows = buyer_lot_years(t, lots, rules).select("ptype", "year", "zipcode", "bbl")
     corp_bbl = F.when(F.col("ptype") == "corp", F.col("bbl"))
     return (rows.groupBy("year", "zipcode")
             .agg(F.approx_count_distinct(corp_bbl, rsd).cast("double").alias("corp_sales"),
