@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.predicates import neighborhood
@@ -65,6 +65,31 @@ def stabilized_units(t: PropertyTables) -> DataFrame:
     count.  The year columns are read from the schemas, so a list that gains
     a year needs no code change.
     """
+    return (_stabilized_unit_rows(t).groupBy("bbl", "year")
+            .agg(F.max("units").alias("units")))
+
+
+def stabilized_units_by_lot(t: PropertyTables) -> DataFrame:
+    """``bbl, _units``: each lot's (year, units) list entries, gathered per lot.
+
+    A lot has at most one entry per list row and year column, so the array is
+    bounded by the lists' width; grouping on ``bbl`` alone (a partial
+    aggregate before the shuffle) lets a caller already partitioned on
+    ``bbl`` join it without shuffling again.  Read a year's count with
+    :func:`units_in_year`.
+    """
+    return (_stabilized_unit_rows(t).groupBy("bbl")
+            .agg(F.collect_list(F.struct("year", "units")).alias("_units")))
+
+
+def units_in_year(entries: str = "_units", year: str = "year") -> Column:
+    """The largest count among the ``entries`` of the given year; NULL if none."""
+    same_year = F.filter(F.col(entries), lambda e: e["year"] == F.col(year))
+    return F.array_max(F.transform(same_year, lambda e: e["units"]))
+
+
+def _stabilized_unit_rows(t: PropertyTables) -> DataFrame:
+    """``bbl, year, units`` of both lists, one row per list row and year with a count."""
     parts = []
     for lst in (t.rentstab_list, t.rentstab_list_v2):
         years = [c for c in lst.columns if _UNIT_YEAR.match(c)]
@@ -79,8 +104,7 @@ def stabilized_units(t: PropertyTables) -> DataFrame:
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    return (rows.filter(F.col("bbl").isNotNull() & F.col("units").isNotNull())
-            .groupBy("bbl", "year").agg(F.max("units").alias("units")))
+    return rows.filter(F.col("bbl").isNotNull() & F.col("units").isNotNull())
 
 
 def flag_stabilized(df: DataFrame, stabilized: DataFrame, key: str = "bbl") -> DataFrame:

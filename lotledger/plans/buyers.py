@@ -21,7 +21,7 @@ from lotledger.operators.deeds import (
 )
 from lotledger.operators.filters import filter_units
 from lotledger.operators.joins import join_legals
-from lotledger.operators.lots import lot_attributes, stabilized_units
+from lotledger.operators.lots import lot_attributes, stabilized_units_by_lot, units_in_year
 from lotledger.operators.registrations import corporate_owner_counts
 from lotledger.rules import DEFAULT_RULES, INTENDED, STUDY_ZIPCODES, Rules
 from lotledger.sources.tables import PropertyTables
@@ -134,13 +134,17 @@ def stabilized_units_bought_by_corp(t: PropertyTables, rules: Rules = DEFAULT_RU
     A lot counts in a year when it was bought on a qualifying deed that year
     and a list gives it a unit count for that same year; it is corporate when
     any kept buyer that year is.  Years the lists do not cover have no row.
-    Both sides of the join are unique on ``(bbl, year)``, so no lot or year
-    can skew it.
+    Both sides of the join hold a bounded number of rows per lot (years
+    bought; list entries), so no lot can skew it.
     """
     lots = lot_attributes(t, min_units=1).select("bbl")
     per_lot = (buyer_lot_years(t, lots, rules).groupBy("year", "bbl")
                .agg(F.bool_or(F.col("ptype") == "corp").alias("corp")))
-    rows = per_lot.join(stabilized_units(t), ["bbl", "year"])
+    # Keyed on the lot alone, so the per-lot rows, already partitioned on
+    # ``bbl``, are not shuffled again; the sale year's count is read after.
+    rows = (per_lot.join(stabilized_units_by_lot(t), "bbl")
+            .select("year", "bbl", "corp", units_in_year().alias("units"))
+            .filter(F.col("units").isNotNull()))
     corp_units = F.sum(F.when(F.col("corp"), F.col("units")).otherwise(0))
     agg = rows.groupBy("year").agg(
         F.count(F.lit(1)).alias("stab_lots"),
