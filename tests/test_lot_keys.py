@@ -19,3 +19,14 @@ def test_matches_distinct_then_join(spark):
     assert got.columns == want.columns == ["bbl", "ptype", "year", "unitsres", "zipcode"]
     assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
     assert got.count() == got.distinct().count()
+
+
+def test_units_in_year_takes_the_largest_count_of_that_year(spark):
+    from lotledger.operators.lots import units_in_year
+    entries = "array<struct<year:int,units:int>>"
+    df = spark.createDataFrame(
+        [(2015, [(2015, 4), (2016, 9), (2015, 7)]),  # the year listed twice: largest wins
+         (2019, [(2015, 4), (2016, 9)]),             # no entry for the year
+         (2018, [])],                                 # no entries at all
+        f"year int, _units {entries}")
+    assert [r.u for r in df.select(units_in_year().alias("u")).collect()] == [7, None, None]
