@@ -1,0 +1,44 @@
+"""Connected components of a graph held in a DataFrame."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lotledger.llm.corpus import spread_join
+from lotledger.session import checkpoint_table
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, root) for every node of ``edges`` (a, b); nodes share a root if and only if edges connect them.
+
+    The graph is contracted in rounds: every node joins the neighbour (or itself)
+    that a hash of the round ranks first, and edges are redrawn between the nodes
+    joined. A fixed share of the nodes vanishes each round whatever the graph's
+    shape, so the rounds grow with the logarithm of the largest component. Nodes
+    with many edges are reduced where the edges lie, before any shuffle. Edges
+    from a node to itself and repeated edges change nothing.
+    """
+    loops = edges.where(F.col("a") == F.col("b")).select(F.col("a").alias("node"))
+    edges = checkpoint_table(edges.select("a", "b").where(F.col("a") != F.col("b")).distinct())
+    joined: list[DataFrame] = []
+    while not edges.isEmpty():
+        turn = F.lit(len(joined))
+
+        def rank(node: str):
+            return F.struct(F.xxhash64(turn, node).alias("rank"), F.col(node).alias("node"))
+
+        ways = edges.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e")).select("e.a", "e.b")
+        parents = checkpoint_table(ways.groupBy("a").agg(F.min(rank("b")).alias("best"))
+                                   .select("a", F.least("best", rank("a"))["node"].alias("to")))
+        joined.append(parents)
+        half = spread_join(edges, parents, ["a"]).select(F.col("b").alias("a"), F.col("to").alias("other"))
+        whole = spread_join(half, parents, ["a"]).where(F.col("to") != F.col("other"))
+        edges = checkpoint_table(whole.select(F.least("to", "other").alias("a"), F.greatest("to", "other").alias("b")).distinct())
+
+    if not joined:
+        return loops.distinct().select("node", F.col("node").alias("root"))
+    roots = joined[0].select(F.col("a").alias("node"), F.col("to").alias("a"))
+    for parents in joined[1:]:
+        roots = spread_join(roots, parents, ["a"], "left").select("node", F.coalesce("to", "a").alias("a"))
+    return roots.select("node", F.col("a").alias("root"))
