@@ -1,45 +1,11 @@
-"""Per-document and per-group aggregates used by the deed roll-up and the reports."""
+"""Per-document aggregates used by the deed roll-up."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def deed_lot_list(col: str = "bbl") -> Column:
-    """Aggregate: the lots of a document's rows, repeats kept, sorted."""
-    return F.sort_array(F.collect_list(col))
-
-
-def deed_party_names(role: int, name: str = "name", role_col: str = "partytype", sep: str = ", ") -> Column:
-    """Aggregate: names of one role joined by ``sep`` (sorted, repeats kept); NULL when none."""
-    names = F.sort_array(F.collect_list(F.when(F.col(role_col) == role, F.col(name))))
-    return F.when(F.size(names) > 0, F.array_join(names, sep))
-
-
 def deed_date(col: str = "docdate") -> Column:
     """Aggregate: the latest qualifying date of a document."""
     return F.max(col)
-
-
-def carry_constant(col: str) -> Column:
-    """Aggregate: a value that is constant within its group (any row's value)."""
-    return F.max(col)
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Whole-row de-duplication."""
-    return df.distinct()
-
-
-def explode_lots(deeds: DataFrame, col: str = "bbls", out: str = "bbl") -> DataFrame:
-    """One row per element of a deed's lot list, the other columns repeated."""
-    return deeds.select(*[c for c in deeds.columns if c != col], F.explode(col).alias(out))
-
-
-def group_totals(df: DataFrame, keys: Sequence[str], sums: Sequence[str] = (), maxes: Sequence[str] = ()) -> DataFrame:
-    """Sums and maxima per group in one aggregation."""
-    aggs = [F.sum(c).alias(c) for c in sums] + [F.max(c).alias(c) for c in maxes]
-    return df.groupBy(*keys).agg(*aggs)

@@ -51,11 +51,6 @@ def band_condition(name: str) -> Column:
     return _BAND_CONDITIONS[name]()
 
 
-def count_lots(df: DataFrame, keys: Sequence[str], col: str = "bbl", alias: str = "lots") -> DataFrame:
-    """Exact distinct lots per group."""
-    return df.groupBy(*keys).agg(F.count_distinct(col).alias(alias))
-
-
 def count_lots_by_band(df: DataFrame, keys: Sequence[str], bands: Sequence[str] = ALL_BANDS) -> DataFrame:
     """Distinct ``bbl`` per group for each band.
 

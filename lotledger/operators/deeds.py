@@ -41,7 +41,7 @@ from lotledger.functions.predicates import (
 )
 from lotledger.operators.aggregates import deed_date
 from lotledger.operators.filters import filter_amount, filter_doctype, filter_since
-from lotledger.operators.joins import join_legals, join_lots, join_parties_master, prefilter_by_keys
+from lotledger.operators.joins import join_legals, join_lots, join_parties_master
 from lotledger.operators.lots import lot_attributes
 from lotledger.rules import DEFAULT_RULES, Rules
 from lotledger.sources.tables import PropertyTables
@@ -145,14 +145,13 @@ def buyer_lot_years(t: PropertyTables, lots: DataFrame, rules: Rules = DEFAULT_R
     ``doc_years`` is :func:`buyer_doc_years` for ``t`` and ``rules`` when a
     run has already written it; otherwise it is computed.  ``narrow`` says
     that ``lots`` is usually a small share of all lots (a few ZIP codes, the
-    rent-stabilized lots): the legal rows are then limited to them at the
-    scan when they are few enough to broadcast
-    (:func:`~lotledger.operators.joins.prefilter_by_keys`).
+    rent-stabilized lots): the legal rows are then limited to them before they
+    are joined to documents.
     """
     dy = doc_years if doc_years is not None else buyer_doc_years(t, rules)
     legals = _legal_lots(t)
     if narrow:
-        legals = prefilter_by_keys(legals, lots, "bbl")
+        legals = legals.join(lots.select("bbl"), "bbl", "left_semi")
     # A lot has at most two buyer types times the years covered.
     return few_keys_per_lot(join_legals(dy, legals), ["ptype", "year"], lots)
 
@@ -251,7 +250,7 @@ def deed_lot_keys(t: PropertyTables, lots: DataFrame, cols, rules: Rules = DEFAU
 
 def deed_sides(t: PropertyTables, rules: Rules = DEFAULT_RULES, min_units: int = 1) -> DataFrame:
     """Per combined deed: date, both owner types and whether each side exists."""
-    in_scope = deed_lots(t, lot_attributes(t, min_units).select("bbl")).select("documentid")
+    in_scope = deed_lots(t, lot_attributes(t, min_units).select("bbl")).select("documentid").distinct()
     return (deed_rollup(t, rules).join(in_scope, "documentid", "left_semi")
             .select("documentid", "date", "sellertype", "buyertype", "has_seller", "has_buyer"))
 
@@ -278,14 +277,17 @@ def combined_deeds(t: PropertyTables, rules: Rules = DEFAULT_RULES, min_units: i
     d = masters.join(parties, "documentid").join(legal, "documentid")
     name_reps = F.col("master_rows") * F.size("legal_bbls")
 
+    def repeated(col, times):
+        # The short list is sorted, then each element repeated in place.
+        return F.flatten(F.transform(F.sort_array(col), lambda v: F.array_repeat(v, times.cast("int"))))
+
     def joined(col):
-        names = F.sort_array(F.flatten(F.array_repeat(F.col(col), name_reps.cast("int"))))
-        return F.when(F.size(col) > 0, F.array_join(names, ", "))
+        return F.when(F.size(col) > 0, F.array_join(repeated(col, name_reps), ", "))
 
-    bbl_reps = (F.col("party_rows") * F.col("master_rows")).cast("int")
+    bbl_reps = F.col("party_rows") * F.col("master_rows")
     return d.select(
         "documentid",
-        F.sort_array(F.flatten(F.array_repeat(F.col("legal_bbls"), bbl_reps))).alias("bbls"),
+        repeated("legal_bbls", bbl_reps).alias("bbls"),
         joined("sellers").alias("seller"),
         joined("buyers").alias("buyer"),
         "date")
@@ -315,5 +317,6 @@ def lot_sale_history(t: PropertyTables, rules: Rules = DEFAULT_RULES, min_units:
     """Distinct (bbl, documentid) of combined deeds with the deed's date and both owner types."""
     lots = lot_attributes(t, min_units).select("bbl")
     d = deed_rollup(t, rules).select("documentid", "date", "sellertype", "buyertype")
-    pairs = join_legals(d, _legal_lots(t)).dropDuplicates(["bbl", "documentid"])
+    # The deed's columns are constant per document, so whole rows are distinct per lot and deed.
+    pairs = join_legals(d, _legal_lots(t)).distinct()
     return pairs.join(lots, "bbl").select("bbl", "documentid", "date", "sellertype", "buyertype")

@@ -7,13 +7,10 @@ below the joins and, for Parquet, into the scan (``PushedFilters``).
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.functions.predicates import matches_any, misses_any
-
 
 def filter_doctype(df: DataFrame, doctype: str = "DEED") -> DataFrame:
     """Exact document type: case and trailing blanks matter."""
@@ -32,34 +29,11 @@ def filter_amount(df: DataFrame, min_amount=100) -> DataFrame:
     return df.filter(F.col("docamount") > F.lit(min_amount))
 
 
-def filter_party_role(df: DataFrame, role: int) -> DataFrame:
-    """Parties of one role: 1 seller, 2 buyer."""
-    return df.filter(F.col("partytype") == F.lit(role))
-
-
-def filter_matching(df: DataFrame, col: str, patterns: Iterable[str]) -> DataFrame:
-    return df.filter(matches_any(col, patterns))
-
-
-def filter_missing_some(df: DataFrame, col: str, patterns: Iterable[str]) -> DataFrame:
-    return df.filter(misses_any(col, patterns))
-
-
 def filter_units(df: DataFrame, min_units: int = 1) -> DataFrame:
     """Lots with at least ``min_units`` residential units; NULL fails."""
     return df.filter(F.col("unitsres") >= F.lit(min_units))
 
 
-def filter_zipcodes(df: DataFrame, zipcodes: Iterable[str] | None) -> DataFrame:
-    """Exact ZIP membership; ``None`` keeps every row, an empty set keeps none."""
-    if zipcodes is None:
-        return df
-    zips = list(zipcodes)
-    if not zips:
-        return df.filter(F.lit(False))
-    return df.filter(F.col("zipcode").isin(zips))
-
-
 def filter_located(df: DataFrame) -> DataFrame:
     """Both coordinates present."""
     return df.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
@@ -86,7 +60,3 @@ def filter_years(df: DataFrame, years=None, start: int | None = None, end: int |
     if end is not None:
         cond = cond & (F.col(col) <= end)
     return df.filter(cond)
-
-
-def filter_bands(df: DataFrame, bands: Iterable[str], col: str = "bldg_type") -> DataFrame:
-    return df.filter(F.col(col).isin(list(bands)))

@@ -15,17 +15,11 @@ from pyspark.sql import functions as F
 
 from lotledger.operators.lots import flag_stabilized
 
-# Session settings for joins that spread hot keys: a key with more rows than
-# HOT_KEY_ROWS is split over several tasks, and at most MAX_HOT_KEYS such keys
-# are listed (and broadcast); beyond that every key holds few enough rows.
-HOT_KEY_ROWS = "lotledger.hotKeyRows"
-MAX_HOT_KEYS = "lotledger.maxHotKeys"
-DEFAULT_HOT_KEY_ROWS = 2_000_000
-DEFAULT_MAX_HOT_KEYS = 100_000
-
-# Most keys a pre-filter may broadcast (about 40 bytes each in the hash relation).
-MAX_BROADCAST_KEYS = "lotledger.maxBroadcastKeys"
-DEFAULT_MAX_BROADCAST_KEYS = 1_000_000
+#: A key is hot when it holds more than this share of all rows; fewer than
+#: 1 / HOT_SHARE keys can be.
+HOT_SHARE = 0.001
+#: One row in this many is counted to find the hot keys.
+COUNTED_ONE_IN = 20
 
 
 def join_parties_master(parties: DataFrame, master: DataFrame) -> DataFrame:
@@ -46,40 +40,21 @@ def join_legals(df: DataFrame, legals: DataFrame) -> DataFrame:
     return join_spreading_hot_keys(legals, df, "documentid", ["bbl"]).select(*cols)
 
 
-def hot_keys(rows: DataFrame, key: str, hot_rows: int, fraction: float = 1.0) -> DataFrame:
-    """Keys of ``rows`` with more than ``hot_rows`` rows, and how many parts to split
-    each into (``_parts``, about ``hot_rows`` rows each).
+def hot_keys(rows: DataFrame, key: str, spread_by: Sequence[str], share: float = HOT_SHARE,
+             one_in: int = COUNTED_ONE_IN) -> DataFrame:
+    """Keys with more than ``share`` of ``rows``, and how many parts to split each into.
 
-    With ``fraction < 1`` the count runs over a Bernoulli sample of that
-    fraction and keeps keys whose sampled count passes half the scaled
-    threshold, so a key just above ``hot_rows`` is still found; the shuffle
-    then carries about ``fraction`` of the keys instead of nearly all of them
-    (most documents have one or two legal rows, so a map-side partial count
-    alone would barely shrink it).  The list only steers where rows go, so an
-    estimate is enough.
+    The rows are counted over a sample chosen by a hash of their key and
+    ``spread_by`` columns, so the count's shuffle is ``one_in`` times smaller than
+    the join's. Fewer than ``1 / share`` keys can qualify, whatever the table's
+    size. ``_parts`` leaves each part about ``share`` of the rows. The list only
+    steers where rows go, so an estimate is enough.
     """
-    keys = rows.select(key)
-    cut = float(hot_rows)
-    if fraction < 1.0:
-        keys = keys.sample(fraction=fraction, seed=17)
-        cut = hot_rows * fraction / 2
-    n = keys.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > cut)
-    est = F.col("_n") / F.lit(min(fraction, 1.0))
-    return n.select(key, F.greatest(F.ceil(est / hot_rows), F.lit(2)).cast("int").alias("_parts"))
-
-
-# Hot keys already found in this process, by the semantic hash of the scanned
-# key column and the settings.  The list only steers where rows go: a stale or
-# missing entry changes task sizes, never the result of the join.
-_HOT_KEY_CACHE: dict[tuple, list] = {}
-
-
-def _found_hot_keys(key_rows: DataFrame, hot: DataFrame, settings: tuple) -> list:
-    """At most ``maxHotKeys + 1`` rows of ``hot`` (the caller checks the bound)."""
-    cache_key = (key_rows.semanticHash(), *settings)
-    if cache_key not in _HOT_KEY_CACHE:
-        _HOT_KEY_CACHE[cache_key] = hot.limit(settings[2] + 1).collect()
-    return _HOT_KEY_CACHE[cache_key]
+    sampled = rows.filter(F.pmod(F.xxhash64(key, *spread_by), F.lit(one_in)) == 0)
+    counts = sampled.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    limit = sampled.agg(F.count(F.lit(1)) * F.lit(share)).scalar()
+    return counts.filter(F.col("_n") > limit).select(
+        key, F.greatest(F.ceil(F.col("_n") / limit), F.lit(2)).cast("int").alias("_parts"))
 
 
 def join_spreading_hot_keys(rows: DataFrame, per_key: DataFrame, key: str,
@@ -91,26 +66,19 @@ def join_spreading_hot_keys(rows: DataFrame, per_key: DataFrame, key: str,
     are plain shuffles; here ``per_key`` is usually an aggregate or a join
     already partitioned on ``key``, so a key holding a large share of
     ``rows`` (a portfolio deed with most of the legal rows) would be joined
-    in one task.  Instead, keys with more than ``lotledger.hotKeyRows`` rows
-    are found first, from a sample of about ``100 / hotKeyRows`` of the rows;
-    keys from half the threshold are listed, so there are at most about
-    ``2 * len(rows) / hotKeyRows`` of them, and the list is broadcast only when it has at most ``lotledger.maxHotKeys``
-    entries (otherwise no key is large enough to matter and the plain join is
-    used).  Rows of a hot key get a salt from a hash of ``spread_by`` (stable
-    across task retries); the ``per_key`` rows of a hot key are repeated once
-    per salt.  Other keys keep salt 0, so their rows are not copied.
+    in one task.  Instead, a small job lists the hot keys first (:func:`hot_keys`,
+    fewer than 1,000 rows).  Rows of a hot key get a salt from a hash of
+    ``spread_by`` (stable across task retries); the ``per_key`` rows of a hot key
+    are repeated once per salt.  Other keys keep salt 0, so their rows are not
+    copied.  Without hot keys this is a plain join.
 
     Columns are those of ``rows.join(per_key, key)``.
     """
-    spark = rows.sparkSession
-    hot_rows = int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
-    max_keys = int(spark.conf.get(MAX_HOT_KEYS, str(DEFAULT_MAX_HOT_KEYS)))
-    # About 100 sampled rows are expected from a key at the threshold.
-    hot = hot_keys(rows, key, hot_rows, fraction=min(1.0, 100.0 / hot_rows))
-    found = _found_hot_keys(rows.select(key), hot, (key, hot_rows, max_keys))
-    if not found or len(found) > max_keys:
+    hot = hot_keys(rows, key, spread_by)
+    found = hot.collect()
+    if not found:
         return rows.join(per_key, key)
-    listed = F.broadcast(spark.createDataFrame(found, hot.schema))
+    listed = F.broadcast(rows.sparkSession.createDataFrame(found, hot.schema))
     parts = F.coalesce(F.col("_parts"), F.lit(1))
     salted = (rows.join(listed, key, "left")
               .withColumn("_salt", F.pmod(F.xxhash64(*spread_by), parts.cast("long")).cast("int"))
@@ -121,26 +89,6 @@ def join_spreading_hot_keys(rows: DataFrame, per_key: DataFrame, key: str,
     return salted.join(copies, [key, "_salt"]).drop("_salt")
 
 
-def prefilter_by_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """``rows`` limited to the ``key`` values of ``keys`` before any shuffle, when
-    ``keys`` is small enough to broadcast; otherwise ``rows`` unchanged.
-
-    For callers that inner-join ``rows`` with ``keys`` later anyway and whose
-    ``keys`` are often a small share of all values (the lots of a few ZIP
-    codes): the rows that cannot match are dropped at the scan instead of
-    being carried through the shuffles before that join.  ``keys`` is counted
-    by a job that stops after ``lotledger.maxBroadcastKeys + 1`` rows, and is
-    broadcast only when it holds at most that many; beyond it, filtering would
-    cost a shuffle of ``rows`` of its own, so the later join does it.
-    """
-    spark = rows.sparkSession
-    limit = int(spark.conf.get(MAX_BROADCAST_KEYS, str(DEFAULT_MAX_BROADCAST_KEYS)))
-    distinct_keys = keys.select(key).distinct()
-    if distinct_keys.limit(limit + 1).count() > limit:
-        return rows
-    return rows.join(F.broadcast(distinct_keys), key, "left_semi")
-
-
 def join_lots(df: DataFrame, lots: DataFrame, how: str = "left") -> DataFrame:
     """Lot attributes by exact ``bbl``; left keeps rows whose lot is unknown."""
     return df.join(lots, "bbl", how)

@@ -13,17 +13,19 @@ from lotledger.functions.predicates import building_era, neighborhood, ratio, sa
 from lotledger.functions.projection import lcc_x_y
 from lotledger.operators.bands import ALL_BANDS, NEIGHBORHOOD_BANDS, count_lots_by_band
 from lotledger.operators.deeds import (
+    buyer_doc_years,
     buyer_fanout,
     buyer_lot_years,
     buyer_name_lots,
     qualifying_buyers,
     qualifying_deeds,
 )
-from lotledger.operators.filters import filter_units
+from lotledger.operators.filters import filter_units, filter_years
 from lotledger.operators.joins import join_legals
 from lotledger.operators.lots import lot_attributes, stabilized_units_by_lot, units_in_year
 from lotledger.operators.registrations import corporate_owner_counts
 from lotledger.rules import DEFAULT_RULES, INTENDED, STUDY_ZIPCODES, Rules
+from lotledger.session import checkpoint_table, has_shared_dir
 from lotledger.sources.tables import PropertyTables
 
 
@@ -61,11 +63,15 @@ def sales_by_neighborhood(t: PropertyTables, rules: Rules = DEFAULT_RULES,
 
 
 def sales_by_zip(t: PropertyTables, rules: Rules = DEFAULT_RULES, min_units: int = 3,
-                 doc_years: DataFrame | None = None) -> DataFrame:
+                 doc_years: DataFrame | None = None, years=None) -> DataFrame:
     """Per year and ZIP: lots bought, and lots with at least one corporate buyer that year.
 
     ZIPs must be non-NULL after trimming; blank ZIPs stay and group untrimmed.
+    ``years``: the only years wanted; purchases of others are dropped before they
+    are joined to their lots.
     """
+    if years is not None:
+        doc_years = filter_years(doc_years if doc_years is not None else buyer_doc_years(t, rules), years=years)
     lots = lot_attributes(t, min_units=min_units, with_zip=True).select("bbl", "zipcode")
     rows = buyer_lot_years(t, lots, rules, doc_years)
     per_lot = rows.groupBy("year", "zipcode", "bbl").agg(F.bool_or(F.col("ptype") == "corp").alias("corp"))
@@ -79,17 +85,16 @@ def sales_by_zip_all_sizes(t: PropertyTables, min_units: int = 1, rules: Rules =
 
 
 def approx_sales_by_zip(t: PropertyTables, rules: Rules = DEFAULT_RULES, min_units: int = 3,
-                        rsd: float = 0.01) -> DataFrame:
+                        rsd: float = 0.02) -> DataFrame:
     """``sales_by_zip`` with HyperLogLog++ distinct counts (relative error ``rsd``).
 
-    No per-group reduction: each (type, year, lot) key feeds two fixed-size
-    sketches per group, so memory stays flat however many lots a group has.
-    The keys are gathered per lot first (:func:`buyer_lot_years`), which
-    removes repeats before the lot join; a sketch ignores repeats, so the
-    estimates are those of the raw buyer rows.
+    Each bought lot feeds two fixed-size sketches per group. Sketches ignore
+    repeats, so none are removed first: where the exact counts shuffle every lot of
+    every year, only sketches leave the tasks here.
     """
     lots = lot_attributes(t, min_units=min_units, with_zip=True).select("bbl", "zipcode")
-    rows = buyer_lot_years(t, lots, rules).select("ptype", "year", "zipcode", "bbl")
+    legals = t.deed_legals.select("documentid", "bbl").join(lots, "bbl")
+    rows = join_legals(buyer_doc_years(t, rules), legals)
     corp_bbl = F.when(F.col("ptype") == "corp", F.col("bbl"))
     return (rows.groupBy("year", "zipcode")
             .agg(F.approx_count_distinct(corp_bbl, rsd).cast("double").alias("corp_sales"),
@@ -158,13 +163,16 @@ def stabilized_units_bought_by_corp(t: PropertyTables, rules: Rules = DEFAULT_RU
 def top_corporate_buyers(t: PropertyTables, k: int = 100, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The ``k`` corporate buyer names with the most distinct residential lots.
 
-    Ties are broken by name in binary order.  The two distinct counts are
-    separate two-step aggregations joined by name, and the top ``k`` is a
+    Ties are broken by name in binary order.  The buyers are joined to their lots
+    once and written to the session's shared folder, if it names one; the two
+    distinct counts read that and are joined by name.  The top ``k`` is a
     ``TakeOrderedAndProject`` (per-partition top-k, then a k-row merge), so no
     task ever holds more than ``k`` candidate rows.
     """
     lots = lot_attributes(t, min_units=1).select("bbl")
     rows = buyer_name_lots(t, lots, rules).filter(F.col("ptype") == "corp")
+    if has_shared_dir(rows.sparkSession):
+        rows = checkpoint_table(rows.select("name", "documentid", "bbl"))
     by_lots = rows.select("name", "bbl").distinct().groupBy("name").agg(F.count(F.lit(1)).alias("lots"))
     by_deeds = (rows.select("name", "documentid").distinct().groupBy("name")
                 .agg(F.count(F.lit(1)).alias("deeds")))

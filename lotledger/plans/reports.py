@@ -16,6 +16,11 @@ from lotledger.operators.filters import filter_years
 from lotledger.operators.reshape import to_long
 
 
+#: Years compared by the predominant buyer, and first and last year of the conversion rate.
+COMPARED_YEARS = (2003, 2014)
+CONVERSION_PERIOD = (2013, 2017)
+
+
 def transition_sales_long(transitions: DataFrame, bands=LONG_BANDS) -> DataFrame:
     """One row per direction, year and chosen band (``bldg_type`` without the prefix)."""
     return to_long(transitions, ["sellertype", "buyertype", "year"], bands)
@@ -40,7 +45,7 @@ def predominant_buyer_by_zip(zip_sales: DataFrame, boundaries: DataFrame) -> Dat
                     majority_label("corp_sales", "total_sales").alias("predom"), "geometry")
 
 
-def predominant_buyer_in_years(zip_sales: DataFrame, boundaries: DataFrame, years=(2003, 2014)) -> DataFrame:
+def predominant_buyer_in_years(zip_sales: DataFrame, boundaries: DataFrame, years=COMPARED_YEARS) -> DataFrame:
     """``predominant_buyer_by_zip`` on the given boundaries for chosen years only."""
     return predominant_buyer_by_zip(filter_years(zip_sales, years=years), boundaries)
 
@@ -51,7 +56,8 @@ def period_totals(df: DataFrame, keys, sum_col: str, max_col: str) -> DataFrame:
                                  F.max(max_col).cast("bigint").alias(max_col))
 
 
-def zip_conversion_rate(person_to_corp: DataFrame, start: int = 2013, end: int = 2017) -> DataFrame:
+def zip_conversion_rate(person_to_corp: DataFrame, start: int = CONVERSION_PERIOD[0],
+                        end: int = CONVERSION_PERIOD[1]) -> DataFrame:
     """Per ZIP over ``start..end``: summed person-to-corp lots, the lot stock and their
     ratio.  Yearly distinct counts are added, so the ratio can exceed 1."""
     tot = period_totals(filter_years(person_to_corp, start=start, end=end), ["zipcode"],

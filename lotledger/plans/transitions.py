@@ -39,10 +39,10 @@ def sales_by_transition(t: PropertyTables, rules: Rules = DEFAULT_RULES,
                         rollup: DataFrame | None = None) -> DataFrame:
     """Person-to-corp and corp-to-person directions per year in the ten bands.
 
-    The direction filter only reads grouping keys, so Catalyst pushes it
-    below the aggregation.
+    Deeds that change no type are dropped before they are joined to their lots.
     """
-    return filter_type_changed(transition_matrix_by_year(t, rules, rollup))
+    changed = filter_type_changed(rollup if rollup is not None else deed_rollup(t, rules))
+    return transition_matrix_by_year(t, rules, changed)
 
 
 def sales_by_transition_intended(t: PropertyTables, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -50,14 +50,18 @@ def sales_by_transition_intended(t: PropertyTables, rules: Rules = DEFAULT_RULES
 
 
 def person_to_corp_by_zip(t: PropertyTables, rules: Rules = DEFAULT_RULES, min_units: int = 3,
-                          rollup: DataFrame | None = None) -> DataFrame:
+                          rollup: DataFrame | None = None, period: tuple[int, int] | None = None) -> DataFrame:
     """Per year of the deed's date and exact ZIP (NULL a group): lots on deeds read
     as person-to-corp, beside the ZIP's stock of lots of that size.
 
     In ``literal`` mode a seller side is "not corp" unless its kept names
     jointly hold every keyword, so corp-to-corp deeds usually count.  Groups
-    whose count is 0 are kept.
+    whose count is 0 are kept.  ``period``: the first and last year wanted; other
+    deeds are dropped before they are joined to their lots.
     """
+    if period is not None:
+        rollup = rollup if rollup is not None else deed_rollup(t, rules)
+        rollup = rollup.filter(sale_year("date").between(*period))
     lots = lot_attributes(t, min_units=min_units).select("bbl", "zipcode")
     keys = deed_lot_keys(t, lots, [sale_year("date").alias("year"), "person_to_corp"], rules, rollup,
                          few_per_lot=True)
@@ -107,14 +111,15 @@ def portfolio_deeds_by_year(t: PropertyTables, rules: Rules = DEFAULT_RULES, min
 def repeat_sale_lots(t: PropertyTables, rules: Rules = DEFAULT_RULES, min_units: int = 1) -> DataFrame:
     """Residential lots on two or more combined deeds, with first and last sale dates."""
     lots = lot_attributes(t, min_units=min_units).select("bbl")
-    keys = deed_lot_keys(t, lots, ["documentid", "date", "buyertype"], rules)
-    return (keys.groupBy("bbl").agg(
-                F.count(F.lit(1)).alias("sales"),
-                F.min("date").alias("first_date"),
-                F.max("date").alias("last_date"),
-                F.count_if(F.col("buyertype") == "corp").alias("corp_buys"))
-            .filter(F.col("sales") >= 2))
-
+    deeds = deed_rollup(t, rules).select("documentid", "date", "buyertype")
+    keys = join_legals(deeds, t.deed_legals.select("documentid", "bbl").filter(F.col("bbl").isNotNull())).distinct()
+    # Counted per lot where the rows lie, so a busy lot leaves each task as one row.
+    per_lot = keys.groupBy("bbl").agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.count_if(F.col("buyertype") == "corp").alias("corp_buys"))
+    return per_lot.filter(F.col("sales") >= 2).join(lots, "bbl")
 
 
 def owner_tenure_by_lot(t: PropertyTables, rules: Rules = DEFAULT_RULES, min_units: int = 1) -> DataFrame:
@@ -132,7 +137,8 @@ def owner_tenure_by_lot(t: PropertyTables, rules: Rules = DEFAULT_RULES, min_uni
     window over one summary row per (lot, day).  That second window holds at
     most one row per calendar day of the period, however busy the lot.
     """
-    h = lot_sale_history(t, rules, min_units)
+    # The history comes partitioned by lot; spread by lot and day, a busy lot's days part.
+    h = lot_sale_history(t, rules, min_units).repartition("bbl", "date")
     last = F.max(F.struct("documentid", "buyertype"))
     in_day = Window.partitionBy("bbl", "date").orderBy("documentid")
     rows = h.select("*", F.lag(F.struct("documentid", "buyertype")).over(in_day).alias("_same_day"))
