@@ -1,9 +1,9 @@
 """Refreshing stored results from batches of new recorded documents.
 
-* :class:`IncrementalBuyerSales` keeps ``sales_by_buyer_type`` current.  A
-  batch holds whole documents (their master, party and legal rows); its
-  distinct (buyer type, year, lot) keys are stored, and only the (type, year)
-  groups it touches are recounted from the stored keys of those groups.
+* :class:`IncrementalBuyerSales` keeps ``sales_by_buyer_type`` current.  Rows of
+  one document may arrive in different batches and in any order, so received rows
+  are kept, and the keys of every document that a batch touches are computed from
+  all its rows.  Only the (type, year) groups of those keys are recounted.
 * :func:`latest_document_versions` and :func:`upsert_document_versions`
   keep one current row per document, the most recently modified version
   winning (ties broken by a fixed order of the other columns), with the same
@@ -12,31 +12,36 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.operators.bands import ALL_BANDS, count_lots_by_band
 from lotledger.operators.deeds import buyer_lot_years
 from lotledger.operators.lots import lot_attributes
-from lotledger.plans.keystore import DistinctKeyStore, list_versions
+from lotledger.plans.keystore import DistinctKeyStore, latest_version
 from lotledger.rules import DEFAULT_RULES, Rules
 from lotledger.sources.sinks import is_committed, write_table
 from lotledger.sources.tables import PropertyTables
 
 BUYER_GROUPS = ["ptype", "year"]
+DOCUMENT_TABLES = ("deed_master", "deed_parties", "deed_legals")
 
 
 class IncrementalBuyerSales:
     """``sales_by_buyer_type`` maintained batch by batch under ``root``.
 
     ``lots`` supplies ``tax_lots`` and both rent lists (the lot snapshot the
-    bands read); each batch supplies ``deed_master``, ``deed_parties`` and
-    ``deed_legals`` rows of its documents.
+    bands read); each batch supplies new ``deed_master``, ``deed_parties`` and
+    ``deed_legals`` rows.
     """
 
     def __init__(self, spark: SparkSession, root: str, lots: PropertyTables, rules: Rules = DEFAULT_RULES):
+        self.spark = spark
         self.rules = rules
         self.lots = lots
+        self.received = f"{root.rstrip('/')}/received"
         attrs = lot_attributes(lots, min_units=1, rent_stab=True).select("bbl", "unitsres", "rent_stab")
 
         def compute(keys: DataFrame) -> DataFrame:
@@ -44,15 +49,28 @@ class IncrementalBuyerSales:
 
         self.store = DistinctKeyStore(spark, root, BUYER_GROUPS, compute)
 
-    def batch_keys(self, batch: PropertyTables) -> DataFrame:
-        t = self.lots.with_tables(deed_master=batch.deed_master, deed_parties=batch.deed_parties,
-                                  deed_legals=batch.deed_legals)
+    def receive(self, batch_id: int, batch: PropertyTables) -> PropertyTables:
+        """Keep the rows of a batch; return all rows received of the documents in it."""
+        arrived, kept = {}, {}
+        for name in DOCUMENT_TABLES:
+            schema = getattr(self.lots, name, None) or getattr(batch, name)
+            path = f"{self.received}/{name}/batch={batch_id:012d}"
+            if not is_committed(self.spark, path):
+                write_table(getattr(batch, name), path)
+            arrived[name] = self.spark.read.schema(schema.schema).parquet(path)
+            kept[name] = self.spark.read.schema(schema.schema).parquet(f"{self.received}/{name}/*")
+        touched = reduce(DataFrame.union, (df.select("documentid") for df in arrived.values())).distinct()
+        return batch.with_tables(**{n: df.join(touched, "documentid", "left_semi") for n, df in kept.items()})
+
+    def document_keys(self, rows: PropertyTables) -> DataFrame:
+        """Distinct (buyer type, year, lot) of whole documents."""
+        t = self.lots.with_tables(**{n: getattr(rows, n) for n in DOCUMENT_TABLES})
         scope = lot_attributes(self.lots, min_units=1).select("bbl")
         return buyer_lot_years(t, scope, self.rules).select("ptype", "year", "bbl")
 
     def merge(self, batch_id: int, batch: PropertyTables) -> None:
         """Merge the groups a batch changes into the result table (idempotent per id)."""
-        self.store.merge(batch_id, self.batch_keys(batch))
+        self.store.merge(batch_id, self.document_keys(self.receive(batch_id, batch)))
 
     def result(self) -> DataFrame | None:
         return self.store.result()
@@ -102,10 +120,10 @@ def upsert_document_versions(spark: SparkSession, root: str, batch_id: int, mast
     """
     path = f"{root.rstrip('/')}/v={batch_id:012d}"
     if not is_committed(spark, path):
-        prior = [v for v in list_versions(spark, root) if v < batch_id]
+        prior = latest_version(spark, root, before=batch_id)
         rows = _version_rows(master_rows)
-        if prior:
-            prev = spark.read.parquet(f"{root.rstrip('/')}/v={prior[-1]:012d}")
+        if prior is not None:
+            prev = spark.read.parquet(f"{root.rstrip('/')}/v={prior:012d}")
             rows = prev.unionByName(rows)
         write_table(_merge_versions(rows), path)
     return spark.read.parquet(path)

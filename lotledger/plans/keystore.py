@@ -28,19 +28,19 @@ from pyspark.sql import types as T
 from lotledger.sources.sinks import is_committed, write_table
 
 
-def list_versions(spark: SparkSession, path: str) -> list[int]:
+def latest_version(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """The newest committed ``v=<id>`` folder in ``path``, if any, older than ``before``.
+
+    Folders are tried from the newest down, so one or two are opened however many there are.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
-        return []
-    out = []
-    for st in fs.listStatus(hpath):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-    return sorted(out)
+        return None
+    names = (st.getPath().getName() for st in fs.listStatus(hpath))
+    ids = sorted((int(n[2:]) for n in names if n.startswith("v=")), reverse=True)
+    return next((v for v in ids if (before is None or v < before) and is_committed(spark, f"{path}/v={v:012d}")), None)
 
 
 class DistinctKeyStore:
@@ -70,12 +70,9 @@ class DistinctKeyStore:
     def _result_path(self, batch_id: int) -> str:
         return f"{self.root}/result/v={batch_id:012d}"
 
-    def versions(self) -> list[int]:
-        return list_versions(self.spark, f"{self.root}/result")
-
     def result(self) -> DataFrame | None:
-        v = self.versions()
-        return self.spark.read.parquet(self._result_path(v[-1])) if v else None
+        version = latest_version(self.spark, f"{self.root}/result")
+        return None if version is None else self.spark.read.parquet(self._result_path(version))
 
     def merge(self, batch_id: int, keys: DataFrame) -> None:
         """Add one batch of keys and bring the result up to date; idempotent per ``batch_id``."""
@@ -98,9 +95,9 @@ class DistinctKeyStore:
         # Year is a partition column of the store, so this semi-join prunes to touched years.
         stored = stored.join(F.broadcast(years), "year", "left_semi").drop("batch")
         fresh = self.compute(stored.join(touched, self.group_cols, "left_semi"))
-        prior = [v for v in self.versions() if v < batch_id]
-        if prior:
-            prev = self.spark.read.parquet(self._result_path(prior[-1]))
+        prior = latest_version(self.spark, f"{self.root}/result", before=batch_id)
+        if prior is not None:
+            prev = self.spark.read.parquet(self._result_path(prior))
             merged = prev.join(touched, self.group_cols, "left_anti").select(*fresh.columns).unionByName(fresh)
         else:
             merged = fresh

@@ -1,11 +1,12 @@
 """Sales analyses kept current while recorded documents arrive as a stream.
 
-``deed_master`` is the stream; parties, legals and lots are tables read
-afresh in each micro-batch (a stream-static join).  Both jobs are
-exactly-once across a stop and restart from their checkpoint:
+``deed_master`` is the stream; parties, legals and lots are tables that each
+micro-batch loads afresh, so rows appended while the stream runs are seen.  A
+document's parties and legals must be there when its master row is.  Both jobs
+are exactly-once across a stop and restart from their checkpoint:
 
-* :func:`start_sale_points` appends events with Spark's file sink, whose
-  metadata log commits each micro-batch's files once.
+* :func:`start_sale_points` writes each micro-batch's events to a folder of its
+  own, which a replayed batch writes again.
 * :func:`start_sales_by_zip` stores each micro-batch's distinct
   (year, ZIP, lot, corporate) keys under the batch id and recounts only
   the touched years (:class:`~lotledger.plans.keystore.DistinctKeyStore`),
@@ -16,6 +17,8 @@ exactly-once across a stop and restart from their checkpoint:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +29,7 @@ from lotledger.plans.buyers import sale_points
 from lotledger.plans.keystore import DistinctKeyStore
 from lotledger.rules import DEFAULT_RULES, Rules
 from lotledger.sources.schemas import DEED_MASTER
+from lotledger.sources.sinks import write_table
 from lotledger.sources.tables import PropertyTables
 
 ZIP_GROUPS = ["year", "zipcode"]
@@ -59,30 +63,41 @@ def zip_sale_keys(t: PropertyTables, master_batch: DataFrame, rules: Rules = DEF
     return rows.select("year", "zipcode", "bbl", (F.col("ptype") == "corp").alias("corp")).distinct()
 
 
-def start_sales_by_zip(master_stream: DataFrame, t: PropertyTables, store_root: str, checkpoint: str,
+def start_sales_by_zip(master_stream: DataFrame, load: Callable[[], PropertyTables], store_root: str, checkpoint: str,
                        rules: Rules = DEFAULT_RULES, available_now: bool = True,
                        processing_time: str | None = None) -> StreamingQuery:
     """Start the job that keeps ``sales_by_zip`` current under ``store_root``.
 
-    The current table is ``zip_sales_store(spark, store_root).result()``.
+    ``load`` returns the tables other than ``deed_master`` as they are now.  The
+    current result is ``zip_sales_store(spark, store_root).result()``.
     """
     spark = master_stream.sparkSession
     store = zip_sales_store(spark, store_root)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch_id, zip_sale_keys(t, batch, rules))
+        store.merge(batch_id, zip_sale_keys(load(), batch, rules))
 
     w = master_stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "1 minute")
     return w.start()
 
 
-def start_sale_points(master_stream: DataFrame, t: PropertyTables, out_path: str, checkpoint: str,
+def start_sale_points(master_stream: DataFrame, load: Callable[[], PropertyTables], out_path: str, checkpoint: str,
                       rules: Rules = DEFAULT_RULES, available_now: bool = True,
                       processing_time: str | None = None) -> StreamingQuery:
-    """Start the job appending ``sale_points`` events for arriving documents to ``out_path``."""
-    events = sale_points(t.with_tables(deed_master=master_stream), rules)
-    w = (events.writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", checkpoint).option("path", out_path))
+    """Start the job adding ``sale_points`` events of arriving documents under ``out_path``.
+
+    ``load`` is as in :func:`start_sales_by_zip`; :func:`sale_point_events` reads the events.
+    """
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        write_table(sale_points(load().with_tables(deed_master=batch), rules), f"{out_path}/batch={batch_id:012d}")
+
+    w = master_stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "1 minute")
     return w.start()
+
+
+def sale_point_events(spark: SparkSession, out_path: str) -> DataFrame:
+    """All events that :func:`start_sale_points` has written."""
+    return spark.read.parquet(f"{out_path}/batch=*")
