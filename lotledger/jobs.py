@@ -22,9 +22,10 @@ from lotledger.plans import loading as _loading
 from lotledger.plans import report_run as _run
 from lotledger.plans import reports as _reports
 from lotledger.plans import transitions as _trans
-from lotledger.rules import INTENDED_RULES
-from lotledger.session import new_run_dir
+from lotledger.rules import DEFAULT_RULES, INTENDED_RULES, Rules
+from lotledger.session import new_run_dir, shared_work_dir
 from lotledger.sources import sql_files as _sql
+from lotledger.sources.sinks import write_csv
 from lotledger.sources.tables import PropertyTables, load_tables
 
 EXAMPLE_SQL = os.path.join(os.path.dirname(__file__), "sql", "documents_by_type_and_year.sql")
@@ -34,6 +35,11 @@ def _t(spark: SparkSession, source: str, *names: str) -> PropertyTables:
     return load_tables(spark, source, names or None)
 
 
+def _conversion(t: PropertyTables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    counts = _trans.person_to_corp_by_zip(t, rules, period=_reports.CONVERSION_PERIOD)
+    return _reports.zip_conversion_rate(counts)
+
+
 # Analyses ------------------------------------------------------------------
 
 def corporate_unit_share(spark, source) -> DataFrame:
@@ -60,12 +66,18 @@ def person_to_corp_by_zip(spark, source) -> DataFrame:
     return _trans.person_to_corp_by_zip(_t(spark, source))
 
 
+def _exported(spark, name: str, rows: DataFrame) -> DataFrame:
+    """``rows``, after exporting them as CSV into a new folder of the shared work folder."""
+    write_csv(rows, f"{new_run_dir(spark, name)}/csv")
+    return rows
+
+
 def sale_points(spark, source) -> DataFrame:
-    return _buyers.sale_points(_t(spark, source))
+    return _exported(spark, "sale_points", _buyers.sale_points(_t(spark, source)))
 
 
 def transition_points(spark, source) -> DataFrame:
-    return _trans.transition_points(_t(spark, source))
+    return _exported(spark, "transition_points", _trans.transition_points(_t(spark, source)))
 
 
 # Variants ------------------------------------------------------------------
@@ -87,7 +99,7 @@ def transition_points_intended(spark, source) -> DataFrame:
 
 
 def zip_conversion_rate_intended(spark, source) -> DataFrame:
-    return _reports.zip_conversion_rate(_trans.person_to_corp_by_zip(_t(spark, source), INTENDED_RULES))
+    return _conversion(_t(spark, source), INTENDED_RULES)
 
 
 def sales_by_buyer_type_for_zips(spark, source) -> DataFrame:
@@ -261,7 +273,9 @@ def holding_period_by_owner_type(spark, source) -> DataFrame:
 
 
 def latest_document_versions(spark, source) -> DataFrame:
-    return _incr.latest_document_versions(_t(spark, source, "deed_master"))
+    """Upsert the document rows into a new document table and return it."""
+    rows = _t(spark, source, "deed_master").deed_master
+    return _incr.upsert_document_versions(spark, new_run_dir(spark, "latest_document_versions"), 1, rows)
 
 
 # Reports and layers --------------------------------------------------------
@@ -281,17 +295,16 @@ def predominant_buyer_by_zip(spark, source) -> DataFrame:
 
 def predominant_buyer_in_years(spark, source) -> DataFrame:
     t = _t(spark, source)
-    return _reports.predominant_buyer_in_years(_buyers.sales_by_zip(t), t.zip_shapes)
+    return _reports.predominant_buyer_in_years(_buyers.sales_by_zip(t, years=_reports.COMPARED_YEARS), t.zip_shapes)
 
 
 def zip_conversion_rate(spark, source) -> DataFrame:
-    return _reports.zip_conversion_rate(_trans.person_to_corp_by_zip(_t(spark, source)))
+    return _conversion(_t(spark, source))
 
 
 def zip_conversion_layer(spark, source) -> DataFrame:
     t = _t(spark, source)
-    return _reports.zip_conversion_layer(_reports.zip_conversion_rate(_trans.person_to_corp_by_zip(t)),
-                                         t.zip_shapes)
+    return _reports.zip_conversion_layer(_conversion(t), t.zip_shapes)
 
 
 def zip_eviction_layer(spark, source) -> DataFrame:
@@ -301,8 +314,7 @@ def zip_eviction_layer(spark, source) -> DataFrame:
 
 def eviction_vs_conversion_by_zip(spark, source) -> DataFrame:
     t = _t(spark, source)
-    conv = _reports.zip_conversion_rate(_trans.person_to_corp_by_zip(t))
-    return _reports.eviction_vs_conversion_by_zip(conv, t.zip_eviction_rates)
+    return _reports.eviction_vs_conversion_by_zip(_conversion(t), t.zip_eviction_rates)
 
 
 def buyer_trend_series(spark, source) -> DataFrame:
@@ -337,7 +349,8 @@ def load_property_tables(spark, source) -> DataFrame:
 
 
 def full_report_run(spark, source) -> DataFrame:
-    return _run.full_report_run(spark, _t(spark, source), new_run_dir(spark, "full_report_run"))
+    """Write all tables; a run over the same files and rules goes on where the last one stopped."""
+    return _run.full_report_run(spark, _t(spark, source), f"{shared_work_dir(spark)}/lotledger/full_report_run")
 
 
 def run_sql_file(spark, source, path: str = EXAMPLE_SQL) -> DataFrame:

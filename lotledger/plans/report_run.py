@@ -12,7 +12,9 @@ Tables are written whole through the file commit protocol and a committed
 folder (with ``_SUCCESS``) is never written again, so a run stopped midway
 and started again with the same ``run_id`` writes only what is missing and
 ends with the same tables as an uninterrupted run: none missing, doubled or
-partly written.  A new ``run_id`` writes a new set of tables.
+partly written.  Without a ``run_id`` it is a fingerprint of the input files and
+the rules, so changed inputs or rules write a new set of tables, and nothing is
+ever appended to an old one.
 
 Derived tables read the written analyses instead of recomputing them, which
 also cuts their lineage.  Staging the sale inputs once prunes the master,
@@ -24,7 +26,7 @@ read by the three deed-side and the three buyer-side counts.
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 from collections.abc import Callable
 from functools import reduce
 
@@ -34,10 +36,11 @@ from pyspark.sql import functions as F
 from lotledger.operators.deeds import buyer_doc_years, deed_rollup
 from lotledger.operators.filters import filter_amount, filter_doctype, filter_since
 from lotledger.operators.geometry import base_map_layer, simplify_boundaries
+from lotledger.operators.joins import join_legals
 from lotledger.operators.registrations import corporate_unit_share
 from lotledger.plans import buyers, reports, transitions
 from lotledger.rules import DEFAULT_RULES, Rules
-from lotledger.sources.sinks import is_committed, write_csv, write_table
+from lotledger.sources.sinks import file_version, is_committed, write_csv, write_table
 from lotledger.sources.tables import PropertyTables
 
 ANALYSES = (
@@ -66,7 +69,7 @@ def stage_sale_inputs(spark: SparkSession, t: PropertyTables, path: str, rules:
     staged = {
         "deed_master": master,
         "deed_parties": t.deed_parties.join(docs, "documentid", "left_semi"),
-        "deed_legals": t.deed_legals.join(docs, "documentid", "left_semi"),
+        "deed_legals": join_legals(docs, t.deed_legals).select(*t.deed_legals.columns),
     }
     out = {}
     for name, df in staged.items():
@@ -77,11 +80,21 @@ def stage_sale_inputs(spark: SparkSession, t: PropertyTables, path: str, rules:
     return t.with_tables(**out)
 
 
+def input_fingerprint(spark: SparkSession, t: PropertyTables, rules: Rules) -> str:
+    """A digest of the rules and of every input file's path, length and time of change."""
+    digest = hashlib.sha256(repr(rules).encode())
+    for name, df in sorted(t.as_dict().items()):
+        digest.update(name.encode())
+        for path in sorted(df.inputFiles()):
+            digest.update(repr((path, *file_version(spark, path))).encode())
+    return digest.hexdigest()[:16]
+
+
 def full_report_run(spark: SparkSession, t: PropertyTables, out_dir: str, run_id: str | None = None,
                     rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Run every analysis, derived dataset, series and the base map; return
     ``table_name, row_count`` of each written table."""
-    run_id = run_id or uuid.uuid4().hex[:12]
+    run_id = run_id or input_fingerprint(spark, t, rules)
     run_dir = f"{out_dir.rstrip('/')}/run-{run_id}"
     s = stage_sale_inputs(spark, t, f"{run_dir}/staging", rules)
     paths: dict[str, str] = {}

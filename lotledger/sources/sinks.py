@@ -23,6 +23,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def file_version(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Length and time of the last change of a file."""
+    fs, hpath = _fs_and_path(spark, path)
+    status = fs.getFileStatus(hpath)
+    return status.getLen(), status.getModificationTime()
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a table whose write job committed."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
@@ -47,8 +54,3 @@ def write_csv(df: DataFrame, path: str) -> str:
        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
        .csv(path))
     return path
-
-
-def table_row_count(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """One-row frame with the row count of a written table (Parquet answers from metadata)."""
-    return spark.read.format(fmt).load(path).groupBy().count()
