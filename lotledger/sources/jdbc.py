@@ -8,15 +8,18 @@ Connection settings come from the environment, in the style of a dotenv file:
 ``PROPERTY_DB_DRIVER`` (the driver class, PostgreSQL by default).
 
 Large tables are read in parallel: give ``partition_column`` with its bounds
-and ``num_partitions`` and Spark issues one range query per partition.
+and ``num_partitions`` for a number or date, or ``predicates`` for text keys such
+as ``documentid`` (see :func:`key_ranges`), and Spark issues one query per part.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from lotledger.sources.schemas import SCHEMAS, TABLE_NAMES
 from lotledger.sources.tables import PropertyTables
@@ -55,9 +58,18 @@ def read_jdbc(
     upper_bound=None,
     num_partitions: int | None = None,
     fetch_size: int = 10000,
+    predicates: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Read one relation (a table name or a parenthesised query) over JDBC."""
+    """Read one relation (a table name or a parenthesised query) over JDBC.
+
+    ``predicates``: one SQL condition per task; together they must cover each row once.
+    """
     opts = dict(jdbc_options_from_env() if options is None else options)
+    if predicates is not None:
+        if partition_column is not None:
+            raise ValueError("give either predicates or partition_column")
+        url = opts.pop("url")
+        return spark.read.jdbc(url, table, predicates=list(predicates), properties={**opts, "fetchsize": str(fetch_size)})
     reader = spark.read.format("jdbc").options(**opts).option("dbtable", table)
     reader = reader.option("fetchsize", str(fetch_size))
     if partition_column is not None:
@@ -70,26 +82,52 @@ def read_jdbc(
     return reader.load()
 
 
+def key_ranges(column: str, cuts: Sequence[str]) -> list[str]:
+    """Conditions that split a text key at ``cuts``, in the database's order; NULL keys go first.
+
+    ``key_ranges("documentid", ["2010", "2020"])`` gives three ranges by recording year.
+    """
+    quoted = ["'" + c.replace("'", "''") + "'" for c in sorted(set(cuts))]
+    if not quoted:
+        return ["1 = 1"]
+    between = [f"{column} >= {a} AND {column} < {b}" for a, b in zip(quoted, quoted[1:])]
+    return [f"{column} < {quoted[0]} OR {column} IS NULL", *between, f"{column} >= {quoted[-1]}"]
+
+
+def conform(df: DataFrame, schema: StructType) -> DataFrame:
+    """``df`` with the columns and types of ``schema``; nested columns are read from JSON text.
+
+    A column that ``df`` lacks is an error.
+    """
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"columns not in the database's relation: {', '.join(missing)}")
+
+    def typed(field):
+        nested = isinstance(field.dataType, (ArrayType, StructType)) and isinstance(df.schema[field.name].dataType, StringType)
+        value = F.from_json(df[field.name], field.dataType) if nested else df[field.name].cast(field.dataType)
+        return value.alias(field.name)
+
+    return df.select(*map(typed, schema.fields))
+
+
 def read_jdbc_tables(
     spark: SparkSession,
     options: Mapping[str, str] | None = None,
     relation_names: Mapping[str, str] | None = None,
     partitioning: Mapping[str, dict] | None = None,
+    names: Sequence[str] = TABLE_NAMES,
 ) -> PropertyTables:
     """The source bundle read from a database.
 
     ``relation_names`` maps our table names to the database's relation names;
     ``partitioning`` gives per-table keyword arguments of :func:`read_jdbc`.
     Columns are cast to the declared types, so the analyses see the same
-    schema as with Parquet sources.
+    schema as with Parquet sources.  ``names``: the tables to read.
     """
     relation_names = relation_names or {}
     partitioning = partitioning or {}
     opts = dict(jdbc_options_from_env() if options is None else options)
-    out = {}
-    for name in TABLE_NAMES:
-        df = read_jdbc(spark, relation_names.get(name, name), opts, **partitioning.get(name, {}))
-        schema = SCHEMAS[name]
-        out[name] = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields
-                                if f.name in df.columns])
-    return PropertyTables(**out)
+    return PropertyTables(**{
+        name: conform(read_jdbc(spark, relation_names.get(name, name), opts, **partitioning.get(name, {})), SCHEMAS[name])
+        for name in names})
