@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lotledger.functions.projection import DEGREES_SRID, STATE_PLANE_SRID, lcc_x_y
-from lotledger.session import checkpoint_table, has_shared_dir
 from lotledger.sources.schemas import ZIP_SHAPES
 from lotledger.sources.tables import PropertyTables
 
@@ -25,7 +24,7 @@ def read_boundaries(spark: SparkSession, path: str, fmt: str = "parquet", srid:
     ``parquet`` expects the nested-array layout of ``zip_shapes``.  ``geojson``
     reads a FeatureCollection of Polygon or MultiPolygon features (with a
     ``zipcode`` property; the optional ``feature_id`` property defaults to
-    the feature's position) in degrees unless ``srid`` says otherwise.
+    the feature's position in the layer, over all its files) in degrees unless ``srid`` says otherwise.
     """
     if fmt == "parquet":
         return spark.read.schema(ZIP_SHAPES).parquet(path)
@@ -39,7 +38,9 @@ def read_boundaries(spark: SparkSession, path: str, fmt: str = "parquet", srid:
                                                 T.StructField("coordinates", T.StringType())])),
     ])))])
     raw = spark.read.option("multiLine", True).schema(schema).json(path)
-    feats = raw.select(F.posexplode("features").alias("pos", "f"))
+    feats = raw.select(F.input_file_name().alias("file"), F.posexplode("features").alias("at", "f"))
+    # A layer is small; numbered over all its files, features of two files never share an id.
+    feats = feats.withColumn("pos", F.row_number().over(Window.orderBy("file", "at")) - 1)
     g = F.col("f.geometry")
     poly = F.from_json(g["coordinates"], "array<array<array<double>>>")
     multi = F.from_json(g["coordinates"], "array<array<array<array<double>>>>")
@@ -118,6 +119,30 @@ def base_map_layer(t: PropertyTables) -> DataFrame:
                     F.lit(STATE_PLANE_SRID).alias("srid"))
 
 
+def _scored_vertices(t: PropertyTables, best: int) -> DataFrame:
+    """The vertices of every ring, without its closing repeat, with their neighbours' coordinates.
+
+    ``area`` is that of the triangle with the neighbours, and ``_best`` marks the
+    ``best`` largest of each ring. All of it is computed within the ring's array.
+    """
+    z = t.zip_shapes.select("feature_id", F.posexplode("geometry").alias("polygon", "rings"))
+    z = z.select("feature_id", "polygon", F.posexplode("rings").alias("ring", "verts"))
+    z = z.withColumn("verts", F.slice("verts", 1, F.greatest(F.size("verts") - 1, F.lit(0)))).withColumn("n", F.size("verts"))
+
+    def scored(v, i):
+        p = F.element_at("verts", F.pmod(i - 1, F.col("n")) + 1)
+        q = F.element_at("verts", F.pmod(i + 1, F.col("n")) + 1)
+        area = F.abs((p["x"] - v["x"]) * (q["y"] - v["y"]) - (q["x"] - v["x"]) * (p["y"] - v["y"])) / 2
+        named = {"pos": i, "x": v["x"], "y": v["y"], "px": p["x"], "py": p["y"], "nx": q["x"], "ny": q["y"], "area": area}
+        return F.named_struct(*[c for name, value in named.items() for c in (F.lit(name), value)])
+
+    z = z.withColumn("s", F.transform("verts", scored))
+    ranked = F.sort_array(F.transform("s", lambda s: F.named_struct(F.lit("a"), -s["area"], F.lit("pos"), s["pos"])))
+    z = z.withColumn("top", F.transform(F.slice(ranked, 1, best), lambda r: r["pos"]))
+    z = z.select("feature_id", "polygon", "ring", "top", F.explode("s").alias("s"))
+    return z.select("feature_id", "polygon", "ring", "s.*", F.array_contains("top", F.col("s.pos")).alias("_best"))
+
+
 def simplify_boundaries(t: PropertyTables, keep: float = 0.0025, min_ring_vertices: int = 3) -> DataFrame:
     """Keep about a ``keep`` share of the vertices, shared borders staying aligned.
 
@@ -135,36 +160,13 @@ def simplify_boundaries(t: PropertyTables, keep: float = 0.0025, min_ring_vertic
 
     Returns ``feature_id, zipcode, geometry, srid``.
     """
-    v = boundary_vertices(t)
     ring_key = ["feature_id", "polygon", "ring"]
-    w = Window.partitionBy(*ring_key).orderBy("pos")
-    wl = Window.partitionBy(*ring_key)
-    # Drop the closing repeat: work on the open ring, and close it again at the end.
-    v = v.withColumn("_n", F.count(F.lit(1)).over(wl))
-    v = v.filter(F.col("pos") < F.col("_n") - 1)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    first_x, first_y = F.first("x").over(whole), F.first("y").over(whole)
-    last_x, last_y = F.last("x").over(whole), F.last("y").over(whole)
-    v = (v.withColumn("px", F.coalesce(F.lag("x").over(w), last_x))
-          .withColumn("py", F.coalesce(F.lag("y").over(w), last_y))
-          .withColumn("nx", F.coalesce(F.lead("x").over(w), first_x))
-          .withColumn("ny", F.coalesce(F.lead("y").over(w), first_y)))
-    area = F.abs((F.col("px") - F.col("x")) * (F.col("ny") - F.col("y"))
-                 - (F.col("nx") - F.col("x")) * (F.col("py") - F.col("y"))) / 2
-    v = v.withColumn("area", area)
-    # Rank within the ring for pinning the best vertices.
-    v = v.withColumn("_rank", F.row_number().over(Window.partitionBy(*ring_key)
-                                                  .orderBy(F.desc("area"), "pos")))
-    # The scored vertices feed the neighbour degrees, the coordinate scores, the
-    # threshold and the kept rings; cutting lineage here computes their windows
-    # once instead of once per use.  Without a shared folder the plan is kept whole.
-    if has_shared_dir(v.sparkSession):
-        v = checkpoint_table(v)
+    v = _scored_vertices(t, min_ring_vertices)
     nbrs = (v.select("x", "y", F.struct(F.col("px").alias("a"), F.col("py").alias("b")).alias("nb"))
             .unionByName(v.select("x", "y", F.struct(F.col("nx").alias("a"), F.col("ny").alias("b")).alias("nb"))))
     degree = nbrs.groupBy("x", "y").agg(F.count_distinct("nb").alias("_degree"))
     coord = (v.groupBy("x", "y").agg(F.max("area").alias("score"),
-                                     F.bool_or(F.col("_rank") <= min_ring_vertices).alias("_pin"))
+                                     F.bool_or("_best").alias("_pin"))
              .join(degree, ["x", "y"]))
     coord = coord.withColumn("_pin", F.col("_pin") | (F.col("_degree") > 2))
     # One global threshold, as a scalar subquery: Spark evaluates the
