@@ -20,6 +20,8 @@ from lotledger.operators.lots import flag_stabilized
 HOT_SHARE = 0.001
 #: One row in this many is counted to find the hot keys.
 COUNTED_ONE_IN = 20
+#: Counted rows below which a key is never hot: any task can take so few.
+LEAST_COUNTED = 20
 
 
 def join_parties_master(parties: DataFrame, master: DataFrame) -> DataFrame:
@@ -48,12 +50,13 @@ def hot_keys(rows: DataFrame, key: str, spread_by: Sequence[str], share: float =
     ``spread_by`` columns, so the count's shuffle is ``one_in`` times smaller than
     the join's. Fewer than ``1 / share`` keys can qualify, whatever the table's
     size. ``_parts`` leaves each part about ``share`` of the rows. The list only
-    steers where rows go, so an estimate is enough.
+    steers where rows go, so an estimate is enough.  Keys with only a few hundred
+    rows are left out: they cannot hold up a task.
     """
     sampled = rows.filter(F.pmod(F.xxhash64(key, *spread_by), F.lit(one_in)) == 0)
     counts = sampled.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     limit = sampled.agg(F.count(F.lit(1)) * F.lit(share)).scalar()
-    return counts.filter(F.col("_n") > limit).select(
+    return counts.filter((F.col("_n") > limit) & (F.col("_n") >= LEAST_COUNTED)).select(
         key, F.greatest(F.ceil(F.col("_n") / limit), F.lit(2)).cast("int").alias("_parts"))
 
 

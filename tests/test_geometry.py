@@ -103,11 +103,21 @@ def test_geojson_reader(spark, scratch):
     assert x0 == pytest.approx(lcc_point_python(40.75, -74.0)[0], abs=1e-6)
 
 
-def test_simplify_without_a_shared_folder_gives_the_same_rings(shapes, monkeypatch):
-    """Without a shared folder the scored vertices are not checkpointed; the
-    result is the same."""
-    cols = ["feature_id", "zipcode", "geometry", "srid"]
-    with_checkpoint = sorted(map(tuple, geometry.simplify_boundaries(shapes).select(*cols).collect()))
-    monkeypatch.setattr(geometry, "has_shared_dir", lambda spark: False)
-    whole_plan = sorted(map(tuple, geometry.simplify_boundaries(shapes).select(*cols).collect()))
-    assert with_checkpoint == whole_plan
+def test_simplification_keeps_pinned_vertices_and_the_chosen_share(shapes):
+    """Kept are junctions, the three best of each ring, and at most the share of the rest."""
+    share = 0.1
+    neighbours, best, everything = {}, set(), set()
+    for feature in shapes.zip_shapes.collect():
+        for ring in (r for polygon in feature.geometry for r in polygon):
+            points = [(v.x, v.y) for v in ring][:-1]
+            areas = []
+            for i, (x, y) in enumerate(points):
+                (ax, ay), (bx, by) = points[i - 1], points[(i + 1) % len(points)]
+                neighbours.setdefault((x, y), set()).update({(ax, ay), (bx, by)})
+                areas.append((-abs((ax - x) * (by - y) - (bx - x) * (ay - y)), i))
+            best.update(points[i] for _, i in sorted(areas)[:3])
+            everything.update(points)
+    pinned = best | {p for p, n in neighbours.items() if len(n) > 2}
+    kept = {(v.x, v.y) for f in geometry.simplify_boundaries(shapes, keep=share).collect() for p in f.geometry for r in p for v in r}
+    assert pinned <= kept <= everything
+    assert len(kept - pinned) <= share * len(everything - pinned) + 1

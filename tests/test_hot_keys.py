@@ -1,8 +1,8 @@
 """Hot keys: one document holding a third of all legal rows, one lot on a third of all deeds.
 
 The tables are generated here (all names, ids and amounts are made up for
-the test), written as Parquet, and every analysis is compared with its
-reference SQL over the same files.  Broadcast joins are switched off and
+the test), written as Parquet, and each analysis is compared with its result worked
+out document by document.  Broadcast joins are switched off and
 adaptive execution is told to split any partition above a few kilobytes, so
 the sort-merge joins run with their skewed partitions split, as they would
 on a cluster when one key holds a large share of the rows.
@@ -19,23 +19,13 @@ from pyspark.sql import functions as F
 
 from lotledger import jobs
 from lotledger.operators.joins import hot_keys, join_legals
-from lotledger.oracles import oracle_sql_texts
 from lotledger.sources.schemas import SCHEMAS
 from tests.golden_case import _frame
-from tests.oracle_compare import assert_same, duckdb_over
+from tests.plain_results import ANALYSES, PlainTables, check
 
 NAMES = ["ANN LEE", "BO KIM", "ACME LLC", "OAK CORP", "ELM BANK", "FIRST ASSOC", "JO DOE TRUSTEE",
          "CY ROE", "DI FOX", "VINCENT ROE", "TRUSTEE REFEREE WILL AND TESTAMENT", None, "acme llc"]
 
-QUERIES = [
-    "sales_by_buyer_type", "sales_by_transition", "transition_matrix_by_year", "sales_by_zip",
-    "person_to_corp_by_zip", "sale_points", "transition_points", "combined_deeds", "deed_lot_rows",
-    "deed_sides", "lot_sale_history", "owner_tenure_by_lot", "repeat_sale_lots",
-    "stabilized_units_bought_by_corp", "top_corporate_buyers", "portfolio_deeds_by_year",
-    "corporate_share_by_borough", "corporate_share_by_building_era", "corporate_buyer_portfolio_growth",
-    "registered_owner_vs_deed_buyer", "corporate_buyer_concentration",
-]
-
 SKEW_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.enabled": "true",
@@ -43,7 +33,6 @@ SKEW_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.0",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4KB",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4KB",
-    "lotledger.hotKeyRows": "100",
 }
 
 
@@ -104,22 +93,23 @@ def skewed(spark):
             spark.conf.set(k, v)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_hot_keys_match_reference_sql(skewed, hot_folder, name):
-    df = getattr(jobs, name)(skewed, hot_folder)
-    assert_same(df, duckdb_over(hot_folder), oracle_sql_texts()[name])
+@pytest.fixture(scope="module")
+def plain(spark, hot_folder):
+    return PlainTables(spark, hot_folder)
 
 
-def test_hot_document_is_found(skewed, hot_folder):
-    legals = skewed.read.parquet(os.path.join(hot_folder, "deed_legals.parquet"))
-    found = {r.documentid: r._parts for r in hot_keys(legals, "documentid", 100).collect()}
-    assert set(found) == {"HOT"} and found["HOT"] > 1
+@pytest.mark.parametrize("name", ANALYSES)
+def test_hot_keys_match_plain_results(skewed, hot_folder, plain, name):
+    check(name, getattr(jobs, name)(skewed, hot_folder), plain)
 
 
-def test_sampled_count_finds_the_hot_document(skewed, hot_folder):
-    legals = skewed.read.parquet(os.path.join(hot_folder, "deed_legals.parquet"))
-    found = {r.documentid: r._parts for r in hot_keys(legals, "documentid", 200, fraction=0.5).collect()}
-    assert set(found) == {"HOT"} and found["HOT"] >= 2
+def test_hot_document_is_split_among_many_warm_ones(skewed):
+    """One document on 90% of the rows is found, however many others there are."""
+    rows = skewed.range(100_000).select(
+        F.when(F.col("id") % 10 > 0, "HOT").otherwise(F.concat(F.lit("D"), F.col("id") % 3000)).alias("documentid"),
+        F.col("id").cast("string").alias("bbl"))
+    found = {r.documentid: r._parts for r in hot_keys(rows, "documentid", ["bbl"]).collect()}
+    assert found["HOT"] > 800 and len(found) < 1000
 
 
 def test_hot_document_rows_spread_over_salts(skewed, hot_folder):

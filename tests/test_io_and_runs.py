@@ -18,13 +18,20 @@ from lotledger.plans.loading import (
     loaded_table,
     quarantined_table,
 )
-from lotledger.plans.report_run import REPORT_TABLES, full_report_run
-from lotledger.sources.jdbc import jdbc_options_from_env
+from lotledger.plans.report_run import REPORT_TABLES, full_report_run, input_fingerprint
+from lotledger.rules import DEFAULT_RULES, INTENDED_RULES
+from lotledger.sources.jdbc import conform, jdbc_options_from_env, key_ranges
 from lotledger.sources.schemas import SCHEMAS
 from lotledger.sources.sinks import write_csv
 from lotledger.sources.sql_files import run_sql_file
 from lotledger.sources.tables import load_tables
-from lotledger.streaming.sales import read_master_stream, start_sale_points, start_sales_by_zip, zip_sales_store
+from lotledger.streaming.sales import (
+    read_master_stream,
+    sale_point_events,
+    start_sale_points,
+    start_sales_by_zip,
+    zip_sales_store,
+)
 
 
 def sorted_rows(df, cols=None):
@@ -100,6 +107,34 @@ def test_jdbc_options_from_environment():
         jdbc_options_from_env({})
 
 
+def test_text_key_ranges_cover_every_row_once(spark):
+    keys = spark.createDataFrame([(None,), ("2009x",), ("2010",), ("2015",), ("2020",), ("2031'",)], "documentid string")
+    for cuts in ([], ["2010"], ["2020", "2010", "2010"], ["2031'"]):
+        parts = [keys.filter(p) for p in key_ranges("documentid", cuts)]
+        assert sum(p.count() for p in parts) == 6
+
+
+def test_relations_get_declared_types(spark, sf001):
+    stored = load_tables(spark, sf001, ["zip_shapes"]).zip_shapes
+    as_text = stored.select("*", F.to_json("geometry").alias("g")).drop("geometry").withColumnRenamed("g", "geometry")
+    assert sorted_rows(conform(as_text, stored.schema)) == sorted_rows(stored)
+    with pytest.raises(ValueError, match="srid"):
+        conform(stored.drop("srid"), stored.schema)
+
+
+def test_rows_of_one_document_may_arrive_in_any_batch(spark, data_dir, scratch):
+    t = load_tables(spark, os.path.join(data_dir, "odd"))
+    names = ("deed_master", "deed_parties", "deed_legals")
+    for turn in range(2):
+        inc = IncrementalBuyerSales(spark, f"{scratch}/{turn}", t)
+        for k in range(3):
+            # Rows are dealt by a hash of the row, so documents are split over the batches.
+            dealt = {n: getattr(t, n).filter(F.pmod(F.xxhash64(*getattr(t, n).columns) * (1 - 2 * turn), F.lit(3)) == k) for n in names}
+            inc.merge(k + 1, t.with_tables(**dealt))
+        cols = ["ptype", "year", *ALL_BANDS]
+        assert sorted_rows(inc.result(), cols) == sorted_rows(buyers.sales_by_buyer_type(t), cols)
+
+
 def _doc_batches(t, cuts):
     yr = F.substring(F.col("documentid"), 1, 4).cast("int")
     bounds = [0] + list(cuts) + [10_000]
@@ -149,10 +184,10 @@ def test_streaming_sales_by_zip_survives_restart(spark, sf001, scratch):
     for wave in ((0, 1), (2, 3)):
         for p in wave:
             _land(spark, t, landing, p, 4)
-        q = start_sales_by_zip(read_master_stream(spark, f"{landing}/*", 1), t, store, ckpt)
+        q = start_sales_by_zip(read_master_stream(spark, f"{landing}/*", 1), lambda: t, store, ckpt)
         q.awaitTermination()
     # A restart with nothing new leaves the result as it is.
-    start_sales_by_zip(read_master_stream(spark, f"{landing}/*", 1), t, store, ckpt).awaitTermination()
+    start_sales_by_zip(read_master_stream(spark, f"{landing}/*", 1), lambda: t, store, ckpt).awaitTermination()
     got = zip_sales_store(spark, store).result()
     cols = ["corp_sales", "total_sales", "year", "zipcode"]
     assert sorted_rows(got, cols) == sorted_rows(buyers.sales_by_zip(t), cols)
@@ -164,12 +199,37 @@ def test_streaming_sale_points_exactly_once(spark, sf001, scratch):
     for wave in ((0, 1, 2), (3,)):
         for p in wave:
             _land(spark, t, landing, p, 4)
-        start_sale_points(read_master_stream(spark, f"{landing}/*", 2), t, out, ckpt).awaitTermination()
-    start_sale_points(read_master_stream(spark, f"{landing}/*", 2), t, out, ckpt).awaitTermination()
-    got = spark.read.parquet(out)
+        start_sale_points(read_master_stream(spark, f"{landing}/*", 2), lambda: t, out, ckpt).awaitTermination()
+    start_sale_points(read_master_stream(spark, f"{landing}/*", 2), lambda: t, out, ckpt).awaitTermination()
+    got = sale_point_events(spark, out)
     assert sorted_rows(got) == sorted_rows(buyers.sale_points(t))
 
 
+def test_stream_sees_side_tables_grow(spark, sf001, scratch):
+    """Parties and legals appended with each wave are found, though the stream began without them."""
+    t = load_tables(spark, sf001)
+    landing, side, out, ckpt = f"{scratch}/landing", f"{scratch}/side", f"{scratch}/events", f"{scratch}/ckpt"
+
+    def load():
+        return t.with_tables(**{n: spark.read.parquet(f"{side}/{n}") for n in ("deed_parties", "deed_legals")})
+
+    for wave in range(2):
+        for n in ("deed_parties", "deed_legals"):
+            getattr(t, n).filter(F.abs(F.hash("documentid")) % 2 == wave).write.mode("append").parquet(f"{side}/{n}")
+        _land(spark, t, landing, wave, 2)
+        start_sale_points(read_master_stream(spark, f"{landing}/*", 2), load, out, ckpt).awaitTermination()
+    assert sorted_rows(sale_point_events(spark, out)) == sorted_rows(buyers.sale_points(t))
+
+
+def test_changed_inputs_start_a_new_report_run(spark, sf001, scratch):
+    t = load_tables(spark, sf001)
+    before = input_fingerprint(spark, t, DEFAULT_RULES)
+    assert before == input_fingerprint(spark, load_tables(spark, sf001), DEFAULT_RULES)
+    t.zip_eviction_rates.write.parquet(f"{scratch}/rates")
+    changed = t.with_tables(zip_eviction_rates=spark.read.parquet(f"{scratch}/rates"))
+    assert len({before, input_fingerprint(spark, changed, DEFAULT_RULES), input_fingerprint(spark, t, INTENDED_RULES)}) == 3
+
+
 def test_full_report_run_restarts_without_duplicates(spark, sf001, scratch):
     t = load_tables(spark, sf001)
     first = {r.table_name: r.row_count for r in full_report_run(spark, t, scratch, run_id="r1").collect()}

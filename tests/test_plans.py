@@ -100,29 +100,32 @@ def test_lot_keys_cross_one_shuffle(spark, sf001, name):
     assert "partial_collect_set(struct(" in plan
 
 
-def test_few_study_lots_filter_legal_rows_at_the_scan(spark, sf001):
-    """The lots of the study ZIP codes are few, so they are broadcast into a
-    left-semi filter on the legal rows before the document join."""
+def plan_without_broadcasts(spark, job, folder):
     with_broadcast_off(spark)
     try:
-        plan = physical(jobs.sales_by_neighborhood(spark, sf001))
+        return re.sub(r"#\d+L?", "", physical(job(spark, folder)))
     finally:
         restore(spark)
-    assert "BroadcastHashJoin [bbl], [bbl], LeftSemi" in re.sub(r"#\d+", "", plan)
 
 
-def test_many_lots_skip_the_prefilter(spark, sf001, data_dir):
-    """Above ``lotledger.maxBroadcastKeys`` no lot list is broadcast, and the
-    result is unchanged."""
-    from lotledger.oracles import oracle_sql_texts
-    from tests.oracle_compare import assert_same, duckdb_over
-    spark.conf.set("lotledger.maxBroadcastKeys", "1")
-    with_broadcast_off(spark)
-    try:
-        df = jobs.sales_by_neighborhood(spark, sf001)
-        plan = physical(df)
-        assert "LeftSemi" not in plan
-        assert_same(df, duckdb_over(sf001), oracle_sql_texts()["sales_by_neighborhood"])
-    finally:
-        restore(spark)
-        spark.conf.unset("lotledger.maxBroadcastKeys")
+def test_study_lots_filter_legal_rows_before_the_document_join(spark, sf001):
+    assert re.search(r"SortMergeJoin \[bbl\], \[bbl\], LeftSemi", plan_without_broadcasts(spark, jobs.sales_by_neighborhood, sf001))
+
+
+@pytest.mark.parametrize("name, condition", [
+    ("sales_by_transition", r"NOT \(CASE WHEN"), ("zip_conversion_rate", r"year\(date\) <= 2017"),
+    ("predominant_buyer_in_years", r"year IN \(2003,2014\)")])
+def test_deeds_are_filtered_below_the_legal_join(spark, sf001, name, condition):
+    """In the plan's tree, the filter stands deeper than the join with the legal rows."""
+    lines = plan_without_broadcasts(spark, getattr(jobs, name), sf001).splitlines()
+    joins = [i for i, x in enumerate(lines) if "SortMergeJoin [documentid], [documentid], Inner" in x]
+    assert any(re.search(condition, x) for x in lines[joins[0]:]), "\n".join(lines)
+
+
+def test_busy_lots_are_reduced_or_spread(spark, sf001):
+    assert "partial_count(1)" in plan_without_broadcasts(spark, jobs.repeat_sale_lots, sf001)
+    assert "hashpartitioning(bbl, date" in plan_without_broadcasts(spark, jobs.owner_tenure_by_lot, sf001)
+
+
+def test_simplification_needs_no_window(spark, sf001):
+    assert "Window" not in physical(jobs.simplify_boundaries(spark, sf001))
