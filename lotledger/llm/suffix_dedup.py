@@ -9,9 +9,10 @@ byte dozens of times, so three steps narrow down what has to be sorted:
 2. Around an anchor lies a zone, all strings of ``SPAN`` bytes that contain it. Where
    an earlier document has the same zone, all of it is repeated, and that settles
    nearly all copies.
-3. Zones that share an anchor and differ elsewhere are cut into suffixes, which are
-   sorted: by multikey quicksort, eight bytes to a key, in which only suffixes that
-   are still equal go on to the next key. What is equal after ``SPAN`` bytes repeats.
+3. Zones that share an anchor and differ elsewhere are cut into suffixes, which
+   deep-shallow sorting (Manzini and Ferragina, 2004) groups: multikey quicksort to a
+   shallow depth, then blind tries for the groups that are still equal there. What is
+   equal after ``SPAN`` bytes repeats.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ SPAN = 50
 GRAM = 16
 #: Starts that a string around an anchor can have.
 STARTS = SPAN - GRAM + 1
+#: Bytes that multikey quicksort sorts by before blind tries take over; a multiple of 8.
+SHALLOW = 16
 #: Bytes of text whose anchors, and zones whose suffixes, one task sorts at once.
 TEXT_PER_BUCKET = 8 << 20
 ZONES_PER_BUCKET = 20_000
@@ -121,21 +124,56 @@ def _settle(table: pa.Table) -> pa.Table:
 def equal_suffixes(kind: np.ndarray, starts: np.ndarray, data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes of ``data`` that equal others of their ``kind`` in the first ``length`` bytes.
 
-    Returns their indexes in ``starts`` and the class of equals of each. This is a
-    multikey quicksort on keys of eight bytes: each pass sorts by the next key, and
-    suffixes without an equal drop out. ``length`` must be 8 or more.
+    Returns their indexes in ``starts`` and the class of equals of each, equals side
+    by side. A multikey quicksort orders the first ``SHALLOW`` bytes, eight to a key;
+    suffixes without an equal drop out, and blind tries take the groups that remain.
+    ``length`` must be 8 or more.
     """
     word = np.concatenate([data, np.zeros(8, dtype=np.uint8)]).astype(np.uint64)
     for width in (1, 2, 4):
         word = (word[:-width] << np.uint64(8 * width)) | word[width:]
     index = np.arange(len(starts))
-    for depth in [*range(0, length - 7, 8), *([length - 8] if length % 8 else [])]:
-        key = word[starts[index] + depth]
-        order = np.lexsort((key, kind))
-        index, kind = index[order], _runs(kind[order], key[order])
-        more = np.bincount(kind)[kind] > 1 if len(kind) else np.zeros(0, dtype=bool)
-        index, kind = index[more], kind[more]
-    return index, kind
+    depths = [*range(0, length - 7, 8), *([length - 8] if length % 8 else [])]
+    for depth in depths[: SHALLOW // 8]:
+        index, kind = _split(index, kind, word[starts[index] + depth])
+    return _blind_tries(index, kind, starts, word, depths[SHALLOW // 8 :], length)
+
+
+def _split(index: np.ndarray, kind: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every ``kind`` divided and sorted by ``key``, without the members that are left alone."""
+    order = np.lexsort((key, kind))
+    index, kind = index[order], _runs(kind[order], key[order])
+    more = np.bincount(kind)[kind] > 1
+    return index[more], kind[more]
+
+
+def _blind_tries(index: np.ndarray, kind: np.ndarray, starts: np.ndarray, word: np.ndarray, depths: list[int], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Classes of equal suffixes within each ``kind``, from one blind trie for each.
+
+    A blind trie keeps only where its strings branch and by which byte. All tries
+    grow together, a level at a time: the first suffix of a group is its path, and
+    every other one either is equal to it or leaves it at the first byte that
+    differs. Those that leave at the same place by the same byte are the next groups.
+    """
+    found, classes, used = [index[:0]], [index[:0]], 0
+    while len(index):
+        kind = _runs(kind)
+        path = starts[index[np.flatnonzero(np.diff(kind, prepend=-1))]][kind]
+        own = starts[index]
+        branch = np.full(len(index), length)
+        for depth in reversed(depths):
+            differs = word[own + depth] ^ word[path + depth]
+            some = np.flatnonzero(differs)
+            equal_bytes = sum((differs[some] < np.uint64(1 << bits)).astype(np.int64) for bits in range(8, 64, 8))
+            branch[some] = depth + equal_bytes
+        leaf = branch == length
+        shared = leaf & (np.bincount(kind[leaf])[kind] > 1)
+        found.append(index[shared])
+        classes.append(kind[shared] + used)
+        used += kind[-1] + 1
+        byte = (word[own + np.minimum(branch, length - 1)] >> np.uint64(56)).astype(np.int64)
+        index, kind = _split(index[~leaf], kind[~leaf], (branch * 256 + byte)[~leaf])
+    return np.concatenate(found), np.concatenate(classes)
 
 
 def _compare(table: pa.Table) -> pa.Table:

@@ -136,6 +136,22 @@ def test_repeats_equal_brute_force(spark, odd, empty):
     assert suffix_dedup.without_repeats(empty).count() == 0
 
 
+@pytest.mark.parametrize("length", [8, 10, 16, 23, 24, 50])
+def test_equal_suffixes_equal_brute_force(length):
+    rng = np.random.default_rng(length)
+    for n in (0, 1, 30, 60):
+        data = np.tile(rng.integers(97, 99, 60, dtype=np.uint8), n)
+        data[rng.integers(0, 60 * max(n, 1), n)] = rng.integers(0, 256, n)
+        starts, kind = np.arange(n) * 60 + rng.integers(0, 3), rng.integers(0, 3, n)
+        classes = {}
+        for i, start in enumerate(starts):
+            classes.setdefault((kind[i], data[start : start + length].tobytes()), []).append(i)
+        index, found = suffix_dedup.equal_suffixes(kind, starts, data, length)
+        groups = [sorted(index[found == k].tolist()) for k in np.unique(found)]
+        assert sorted(groups) == sorted(c for c in classes.values() if len(c) > 1)
+        assert np.count_nonzero(np.diff(found)) == max(len(groups) - 1, 0)
+
+
 def test_overlap_equals_brute_force(spark, odd, empty):
     items = spark.createDataFrame([(1, "quick BROWN fox, jumps over the lazy dog and runs into a"), (2, "one"), (3, None), (4, "..."),
                                    (5, SHARED), (5, SHARED), (None, "word word")], "item_id long, text string")
