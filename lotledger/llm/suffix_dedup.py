@@ -21,12 +21,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.llm.corpus import read_table
+from lotledger.llm.corpus import read_table, spread_join
 from lotledger.llm.textspans import mix, span_hashes, text_chunks
-from lotledger.session import new_run_dir
+from lotledger.session import checkpoint_table, new_run_dir
 
 #: Bytes of a string that counts as repeated, and of the grams that anchor it.
 SPAN = 50
@@ -63,14 +64,51 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return row, place - offsets[row], grams[place], zone
 
 
+class _SharedZones:
+    """The zones that several documents had in the last piece of text, with the smallest doc_id of each.
+
+    No more zones are kept than one piece holds; a very frequent one returns in every piece.
+    """
+
+    def __init__(self) -> None:
+        self.zone, self.doc = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+
+    def repeated(self, zone: np.ndarray, doc: np.ndarray) -> np.ndarray:
+        """Whether a smaller doc_id has the same zone, in this piece or among those kept."""
+        every, docs = np.concatenate([self.zone, zone]), np.concatenate([self.doc, doc])
+        order = np.lexsort((docs, every))
+        same = _runs(every[order]) if len(order) else order
+        first = order[np.flatnonzero(np.diff(same, prepend=-1))]
+        later = np.zeros(len(order), dtype=bool)
+        later[order] = docs[order] > docs[first][same]
+        shared = np.zeros(len(first), dtype=bool)
+        shared[same[later[order]]] = True
+        known = len(self.zone)
+        self.zone, self.doc = every[first[shared]], docs[first[shared]]
+        return later[known:]
+
+
 def _anchor_lists(documents: DataFrame, buckets: int) -> DataFrame:
-    """Anchors in lists by bucket of their hash: bucket, gram, zone, doc_id, at."""
+    """Anchors in lists by bucket of their hash: bucket, gram, zone, doc_id, at.
+
+    Zones that a task has seen in an earlier document are repeated, whatever others
+    hold. They need no comparison, so they go to any bucket, without gram and zone:
+    a passage in a third of all documents reaches its own bucket about once per task.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared = _SharedZones()
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for start, data, offsets in text_chunks(batch.column(1)):
                 row, at, gram, zone = anchors(data, offsets)
+                repeated = shared.repeated(zone, ids[start + row])
+                if repeated.any():
+                    anywhere = int(mix(ids[start : start + 1].astype(np.uint64))[0] % np.uint64(buckets))
+                    yield pa.record_batch([pa.array([anywhere], pa.int32()), pa.array([[]], pa.list_(pa.int32())), pa.array([[]], pa.list_(pa.int64())),
+                                           pa.array([ids[start + row[repeated]]], pa.list_(pa.int64())), pa.array([at[repeated]], pa.list_(pa.int32()))],
+                                          names=["bucket", "gram", "zone", "doc_id", "at"])
+                    row, at, gram, zone = (x[~repeated] for x in (row, at, gram, zone))
                 bucket = ((gram >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
                 order = np.argsort(bucket, kind="stable")
                 bucket = bucket[order]
@@ -91,14 +129,29 @@ def _runs(*keys: np.ndarray) -> np.ndarray:
     return np.cumsum(new)
 
 
+def _flat(table: pa.Table, *names: str) -> list[np.ndarray]:
+    return [np.concatenate([c.flatten().to_numpy() for c in table[n].chunks] or [np.zeros(0, dtype=np.int64)]) for n in names]
+
+
 def _settle(table: pa.Table) -> pa.Table:
     """Of one bucket's anchors: zones that an earlier document has too, and zones still to be compared.
 
-    Rows: doc_id, at (places with the same zone), family (the anchor's gram, if the
-    zone is to be compared with others around the same gram).
+    Rows: doc_id, at (places with the same zone, or with zones known to be repeated),
+    family (the anchor's gram, if the zone is to be compared with others around the
+    same gram).
     """
+    known = pc.equal(pc.list_value_length(table["gram"]), 0)
+    doc, at = _flat(table.filter(known), "doc_id", "at")
+    new = np.flatnonzero(np.diff(doc, prepend=doc[:1] - 1))
+    repeated = pa.table({"doc_id": pa.array(doc[new], pa.int64()), "family": pa.nulls(len(new), pa.int64()),
+                         "at": pa.ListArray.from_arrays(pa.array(np.append(new, len(doc)).astype(np.int32)), pa.array(at, pa.int32()))})
+    rest = table.filter(pc.invert(known))
+    return pa.concat_tables([x.select(["doc_id", "at", "family"]) for x in ([repeated, _settle_bucket(rest)] if len(rest) else [repeated])])
+
+
+def _settle_bucket(table: pa.Table) -> pa.Table:
     bucket = table["bucket"][0].as_py()
-    gram, zone, doc, at = (np.concatenate([c.flatten().to_numpy() for c in table[n].chunks]) for n in ("gram", "zone", "doc_id", "at"))
+    gram, zone, doc, at = _flat(table, "gram", "zone", "doc_id", "at")
     order = np.lexsort((at, doc, zone, gram))
     gram, zone, doc, at = gram[order], zone[order], doc[order], at[order]
     family, same = _runs(gram), _runs(gram, zone)
@@ -205,6 +258,22 @@ def _compare(table: pa.Table) -> pa.Table:
                      pa.array((step[index[last]] - before[zone] + SPAN).astype(np.int32))], schema=schema)
 
 
+def _compare_frequent(zones: DataFrame) -> DataFrame:
+    """What ``_compare`` finds, for anchors that have too many zones for one task.
+
+    Every string of ``SPAN`` bytes is hashed, and its smallest doc_id is found where
+    the strings lie before any of them meet.
+    """
+    starts = F.sequence(F.lit(0), F.least(F.col("before"), F.length("zone") - SPAN))
+    strings = (zones.where(F.length("zone") >= SPAN).withColumn("start", F.explode(starts))
+               .select("doc_id", "at", (F.col("start") - F.col("before")).alias("from"), "family",
+                       F.xxhash64(F.expr(f"substring(zone, start + 1, {SPAN})")).alias("string")))
+    keys = ["family", "from", "string"]
+    firsts = strings.groupBy(*keys).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return (spread_join(strings, firsts, keys).where("doc_id > first")
+            .select("doc_id", "at", "from", (F.col("from") + SPAN).alias("until")))
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, whole, spans = [], [], []
@@ -224,14 +293,15 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                pa.array(spans, pa.int64()), kept], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def without_repeats(documents: DataFrame) -> DataFrame:
+def without_repeats(documents: DataFrame, zones_per_task: int = ZONES_PER_BUCKET) -> DataFrame:
     """Every row of ``documents`` (doc_id, text) without the passages that a smaller doc_id has too.
 
     Returns doc_id, n_bytes, n_removed, n_spans (runs removed) and kept, the
     remaining bytes; a cut may fall within a character. A NULL text is empty. Texts
     shorter than ``SPAN`` bytes stay whole. Rows of one doc_id never remove from
     each other, and they must have equal texts: the id stands for the text. Rows
-    without a doc_id stay whole.
+    without a doc_id stay whole. An anchor with more than ``zones_per_task`` different
+    zones is compared by many tasks.
     """
     spark = documents.sparkSession
     documents = documents.select(F.col("doc_id").cast("long"), "text")
@@ -243,15 +313,22 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     zones = spark.read.parquet(settled)
     asked = zones.where("family IS NOT NULL")
 
-    buckets = asked.count() // ZONES_PER_BUCKET + 1
-    data = F.encode("text", "UTF-8")
-    wanted = asked.groupBy("doc_id").agg(F.collect_list(F.struct("at", "family")).alias("zones"))
-    texts = known.join(wanted, "doc_id").withColumn("data", data).select(
-        "doc_id", F.explode(F.transform("zones", lambda z: F.named_struct(
-            F.lit("at"), z["at"], F.lit("family"), z["family"], F.lit("before"), F.least(z["at"][0], F.lit(STARTS - 1)),
-            F.lit("zone"), F.substring(F.col("data"), F.greatest(z["at"][0] - STARTS + 2, F.lit(1)), F.least(z["at"][0], F.lit(STARTS - 1)) + SPAN)))).alias("z"))
-    compared = (texts.select("doc_id", "z.*").withColumn("bucket", F.pmod(F.xxhash64("family"), F.lit(buckets))).groupBy("bucket")
+    def with_text(asked: DataFrame) -> DataFrame:
+        wanted = asked.groupBy("doc_id").agg(F.collect_list(F.struct("at", "family")).alias("zones"))
+        before = lambda z: F.least(z["at"][0], F.lit(STARTS - 1))
+        return known.join(wanted, "doc_id").withColumn("data", F.encode("text", "UTF-8")).select(
+            "doc_id", F.explode(F.transform("zones", lambda z: F.named_struct(
+                F.lit("at"), z["at"], F.lit("family"), z["family"], F.lit("before"), before(z),
+                F.lit("zone"), F.substring(F.col("data"), F.greatest(z["at"][0] - STARTS + 2, F.lit(1)), before(z) + SPAN)))).alias("z")).select("doc_id", "z.*")
+
+    frequent = checkpoint_table(asked.groupBy("family").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > zones_per_task).select("family"))
+    some_frequent = not frequent.isEmpty()
+    rest = asked.join(frequent, "family", "left_anti") if some_frequent else asked
+    buckets = rest.count() // zones_per_task + 1
+    compared = (with_text(rest).withColumn("bucket", F.pmod(F.xxhash64("family"), F.lit(buckets))).groupBy("bucket")
                 .applyInArrow(_compare, "doc_id long, at array<int>, from int, until int"))
+    if some_frequent:
+        compared = compared.unionByName(_compare_frequent(with_text(asked.join(frequent, "family", "left_semi"))))
 
     whole = zones.where("family IS NULL").select("doc_id", "at", F.lit(1 - STARTS).alias("from"), F.lit(SPAN).alias("until"))
     spans = whole.unionByName(compared).groupBy("doc_id").agg(F.flatten(F.collect_list(F.transform("at", lambda a: F.named_struct(

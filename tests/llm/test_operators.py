@@ -119,13 +119,14 @@ def test_one_document_of_each_group_stays(odd, empty):
     assert simhash.first_of_each_group(empty).count() == 0
 
 
-def test_repeats_equal_brute_force(spark, odd, empty):
+@pytest.mark.parametrize("zones_per_task", [suffix_dedup.ZONES_PER_BUCKET, 2])
+def test_repeats_equal_brute_force(spark, odd, empty, zones_per_task):
     pieces = [SHARED, "unlike anything before it, number ", "ééé", "ab" * 40, "\n"]
     rng = np.random.default_rng(5)
     made = [(100 + i, "".join(pieces[k] + str(rng.integers(9)) for k in rng.integers(0, 5, 12))) for i in range(40)]
     docs = odd.select("doc_id", "text").union(spark.createDataFrame(made, "doc_id long, text string"))
     rows = texts(docs)
-    found = Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in suffix_dedup.without_repeats(docs).collect())
+    found = Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in suffix_dedup.without_repeats(docs, zones_per_task).collect())
     expected = Counter()
     for doc, text in rows:
         earlier = {t[i : i + 50] for d, t in rows if doc is not None and d is not None and d < doc for i in range(len(t) - 49)}
@@ -136,6 +137,13 @@ def test_repeats_equal_brute_force(spark, odd, empty):
     assert suffix_dedup.without_repeats(empty).count() == 0
 
 
+def test_zones_are_repeated_after_their_smallest_document():
+    shared = suffix_dedup._SharedZones()
+    pieces = [([7, 7, 8], [3, 5, 9]), ([7, 8, 7], [3, 9, 4]), ([8, 7, 7, 7], [1, 2, 2, 3]), ([7], [3]), ([], []), ([7], [4])]
+    found = [shared.repeated(np.array(z, dtype=np.uint64), np.array(d, dtype=np.int64)).tolist() for z, d in pieces]
+    assert found == [[False, True, False], [False, False, True], [False, False, False, True], [True], [], [False]]
+
+
 @pytest.mark.parametrize("length", [8, 10, 16, 23, 24, 50])
 def test_equal_suffixes_equal_brute_force(length):
     rng = np.random.default_rng(length)
