@@ -16,9 +16,13 @@ from lotledger.operators import deeds as _deeds
 from lotledger.operators import geometry as _geo
 from lotledger.operators import lots as _lots
 from lotledger.operators import registrations as _regs
+from lotledger.plans import after_sales as _after
 from lotledger.plans import buyers as _buyers
 from lotledger.plans import incremental as _incr
+from lotledger.plans import key_audit as _audit
 from lotledger.plans import loading as _loading
+from lotledger.plans import map_layers as _maps
+from lotledger.plans import portfolios as _portfolios
 from lotledger.plans import report_run as _run
 from lotledger.plans import reports as _reports
 from lotledger.plans import transitions as _trans
@@ -26,6 +30,7 @@ from lotledger.rules import DEFAULT_RULES, INTENDED_RULES, Rules
 from lotledger.session import new_run_dir, shared_work_dir
 from lotledger.sources import sql_files as _sql
 from lotledger.sources.sinks import write_csv
+from lotledger.sources.schemas import TABLE_NAMES
 from lotledger.sources.tables import PropertyTables, load_tables
 
 EXAMPLE_SQL = os.path.join(os.path.dirname(__file__), "sql", "documents_by_type_and_year.sql")
@@ -272,6 +277,35 @@ def holding_period_by_owner_type(spark, source) -> DataFrame:
     return _trans.holding_period_by_owner_type(_t(spark, source))
 
 
+def owner_portfolios(spark, source) -> DataFrame:
+    return _portfolios.owner_portfolios(
+        _t(spark, source, "bldg_registrations", "registration_contacts", "tax_lots"))
+
+
+def corporate_held_stock_by_year(spark, source) -> DataFrame:
+    return _after.corporate_held_stock_by_year(_t(spark, source))
+
+
+def evictions_after_purchase(spark, source) -> DataFrame:
+    return _after.evictions_after_purchase(_t(spark, source, *TABLE_NAMES, "eviction_filings"))
+
+
+def eviction_filing_rates_by_zip(spark, source) -> DataFrame:
+    return _after.eviction_filing_rates_by_zip(_t(spark, source, "tax_lots", "eviction_filings"))
+
+
+def stabilized_units_after_purchase(spark, source) -> DataFrame:
+    return _after.stabilized_units_after_purchase(_t(spark, source))
+
+
+def orphan_key_audit(spark, source) -> DataFrame:
+    """Write the orphan keys of every link as a table, and return the counts per link."""
+    t = _t(spark, source, *TABLE_NAMES, "eviction_filings")
+    path = f"{new_run_dir(spark, 'orphan_key_audit')}/orphan_keys"
+    _audit.orphan_keys(t).write.parquet(path)
+    return _audit.orphan_key_audit(t, spark.read.parquet(path))
+
+
 def latest_document_versions(spark, source) -> DataFrame:
     """Upsert the document rows into a new document table and return it."""
     rows = _t(spark, source, "deed_master").deed_master
@@ -329,6 +363,14 @@ def base_map_layer(spark, source) -> DataFrame:
     return _geo.base_map_layer(_t(spark, source, "zip_shapes"))
 
 
+def sale_map_tiles(spark, source) -> DataFrame:
+    return _maps.sale_map_tiles(_t(spark, source))
+
+
+def lots_in_zip_features(spark, source) -> DataFrame:
+    return _maps.lots_in_zip_features(_t(spark, source, "tax_lots", "zip_shapes"))
+
+
 def boundary_vertices(spark, source) -> DataFrame:
     return _geo.boundary_vertices(_t(spark, source, "zip_shapes"))
 

@@ -313,10 +313,14 @@ def deed_lot_rows(t: PropertyTables, rules: Rules = DEFAULT_RULES, min_units: in
             .drop("_rep"))
 
 
+def deeds_per_lot(t: PropertyTables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Distinct (documentid, bbl) of deeds with their date and both owner types, whatever the lot."""
+    d = deed_rollup(t, rules).select("documentid", "date", "sellertype", "buyertype")
+    # The deed's columns are constant per document, so whole rows are distinct per lot and deed.
+    return join_legals(d, _legal_lots(t)).distinct()
+
+
 def lot_sale_history(t: PropertyTables, rules: Rules = DEFAULT_RULES, min_units: int = 1) -> DataFrame:
     """Distinct (bbl, documentid) of combined deeds with the deed's date and both owner types."""
     lots = lot_attributes(t, min_units).select("bbl")
-    d = deed_rollup(t, rules).select("documentid", "date", "sellertype", "buyertype")
-    # The deed's columns are constant per document, so whole rows are distinct per lot and deed.
-    pairs = join_legals(d, _legal_lots(t)).distinct()
-    return pairs.join(lots, "bbl").select("bbl", "documentid", "date", "sellertype", "buyertype")
+    return deeds_per_lot(t, rules).join(lots, "bbl").select("bbl", "documentid", "date", "sellertype", "buyertype")

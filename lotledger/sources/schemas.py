@@ -66,3 +66,8 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 TABLE_NAMES = tuple(SCHEMAS)
+
+#: Tables that single analyses read besides the ten.
+FURTHER_SCHEMAS: dict[str, T.StructType] = {
+    "eviction_filings": _schema(("filingid", _L), ("bbl", _S), ("fileddate", T.DateType()), ("casetype", _S)),
+}

@@ -11,7 +11,7 @@ from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotledger.sources.schemas import SCHEMAS, TABLE_NAMES
+from lotledger.sources.schemas import FURTHER_SCHEMAS, SCHEMAS, TABLE_NAMES
 
 
 @dataclass(frozen=True)
@@ -28,6 +28,7 @@ class PropertyTables:
     registration_contacts: DataFrame | None = None
     zip_shapes: DataFrame | None = None
     zip_eviction_rates: DataFrame | None = None
+    eviction_filings: DataFrame | None = None
 
     def require(self, *names: str) -> None:
         missing = [n for n in names if getattr(self, n) is None]
@@ -52,7 +53,7 @@ def table_path(source: str, name: str) -> str:
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read one source table from ``{source}/{name}.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(source, name))
+    return spark.read.schema((SCHEMAS | FURTHER_SCHEMAS)[name]).parquet(table_path(source, name))
 
 
 def load_tables(spark: SparkSession, source: str, names=None) -> PropertyTables:
