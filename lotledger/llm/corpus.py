@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotledger.operators.graph import spread_join
 from lotledger.session import checkpoint_table
 
 #: Rows of a key list up to which it is sent to every task: a few MB.
@@ -31,22 +32,6 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
-def spread_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
-    """Join on columns of the same name, whose values may be NULL and may be very frequent on one side.
-
-    Both sides are shuffled for this join alone, even if they are partitioned by
-    ``on`` already: only then can adaptive execution split the tasks of a hot key.
-    Each ``on`` column comes from the left side.
-    """
-    keys = [f"_on_{i}" for i in range(len(on))]
-    right = right.withColumnsRenamed(dict(zip(on, keys))).withColumn("_right_spread", F.xxhash64(*keys))
-    left = left.withColumn("_left_spread", F.xxhash64(*on))
-    same = F.col("_left_spread") == F.col("_right_spread")
-    for name, key in zip(on, keys):
-        same = same & F.col(name).eqNullSafe(F.col(key))
-    return left.join(right, same, how).drop("_left_spread", "_right_spread", *keys)
-
-
 def join_listed(left: DataFrame, listed: DataFrame, on: str, how: str) -> DataFrame:
     """Join wide rows with a narrow list that is usually short, on one column.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotledger.llm.corpus import spread_join
+from lotledger.operators.graph import spread_join
 
 
 def _host(url: Column) -> Column:

@@ -23,7 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.llm.corpus import join_listed, read_table, spread_join
+from lotledger.llm.corpus import join_listed, read_table
+from lotledger.operators.graph import spread_join
 from lotledger.session import checkpoint_table, new_run_dir
 
 #: Little-endian mark of the skippable frame that holds a dictionary.

@@ -12,7 +12,6 @@ import xxhash
 from pyspark.sql import functions as F
 
 from lotledger.llm import (
-    components,
     decontamination,
     hashed_logistic,
     line_rules,
@@ -89,12 +88,6 @@ def test_mix_meets_its_targets(spark, odd, empty):
     assert {r.taken for r in mixing.plan_mix(odd.where("text = ''")).collect()} == {0}
 
 
-def test_components_of_a_path_and_a_star(spark):
-    edges = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 160)] + [(7, 7), (500, 500), (1, 0)]
-    roots = {r.node: r.root for r in components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
-    assert len({roots[i] for i in range(61)}) == 1 and len({roots[i] for i in range(100, 160)}) == 1 and roots[0] != roots[100]
-
-
 def test_fingerprint_is_the_majority_of_shingle_hashes():
     words = "A few words, a FEW words; a few more".lower().split()
     hashes = [xxhash.xxh64_intdigest(" ".join(words[i : i + 4]), 42) for i in range(len(words) - 3)]
