@@ -257,3 +257,16 @@ def test_disguised_words_are_restored_and_scored(spark, odd):
     scores = {r.doc_id: r.score for r in toxicity.toxicity_scores(docs, labels, settings=SMALL).collect()}
     assert min(scores[1000 + i] for i in range(4)) > 0.5 > scores[1004]
     assert toxicity.toxicity_scores(odd, labels.limit(0), settings=SMALL).count() == odd.count()
+
+
+def toxic_scores(spark, marks, disguised):
+    """The scores of ``disguised`` texts, made up for the test, once ``marks`` are learned; the last text is clean."""
+    docs, labels = labelled(spark, marks, "toxic")
+    docs = docs.union(spark.createDataFrame([(1000 + i, t) for i, t in enumerate(disguised)], "doc_id long, text string"))
+    scores = {r.doc_id: r.score for r in toxicity.toxicity_scores(docs, labels, settings=SMALL).collect()}
+    return [scores[1000 + i] for i in range(len(disguised))]
+
+
+def test_signs_at_the_end_of_a_word_may_be_letters(spark):
+    *toxic, clean = toxic_scores(spark, ["grass", "oasis"], ["gra$$", "gr@$$!", "0@$!$", "word1 word2!"])
+    assert min(toxic) > 0.5 > clean
