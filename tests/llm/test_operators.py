@@ -267,6 +267,12 @@ def toxic_scores(spark, marks, disguised):
     return [scores[1000 + i] for i in range(len(disguised))]
 
 
+def test_disguised_words_of_any_length_are_restored(spark):
+    spelled = " ".join("grumbleton" + "".join(f"word{i}" for i in range(40)))
+    *toxic, clean = toxic_scores(spark, ["grumbleton", "snarkwort"], ["grumble" + "t" * 5000 + "on", "snark" + "w" * 30 + "ort", spelled, "word1 word2"])
+    assert min(toxic) > 0.5 > clean
+
+
 def test_signs_at_the_end_of_a_word_may_be_letters(spark):
     *toxic, clean = toxic_scores(spark, ["grass", "oasis"], ["gra$$", "gr@$$!", "0@$!$", "word1 word2!"])
     assert min(toxic) > 0.5 > clean
