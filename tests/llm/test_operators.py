@@ -273,6 +273,12 @@ def test_disguised_words_of_any_length_are_restored(spark):
     assert min(toxic) > 0.5 > clean
 
 
+def test_words_are_found_within_spaced_letters(spark):
+    texts = ["a g r u m b l e t o n", "y o u g r u m b l e t o n", "w o r d 1 s n a r k w o r t w o r d 2", " ".join("word7" * 90 + "snarkwort" + "word8" * 90), "w o r d 1 w o r d 2"]
+    *toxic, clean = toxic_scores(spark, ["grumbleton", "snarkwort"], texts)
+    assert min(toxic) > 0.5 > clean
+
+
 def test_signs_at_the_end_of_a_word_may_be_letters(spark):
     *toxic, clean = toxic_scores(spark, ["grass", "oasis"], ["gra$$", "gr@$$!", "0@$!$", "word1 word2!"])
     assert min(toxic) > 0.5 > clean
