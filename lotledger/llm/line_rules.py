@@ -41,8 +41,10 @@ class Rules:
     unpunctuated_words: int = 60
     #: Share of a line's words that may equal the word before them.
     max_stutter: float = 0.5
-    #: Share of its word characters, boilerplate apart, that a document may lose with its lines.
+    #: Share of its word characters, one short notice apart, that a document may lose with its lines.
     max_lost: float = 0.5
+    #: Words of the longest boilerplate line that counts as such a notice.
+    notice_words: int = 40
     boilerplate: tuple[str, ...] = BOILERPLATE
 
 
@@ -118,9 +120,13 @@ def judge(data: np.ndarray, offsets: np.ndarray, rules: Rules = Rules()) -> tupl
             found = text.find(sought, found + len(sought))
 
     size = inside[line_ends] - inside[line_starts]
-    lost = np.bincount(line_rows, weights=size * (failed & ~boilerplate), minlength=rows)
-    subject = np.bincount(line_rows, weights=size * ~boilerplate, minlength=rows)
     failed |= boilerplate
+    # A short text may end with one licence line; more boilerplate than that is lost text.
+    notice = np.zeros(rows, dtype=np.int64)
+    short = boilerplate & (words <= rules.notice_words)
+    np.maximum.at(notice, line_rows[short], size[short])
+    lost = np.bincount(line_rows, weights=size * failed, minlength=rows) - notice
+    subject = np.bincount(line_rows, weights=size, minlength=rows) - notice
     out["base_failed"] = (n_words < rules.min_words) | (out["n_repeat_words"] > rules.max_repeated * n_words)
     out["lost"] = np.where(subject > 0, lost / np.maximum(subject, 1), 1.0)
     out["kept"] = ~out["base_failed"] & (out["lost"] <= rules.max_lost)
@@ -135,8 +141,8 @@ def clean_lines(documents: DataFrame, rules: Rules = Rules(), texts: bool = True
 
     Returns doc_id, n_words, word_chars (characters in words), n_symbols, n_dup_lines
     (lines equal to an earlier one), n_repeat_words (words in windows that occur
-    more than once), base_failed, lost (of the word characters outside boilerplate,
-    the share in removed lines; 1 if there are none), kept and, with ``texts``, clean_text: the lines that passed. NULL and
+    more than once), base_failed, lost (of the word characters outside one short
+    notice, the share in removed lines; 1 if there are none), kept and, with ``texts``, clean_text: the lines that passed. NULL and
     empty texts have no words and fail the base rules. Repeated rows are judged alike.
     """
     schema = ("doc_id long, " + ", ".join(f"{c} long" for c in _COUNTS) + ", base_failed boolean, lost double, kept boolean" + ", clean_text string" * texts)

@@ -189,6 +189,16 @@ def test_lines_are_judged_before_documents(spark, odd, empty):
     assert line_rules.clean_lines(odd).count() == odd.count() and line_rules.clean_lines(empty).count() == 0
 
 
+def test_pages_of_boilerplate_are_rejected(spark):
+    clean = "This is a clean sentence about a subject, and it ends well."
+    notices = [f"Item{i} of part{i * 7} says{i} that{i} this{i} site{i} uses cookies." for i in range(50)]
+    long_notice = " ".join(f"clause{i}" for i in range(300)) + " of the terms of use."
+    docs = [(0, "\n".join([clean, *notices])), (1, f"{clean}\n{long_notice}"), (2, f"{clean}\n{notices[0]} All rights reserved by the author of this page.")]
+    rows = {r.doc_id: r for r in line_rules.clean_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert not any(r.base_failed for r in rows.values()) and {r.clean_text for r in rows.values()} == {clean}
+    assert [rows[i].kept for i in range(3)] == [False, False, True]
+
+
 def test_archives_round_trip(spark, scratch):
     html = ["<p>ä</p>" * 50, "", None, "<p>other</p>", "<p>ä</p>" * 50, "x" * 200_000]
     pages = spark.createDataFrame([(i, f"http://h.example/{i}\n", h, 0) for i, h in enumerate(html * 3)], "page_id long, url string, html string, refers_to int")
