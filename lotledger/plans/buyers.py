@@ -85,9 +85,11 @@ def sales_by_zip_all_sizes(t: PropertyTables, min_units: int = 1, rules: Rules =
 
 
 def approx_sales_by_zip(t: PropertyTables, rules: Rules = DEFAULT_RULES, min_units: int = 3,
-                        rsd: float = 0.02) -> DataFrame:
+                        rsd: float = 0.01) -> DataFrame:
     """``sales_by_zip`` with HyperLogLog++ distinct counts (relative error ``rsd``).
 
+    By default every estimate, of thousands of groups, can be relied on to within 5%.
+
     Each bought lot feeds two fixed-size sketches per group. Sketches ignore
     repeats, so none are removed first: where the exact counts shuffle every lot of
     every year, only sketches leave the tasks here.

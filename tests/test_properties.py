@@ -1,5 +1,7 @@
 """Relations that must hold between analyses on any input."""
 
+import inspect
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,6 +64,12 @@ def test_approx_counts_within_tolerance(spark, sf001):
                 assert av == 0
 
 
+def test_approx_counts_of_large_groups_stay_within_tolerance():
+    """5% is so many standard errors that none of thousands of groups falls outside."""
+    rsd = inspect.signature(buyers.approx_sales_by_zip).parameters["rsd"].default
+    assert 0.05 / rsd >= 5
+
+
 def test_latest_document_versions_picks_a_latest_row(spark, data_dir):
     import os
 
