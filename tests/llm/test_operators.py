@@ -279,7 +279,7 @@ def toxic_scores(spark, marks, disguised):
 
 def test_disguised_words_of_any_length_are_restored(spark):
     spelled = " ".join("grumbleton" + "".join(f"word{i}" for i in range(40)))
-    *toxic, clean = toxic_scores(spark, ["grumbleton", "snarkwort"], ["grumble" + "t" * 5000 + "on", "snark" + "w" * 30 + "ort", spelled, "word1 word2"])
+    *toxic, clean = toxic_scores(spark, ["grumbleton", "snarkwort"], [f"word1 word2 {x}" for x in ("gr" + "u" * 5000 + "mbleton", "s" + "n" * 40 + "arkwort", spelled, "word3")])
     assert min(toxic) > 0.5 > clean
 
 
