@@ -31,43 +31,70 @@ from lotledger.llm.corpus import free_name, read_table
 PIECE = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: A single space between words always begins a piece, so texts can be cut there first.
 CUT = re.compile(r"(?<=\S)(?= \S)")
+#: Where that does not hold for every space of a text, or a NUL is in the way.
+ODD = re.compile(r"\s\s|^\s|\s$|\x00")
 
 #: Characters, and tokens, handled at once.
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 #: Distinct pieces whose tokens a Python worker remembers before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 
-# Equal pairs of one piece do not affect each other's rank, so all of them merge in
-# one step. Of pairs that overlap, as in a run of equal tokens, every second one does.
-_MERGE = """
+#: Distinct pieces that are merged together, and the bytes up to which a piece is short.
+LEARNED = 30_000
+SHORT = 200
+
+# Places are counted within a piece. The pair to merge is the least of numbers that
+# hold its token in the highest bits, then where it starts, where its second half
+# starts and where it stops.
+_MERGE_SHORT = """
+WITH RECURSIVE parts AS (
+  SELECT piece, start, stop, token, 0 AS step FROM single_bytes
+  UNION ALL (
+    WITH least AS (
+      SELECT a.piece, min(((m.token::BIGINT * 256 + a.start) * 256 + b.start) * 256 + b.stop) AS pair
+      FROM parts a JOIN parts b ON a.piece = b.piece AND a.stop = b.start
+      JOIN merges m ON m.pair = a.token::BIGINT * 4294967296 + b.token
+      GROUP BY a.piece
+    ), merged AS (
+      SELECT piece, (pair >> 24)::INT AS token, ((pair >> 16) & 255)::INT AS start, ((pair >> 8) & 255)::INT AS middle, (pair & 255)::INT AS stop FROM least
+    )
+    SELECT p.piece, p.start, if(p.start = m.start, m.stop, p.stop), if(p.start = m.start, m.token, p.token), p.step + 1
+    FROM parts p JOIN merged m ON p.piece = m.piece WHERE p.start != m.middle
+  )
+), steps AS (
+  SELECT piece, max(step) AS step FROM parts GROUP BY piece
+)
+SELECT piece, token FROM parts JOIN steps USING (piece, step) ORDER BY piece, start
+"""
+
+# In a long piece, all pairs equal to the leftmost one merge in the same step, as they
+# do not affect each other's rank. Of pairs that overlap, as in a run of equal tokens,
+# every second one does.
+_MERGE_LONG = """
 WITH RECURSIVE parts AS (
   SELECT piece, start, stop, token, 0 AS step FROM single_bytes
   UNION ALL (
     WITH pairs AS (
-      SELECT a.piece, a.start, b.start AS middle, b.stop, m.token, a.token = b.token AS twins
-      FROM parts a JOIN parts b ON a.stop = b.start AND a.piece = b.piece
+      SELECT a.piece, a.start, b.start AS middle, b.stop, m.token
+      FROM parts a JOIN parts b ON a.piece = b.piece AND a.stop = b.start
       JOIN merges m ON m.pair = a.token::BIGINT * 4294967296 + b.token
     ), least AS (
       SELECT piece, min(token) AS token FROM pairs GROUP BY piece
-    ), chosen AS (
-      SELECT p.* FROM pairs p JOIN least USING (piece, token)
     ), numbered AS (
-      SELECT *, start - (middle - start) * row_number() OVER (PARTITION BY piece ORDER BY start) AS run FROM chosen WHERE twins
+      SELECT *, start - (middle - start) * row_number() OVER (PARTITION BY piece ORDER BY start) AS run FROM pairs JOIN least USING (piece, token)
     ), merged AS (
-      SELECT start, middle, stop, token FROM chosen WHERE NOT twins
-      UNION ALL
-      SELECT start, middle, stop, token FROM numbered QUALIFY row_number() OVER (PARTITION BY piece, run ORDER BY start) % 2 = 1
+      SELECT * FROM numbered QUALIFY row_number() OVER (PARTITION BY piece, run ORDER BY start) % 2 = 1
     )
     SELECT p.piece, p.start, coalesce(m.stop, p.stop), coalesce(m.token, p.token), p.step + 1
     FROM parts p
     SEMI JOIN least l ON p.piece = l.piece
-    LEFT JOIN merged m ON p.start = m.start
-    ANTI JOIN merged gone ON p.start = gone.middle
+    LEFT JOIN merged m ON p.piece = m.piece AND p.start = m.start
+    ANTI JOIN merged gone ON p.piece = gone.piece AND p.start = gone.middle
   )
 ), steps AS (
   SELECT piece, max(step) AS step FROM parts GROUP BY piece
 )
-SELECT piece, token FROM parts JOIN steps USING (piece, step) ORDER BY start
+SELECT piece, token FROM parts JOIN steps USING (piece, step) ORDER BY piece, start
 """
 
 _DECODE = """
@@ -122,14 +149,14 @@ class _Encoder:
         self.known: dict[str, int] = {}
         self.tokens, self.ends = np.zeros(0, dtype=np.int32), np.zeros(1, dtype=np.int64)
 
-    def _learn(self, pieces: list[str]) -> None:
+    def _learn(self, pieces: list[str], merge: str) -> None:
         _, offsets, data = pa.array(pieces, pa.large_string()).buffers()
         offsets = np.frombuffer(offsets, dtype=np.int64)[: len(pieces) + 1]
-        place = np.arange(offsets[-1], dtype=np.int32)
-        single_bytes = pa.table({"piece": np.repeat(np.arange(len(pieces), dtype=np.int32), np.diff(offsets)), "start": place, "stop": place + 1,
-                                 "token": self.byte_tokens[np.frombuffer(data, dtype=np.uint8)[: len(place)]]})
-        self.database.register("single_bytes", single_bytes)
-        merged = self.database.sql(_MERGE).to_arrow_table()
+        piece = np.repeat(np.arange(len(pieces), dtype=np.int32), np.diff(offsets))
+        place = (np.arange(offsets[-1]) - offsets[piece]).astype(np.int32)
+        self.database.register("single_bytes", pa.table({
+            "piece": piece, "start": place, "stop": place + 1, "token": self.byte_tokens[np.frombuffer(data, dtype=np.uint8)[: len(place)]]}))
+        merged = self.database.sql(merge).to_arrow_table()
         self.known |= zip(pieces, range(len(self.known), len(self.known) + len(pieces)))
         self.tokens = np.concatenate([self.tokens, merged["token"].to_numpy()])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.bincount(merged["piece"].to_numpy(), minlength=len(pieces)))])
@@ -141,8 +168,13 @@ class _Encoder:
         pieces = list(chain.from_iterable(found))
         if len(self.known) > REMEMBERED:
             self._forget()
-        if new := [p for p in dict.fromkeys(pieces) if p not in self.known]:
-            self._learn(new)
+        new = [p for p in dict.fromkeys(pieces) if p not in self.known]
+        short = [p for p in new if len(p.encode()) <= SHORT]
+        for start in range(0, len(short), LEARNED):
+            self._learn(short[start : start + LEARNED], _MERGE_SHORT)
+        for piece in new if len(short) < len(new) else ():
+            if len(piece.encode()) > SHORT:
+                self._learn([piece], _MERGE_LONG)
         tokens, ends = _gather(self.tokens, self.ends, np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces)))
         last = np.cumsum([0, *map(len, found)])
         return _gather(tokens, np.append(0, ends)[last], coded.indices.to_numpy())
@@ -161,7 +193,8 @@ def _units(texts: Iterable[str | None]) -> Iterator[tuple[int, list[str]]]:
         while text and start < len(text):
             cut = CUT.search(text, start + CHUNK) if len(text) > start + CHUNK else None
             stop = cut.start() if cut else len(text)
-            yield row, CUT.split(text[start:stop])
+            part = text[start:stop]
+            yield row, CUT.split(part) if ODD.search(part) else part.replace(" ", "\0 ").split("\0")
             start = stop
 
 
@@ -195,7 +228,7 @@ def encode_texts(documents: DataFrame, tokens: tuple[bytes, ...]) -> DataFrame:
                 rows.append(row)
                 ends.append(len(waiting))
                 size += sum(map(len, units))
-                if size >= 4 * CHUNK:
+                if size >= 8 * CHUNK:
                     flush()
                     size = 0
             if waiting:
