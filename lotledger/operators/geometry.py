@@ -9,11 +9,16 @@ vertex table, one row per vertex, and reassembled with ordered
 
 from __future__ import annotations
 
+import heapq
+import math
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lotledger.functions.projection import DEGREES_SRID, STATE_PLANE_SRID, lcc_x_y
+from lotledger.session import checkpoint_table
+from lotledger.sources.boundary_files import import_boundary_files
 from lotledger.sources.schemas import ZIP_SHAPES
 from lotledger.sources.tables import PropertyTables
 
@@ -22,38 +27,16 @@ def read_boundaries(spark: SparkSession, path: str, fmt: str = "parquet", srid:
     """Read a polygon layer keyed by ZIP.
 
     ``parquet`` expects the nested-array layout of ``zip_shapes``.  ``geojson``
-    reads a FeatureCollection of Polygon or MultiPolygon features (with a
-    ``zipcode`` property; the optional ``feature_id`` property defaults to
-    the feature's position in the layer, over all its files) in degrees unless ``srid`` says otherwise.
+    reads a file or folder of feature collections, in degrees unless ``srid`` says
+    otherwise, with :func:`import_boundary_files`; of their attributes those called
+    zipcode, po_name and shape_area in any spelling remain, NULL where missing.
     """
     if fmt == "parquet":
         return spark.read.schema(ZIP_SHAPES).parquet(path)
     if fmt != "geojson":
         raise ValueError(f"unsupported boundary format {fmt!r}")
-    # Coordinates are read as raw JSON text and parsed by geometry type, since
-    # Polygon and MultiPolygon nest to different depths.
-    schema = T.StructType([T.StructField("features", T.ArrayType(T.StructType([
-        T.StructField("properties", T.MapType(T.StringType(), T.StringType())),
-        T.StructField("geometry", T.StructType([T.StructField("type", T.StringType()),
-                                                T.StructField("coordinates", T.StringType())])),
-    ])))])
-    raw = spark.read.option("multiLine", True).schema(schema).json(path)
-    feats = raw.select(F.input_file_name().alias("file"), F.posexplode("features").alias("at", "f"))
-    # A layer is small; numbered over all its files, features of two files never share an id.
-    feats = feats.withColumn("pos", F.row_number().over(Window.orderBy("file", "at")) - 1)
-    g = F.col("f.geometry")
-    poly = F.from_json(g["coordinates"], "array<array<array<double>>>")
-    multi = F.from_json(g["coordinates"], "array<array<array<array<double>>>>")
-    coords = F.when(g["type"] == "Polygon", F.array(poly)).otherwise(multi)
-    nested = F.transform(coords, lambda p: F.transform(p, lambda ring: F.transform(
-        ring, lambda v: F.struct(v[0].alias("x"), v[1].alias("y")))))
-    props = F.col("f.properties")
-    fid = F.coalesce(props["feature_id"].cast("int"), F.col("pos").cast("int"))
-    return feats.select(fid.alias("feature_id"), props["zipcode"].alias("zipcode"),
-                        props["po_name"].alias("po_name"),
-                        props["shape_area"].cast("double").alias("shape_area"),
-                        nested.alias("geometry"),
-                        F.lit(srid if srid is not None else DEGREES_SRID).alias("srid"))
+    layer = import_boundary_files(spark, path, srid if srid is not None else DEGREES_SRID)
+    return layer.select(*[(F.col(f.name) if f.name in layer.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in ZIP_SHAPES.fields])
 
 
 def boundary_vertices(t: PropertyTables) -> DataFrame:
@@ -119,63 +102,116 @@ def base_map_layer(t: PropertyTables) -> DataFrame:
                     F.lit(STATE_PLANE_SRID).alias("srid"))
 
 
-def _scored_vertices(t: PropertyTables, best: int) -> DataFrame:
-    """The vertices of every ring, without its closing repeat, with their neighbours' coordinates.
+def _removal_areas(arc: list[tuple[float, float]]) -> list[float]:
+    """How large a triangle each vertex of an arc cuts off when it is its turn to go.
 
-    ``area`` is that of the triangle with the neighbours, and ``_best`` marks the
-    ``best`` largest of each ring. All of it is computed within the ring's array.
+    Again and again the vertex goes that forms the smallest triangle with its
+    neighbours, whose own triangles are then measured anew (Visvalingam and
+    Whyatt, 1993). The ends never go, and of an arc that ends where it starts two
+    more stay, the least that a ring needs.
+    """
+    n = len(arc)
+    before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+    areas = [math.inf] * n
+
+    def triangle(i: int) -> float:
+        (ax, ay), (x, y), (bx, by) = arc[before[i]], arc[i], arc[after[i]]
+        return abs((ax - x) * (by - y) - (bx - x) * (ay - y)) / 2
+
+    now = [math.inf, *map(triangle, range(1, n - 1)), math.inf]
+    heap = [(now[i], i) for i in range(1, n - 1)]
+    heapq.heapify(heap)
+    left, removed = n - 2 - 2 * (arc[0] == arc[-1]), 0.0
+    while heap and left > 0:
+        area, i = heapq.heappop(heap)
+        if area != now[i] or areas[i] < math.inf:
+            continue
+        # A vertex never goes before those that had to go first.
+        areas[i] = removed = max(removed, area)
+        left -= 1
+        a, b = before[i], after[i]
+        after[a], before[b] = b, a
+        for k in (a, b):
+            if 0 < k < n - 1:
+                now[k] = triangle(k)
+                heapq.heappush(heap, (now[k], k))
+    return areas
+
+
+def ring_areas(points: list[tuple[float, float]], junctions: list[bool]) -> list[float]:
+    """The removal area of every vertex of a ring (without its closing repeat), infinite for junctions.
+
+    The ring is cut into arcs at its junctions, or at its smallest coordinate if it
+    has none. Arcs are followed from the same end in every ring that shares them, so
+    their vertices get the same areas everywhere.
     """
-    z = t.zip_shapes.select("feature_id", F.posexplode("geometry").alias("polygon", "rings"))
-    z = z.select("feature_id", "polygon", F.posexplode("rings").alias("ring", "verts"))
-    z = z.withColumn("verts", F.slice("verts", 1, F.greatest(F.size("verts") - 1, F.lit(0)))).withColumn("n", F.size("verts"))
+    n = len(points)
+    if n < 3:
+        return [math.inf] * n
+    cuts = [i for i in range(n) if junctions[i]] or [min(range(n), key=points.__getitem__)]
+    areas = [math.inf] * n
+    for start, stop in zip(cuts, [*cuts[1:], cuts[0] + n]):
+        places = [i % n for i in range(start, stop + 1)]
+        arc = [points[i] for i in places]
+        if arc[::-1] < arc:
+            places, arc = places[::-1], arc[::-1]
+        for i, area in zip(places[1:-1], _removal_areas(arc)[1:-1]):
+            areas[i] = area
+    return areas
 
-    def scored(v, i):
-        p = F.element_at("verts", F.pmod(i - 1, F.col("n")) + 1)
-        q = F.element_at("verts", F.pmod(i + 1, F.col("n")) + 1)
-        area = F.abs((p["x"] - v["x"]) * (q["y"] - v["y"]) - (q["x"] - v["x"]) * (p["y"] - v["y"])) / 2
-        named = {"pos": i, "x": v["x"], "y": v["y"], "px": p["x"], "py": p["y"], "nx": q["x"], "ny": q["y"], "area": area}
-        return F.named_struct(*[c for name, value in named.items() for c in (F.lit(name), value)])
 
-    z = z.withColumn("s", F.transform("verts", scored))
-    ranked = F.sort_array(F.transform("s", lambda s: F.named_struct(F.lit("a"), -s["area"], F.lit("pos"), s["pos"])))
-    z = z.withColumn("top", F.transform(F.slice(ranked, 1, best), lambda r: r["pos"]))
-    z = z.select("feature_id", "polygon", "ring", "top", F.explode("s").alias("s"))
-    return z.select("feature_id", "polygon", "ring", "s.*", F.array_contains("top", F.col("s.pos")).alias("_best"))
+def _ring_areas(rings: pd.Series, junctions: pd.Series) -> pd.Series:
+    return pd.Series([ring_areas([(v["x"], v["y"]) for v in ring], list(flags)) for ring, flags in zip(rings, junctions)])
+
+
+def _scored_vertices(shapes: DataFrame, pinned: int) -> DataFrame:
+    """The vertices of every ring, without its closing repeat, with their removal areas.
+
+    ``pin`` marks the ``pinned`` vertices of each ring that would go last.
+    """
+    keys = ["feature_id", "polygon", "ring"]
+    listed = shapes.select("feature_id", F.posexplode("geometry").alias("polygon", "rings")).select(
+        "feature_id", "polygon", F.posexplode("rings").alias("ring", "v")).where("size(v) > 1")
+    sides = F.zip_with(F.slice("v", 1, F.size("v") - 1), F.slice("v", 2, F.size("v") - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+    sides = listed.select(F.explode(sides).alias("s")).select("s.a", "s.b")
+    around = sides.unionByName(sides.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    degree = around.groupBy("a.x", "a.y").agg((F.count_distinct("b") > 2).alias("junction"))
+    open_ring = listed.select(*keys, F.posexplode(F.slice("v", 1, F.size("v") - 1)).alias("pos", "v")).select(*keys, "pos", "v.x", "v.y")
+    rings = (open_ring.join(degree, ["x", "y"]).groupBy(*keys)
+             .agg(F.sort_array(F.collect_list(F.struct("pos", "x", "y", "junction"))).alias("v")))
+    areas = F.pandas_udf(_ring_areas, "array<double>")
+    rings = rings.withColumn("areas", areas(F.transform("v", lambda v: F.struct(v["x"].alias("x"), v["y"].alias("y"))), F.col("v.junction")))
+    rings = rings.withColumn("v", F.zip_with("v", "areas", lambda v, area: F.struct(area.alias("area"), v["x"].alias("x"), v["y"].alias("y"), v["pos"].alias("pos"))))
+    best = F.transform(F.slice(F.sort_array("v", asc=False), 1, pinned), lambda v: v["pos"])
+    return rings.withColumn("best", best).select(*keys, "best", F.explode("v").alias("v")).select(
+        *keys, "v.*", F.array_contains("best", F.col("v.pos")).alias("pin"))
 
 
 def simplify_boundaries(t: PropertyTables, keep: float = 0.0025, min_ring_vertices: int = 3) -> DataFrame:
-    """Keep about a ``keep`` share of the vertices, shared borders staying aligned.
-
-    Each vertex is scored by the area of the triangle it forms with its ring
-    neighbours (Visvalingam and Whyatt, 1993).  Scores are per *coordinate*
-    (the highest over every ring it lies on), so two features sharing a
-    border keep or drop its vertices together.  Junctions (coordinates with
-    more than two distinct neighbours) are pinned, and so are the
-    ``min_ring_vertices`` best coordinates of each ring (a coordinate pinned
-    in one ring is kept in all), so every ring stays a closed ring of at
-    least four vertices.  The rest are kept when their score is in the top
-    ``keep`` share, a threshold taken as a distributed approximate
-    percentile.  This is a single pass, not the iterative algorithm, so
-    vertex choices can differ from an iterative simplifier.
+    """Keep a ``keep`` share of the vertices, or as near to it as closed rings allow.
+
+    Borders are cut into arcs at junctions, coordinates with more than two distinct
+    neighbours. Each arc loses its least important vertices one by one
+    (:func:`ring_areas`). Junctions always stay, and so do the ``min_ring_vertices``
+    vertices of each ring that would go last, so that every ring stays a closed ring
+    of at least four listed vertices. What remains of the share goes to the
+    vertices with the largest areas of all. Coordinates are kept or dropped in all
+    rings alike, so neighbours still share their borders.
 
     Returns ``feature_id, zipcode, geometry, srid``.
     """
     ring_key = ["feature_id", "polygon", "ring"]
-    v = _scored_vertices(t, min_ring_vertices)
-    nbrs = (v.select("x", "y", F.struct(F.col("px").alias("a"), F.col("py").alias("b")).alias("nb"))
-            .unionByName(v.select("x", "y", F.struct(F.col("nx").alias("a"), F.col("ny").alias("b")).alias("nb"))))
-    degree = nbrs.groupBy("x", "y").agg(F.count_distinct("nb").alias("_degree"))
-    coord = (v.groupBy("x", "y").agg(F.max("area").alias("score"),
-                                     F.bool_or("_best").alias("_pin"))
-             .join(degree, ["x", "y"]))
-    coord = coord.withColumn("_pin", F.col("_pin") | (F.col("_degree") > 2))
-    # One global threshold, as a scalar subquery: Spark evaluates the
-    # distributed percentile once and uses it as a constant in the filter.
-    threshold = (coord.filter(~F.col("_pin"))
-                 .agg(F.percentile_approx("score", F.lit(1.0 - keep), F.lit(10000))).scalar())
-    keep_flag = F.col("_pin") | F.coalesce(F.col("score") >= threshold, F.lit(False))
-    kept_coords = coord.filter(keep_flag).select("x", "y")
-    kept = v.join(kept_coords, ["x", "y"], "left_semi")
+    v = checkpoint_table(_scored_vertices(t.zip_shapes, min_ring_vertices))
+    coord = v.groupBy("x", "y").agg(F.min("area").alias("area"), F.bool_or(F.col("pin") | (F.col("area") == float("inf"))).alias("pin"))
+    count = coord.agg(F.count(F.lit(1)).alias("all"), F.count_if("pin").alias("pinned")).first()
+    free = count["all"] - count["pinned"]
+    more = min(max(round(keep * count["all"]) - count["pinned"], 0), free)
+    kept_coords = coord.where("pin")
+    if more:
+        # The distributed percentile is within a ten-thousandth of the free vertices.
+        least = coord.where("NOT pin").agg(F.percentile_approx("area", 1 - more / free, 10_000)).first()[0]
+        kept_coords = coord.where(F.col("pin") | (F.col("area") > least) | F.lit(more == free))
+    kept = v.join(kept_coords.select("x", "y"), ["x", "y"], "left_semi")
     # Close each ring by repeating its first kept vertex after the last.
     first = (kept.groupBy(*ring_key).agg(F.min_by(F.struct("x", "y"), F.col("pos")).alias("_f"),
                                          F.max("pos").alias("_maxpos")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.projection import lcc_point_python
 from lotledger.operators import geometry
+from lotledger.sources.boundary_files import import_boundary_files
 from lotledger.sources.tables import load_tables
 
 
@@ -103,21 +104,62 @@ def test_geojson_reader(spark, scratch):
     assert x0 == pytest.approx(lcc_point_python(40.75, -74.0)[0], abs=1e-6)
 
 
-def test_simplification_keeps_pinned_vertices_and_the_chosen_share(shapes):
-    """Kept are junctions, the three best of each ring, and at most the share of the rest."""
-    share = 0.1
-    neighbours, best, everything = {}, set(), set()
+def test_imported_features_do_not_depend_on_their_files(spark, scratch):
+    # Made-up features with attribute names as mapping programs write them.
+    ring = [[0.1, 0], [1, 0], [1, 1], [0.1, 0]]
+    features = [
+        {"type": "Feature", "properties": {"ZIPCODE": "10001", "Shape.Area": 12.25, "PO Name": "It's"}, "geometry": {"type": "Polygon", "coordinates": [ring]}},
+        {"type": "Feature", "properties": {"ZIPCODE": None, "Shape.Area": 3}, "geometry": {"type": "MultiPolygon", "coordinates": [[ring], [ring, ring]]}},
+        {"type": "Feature", "properties": {"ZIPCODE": "10001", "shape area": 1, "srid": "own"}, "geometry": None},
+        {"type": "Feature", "properties": None, "geometry": {"type": "Polygon", "coordinates": []}},
+    ]
+    results = []
+    for case, cuts in enumerate(([0, 4], [0, 1, 1, 3, 4])):
+        folder = os.path.join(scratch, str(case))
+        os.mkdir(folder)
+        for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            with open(os.path.join(folder, f"part-{k}.geojson"), "w") as f:
+                json.dump({"type": "FeatureCollection", "features": features[a:b]}, f)
+        results.append(import_boundary_files(spark, folder, 2263))
+    one, several = ([r.asDict(recursive=True) for r in df.orderBy("feature_id").collect()] for df in results)
+    assert one == several and results[0].schema == results[1].schema
+    assert results[0].columns == ["feature_id", "zipcode", "shape_area", "shape_area_2", "po_name", "srid_2", "geometry", "srid"]
+    assert [r["feature_id"] for r in one] == [0, 1, 2, 3]
+    assert [(r["zipcode"], r["po_name"], r["shape_area"], r["shape_area_2"], r["srid_2"]) for r in one] == [
+        ("10001", "It's", 12.25, None, None), (None, None, 3.0, None, None), ("10001", None, None, 1, "own"), (None,) * 5]
+    assert [r["geometry"] and [len(p) for p in r["geometry"]] for r in one] == [[1], [1, 2], None, [0]]
+    assert one[0]["geometry"][0][0][0] == {"x": 0.1, "y": 0.0}
+
+
+def kept_vertices(layer):
+    return {(v.x, v.y) for f in layer.collect() for p in f.geometry for r in p for v in r}
+
+
+def test_simplification_keeps_the_asked_share_where_closed_rings_allow(shapes):
+    neighbours, rings = {}, []
     for feature in shapes.zip_shapes.collect():
         for ring in (r for polygon in feature.geometry for r in polygon):
             points = [(v.x, v.y) for v in ring][:-1]
-            areas = []
-            for i, (x, y) in enumerate(points):
-                (ax, ay), (bx, by) = points[i - 1], points[(i + 1) % len(points)]
-                neighbours.setdefault((x, y), set()).update({(ax, ay), (bx, by)})
-                areas.append((-abs((ax - x) * (by - y) - (bx - x) * (ay - y)), i))
-            best.update(points[i] for _, i in sorted(areas)[:3])
-            everything.update(points)
-    pinned = best | {p for p, n in neighbours.items() if len(n) > 2}
-    kept = {(v.x, v.y) for f in geometry.simplify_boundaries(shapes, keep=share).collect() for p in f.geometry for r in p for v in r}
-    assert pinned <= kept <= everything
-    assert len(kept - pinned) <= share * len(everything - pinned) + 1
+            rings.append(points)
+            for i, point in enumerate(points):
+                neighbours.setdefault(point, set()).update({points[i - 1], points[(i + 1) % len(points)]})
+    junctions = {p for p, n in neighbours.items() if len(n) > 2}
+    # What no ring can spare: its junctions, or as many vertices as close it.
+    needed = len(junctions) + sum(max(0, 3 - len(junctions & set(r))) for r in rings)
+    kept = kept_vertices(geometry.simplify_boundaries(shapes))
+    assert junctions <= kept and len(kept) <= needed
+    for share in (0.3, 0.6):
+        kept = kept_vertices(geometry.simplify_boundaries(shapes, keep=share))
+        assert abs(len(kept) - share * len(neighbours)) <= 0.005 * len(neighbours)
+
+
+def test_a_vertex_is_measured_anew_when_its_neighbour_has_gone():
+    # Made for the test: by its first triangle the third vertex would go early, but once the second has gone it is the peak.
+    arc = [(0.0, 0.0), (4.0, 4.0), (5.0, 4.5), (6.0, 4.0), (10.0, 0.0)]
+    ring = [*arc, (5.0, -20.0)]
+    areas = geometry.ring_areas(ring, [True, False, False, False, True, True])
+    assert areas[2] == 0.5 and areas[1] > 0.5 and areas[3] > 0.5 and areas[0] == float("inf")
+    assert sorted(areas[1:4])[1:] == [4.0, 20.0]
+    backwards = geometry.ring_areas(ring[::-1], [True, True, False, False, False, True])
+    assert backwards == areas[::-1]
+    assert geometry.ring_areas(ring, [False] * 6).count(float("inf")) == 3
