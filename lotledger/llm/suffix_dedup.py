@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.llm.corpus import read_table
+from lotledger.llm.corpus import read_table, split_by_list
 from lotledger.llm.textspans import mix, span_hashes, text_chunks
 from lotledger.operators.graph import spread_join
 from lotledger.session import checkpoint_table, new_run_dir
@@ -308,7 +308,8 @@ def without_repeats(documents: DataFrame, zones_per_task: int = ZONES_PER_BUCKET
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     known = documents.where("doc_id IS NOT NULL AND text IS NOT NULL")
     size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    settled = f"{new_run_dir(spark, 'suffix_dedup')}/zones"
+    run = new_run_dir(spark, "suffix_dedup")
+    settled = f"{run}/zones"
     (_anchor_lists(known, size // TEXT_PER_BUCKET + 1).groupBy("bucket")
      .applyInArrow(_settle, "doc_id long, at array<int>, family long").write.parquet(settled))
     zones = spark.read.parquet(settled)
@@ -317,7 +318,7 @@ def without_repeats(documents: DataFrame, zones_per_task: int = ZONES_PER_BUCKET
     def with_text(asked: DataFrame) -> DataFrame:
         wanted = asked.groupBy("doc_id").agg(F.collect_list(F.struct("at", "family")).alias("zones"))
         before = lambda z: F.least(z["at"][0], F.lit(STARTS - 1))
-        return known.join(wanted, "doc_id").withColumn("data", F.encode("text", "UTF-8")).select(
+        return split_by_list(known, asked, "doc_id")[0].join(wanted, "doc_id").withColumn("data", F.encode("text", "UTF-8")).select(
             "doc_id", F.explode(F.transform("zones", lambda z: F.named_struct(
                 F.lit("at"), z["at"], F.lit("family"), z["family"], F.lit("before"), before(z),
                 F.lit("zone"), F.substring(F.col("data"), F.greatest(z["at"][0] - STARTS + 2, F.lit(1)), before(z) + SPAN)))).alias("z")).select("doc_id", "z.*")
@@ -334,8 +335,14 @@ def without_repeats(documents: DataFrame, zones_per_task: int = ZONES_PER_BUCKET
     whole = zones.where("family IS NULL").select("doc_id", "at", F.lit(1 - STARTS).alias("from"), F.lit(SPAN).alias("until"))
     spans = whole.unionByName(compared).groupBy("doc_id").agg(F.flatten(F.collect_list(F.transform("at", lambda a: F.named_struct(
         F.lit("from"), a + F.col("from"), F.lit("until"), a + F.col("until"))))).alias("spans"))
-    return documents.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
+    spans.write.parquet(f"{run}/spans")
+    spans = spark.read.parquet(f"{run}/spans")
+    some, none = split_by_list(documents, spans, "doc_id")
+    cut = some.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    nothing = F.lit(0).cast("long")
+    return cut.unionByName(none.select("doc_id", F.coalesce(F.octet_length("text").cast("long"), nothing).alias("n_bytes"), nothing.alias("n_removed"),
+                                       nothing.alias("n_spans"), F.coalesce(F.encode("text", "UTF-8"), F.lit(b"")).alias("kept")))
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
