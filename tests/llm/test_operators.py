@@ -289,6 +289,12 @@ def test_words_are_found_within_spaced_letters(spark):
     assert min(toxic) > 0.5 > clean
 
 
+def test_letters_are_one_word_however_far_apart(spark):
+    texts = [f"word1 {gap.join('grumbleton')} word2" for gap in ("   ", " * ", " . ", " -- ", "\n\n")]
+    *toxic, clean = toxic_scores(spark, ["grumbleton", "snarkwort"], [*texts, "w  .  o  r  d  1"])
+    assert min(toxic) > 0.5 > clean
+
+
 def test_signs_at_the_end_of_a_word_may_be_letters(spark):
     *toxic, clean = toxic_scores(spark, ["grass", "oasis"], ["gra$$", "gr@$$!", "0@$!$", "word1 word2!"])
     assert min(toxic) > 0.5 > clean
