@@ -29,7 +29,7 @@ from lotledger.plans import transitions as _trans
 from lotledger.rules import DEFAULT_RULES, INTENDED_RULES, Rules
 from lotledger.session import new_run_dir, shared_work_dir
 from lotledger.sources import sql_files as _sql
-from lotledger.sources.sinks import write_csv
+from lotledger.sources.sinks import write_csv, write_table
 from lotledger.sources.schemas import TABLE_NAMES
 from lotledger.sources.tables import PropertyTables, load_tables
 
@@ -72,8 +72,11 @@ def person_to_corp_by_zip(spark, source) -> DataFrame:
 
 
 def _exported(spark, name: str, rows: DataFrame) -> DataFrame:
-    """``rows``, after exporting them as CSV into a new folder of the shared work folder."""
-    write_csv(rows, f"{new_run_dir(spark, name)}/csv")
+    """``rows``, computed once into a table of the shared work folder and exported from there as CSV."""
+    folder = new_run_dir(spark, name)
+    write_table(rows, f"{folder}/table")
+    rows = spark.read.schema(rows.schema).parquet(f"{folder}/table")
+    write_csv(rows, f"{folder}/csv")
     return rows
 
 

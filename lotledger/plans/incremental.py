@@ -2,8 +2,8 @@
 
 * :class:`IncrementalBuyerSales` keeps ``sales_by_buyer_type`` current.  Rows of
   one document may arrive in different batches and in any order, so received rows
-  are kept, and the keys of every document that a batch touches are computed from
-  all its rows.  Only the (type, year) groups of those keys are recounted.
+  are kept in buckets of ``documentid``, and the lots of every document that a batch
+  touches are found from all its rows.  They are added to stored bitmaps of lots.
 * :func:`latest_document_versions` and :func:`upsert_document_versions`
   keep one current row per document, the most recently modified version
   winning (ties broken by a fixed order of the other columns), with the same
@@ -16,11 +16,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from lotledger.operators.bands import ALL_BANDS, count_lots_by_band
 from lotledger.operators.deeds import buyer_lot_years
 from lotledger.operators.lots import lot_attributes
-from lotledger.plans.keystore import DistinctKeyStore, latest_version
+from lotledger.plans.keystore import latest_version
+from lotledger.plans.lot_bitmaps import LotBitmaps
 from lotledger.rules import DEFAULT_RULES, Rules
 from lotledger.sources.sinks import is_committed, write_table
 from lotledger.sources.tables import PropertyTables
@@ -34,33 +35,42 @@ class IncrementalBuyerSales:
 
     ``lots`` supplies ``tax_lots`` and both rent lists (the lot snapshot the
     bands read); each batch supplies new ``deed_master``, ``deed_parties`` and
-    ``deed_legals`` rows.
+    ``deed_legals`` rows. Received rows are kept by month of recording, or by year if
+    ``bucket_digits`` is 4, which makes fewer files where there are few rows.
     """
 
-    def __init__(self, spark: SparkSession, root: str, lots: PropertyTables, rules: Rules = DEFAULT_RULES):
+    def __init__(self, spark: SparkSession, root: str, lots: PropertyTables, rules: Rules = DEFAULT_RULES, bucket_digits: int = 6):
         self.spark = spark
+        self.bucket_digits = bucket_digits
         self.rules = rules
         self.lots = lots
         self.received = f"{root.rstrip('/')}/received"
         attrs = lot_attributes(lots, min_units=1, rent_stab=True).select("bbl", "unitsres", "rent_stab")
-
-        def compute(keys: DataFrame) -> DataFrame:
-            return count_lots_by_band(keys.join(attrs, "bbl"), BUYER_GROUPS, ALL_BANDS)
-
-        self.store = DistinctKeyStore(spark, root, BUYER_GROUPS, compute)
+        self.store = LotBitmaps(spark, root, attrs, BUYER_GROUPS)
 
     def receive(self, batch_id: int, batch: PropertyTables) -> PropertyTables:
-        """Keep the rows of a batch; return all rows received of the documents in it."""
-        arrived, kept = {}, {}
+        """Keep the rows of a batch; return all rows received of the documents in it.
+
+        A bucket holds the documents whose ids begin with the same digits, which are
+        the date of recording. Only buckets with documents of the batch are read.
+        """
+        arrived, stored = {}, {}
         for name in DOCUMENT_TABLES:
-            schema = getattr(self.lots, name, None) or getattr(batch, name)
+            schema = (getattr(self.lots, name, None) or getattr(batch, name)).schema
             path = f"{self.received}/{name}/batch={batch_id:012d}"
             if not is_committed(self.spark, path):
-                write_table(getattr(batch, name), path)
-            arrived[name] = self.spark.read.schema(schema.schema).parquet(path)
-            kept[name] = self.spark.read.schema(schema.schema).parquet(f"{self.received}/{name}/*")
-        touched = reduce(DataFrame.union, (df.select("documentid") for df in arrived.values())).distinct()
-        return batch.with_tables(**{n: df.join(touched, "documentid", "left_semi") for n, df in kept.items()})
+                rows = getattr(batch, name).withColumn("bucket", F.coalesce(F.substring("documentid", 1, self.bucket_digits), F.lit("")))
+                # Tasks gather whole buckets, and several share a very large one.
+                write_table(rows.hint("rebalance", "bucket"), path, partition_by=["bucket"])
+            reader = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("bucket", T.StringType())]))
+            arrived[name] = reader.option("basePath", path).parquet(path)
+            reader = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", T.StringType()), T.StructField("bucket", T.StringType())]))
+            stored[name] = reader.parquet(f"{self.received}/{name}").drop("batch")
+        touched = reduce(DataFrame.union, (df.select("bucket", "documentid") for df in arrived.values())).distinct()
+        # As many as there are recording months, or years, in the batch.
+        buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
+        documents = touched.select("documentid")
+        return batch.with_tables(**{n: df.where(F.col("bucket").isin(buckets)).drop("bucket").join(documents, "documentid", "left_semi") for n, df in stored.items()})
 
     def document_keys(self, rows: PropertyTables) -> DataFrame:
         """Distinct (buyer type, year, lot) of whole documents."""
@@ -69,7 +79,7 @@ class IncrementalBuyerSales:
         return buyer_lot_years(t, scope, self.rules).select("ptype", "year", "bbl")
 
     def merge(self, batch_id: int, batch: PropertyTables) -> None:
-        """Merge the groups a batch changes into the result table (idempotent per id)."""
+        """Merge what a batch adds into the result table (idempotent per id)."""
         self.store.merge(batch_id, self.document_keys(self.receive(batch_id, batch)))
 
     def result(self) -> DataFrame | None:

@@ -8,8 +8,9 @@ Connection settings come from the environment, in the style of a dotenv file:
 ``PROPERTY_DB_DRIVER`` (the driver class, PostgreSQL by default).
 
 Large tables are read in parallel: give ``partition_column`` with its bounds
-and ``num_partitions`` for a number or date, or ``predicates`` for text keys such
-as ``documentid`` (see :func:`key_ranges`), and Spark issues one query per part.
+and ``num_partitions`` for a number or date, or ``text_key`` and ``num_partitions``
+for a text key such as ``documentid``, and Spark issues one query per part. Where to
+cut a text key is taken from a sample of its values (see :func:`quantile_cuts`).
 """
 
 from __future__ import annotations
@@ -59,12 +60,22 @@ def read_jdbc(
     num_partitions: int | None = None,
     fetch_size: int = 10000,
     predicates: Sequence[str] | None = None,
+    text_key: str | None = None,
+    key_sample: str = "TABLESAMPLE SYSTEM (1)",
 ) -> DataFrame:
     """Read one relation (a table name or a parenthesised query) over JDBC.
 
     ``predicates``: one SQL condition per task; together they must cover each row once.
+    ``text_key``: a text column to read ``num_partitions`` ranges of, each by one
+    task. The database must order it by its bytes, as it does keys made of digits.
+    ``key_sample`` is what follows the table's name in the query for its sample.
     """
     opts = dict(jdbc_options_from_env() if options is None else options)
+    if text_key is not None:
+        if predicates is not None or partition_column is not None or not num_partitions:
+            raise ValueError("text_key needs num_partitions, and neither predicates nor partition_column")
+        keys = read_jdbc(spark, f"(SELECT {text_key} FROM {table} {key_sample}) AS sampled_keys", opts, fetch_size=fetch_size)
+        predicates = key_ranges(text_key, quantile_cuts(keys, text_key, num_partitions))
     if predicates is not None:
         if partition_column is not None:
             raise ValueError("give either predicates or partition_column")
@@ -82,6 +93,19 @@ def read_jdbc(
     return reader.load()
 
 
+def quantile_cuts(keys: DataFrame, column: str, parts: int, per_part: int = 200) -> list[str]:
+    """Up to ``parts`` - 1 values that cut a text column into ranges of about equally many rows.
+
+    They are quantiles of at most about ``per_part`` random rows for each part. A
+    value that fills several parts is one cut. NULL values are not regarded, and a
+    column without others has no cuts.
+    """
+    known = keys.select(F.col(column).cast("string").alias("key")).where("key IS NOT NULL")
+    share = parts * per_part / max(known.count(), 1)
+    values = sorted(r.key for r in (known.sample(share, seed=7) if share < 1 else known).collect())
+    return sorted({values[len(values) * k // parts] for k in range(1, parts)}) if values else []
+
+
 def key_ranges(column: str, cuts: Sequence[str]) -> list[str]:
     """Conditions that split a text key at ``cuts``, in the database's order; NULL keys go first.
 

@@ -4,6 +4,7 @@ export, SQL files, JDBC settings, incremental merges, streams and the full repor
 import csv
 import glob
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from lotledger.operators.bands import ALL_BANDS
 from lotledger.plans import buyers, transitions
 from lotledger.plans.incremental import IncrementalBuyerSales, latest_document_versions, upsert_document_versions
+from lotledger.plans.lot_bitmaps import number_lots
 from lotledger.plans.loading import (
     SchemaMismatch,
     check_schema,
@@ -20,6 +22,7 @@ from lotledger.plans.loading import (
 )
 from lotledger.plans.report_run import REPORT_TABLES, full_report_run, input_fingerprint
 from lotledger.rules import DEFAULT_RULES, INTENDED_RULES
+from lotledger.sources import jdbc
 from lotledger.sources.jdbc import conform, jdbc_options_from_env, key_ranges
 from lotledger.sources.schemas import SCHEMAS
 from lotledger.sources.sinks import write_csv
@@ -126,7 +129,7 @@ def test_rows_of_one_document_may_arrive_in_any_batch(spark, data_dir, scratch):
     t = load_tables(spark, os.path.join(data_dir, "odd"))
     names = ("deed_master", "deed_parties", "deed_legals")
     for turn in range(2):
-        inc = IncrementalBuyerSales(spark, f"{scratch}/{turn}", t)
+        inc = IncrementalBuyerSales(spark, f"{scratch}/{turn}", t, bucket_digits=2)
         for k in range(3):
             # Rows are dealt by a hash of the row, so documents are split over the batches.
             dealt = {n: getattr(t, n).filter(F.pmod(F.xxhash64(*getattr(t, n).columns) * (1 - 2 * turn), F.lit(3)) == k) for n in names}
@@ -135,6 +138,25 @@ def test_rows_of_one_document_may_arrive_in_any_batch(spark, data_dir, scratch):
         assert sorted_rows(inc.result(), cols) == sorted_rows(buyers.sales_by_buyer_type(t), cols)
 
 
+def test_a_batch_reads_only_the_months_of_its_documents(spark, sf001, scratch, capsys):
+    t = load_tables(spark, sf001)
+    inc = IncrementalBuyerSales(spark, scratch, t)
+
+    def recorded(prefix):
+        return t.with_tables(**{n: getattr(t, n).filter(F.col("documentid").startswith(prefix)) for n in ("deed_master", "deed_parties", "deed_legals")})
+
+    inc.receive(1, recorded("2010"))
+    rows = inc.receive(2, recorded("201005")).deed_master
+    assert rows.count() == 2 * recorded("201005").deed_master.count() > 0
+    rows.explain()
+    assert re.search(r"PartitionFilters: \[[^]]*bucket#\d+ = 201005", capsys.readouterr().out)
+
+
+def test_lots_are_numbered_without_gaps(spark):
+    lots = spark.createDataFrame([(b,) for b in ("1000010001", "1000010007", "1000010007", "1000020001", "5000010009", None)], "bbl string")
+    assert sorted(map(tuple, number_lots(lots).collect())) == [("1000010001", 1), ("1000010007", 2), ("1000010007", 2), ("1000020001", 3), ("5000010009", 4)]
+
+
 def _doc_batches(t, cuts):
     yr = F.substring(F.col("documentid"), 1, 4).cast("int")
     bounds = [0] + list(cuts) + [10_000]
@@ -148,7 +170,7 @@ def _doc_batches(t, cuts):
 @pytest.mark.parametrize("cuts", [(2005, 2012, 2019), (2015,)])
 def test_incremental_merges_equal_full_computation(spark, sf001, scratch, cuts):
     t = load_tables(spark, sf001)
-    inc = IncrementalBuyerSales(spark, scratch, t)
+    inc = IncrementalBuyerSales(spark, scratch, t, bucket_digits=4)
     for batch_id, batch in _doc_batches(t, cuts):
         inc.merge(batch_id, batch)
     # Replaying a batch changes nothing.
@@ -253,3 +275,17 @@ def test_full_report_run_restarts_without_duplicates(spark, sf001, scratch):
         expected = direct(t)
         got = sorted(map(tuple, written.select(*expected.columns).collect()), key=repr)
         assert got == sorted(map(tuple, expected.collect()), key=repr), name
+
+
+def test_text_keys_are_cut_into_ranges_of_equal_size(spark):
+    ids = spark.range(40_000).select(F.when(F.col("id") % 100 == 0, None).when(F.col("id") % 4 == 0, "2011000000").otherwise(
+        F.concat((2000 + F.col("id") % 23).cast("string"), F.lpad(F.col("id").cast("string"), 6, "0"))).alias("documentid"))
+    cuts = jdbc.quantile_cuts(ids, "documentid", 8)
+    parts = [ids.where(condition).count() for condition in jdbc.key_ranges("documentid", cuts)]
+    assert sum(parts) == 40_000 and 6 <= len(parts) <= 8
+    # A fourth of all rows have one value, which no range can divide.
+    assert sorted(parts)[-2] < 2 * 40_000 / 8 and max(parts) < 40_000 / 4 + 2 * 40_000 / 8
+    assert jdbc.quantile_cuts(ids.where("documentid IS NULL"), "documentid", 8) == []
+    assert jdbc.key_ranges("documentid", []) == ["1 = 1"]
+    with pytest.raises(ValueError):
+        jdbc.read_jdbc(spark, "deed_master", {"url": "jdbc:none"}, text_key="documentid")
