@@ -37,10 +37,10 @@ ODD = re.compile(r"\s\s|^\s|\s$|\x00")
 #: Characters, and tokens, handled at once.
 CHUNK = 1 << 18
 #: Distinct pieces whose tokens a Python worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 
 #: Distinct pieces that are merged together, and the bytes up to which a piece is short.
-LEARNED = 30_000
+LEARNED = 20_000
 SHORT = 200
 
 # Places are counted within a piece. The pair to merge is the least of numbers that
@@ -198,6 +198,53 @@ def _units(texts: Iterable[str | None]) -> Iterator[tuple[int, list[str]]]:
             start = stop
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], tokens: tuple[bytes, ...]) -> Iterator[pa.RecordBatch]:
+    encoder = _encoder(tokens)
+    for batch in batches:
+        ids: list[list[bytes]] = [[] for _ in range(batch.num_rows)]
+        rows, ends, waiting, size = [], [], [], 0
+
+        def flush():
+            found, last = encoder.encode(waiting)
+            data, start = found.astype("<u4").tobytes(), 0
+            for row, end in zip(rows, last[np.array(ends) - 1].tolist()):
+                ids[row].append(data[4 * start : 4 * end])
+                start = end
+            for taken in (rows, ends, waiting):
+                taken.clear()
+
+        for row, units in _units(text.as_py() for text in batch.column(1)):
+            waiting += units
+            rows.append(row)
+            ends.append(len(waiting))
+            size += sum(map(len, units))
+            if size >= 4 * CHUNK:
+                flush()
+                size = 0
+        if waiting:
+            flush()
+        joined = [b"".join(parts) for parts in ids]
+        yield pa.record_batch([batch.column(0), pa.array([len(x) // 4 for x in joined], pa.int64()), pa.array(joined, pa.binary())],
+                              names=["doc_id", "n_tokens", "ids"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], tokens: tuple[bytes, ...], name: str) -> Iterator[pa.RecordBatch]:
+    database = _database(vocabulary=pa.table({"token": pa.array(range(len(tokens)), pa.int32()), "hex": [t.hex() for t in tokens]}))
+    for batch in batches:
+        texts: list[list[bytes]] = [[] for _ in range(batch.num_rows)]
+        packed = [x.as_py() or b"" for x in batch.column(batch.schema.get_field_index("ids"))]
+        rows = np.repeat(np.arange(len(packed), dtype=np.int32), [len(x) // 4 for x in packed])
+        ids = np.frombuffer(b"".join(packed), dtype="<u4")
+        if len(ids) and ids.max() >= len(tokens):
+            raise ValueError(f"id {ids.max()} is not in the vocabulary")
+        for start in range(0, len(ids), CHUNK):
+            part = slice(start, start + CHUNK)
+            database.register("tokens", pa.table({"part": rows[part], "place": np.arange(len(rows[part]), dtype=np.int32), "token": ids[part].astype(np.int32)}))
+            for row, found in database.execute(_DECODE).fetchall():
+                texts[row].append(bytes.fromhex(found))
+        yield pa.record_batch([*batch.columns, pa.array([b"".join(x) for x in texts], pa.binary())], names=[*batch.schema.names, name])
+
+
 def encode_texts(documents: DataFrame, tokens: tuple[bytes, ...]) -> DataFrame:
     """Every row of ``documents`` (doc_id, text) as token ids.
 
@@ -207,37 +254,8 @@ def encode_texts(documents: DataFrame, tokens: tuple[bytes, ...]) -> DataFrame:
     memory whole. Steps of one piece grow with the different merges in it, so a
     single word of millions of letters takes long.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokens)
-        for batch in batches:
-            ids: list[list[bytes]] = [[] for _ in range(batch.num_rows)]
-            rows, ends, waiting, size = [], [], [], 0
-
-            def flush():
-                found, last = encoder.encode(waiting)
-                data, start = found.astype("<u4").tobytes(), 0
-                for row, end in zip(rows, last[np.array(ends) - 1].tolist()):
-                    ids[row].append(data[4 * start : 4 * end])
-                    start = end
-                for taken in (rows, ends, waiting):
-                    taken.clear()
-
-            for row, units in _units(text.as_py() for text in batch.column(1)):
-                waiting += units
-                rows.append(row)
-                ends.append(len(waiting))
-                size += sum(map(len, units))
-                if size >= 8 * CHUNK:
-                    flush()
-                    size = 0
-            if waiting:
-                flush()
-            joined = [b"".join(parts) for parts in ids]
-            yield pa.record_batch([batch.column(0), pa.array([len(x) // 4 for x in joined], pa.int64()), pa.array(joined, pa.binary())],
-                                  names=["doc_id", "n_tokens", "ids"])
-
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_tokens long, ids binary")
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        lambda batches: _encoded(batches, tokens), "doc_id long, n_tokens long, ids binary")
 
 
 def decode_ids(encoded: DataFrame, tokens: tuple[bytes, ...]) -> DataFrame:
@@ -246,26 +264,14 @@ def decode_ids(encoded: DataFrame, tokens: tuple[bytes, ...]) -> DataFrame:
     NULL ids give no bytes. Ids that the vocabulary lacks are an error.
     """
     name = free_name(encoded, "decoded")
+    schema = StructType([*encoded.schema, StructField(name, BinaryType())])
+    return encoded.mapInArrow(lambda batches: _decoded(batches, tokens, name), schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        database = _database(vocabulary=pa.table({"token": pa.array(range(len(tokens)), pa.int32()), "hex": [t.hex() for t in tokens]}))
-        for batch in batches:
-            texts: list[list[bytes]] = [[] for _ in range(batch.num_rows)]
-            packed = [x.as_py() or b"" for x in batch.column(batch.schema.get_field_index("ids"))]
-            counts = np.array([len(x) // 4 for x in packed], dtype=np.int64)
-            ids = np.frombuffer(b"".join(packed), dtype="<u4")
-            rows = np.repeat(np.arange(len(packed), dtype=np.int32), counts)
-            if len(ids) and ids.max() >= len(tokens):
-                raise ValueError(f"id {ids.max()} is not in the vocabulary")
-            for start in range(0, len(ids), CHUNK):
-                part = slice(start, start + CHUNK)
-                database.register("tokens", pa.table({"part": rows[part], "place": np.arange(len(rows[part]), dtype=np.int32), "token": ids[part].astype(np.int32)}))
-                for row, found in database.execute(_DECODE).fetchall():
-                    texts[row].append(bytes.fromhex(found))
-            yield pa.record_batch([*batch.columns, pa.array([b"".join(x) for x in texts], pa.binary())], names=[*batch.schema.names, name])
 
-    schema = StructType([*encoded.schema, StructField(name, BinaryType())])
-    return encoded.mapInArrow(run, schema)
+def round_trip(documents: DataFrame, tokens: tuple[bytes, ...]) -> DataFrame:
+    """``decode_ids`` of ``encode_texts``, both in the same Python workers."""
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        lambda batches: _decoded(_encoded(batches, tokens), tokens, "decoded"), "doc_id long, n_tokens long, ids binary, decoded binary")
 
 
 def document_tokens(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
@@ -276,5 +282,5 @@ def document_tokens(spark: SparkSession, folder: str, ranks: str | None = None)
     job reads it.
     """
     tokens = read_ranks(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    found = decode_ids(encode_texts(read_table(spark, folder, "documents"), tokens), tokens)
+    found = round_trip(read_table(spark, folder, "documents"), tokens)
     return found.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

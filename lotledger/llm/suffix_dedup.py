@@ -37,6 +37,8 @@ GRAM = 16
 STARTS = SPAN - GRAM + 1
 #: Bytes that multikey quicksort sorts by before blind tries take over; a multiple of 8.
 SHALLOW = 16
+#: Bytes of text in which a task looks for shared zones before others do.
+TEXT_PER_PIECE = 1 << 20
 #: Bytes of text whose anchors, and zones whose suffixes, one task sorts at once.
 TEXT_PER_BUCKET = 8 << 20
 ZONES_PER_BUCKET = 20_000
@@ -101,7 +103,7 @@ def _anchor_lists(documents: DataFrame, buckets: int) -> DataFrame:
         shared = _SharedZones()
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for start, data, offsets in text_chunks(batch.column(1)):
+            for start, data, offsets in text_chunks(batch.column(1), TEXT_PER_PIECE):
                 row, at, gram, zone = anchors(data, offsets)
                 repeated = shared.repeated(zone, ids[start + row])
                 if repeated.any():

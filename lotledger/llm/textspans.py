@@ -16,7 +16,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once; a longer text is a piece of its own.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
+#: Bytes up to which a worker keeps its tables of powers.
+KEPT_POWERS = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -42,11 +44,11 @@ def _power_table(base: int, n: int) -> np.ndarray:
     """base ** 0 .. base ** n modulo 2 ** 64, kept for the life of the worker."""
     have = _powers.get(base)
     if have is None or len(have) <= n:
-        size = max(n, CHUNK_BYTES) + 1
+        size = max(n, KEPT_POWERS) + 1
         factors = np.full(size, base, dtype=np.uint64)
         factors[0] = 1
         table = np.cumprod(factors, dtype=np.uint64)
-        if size > CHUNK_BYTES + 1:
+        if size > KEPT_POWERS + 1:
             return table
         have = _powers[base] = table
     return have

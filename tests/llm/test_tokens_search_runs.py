@@ -41,6 +41,7 @@ def test_texts_are_encoded_as_tiktoken_does_and_decoded_whole(odd, tokens, known
         text = "no id" if r.doc_id is None else TEXTS[r.doc_id] or ""
         assert np.frombuffer(r.ids, "<u4").tolist() == known.encode_ordinary(text) and r.n_tokens == len(r.ids) // 4
         assert r.decoded == text.encode()
+    assert sorted(map(tuple, byte_pairs.round_trip(odd, tokens).collect()), key=str) == sorted(map(tuple, found), key=str)
     assert byte_pairs.decode_ids(byte_pairs.encode_texts(odd.limit(0), tokens), tokens).count() == 0
 
 
