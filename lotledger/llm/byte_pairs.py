@@ -31,13 +31,13 @@ from lotledger.llm.corpus import free_name, read_table
 PIECE = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: A single space between words always begins a piece, so texts can be cut there first.
 CUT = re.compile(r"(?<=\S)(?= \S)")
-#: Where that does not hold for every space of a text, or a NUL is in the way.
-ODD = re.compile(r"\s\s|^\s|\s$|\x00")
+#: A space beside other white space, where that does not hold.
+ODD = re.compile(r" (?:\s|(?<=\s ))")
 
 #: Characters, and tokens, handled at once.
 CHUNK = 1 << 18
 #: Distinct pieces whose tokens a Python worker remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 900_000
 
 #: Distinct pieces that are merged together, and the bytes up to which a piece is short.
 LEARNED = 20_000
@@ -194,7 +194,7 @@ def _units(texts: Iterable[str | None]) -> Iterator[tuple[int, list[str]]]:
             cut = CUT.search(text, start + CHUNK) if len(text) > start + CHUNK else None
             stop = cut.start() if cut else len(text)
             part = text[start:stop]
-            yield row, CUT.split(part) if ODD.search(part) else part.replace(" ", "\0 ").split("\0")
+            yield row, CUT.split(part) if "\0" in part or ODD.search(part) else part.replace(" ", "\0 ").split("\0")
             start = stop
 
 
