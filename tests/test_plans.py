@@ -8,6 +8,11 @@ import re
 import pytest
 
 from lotledger import jobs
+from lotledger.plans import buyers, transitions
+from lotledger.sources.tables import load_tables
+
+#: Jobs that export their rows return a stored table; these are the analyses behind them.
+EXPORTED = {"sale_points": buyers.sale_points, "transition_points": transitions.transition_points}
 
 HEADLINE = ["sales_by_buyer_type", "sales_by_transition", "sales_by_neighborhood", "sales_by_zip",
             "person_to_corp_by_zip", "sale_points", "transition_points", "corporate_unit_share",
@@ -17,13 +22,17 @@ HEADLINE = ["sales_by_buyer_type", "sales_by_transition", "sales_by_neighborhood
             "out_of_state_corp_owners_by_zip", "registered_owner_vs_deed_buyer"]
 
 
+def analysis(spark, folder, name):
+    return EXPORTED[name](load_tables(spark, folder)) if name in EXPORTED else getattr(jobs, name)(spark, folder)
+
+
 def physical(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("name", HEADLINE)
 def test_no_python_no_cartesian_no_expand(spark, sf001, name):
-    plan = physical(getattr(jobs, name)(spark, sf001))
+    plan = physical(analysis(spark, sf001, name))
     assert "Python" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "Expand" not in plan
@@ -91,7 +100,7 @@ def test_lot_keys_cross_one_shuffle(spark, sf001, name):
     that also feeds the lot join; they get no shuffle of their own."""
     with_broadcast_off(spark)
     try:
-        plan = physical(getattr(jobs, name)(spark, sf001))
+        plan = physical(analysis(spark, sf001, name))
     finally:
         restore(spark)
     exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
