@@ -129,10 +129,3 @@ def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     for k in range(1, n):
         total = total * _STEP + words[k : len(words) - n + 1 + k]
     return mix(total)
-
-
-def whole_grams(first: np.ndarray, n: int) -> np.ndarray:
-    """Indexes of the word n-grams that lie within one row."""
-    counts = np.maximum(np.diff(first) - (n - 1), 0)
-    skip = np.repeat(first[:-1] - np.concatenate(([0], np.cumsum(counts)[:-1])), counts)
-    return np.arange(len(skip)) + skip
