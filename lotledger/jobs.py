@@ -8,6 +8,7 @@ shared work folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +19,14 @@ from lotledger.operators import lots as _lots
 from lotledger.operators import registrations as _regs
 from lotledger.plans import after_sales as _after
 from lotledger.plans import buyers as _buyers
+from lotledger.plans import completeness as _complete
 from lotledger.plans import incremental as _incr
 from lotledger.plans import key_audit as _audit
 from lotledger.plans import loading as _loading
 from lotledger.plans import map_layers as _maps
 from lotledger.plans import portfolios as _portfolios
+from lotledger.plans import prices as _prices
+from lotledger.plans import purchase_risk as _risk
 from lotledger.plans import report_run as _run
 from lotledger.plans import reports as _reports
 from lotledger.plans import transitions as _trans
@@ -33,6 +37,8 @@ from lotledger.sources.sinks import write_csv, write_table
 from lotledger.sources.schemas import TABLE_NAMES
 from lotledger.sources.tables import PropertyTables, load_tables
 
+_log = logging.getLogger(__name__)
+
 EXAMPLE_SQL = os.path.join(os.path.dirname(__file__), "sql", "documents_by_type_and_year.sql")
 
 
@@ -301,6 +307,43 @@ def stabilized_units_after_purchase(spark, source) -> DataFrame:
     return _after.stabilized_units_after_purchase(_t(spark, source))
 
 
+def evictions_by_portfolio(spark, source) -> DataFrame:
+    return _portfolios.evictions_by_portfolio(
+        _t(spark, source, "bldg_registrations", "registration_contacts", "tax_lots", "eviction_filings"))
+
+
+def building_profiles(spark, source) -> DataFrame:
+    return _portfolios.building_profiles(_t(spark, source, *TABLE_NAMES, "eviction_filings"))
+
+
+def purchase_financing(spark, source) -> DataFrame:
+    return _prices.purchase_financing(_t(spark, source))
+
+
+def repeat_sale_price_index(spark, source) -> DataFrame:
+    return _prices.repeat_sale_price_index(_t(spark, source))
+
+
+def recent_sales_completeness(spark, source) -> DataFrame:
+    return _complete.recent_sales_completeness(_t(spark, source))
+
+
+def corporate_buying_hotspots(spark, source) -> DataFrame:
+    return _maps.corporate_buying_hotspots(_t(spark, source))
+
+
+def corporate_purchase_risk(spark, source) -> DataFrame:
+    """Write the risks, and beside them the table ``ranking``, which tells how well they rank the buildings bought."""
+    folder = new_run_dir(spark, "corporate_purchase_risk")
+    risks = _risk.corporate_purchase_risk(_t(spark, source))
+    write_table(risks, f"{folder}/risks")
+    risks = spark.read.schema(risks.schema).parquet(f"{folder}/risks")
+    write_table(_risk.ranking_quality(risks), f"{folder}/ranking")
+    quality = spark.read.parquet(f"{folder}/ranking").first()
+    _log.info("%s of %s buildings were bought; AUC of their risks: %s", quality.bought, quality.buildings, quality.auc)
+    return risks
+
+
 def orphan_key_audit(spark, source) -> DataFrame:
     """Write the orphan keys of every link as a table, and return the counts per link."""
     t = _t(spark, source, *TABLE_NAMES, "eviction_filings")

@@ -50,11 +50,14 @@ from lotledger.sources.tables import PropertyTables
 # Row-level sets
 
 
+def sale_rows(t: PropertyTables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Master rows that count as sales, with all their columns, repeats included."""
+    return filter_amount(filter_since(filter_doctype(t.deed_master, rules.doctype), rules.since), rules.min_amount)
+
+
 def qualifying_deeds(t: PropertyTables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Master rows that count as sales, repeats included."""
-    m = t.deed_master
-    m = filter_amount(filter_since(filter_doctype(m, rules.doctype), rules.since), rules.min_amount)
-    return m.select("documentid", "doctype", "docdate", "docamount")
+    return sale_rows(t, rules).select("documentid", "doctype", "docdate", "docamount")
 
 
 def kept_parties(t: PropertyTables, rules: Rules = DEFAULT_RULES) -> DataFrame:

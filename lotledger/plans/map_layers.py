@@ -8,10 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.functions.predicates import sale_year
+from lotledger.functions.predicates import ratio, sale_year
 from lotledger.functions.projection import DEGREES_SRID
+from lotledger.operators.deeds import buyer_doc_years, buyer_lot_years
 from lotledger.operators.filters import filter_located
 from lotledger.operators.geometry import project_coordinates
+from lotledger.operators.lots import lot_attributes
 from lotledger.plans.buyers import sale_points
 from lotledger.rules import DEFAULT_RULES, Rules
 from lotledger.sources.tables import PropertyTables
@@ -21,6 +23,9 @@ ZOOMS = tuple(range(10, 17))
 GRID_EDGE = 85.05
 #: Feet along a side of the squares by which lots find nearby features.
 SQUARE = 5000.0
+#: Feet along a side of the squares in which purchases are compared, about a city block, and the years compared.
+BLOCK = 500.0
+HOTSPOT_YEARS = (2013, 2017)
 
 
 def sale_map_tiles(t: PropertyTables, zooms: Sequence[int] = ZOOMS, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -80,3 +85,31 @@ def lots_in_zip_features(t: PropertyTables) -> DataFrame:
         F.slice(rings, 2, F.greatest(F.size(rings) - 1, F.lit(0))), lambda hole: _inside(hole, x, y)))
     near = (F.col("_lx") == F.col("_sx")) & (F.col("_ly") == F.col("_sy"))
     return lots.join(shapes, near & contains, "left").select("bbl", "feature_id", "lot_zip", "shape_zip")
+
+
+def corporate_buying_hotspots(t: PropertyTables, years: tuple[int, int] = HOTSPOT_YEARS, width: float = BLOCK,
+                              rules: Rules = DEFAULT_RULES, min_units: int = 3) -> DataFrame:
+    """Per square of ``width`` feet: its lots, those that corporations bought, and how unusual its surroundings are.
+
+    ``score`` tells by how many standard deviations the lots bought in a square and
+    the eight around it exceed what the same number of lots drawn from the whole
+    city would have (Getis and Ord, 1992). Lots are counted per square first; only
+    those counts are sent on to the neighbours.
+    """
+    lots = project_coordinates(lot_attributes(t, min_units, located=True), DEGREES_SRID)
+    corporate = buyer_doc_years(t, rules).where((F.col("ptype") == "corp") & F.col("year").between(*years))
+    bought = buyer_lot_years(t, lots.select("bbl"), rules, corporate).select("bbl", F.lit(1).alias("_bought")).distinct()
+    squares = (lots.join(bought, "bbl", "left")
+               .groupBy(F.floor(F.col("x") / width).cast("int").alias("square_x"), F.floor(F.col("y") / width).cast("int").alias("square_y"))
+               .agg(F.count(F.lit(1)).alias("lots"), F.count("_bought").alias("bought")))
+    steps = F.array(*(F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in (-1, 0, 1) for j in (-1, 0, 1)))
+    own = (F.col("_to.i") == 0) & (F.col("_to.j") == 0)
+    near = (squares.withColumn("_to", F.explode(steps))
+            .groupBy((F.col("square_x") + F.col("_to.i")).alias("square_x"), (F.col("square_y") + F.col("_to.j")).alias("square_y"))
+            .agg(F.sum(F.when(own, F.col("lots"))).alias("lots"), F.sum(F.when(own, F.col("bought"))).alias("bought"),
+                 F.sum("lots").alias("lots_near"), F.sum("bought").alias("bought_near"))
+            .where("lots IS NOT NULL"))
+    total, share = squares.agg(F.sum("lots")).scalar(), squares.agg(ratio(F.sum("bought"), F.sum("lots"))).scalar()
+    n = F.col("lots_near")
+    spread = F.sqrt(n * share * (1 - share) * ratio(total - n, total - 1))
+    return near.withColumn("score", ratio(F.col("bought_near") - n * share, spread))
