@@ -4,12 +4,12 @@ Training documents that contain test items spoil the test. An item is cut into
 windows of ten consecutive words, and any document that holds a window has it.
 Winnowing (Schleimer, Wilkerson and Aiken, 2003) finds them without comparing all
 windows: of the five-word grams in a window only the one with the smallest hash is
-kept. Equal windows keep equal grams, so every shared window shares a fingerprint.
-Where a document's fingerprint is also one of the test's, the hit is extended to
-the whole window, and whole windows are joined.
+kept, on both sides. Equal windows keep equal grams, so every shared window shares
+one. Where a document's gram is also one of the test's, the hit is extended over
+the words on either side, and counts if it grows to a whole window.
 
-A bit table of fixed size tells which fingerprints the test has, so a document
-sends on only windows that may match, whatever the number of items.
+A bit table of fixed size tells which grams the test has, so a document sends on
+only those that may match, whatever the number of items.
 """
 
 from __future__ import annotations
@@ -18,11 +18,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.llm.corpus import join_listed, read_table
 from lotledger.llm.textspans import ALNUM_WORD, LOWER, gram_hashes, span_hashes, text_chunks, word_bounds, word_rows
+from lotledger.session import checkpoint_table
 
 #: Words of a window and of the grams within it.
 WINDOW_WORDS = 10
@@ -38,104 +39,136 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return span_hashes(data, starts, ends), first
 
 
-def windows_of(words: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(first word, fingerprint, hash) of every run of ``length`` words within a row.
+def selected_grams(words: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """(first word, hash) of the grams that winnowing keeps: of every run of ``length`` words within a row the gram of least hash.
 
-    The fingerprint is the smallest hash of a gram in the window. A window too short
-    to hold two grams is its own fingerprint.
+    Of equal hashes the first is kept. A window too short to hold two grams is a gram itself.
     """
-    hashes = gram_hashes(words, length)
+    size = min(length, GRAM_WORDS)
+    grams = gram_hashes(words, size)
+    count = len(words) - length + 1
+    if count <= 0:
+        return np.zeros(0, dtype=np.int64), grams[:0]
+    least, place = grams[:count].copy(), np.arange(count)
+    for k in range(1, length - size + 1):
+        lower = np.flatnonzero(grams[k : k + count] < least)
+        least[lower] = grams[lower + k]
+        place[lower] = lower + k
     rows = word_rows(first)
-    at = np.flatnonzero(rows[length - 1 :] == rows[: len(hashes)])
-    if length <= GRAM_WORDS:
-        return at, hashes[at], hashes[at]
-    grams = gram_hashes(words, GRAM_WORDS)
-    least = grams[: len(hashes)].copy()
-    for k in range(1, length - GRAM_WORDS + 1):
-        np.minimum(least, grams[k : k + len(hashes)], out=least)
-    return at, least[at], hashes[at]
+    kept = np.zeros(len(grams), dtype=bool)
+    kept[place[rows[length - 1 :] == rows[:count]]] = True
+    at = np.flatnonzero(kept)
+    return at, grams[at]
 
 
-def item_windows(benchmark: DataFrame) -> DataFrame:
-    """The distinct windows of ``benchmark`` (item_id, text): item_id, length, fingerprint, window.
+def _beside(words: np.ndarray, first: np.ndarray, row: np.ndarray, at: np.ndarray, length: int) -> tuple[pa.ListArray, pa.ListArray]:
+    """Hashes of the words before and after each gram at ``at``, nearest first, as far as a window around it may reach in its row."""
+    size = min(length, GRAM_WORDS)
 
-    An item of fewer words than a window is one window; an item without words has none.
+    def lists(start: np.ndarray, room: np.ndarray, step: int) -> pa.ListArray:
+        counts = np.minimum(room, length - size)
+        ends = np.concatenate(([0], np.cumsum(counts)))
+        index = np.arange(ends[-1]) - np.repeat(ends[:-1], counts)
+        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(words[np.repeat(start, counts) + step * index].view(np.int64)))
+
+    return lists(at - 1, at - first[row], -1), lists(at + size, first[row + 1] - at - size, 1)
+
+
+def item_grams(benchmark: DataFrame) -> DataFrame:
+    """The selected grams of ``benchmark`` (item_id, text) with the words beside them: length, gram, before, after, items.
+
+    ``length`` is that of the item's windows. An item of fewer words than a window is
+    one window; an item without words has none. ``items`` are the ids that share the row.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, data, offsets in text_chunks(batch.column(1)):
                 words, first = _words(data, offsets)
-                sizes = np.diff(first)
-                for length in np.unique(np.minimum(sizes[sizes > 0], WINDOW_WORDS)).tolist():
-                    at, fingerprint, window = windows_of(words, first, length)
+                sizes = np.minimum(np.diff(first), WINDOW_WORDS)
+                for length in np.unique(sizes[sizes > 0]).tolist():
+                    at, gram = selected_grams(words, first, length)
                     row = word_rows(first)[at]
-                    own = sizes[row] == length if length < WINDOW_WORDS else sizes[row] >= length
+                    own = sizes[row] == length
+                    at, gram, row = at[own], gram[own], row[own]
                     yield pa.record_batch(
-                        [batch.column(0).take(pa.array(start + row[own])), pa.array(np.full(own.sum(), length, dtype=np.int32)),
-                         pa.array(fingerprint[own].view(np.int64)), pa.array(window[own].view(np.int64))],
-                        names=["item_id", "length", "fingerprint", "window"])
+                        [batch.column(0).take(pa.array(start + row)), pa.array(np.full(len(at), length, dtype=np.int32)),
+                         pa.array(gram.view(np.int64)), *_beside(words, first, row, at, length)],
+                        names=["item_id", "length", "gram", "before", "after"])
 
-    return benchmark.select(F.col("item_id").cast("string"), "text").mapInArrow(
-        run, "item_id string, length int, fingerprint long, window long").distinct()
+    found = benchmark.select(F.col("item_id").cast("string"), "text").mapInArrow(
+        run, "item_id string, length int, gram long, before array<long>, after array<long>")
+    return found.groupBy("length", "gram", "before", "after").agg(F.collect_set("item_id").alias("items"))
 
 
-def fingerprint_table(windows: DataFrame) -> np.ndarray:
-    """A bit for each fingerprint of ``windows``, as ``TABLE_BITS`` / 64 words at most."""
-    bit = F.pmod("fingerprint", F.lit(TABLE_BITS))
-    found = (windows.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, CAST(fingerprint & 63 AS INT))")).alias("bits")).toArrow())
+def gram_table(grams: DataFrame) -> np.ndarray:
+    """A bit for each gram of ``grams``, as ``TABLE_BITS`` / 64 words at most."""
+    bit = F.pmod("gram", F.lit(TABLE_BITS))
+    found = (grams.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, CAST(gram & 63 AS INT))")).alias("bits")).toArrow())
     table = np.zeros(TABLE_BITS // 64, dtype=np.int64)
     table[found["at"].to_numpy()] = found["bits"].to_numpy()
     return table.view(np.uint64)
 
 
-def matching_windows(documents: DataFrame, windows: DataFrame) -> DataFrame:
-    """One row per document, and one for each distinct window in it that ``windows`` may hold.
+def matching_grams(documents: DataFrame, grams: DataFrame) -> DataFrame:
+    """One row per document, and one for each of its selected grams that ``grams`` may hold.
 
-    Columns: doc_id, text_hash, n_words, length, fingerprint, window, places (the
-    first words of the window's occurrences). The document's own row has length 0.
+    Columns: doc_id, text_hash, n_words, length, gram, before, after, places (the
+    gram's first word; grams without words beside them are listed once, with all
+    their places). The document's own row has length 0.
     """
-    lengths = sorted(r.length for r in windows.select("length").distinct().collect())  # 1 to WINDOW_WORDS
-    shared = documents.sparkSession.sparkContext.broadcast(fingerprint_table(windows))
+    lengths = sorted(r.length for r in grams.select("length").distinct().collect())  # 1 to WINDOW_WORDS
+    shared = documents.sparkSession.sparkContext.broadcast(gram_table(grams))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
-        names = ["doc_id", "text_hash", "n_words", "length", "fingerprint", "window", "places"]
+        names = ["doc_id", "text_hash", "n_words", "length", "gram", "before", "after", "places"]
         for batch in batches:
             for start, data, offsets in text_chunks(batch.column(1)):
                 ids = batch.column(0).slice(start, len(offsets) - 1)
                 text_hash = span_hashes(data, offsets[:-1], offsets[1:]).view(np.int64)
                 words, first = _words(data, offsets)
                 n_words = np.diff(first)
-                none = pa.ListArray.from_arrays(pa.array(np.zeros(len(ids) + 1, dtype=np.int32)), pa.array([], pa.int32()))
+                ends = pa.array(np.zeros(len(ids) + 1, dtype=np.int32))
+                none = pa.ListArray.from_arrays(ends, pa.array([], pa.int64()))
                 yield pa.record_batch([ids, pa.array(text_hash), pa.array(n_words), pa.array(np.zeros(len(ids), dtype=np.int32)),
-                                       pa.array(text_hash), pa.array(text_hash), none], names=names)
-                rows = word_rows(first)
+                                       pa.array(text_hash), none, none, pa.ListArray.from_arrays(ends, pa.array([], pa.int32()))], names=names)
                 for length in lengths:
-                    at, fingerprint, window = windows_of(words, first, length)
-                    slot = fingerprint & np.uint64(TABLE_BITS - 1)
+                    at, gram = selected_grams(words, first, length)
+                    slot = gram & np.uint64(TABLE_BITS - 1)
                     hit = np.flatnonzero((table[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1))
                     if not len(hit):
                         continue
-                    at, fingerprint, window = at[hit], fingerprint[hit], window[hit]
-                    row = rows[at]
-                    order = np.lexsort((at, window, row))
-                    at, fingerprint, window, row = at[order], fingerprint[order], window[order], row[order]
-                    new = np.flatnonzero(np.concatenate(([True], (window[1:] != window[:-1]) | (row[1:] != row[:-1]))))
+                    at, gram = at[hit], gram[hit]
+                    row = np.searchsorted(first, at, side="right") - 1
+                    new = np.arange(len(at))
+                    if length <= GRAM_WORDS:
+                        order = np.lexsort((at, gram, row))
+                        at, gram, row = at[order], gram[order], row[order]
+                        new = np.flatnonzero(np.concatenate(([True], (gram[1:] != gram[:-1]) | (row[1:] != row[:-1]))))
                     places = pa.ListArray.from_arrays(pa.array(np.append(new, len(at)).astype(np.int32)), pa.array((at - first[row]).astype(np.int32)))
-                    own = row[new]
-                    yield pa.record_batch([ids.take(pa.array(own)), pa.array(text_hash[own]), pa.array(n_words[own]),
-                                           pa.array(np.full(len(new), length, dtype=np.int32)), pa.array(fingerprint[new].view(np.int64)),
-                                           pa.array(window[new].view(np.int64)), places], names=names)
+                    at, gram, row = at[new], gram[new], row[new]
+                    yield pa.record_batch([ids.take(pa.array(row)), pa.array(text_hash[row]), pa.array(n_words[row]),
+                                           pa.array(np.full(len(at), length, dtype=np.int32)), pa.array(gram.view(np.int64)),
+                                           *_beside(words, first, row, at, length), places], names=names)
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, text_hash long, n_words long, length int, fingerprint long, window long, places array<int>")
+        run, "doc_id long, text_hash long, n_words long, length int, gram long, before array<long>, after array<long>, places array<int>")
+
+
+def _equal_words(side: str) -> Column:
+    """How many words from the gram outwards are the same in the document and in the item."""
+    same, count = F.lit(True), F.lit(0)
+    for i in range(WINDOW_WORDS - GRAM_WORDS):
+        same = same & F.coalesce(F.get(f"d.{side}", F.lit(i)) == F.get(f"i.{side}", F.lit(i)), F.lit(False))
+        count = count + same.cast("int")
+    return count
 
 
-def _covered(windows: str):
-    """Words that lie in any of the windows, an array of (length, places)."""
-    spans = F.array_sort(F.flatten(F.transform(windows, lambda w: F.transform(
-        w["places"], lambda at: F.named_struct(F.lit("start"), at, F.lit("end"), at + w["length"])))))
+def _covered(hits: str) -> Column:
+    """Words that lie in any of the hits, an array of (left, size, places): ``size`` words from ``left`` before each place."""
+    spans = F.array_sort(F.flatten(F.transform(hits, lambda h: F.transform(
+        h["places"], lambda at: F.named_struct(F.lit("start"), at - h["left"], F.lit("end"), at - h["left"] + h["size"])))))
     none = F.named_struct(F.lit("end"), F.lit(0), F.lit("words"), F.lit(0).cast("long"))
     return F.aggregate(spans, none, lambda s, x: F.named_struct(
         F.lit("end"), F.greatest(s["end"], x["end"]),
@@ -151,15 +184,18 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     Repeated rows come back as often as they came; rows with the same doc_id and
     other texts are told apart. Items with NULL ids count for n_hit and not for items.
     """
-    windows = item_windows(benchmark)
-    found = matching_windows(documents, windows).alias("d").join(
-        windows.alias("i"), (F.col("d.length") == F.col("i.length")) & (F.col("d.fingerprint") == F.col("i.fingerprint"))
-        & (F.col("d.window") == F.col("i.window")), "left")
-    own, hit = F.col("d.length") == 0, F.col("i.length").isNotNull()
-    return (found.where(own | hit).groupBy("d.doc_id", "d.text_hash", "d.n_words")
-            .agg(F.count_if(own).cast("int").alias("rows"), F.collect_set(F.when(hit, F.struct("d.length", "d.places"))).alias("windows"),
-                 F.collect_set("i.item_id").alias("items"))
-            .select("doc_id", "n_words", _covered("windows").alias("n_hit"), F.array_sort("items").alias("items"),
+    grams = checkpoint_table(item_grams(benchmark))
+    own = F.col("length") == 0
+    met = (matching_grams(documents, grams).alias("d")
+           .join(grams.alias("i"), (F.col("d.length") == F.col("i.length")) & (F.col("d.gram") == F.col("i.gram")), "left")
+           .select("d.doc_id", "d.text_hash", "d.n_words", "d.length", "d.places", "i.items",
+                   _equal_words("before").alias("left"), _equal_words("after").alias("right"))
+           .withColumn("size", F.col("left") + F.least("length", F.lit(GRAM_WORDS)) + F.col("right")))
+    hit = (F.col("length") > 0) & F.col("items").isNotNull() & (F.col("size") >= F.col("length"))
+    return (met.where(own | hit).groupBy("doc_id", "text_hash", "n_words")
+            .agg(F.count_if(own).cast("int").alias("rows"), F.collect_set(F.when(hit, F.struct("left", "size", "places"))).alias("hits"),
+                 F.collect_set(F.when(hit, F.col("items"))).alias("items"))
+            .select("doc_id", "n_words", _covered("hits").alias("n_hit"), F.array_sort(F.array_distinct(F.flatten("items"))).alias("items"),
                     F.explode(F.sequence(F.lit(1), "rows")).alias("row")).drop("row"))
 
 

@@ -33,6 +33,8 @@ DICTIONARY_FRAME = (0x184D2A5D).to_bytes(4, "little")
 SAMPLE_RECORDS = 1000
 SAMPLE_BYTES = 1 << 16
 DICTIONARY_BYTES = 1 << 16
+#: Tasks that read archives; beyond so many archives a task reads several.
+MOST_READERS = 10_000
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _ID = "urn:page:"
 
@@ -199,7 +201,9 @@ def read_archives(files: DataFrame) -> DataFrame:
                 if rows:
                     yield batch_of(rows)
 
-    return files.select("file").repartition("file").mapInArrow(
+    # With a fixed number of parts, adaptive execution leaves them apart: the names are few bytes, the archives are not.
+    tasks = max(1, min(files.count(), MOST_READERS))
+    return files.select("file").repartition(tasks, "file").mapInArrow(
         run, "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary")
 
 

@@ -209,7 +209,26 @@ def test_archives_round_trip(spark, scratch):
         assert got[i].payload_digest == base64.b32encode(hashlib.sha1(payload).digest()).decode() and got[i].payload_bytes == len(payload)
         assert got[i].refers_to == (None if last[h or ""] == i else last[h or ""])
         assert got[i].payload == (payload if last[h or ""] == i else None)
-    assert warc.write_archives(pages.limit(0), f"file://{scratch}/none").count() == 0
+    none = warc.write_archives(pages.limit(0), f"file://{scratch}/none")
+    assert none.count() == 0 and warc.read_archives(none).count() == 0
+
+
+def test_many_tasks_read_the_archives(spark, scratch):
+    pages = spark.range(0, 400, 1, 8).selectExpr("id AS page_id", "'http://h.example/' AS url", "repeat(cast(id AS string), 50) AS html")
+    files = warc.write_archives(pages, f"file://{scratch}/w")
+    assert files.count() == 8
+    readers = warc.read_archives(files).select("page_id", F.spark_partition_id().alias("task"))
+    assert readers.count() == 400 and readers.select("task").distinct().count() > 1
+
+
+def test_grams_are_extended_across_long_and_repeated_passages(spark):
+    """Passages at the edges of texts, longer than a window, one word short of it, and of one repeated word."""
+    item = " ".join(f"w{i}" for i in range(30))
+    cut = item.split()
+    docs = [" ".join(cut[5:25]), "x " + " ".join(cut[:10]), " ".join(cut[-9:]) + " x", " ".join(cut[3:12] + ["x"] + cut[12:22]), "go " * 12, "go " * 9]
+    items = spark.createDataFrame([(1, item), (2, "go " * 11), (3, " ".join(cut[:6]))], "item_id long, text string")
+    found = decontamination.benchmark_overlap(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"), items).collect()
+    assert {r.doc_id: (r.n_hit, r["items"]) for r in found} == {0: (20, ["1"]), 1: (10, ["1", "3"]), 2: (0, []), 3: (10, ["1"]), 4: (12, ["2"]), 5: (0, [])}
 
 
 def test_archive_holds_its_dictionary_and_separate_records():
