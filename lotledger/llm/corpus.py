@@ -35,6 +35,12 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
+def set_aside(rows: DataFrame, names: set[str]) -> tuple[DataFrame, dict[str, str]]:
+    """``rows`` with columns named like one of ``names`` renamed, and how to name them back afterwards."""
+    moved = {c: free_name(rows, f"{c}_input") for c in rows.columns if c.lower() in names}
+    return rows.withColumnsRenamed(moved), {new: old for old, new in moved.items()}
+
+
 def join_listed(left: DataFrame, listed: DataFrame, on: str, how: str) -> DataFrame:
     """Join wide rows with a narrow list that is usually short, on one column.
 

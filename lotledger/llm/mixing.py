@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotledger.llm.corpus import read_table, word_count
+from lotledger.llm.corpus import read_table, set_aside, word_count
 
 #: Words of a block. A source misses its target by half a block at most.
 BLOCK_WORDS = 64
@@ -105,6 +105,7 @@ def plan_mix(documents: DataFrame, weights: DataFrame | None = None, share: floa
     """
     added = {"size", "source_size", "target", "taken", "slices"}
     documents = documents.drop(*[c for c in documents.columns if c.lower() in added])
+    documents, names = set_aside(documents, {"_place", "_part", "_start", "_quota", "_source", "_in", "_end"})
     place = F.xxhash64(F.lit(seed), F.col("doc_id"))
     laid = (documents.withColumn("size", word_count(F.col("text"))).withColumn("_place", place)
             .withColumn("_part", F.pmod("_place", F.lit(parts)).cast("int")))
@@ -128,7 +129,7 @@ def plan_mix(documents: DataFrame, weights: DataFrame | None = None, share: floa
                      F.col("_quota"), shards, block, max_passes)
     total = F.aggregate("slices", F.lit(0).cast("long"), lambda n, s: n + s["to_word"] - s["from_word"])
     return (placed.withColumn("slices", slices).withColumn("taken", total)
-            .select(*documents.columns, "size", "source_size", "target", "taken", "slices"))
+            .select(*documents.columns, "size", "source_size", "target", "taken", "slices").withColumnsRenamed(names))
 
 
 def mixed_texts(planned: DataFrame) -> DataFrame:

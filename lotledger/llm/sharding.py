@@ -90,9 +90,9 @@ def number_slots(rows: DataFrame, order: list[str], parts: int = SLOT_PARTS) ->
 
     A shard is numbered in ``parts`` parts, chosen by a hash of the ``order``
     columns, so no task holds a whole shard; each part starts where the one
-    before it ends. Rows equal in all ``order`` columns are interchangeable.
+    before it ends. Rows equal in all ``order`` columns are interchangeable. A column ``slot`` of ``rows`` gives way to the new one.
     """
-    part, base = "_part", "_base"
+    part, base = free_name(rows, "_part"), free_name(rows, "_base")
     rows = rows.withColumn(part, F.pmod(F.xxhash64(*order), F.lit(parts)))
     before = Window.partitionBy("shard").orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     starts = (rows.groupBy("shard", part).agg(F.count(F.lit(1)).alias("_rows"))

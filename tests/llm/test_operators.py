@@ -70,6 +70,17 @@ def test_slots_have_no_gaps(odd, empty):
     assert sharding.assign_shards(empty, "doc_id", 3).count() == 0
 
 
+def test_working_columns_spare_those_of_the_input(odd):
+    named = odd.select("doc_id", "text", "source", *(F.lit(i).alias(c) for i, c in enumerate(("_part", "_base", "_END", "_place", "_source"))))
+    for found in (mixing.plan_mix(named), number_all(named)):
+        assert {tuple(r) for r in found.select("_part", "_base", "_END", "_place", "_source").collect()} == {(0, 1, 2, 3, 4)}
+        assert found.count() == odd.count()
+
+
+def number_all(rows):
+    return sharding.number_slots(sharding.assign_shards(rows, "doc_id", 3), ["doc_id", "text"])
+
+
 def test_mix_meets_its_targets(spark, odd, empty):
     docs = spark.range(600).select(F.col("id").alias("doc_id"), F.expr("repeat('w ', int(id * 7 % 90))").alias("text"),
                                    F.expr("case when id % 3 = 0 then 'hot' when id < 9 then null else concat('s', id % 5) end").alias("source"))
