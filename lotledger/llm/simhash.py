@@ -1,18 +1,18 @@
-"""Near-duplicate documents by SimHash, candidates pruned by pigeonring chains.
+"""Near-duplicate documents by SimHash, candidates found by pigeonring chains.
 
 A document's fingerprint has 64 bits; each is the majority of that bit over the
 hashes of all its word shingles. Documents whose fingerprints differ in few bits
 are linked, and links are followed to groups.
 
-To find the pairs, a fingerprint is cut into segments that form a ring. If two
-fingerprints differ in at most ``t`` bits over ``m`` segments, then
-
-* at least m - t segments are equal, so the pair meets in a join on those; and
-* some segment starts a chain along the ring in which every first ``l`` segments
-  together differ in at most l * t / m bits (the pigeonring principle, Qin and
-  Xiao, "Pigeonring: A Principle for Faster Thresholded Similarity Search").
-
-Pairs that meet but have no such chain are dropped before all bits are compared.
+To find the pairs, a fingerprint is cut into one segment more than bits may differ,
+and the segments form a ring. By the pigeonring principle (Qin and Xiao, "Pigeonring:
+A Principle for Faster Thresholded Similarity Search"), two fingerprints that are
+close enough have a segment from which a chain starts: along the ring, its first
+segment is equal, the first two differ in at most one bit, the first three in at
+most two, and so on. The beginnings of chains are join keys: one side of the join
+has its segments as they are, the other has them with every difference that a chain
+allows. Pairs that meet but whose chain breaks further on are dropped before all
+bits are compared.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import reduce
 from itertools import combinations
-from operator import add, and_, or_
+from operator import add, and_
 
 import numpy as np
 import pyarrow as pa
@@ -35,10 +35,10 @@ from lotledger.session import checkpoint_table
 #: Words of a shingle, and the bits in which linked fingerprints may differ.
 SHINGLE_WORDS = 4
 MAX_BITS = 4
-#: Segments of a fingerprint. More make the join keys longer and more numerous.
-SEGMENTS = 7
-#: Segments of a chain that are looked at before the full comparison.
-CHAIN = 4
+#: Segments at the start of a chain that make a join key.
+KEY_SEGMENTS = 2
+#: From so many fingerprints on, keys of two segments bring too many pairs together by chance.
+MANY_FINGERPRINTS = 1 << 30
 HASH_SEED = 42
 #: Shingle hashes whose bits are counted at once.
 COUNTED_AT_ONCE = 1 << 16
@@ -87,38 +87,56 @@ def segment_masks(segments: int) -> list[int]:
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
-def has_chain(difference: Column, max_bits: int, masks: list[int], length: int = CHAIN) -> Column:
-    """Whether some chain of segments keeps within its share of ``max_bits`` at every length up to ``length``."""
+def _signed(bits: int) -> int:
+    return bits - (1 << 64) if bits >> 63 else bits
+
+
+def chain_differences(masks: list[int], start: int, length: int) -> list[int]:
+    """Every difference that the first ``length`` segments of a chain from ``start`` may show, as signed 64-bit numbers."""
+    found = [(0, 0)]
+    for n in range(length):
+        mask = masks[(start + n) % len(masks)]
+        bits = [1 << i for i in range(64) if mask >> i & 1]
+        found = [(seen | sum(flipped), count + more) for seen, count in found
+                 for more in range(n - count + 1) for flipped in combinations(bits, more)]
+    return [_signed(seen) for seen, _ in found]
+
+
+def first_chain(difference: Column, masks: list[int]) -> Column:
+    """The first segment from which a whole chain starts, NULL if there is none."""
     m = len(masks)
     bits = [F.bit_count(difference.bitwiseAND(F.lit(mask))) for mask in masks]
 
     def kept(start: int) -> Column:
-        ring = [bits[(start + i) % m] for i in range(length)]
-        return reduce(and_, (reduce(add, ring[:n]) <= n * max_bits // m for n in range(1, length + 1)))
-
-    return reduce(or_, (kept(i) for i in range(m)))
-
-
-def linked_fingerprints(distinct_bits: DataFrame, max_bits: int = MAX_BITS, segments: int = SEGMENTS) -> DataFrame:
-    """Each pair (a, b), a < b, of the fingerprints ``bits`` that differ in ``max_bits`` bits or fewer, once."""
-    if segments <= max_bits:
-        raise ValueError("segments must exceed max_bits")
-    masks = segment_masks(segments)
-    keys = [F.struct(F.lit(sum(1 << i for i in equal)).alias("equal"),
-                     F.col("bits").bitwiseAND(F.lit(sum(masks[i] for i in equal))).alias("key"))
-            for equal in combinations(range(segments), segments - max_bits)]
-    keyed = distinct_bits.select("bits", F.explode(F.array(*keys)).alias("k")).select("bits", "k.equal", "k.key")
-
-    difference = F.col("a.bits").bitwiseXOR(F.col("b.bits"))
-    alike = reduce(add, (F.when(difference.bitwiseAND(F.lit(mask)) == 0, 1 << i).otherwise(0) for i, mask in enumerate(masks)))
-    # A pair may meet under many keys; it counts where the key is its lowest equal segments.
-    rest = alike
-    for _ in range(segments - max_bits):
-        rest = rest.bitwiseAND(rest - 1)
-    met = ((F.col("a.equal") == F.col("b.equal")) & (F.col("a.key") == F.col("b.key")) & (F.col("a.bits") < F.col("b.bits"))
-           & has_chain(difference, max_bits, masks) & (F.bit_count(difference) <= max_bits)
-           & (alike.bitwiseXOR(rest) == F.col("a.equal")))
-    return keyed.alias("a").join(keyed.alias("b"), met).select(F.col("a.bits").alias("a"), F.col("b.bits").alias("b"))
+        ring = [bits[(start + i) % m] for i in range(m)]
+        return reduce(and_, (reduce(add, ring[: n + 1]) <= n for n in range(m)))
+
+    return F.coalesce(*(F.when(kept(i), i) for i in range(m)))
+
+
+def linked_fingerprints(distinct_bits: DataFrame, max_bits: int = MAX_BITS, key_segments: int = KEY_SEGMENTS) -> DataFrame:
+    """Each pair (a, b), a < b, of the fingerprints ``bits`` that differ in ``max_bits`` bits or fewer, once.
+
+    With more ``key_segments`` fewer pairs meet by chance, but each fingerprint has
+    many more keys: 70 with two segments, 1,370 with three, at four bits.
+    """
+    masks = segment_masks(max_bits + 1)
+    key_segments = min(key_segments, len(masks))
+    starts = range(len(masks))
+    covered = [_signed(sum(masks[(i + n) % len(masks)] % (1 << 64) for n in range(key_segments))) for i in starts]
+
+    def keys(start: int, differences: list[int]) -> Column:
+        key = F.col("bits").bitwiseAND(F.lit(covered[start]))
+        return F.transform(F.array(*map(F.lit, differences)), lambda d: F.struct(F.lit(start).alias("start"), key.bitwiseXOR(d).alias("key")))
+
+    own = F.concat(*(keys(i, [0]) for i in starts))
+    near = F.concat(*(keys(i, chain_differences(masks, i, key_segments)) for i in starts))
+    a = distinct_bits.select("bits", F.explode(own).alias("k")).select(F.col("bits").alias("a"), "k.start", "k.key")
+    b = distinct_bits.select("bits", F.explode(near).alias("k")).select(F.col("bits").alias("b"), "k.start", "k.key")
+    # A pair may meet at several segments; it counts where its first chain starts. A whole chain
+    # ends with all bits compared.
+    met = (F.col("a") < F.col("b")) & (first_chain(F.col("a").bitwiseXOR(F.col("b")), masks) == F.col("start"))
+    return a.join(b, ["start", "key"]).where(met).select("a", "b")
 
 
 def near_duplicate_groups(documents: DataFrame, max_bits: int = MAX_BITS, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -132,7 +150,8 @@ def near_duplicate_groups(documents: DataFrame, max_bits: int = MAX_BITS, shingl
     """
     marked = checkpoint_table(fingerprints(documents, shingle_words))
     smallest = checkpoint_table(marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")))
-    roots = connected_components(linked_fingerprints(smallest.select("bits"), max_bits))
+    key_segments = KEY_SEGMENTS + (smallest.count() >= MANY_FINGERPRINTS)
+    roots = connected_components(linked_fingerprints(smallest.select("bits"), max_bits, key_segments))
     rooted = (smallest.join(roots.withColumnRenamed("node", "bits"), "bits", "left")
               .select("bits", "first_id", F.coalesce("root", "bits").alias("root")))
     ids = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))

@@ -108,15 +108,30 @@ def test_fingerprint_is_the_majority_of_shingle_hashes():
     assert simhash.text_fingerprint("Two words") == xxhash.xxh64_intdigest("two words", 42)
 
 
-def test_linked_fingerprints_equal_all_close_pairs(spark):
+@pytest.mark.parametrize(("max_bits", "key_segments"), [(4, 2), (4, 3), (1, 2), (0, 2)])
+def test_linked_fingerprints_equal_all_close_pairs(spark, max_bits, key_segments):
     rng = np.random.default_rng(3)
     centres = rng.integers(0, 2**63, 30)
     bits = {int(c) ^ sum(1 << int(b) for b in rng.integers(0, 63, rng.integers(0, 5))) for c in centres for _ in range(20)} | {0, -1}
-    found = simhash.linked_fingerprints(spark.createDataFrame([(b,) for b in bits], "bits long")).collect()
-    close = {(a, b) for a in bits for b in bits if a < b and ((a ^ b) % 2**64).bit_count() <= 4}
+    found = simhash.linked_fingerprints(spark.createDataFrame([(b,) for b in bits], "bits long"), max_bits, key_segments).collect()
+    close = {(a, b) for a in bits for b in bits if a < b and ((a ^ b) % 2**64).bit_count() <= max_bits}
     assert len(found) == len(close) and {tuple(r) for r in found} == close
 
 
+def test_groups_follow_links_to_the_smallest_id(spark):
+    texts = [*TEXTS, *(f"{SHARED * 4}and then number {i}" for i in range(40))]
+    docs = spark.createDataFrame([(500 - i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    marks = {r.doc_id: simhash.text_fingerprint(r.text) for r in docs.collect()}
+    group = {i: i for i in marks}
+    for a in marks:
+        for b in marks:
+            if (marks[a] ^ marks[b]).bit_count() <= 4 and group[a] != group[b]:
+                low, high = sorted([group[a], group[b]])
+                group = {i: low if g == high else g for i, g in group.items()}
+    assert {r.doc_id: r.component_id for r in simhash.near_duplicate_groups(docs).collect()} == group
+    assert len(set(group.values())) < len(group)
+
+
 def test_one_document_of_each_group_stays(odd, empty):
     kept = Counter(r.doc_id for r in simhash.first_of_each_group(odd).collect())
     assert kept[0] == 1 and not kept[1] and not kept[2] and kept[3] == kept[6] == kept[None] == 1
