@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lotledger.operators.graph import spread_join
 from lotledger.session import checkpoint_table
@@ -14,6 +18,10 @@ BROADCAST_KEYS = 100_000
 #: Bits of the table that says which keys may be in a list; it takes a few MB however long the list is.
 LIST_BITS = 1 << 24
 
+#: Bytes of rows that a Python worker gets at once, and the session setting for it.
+BATCH_BYTES = 4 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -22,6 +30,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def map_texts(rows: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str) -> DataFrame:
+    """``rows.mapInArrow(run, schema)`` in batches of bounded size.
+
+    Spark counts only rows by default, so long texts would make batches of any size,
+    which executor and worker both hold. The limit is set for the whole session,
+    unless it has one.
+    """
+    conf = rows.sparkSession.conf
+    if conf.get(BATCH_SETTING, None) is None:
+        conf.set(BATCH_SETTING, BATCH_BYTES)
+    return rows.mapInArrow(run, schema)
+
+
 def word_count(text: Column) -> Column:
     """Words of a text as a long; 0 for NULL."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

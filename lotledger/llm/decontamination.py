@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.llm.corpus import join_listed, read_table
+from lotledger.llm.corpus import join_listed, map_texts, read_table
 from lotledger.llm.textspans import ALNUM_WORD, LOWER, gram_hashes, span_hashes, text_chunks, word_bounds, word_rows
 from lotledger.session import checkpoint_table
 
@@ -152,8 +152,8 @@ def matching_grams(documents: DataFrame, grams: DataFrame) -> DataFrame:
                                            pa.array(np.full(len(at), length, dtype=np.int32)), pa.array(gram.view(np.int64)),
                                            *_beside(words, first, row, at, length), places], names=names)
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, text_hash long, n_words long, length int, gram long, before array<long>, after array<long>, places array<int>")
+    return map_texts(
+        documents.select(F.col("doc_id").cast("long"), "text"), run, "doc_id long, text_hash long, n_words long, length int, gram long, before array<long>, after array<long>, places array<int>")
 
 
 def _equal_words(side: str) -> Column:

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.llm.corpus import map_texts
 from lotledger.llm.textspans import text_chunks
 
 #: (bytes, row offsets) to (hashes, row of each hash).
@@ -120,7 +121,7 @@ def score(documents: DataFrame, features: Features, weights: np.ndarray) -> Data
         for batch in batches:
             yield pa.record_batch([batch.column(0), pa.array(_chances(batch.column(1), features, shared.value))], names=["doc_id", "score"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
+    return map_texts(documents.select(F.col("doc_id").cast("long"), "text"), run, "doc_id long, score double")
 
 
 def scored_below(documents: DataFrame, features: Features, weights: np.ndarray, limit: float) -> DataFrame:
@@ -132,4 +133,4 @@ def scored_below(documents: DataFrame, features: Features, weights: np.ndarray,
         for batch in batches:
             yield batch.filter(pa.array(_chances(batch.column(text), features, shared.value) < limit))
 
-    return documents.mapInArrow(run, documents.schema)
+    return map_texts(documents, run, documents.schema)

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.llm.corpus import join_listed, read_table
+from lotledger.llm.corpus import join_listed, map_texts, read_table
 from lotledger.operators.graph import connected_components, spread_join
 from lotledger.session import checkpoint_table
 
@@ -77,7 +77,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
             bits = np.array([text_fingerprint(t.as_py(), shingle_words) for t in batch.column(1)], dtype=np.uint64)
             yield pa.record_batch([batch.column(0), pa.array(bits.view(np.int64))], names=["doc_id", "bits"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, bits long")
+    return map_texts(documents.select(F.col("doc_id").cast("long"), "text"), run, "doc_id long, bits long")
 
 
 def segment_masks(segments: int) -> list[int]:
