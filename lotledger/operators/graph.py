@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.session import checkpoint_table
+from lotledger.session import stored_table
 
 
 def spread_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
@@ -34,8 +34,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with many edges are reduced where the edges lie, before any shuffle. Edges
     from a node to itself and repeated edges change nothing.
     """
+    def stored(df: DataFrame) -> DataFrame:
+        return stored_table(df, "connected_components")
+
     loops = edges.where(F.col("a") == F.col("b")).select(F.col("a").alias("node"))
-    edges = checkpoint_table(edges.select("a", "b").where(F.col("a") != F.col("b")).distinct())
+    edges = stored(edges.select("a", "b").where(F.col("a") != F.col("b")).distinct())
     joined: list[DataFrame] = []
     while not edges.isEmpty():
         turn = F.lit(len(joined))
@@ -44,16 +47,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return F.struct(F.xxhash64(turn, node).alias("rank"), F.col(node).alias("node"))
 
         ways = edges.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e")).select("e.a", "e.b")
-        parents = checkpoint_table(ways.groupBy("a").agg(F.min(rank("b")).alias("best"))
-                                   .select("a", F.least("best", rank("a"))["node"].alias("to")))
+        parents = stored(ways.groupBy("a").agg(F.min(rank("b")).alias("best"))
+                         .select("a", F.least("best", rank("a"))["node"].alias("to")))
         joined.append(parents)
         half = spread_join(edges, parents, ["a"]).select(F.col("b").alias("a"), F.col("to").alias("other"))
         whole = spread_join(half, parents, ["a"]).where(F.col("to") != F.col("other"))
-        edges = checkpoint_table(whole.select(F.least("to", "other").alias("a"), F.greatest("to", "other").alias("b")).distinct())
+        edges = stored(whole.select(F.least("to", "other").alias("a"), F.greatest("to", "other").alias("b")).distinct())
 
     if not joined:
         return loops.distinct().select("node", F.col("node").alias("root"))
-    roots = joined[0].select(F.col("a").alias("node"), F.col("to").alias("a"))
-    for parents in joined[1:]:
-        roots = spread_join(roots, parents, ["a"], "left").select("node", F.coalesce("to", "a").alias("a"))
-    return roots.select("node", F.col("a").alias("root"))
+    # From the last round back, so that each round's join has only the nodes it still had.
+    roots = joined.pop().select(F.col("a").alias("node"), F.col("to").alias("root"))
+    while joined:
+        step = joined.pop().select(F.col("a").alias("node"), F.col("to").alias("a"))
+        roots = spread_join(step, roots.withColumnRenamed("node", "a"), ["a"], "left").select("node", F.coalesce("root", "a").alias("root"))
+    return roots

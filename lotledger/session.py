@@ -42,6 +42,18 @@ def checkpoint_table(df, spark: SparkSession | None = None):
     return df.checkpoint(eager=True)
 
 
+def stored_table(df, job: str):
+    """``df`` written to a fresh folder for ``job`` and read back, with the size of its files as its size.
+
+    A checkpoint keeps the size that Spark estimated for the plan behind it. In a
+    loop of joins those estimates multiply until planning takes longer than the
+    joins, so loops store their tables instead.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
