@@ -13,7 +13,7 @@ from lotledger.operators.graph import connected_components, spread_join
 from lotledger.operators.lots import stabilized_units
 from lotledger.plans.after_sales import MAP_PERIOD_START
 from lotledger.rules import DEFAULT_RULES, Rules
-from lotledger.session import checkpoint_table
+from lotledger.session import stored_table
 from lotledger.sources.tables import PropertyTables
 
 OWNER_TYPES = ("CorporateOwner", "IndividualOwner", "JointOwner", "HeadOfficer")
@@ -66,11 +66,11 @@ def evictions_by_portfolio(t: PropertyTables, first: dt.date = MAP_PERIOD_START,
     filed = t.eviction_filings.where(F.col("bbl").isNotNull() & (F.col("fileddate") >= F.lit(first)))
     if last is not None:
         filed = filed.where(F.col("fileddate") <= F.lit(last))
-    lots = checkpoint_table(owner_portfolios(t))
+    lots = stored_table(owner_portfolios(t), "evictions_by_portfolio")
     per_lot = filed.groupBy("bbl").agg(F.count(F.lit(1)).alias("_filings"))
-    found = checkpoint_table(lots.join(per_lot, "bbl", "left").groupBy("portfolio").agg(
+    found = stored_table(lots.join(per_lot, "bbl", "left").groupBy("portfolio").agg(
         F.max("lots").alias("lots"), F.max("units").alias("units"),
-        F.coalesce(F.sum("_filings"), F.lit(0)).alias("filings"), F.count("_filings").alias("lots_with_filings")))
+        F.coalesce(F.sum("_filings"), F.lit(0)).alias("filings"), F.count("_filings").alias("lots_with_filings")), "evictions_by_portfolio")
     more = Window.orderBy(F.desc("filings")).rowsBetween(Window.unboundedPreceding, -1)
     ranks = (found.groupBy("filings").agg(F.count(F.lit(1)).alias("_n"))
              .select("filings", (F.coalesce(F.sum("_n").over(more), F.lit(0)) + 1).alias("rank")))
