@@ -7,16 +7,22 @@ function of the sum of its features' weights: a sparse dot product.
 
 from __future__ import annotations
 
+import math
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.llm.corpus import map_texts
+from lotledger.llm.corpus import join_listed, map_texts
 from lotledger.llm.textspans import text_chunks
+from lotledger.session import checkpoint_table
 
 #: (bytes, row offsets) to (hashes, row of each hash).
 Features = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -24,7 +30,7 @@ Features = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 @dataclass(frozen=True)
 class Settings:
-    """``sample``: the most labelled documents to learn from; the rest as in McMahan et al., 2013."""
+    """``sample``: about how many labelled documents a shard learns from; the rest as in McMahan et al., 2013."""
 
     sample: int = 12000
     slots: int = 1 << 20
@@ -45,63 +51,86 @@ def row_slots(hashes: np.ndarray, row: np.ndarray, slots: int, used: np.ndarray
     return pairs // slots, pairs % slots
 
 
-def train(rows: list[np.ndarray], labels: np.ndarray, settings: Settings) -> np.ndarray:
-    """Weights for each slot, with the intercept last. Each of ``rows`` holds a document's slots."""
-    z = np.zeros(settings.slots + 1)
-    n = np.zeros(settings.slots + 1)
-    s = settings
-
-    def weights(at: np.ndarray) -> np.ndarray:
-        own = z[at]
-        w = -(own - np.sign(own) * s.l1) / ((s.beta + np.sqrt(n[at])) / s.alpha + s.l2)
-        return np.where(np.abs(own) <= s.l1, 0.0, w)
-
-    rows = [np.append(r, s.slots) for r in rows]
+def learn(rows: list[np.ndarray], labels: np.ndarray, z: np.ndarray, n: np.ndarray, epoch: int, settings: Settings) -> None:
+    """Go through ``rows``, each a document's slots, once more and update ``z`` and ``n``, the state of every slot."""
     order = np.random.default_rng(0)
-    for _ in range(s.epochs):
-        for i in order.permutation(len(rows)):
-            at = rows[i]
-            w = weights(at)
-            gradient = 1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - labels[i]
-            z[at] += gradient - (np.sqrt(n[at] + gradient**2) - np.sqrt(n[at])) / s.alpha * w
-            n[at] += gradient**2
-    return weights(np.arange(s.slots + 1)).astype(np.float32)
+    for _ in range(epoch):
+        order.permutation(len(rows))
+    for i in order.permutation(len(rows)):
+        at = rows[i]
+        w = _weights(z[at], n[at], settings)
+        gradient = 1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - labels[i]
+        z[at] += gradient - (np.sqrt(n[at] + gradient**2) - np.sqrt(n[at])) / settings.alpha * w
+        n[at] += gradient**2
 
 
-def fit(labelled: DataFrame, features: Features, settings: Settings) -> np.ndarray:
-    """Fit to ``labelled`` (doc_id, text, label), of which at most ``settings.sample`` rows are used.
+def _weights(z: np.ndarray, n: np.ndarray, s: Settings) -> np.ndarray:
+    w = -(z - np.sign(z) * s.l1) / ((s.beta + np.sqrt(n)) / s.alpha + s.l2)
+    return np.where(np.abs(z) <= s.l1, 0.0, w)
 
-    The rows are chosen by a hash of doc_id, and one task learns from them. With no
-    labelled rows the weights are all 0.
-    """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, labels = [], []
-        for batch in batches:
-            for _, data, offsets in text_chunks(batch.column(0)):
-                row, slot = row_slots(*features(data, offsets), settings.slots)
-                rows += np.split(slot.astype(np.int32), np.searchsorted(row, np.arange(1, len(offsets) - 1)))
-            labels.append(batch.column(1).to_numpy(zero_copy_only=False))
-        weights = train(rows, np.concatenate(labels), settings) if rows else np.zeros(settings.slots + 1, dtype=np.float32)
-        at = np.flatnonzero(weights)
-        yield pa.record_batch([pa.array(at), pa.array(weights[at])], names=["slot", "weight"])
+def _packed(slots: np.ndarray) -> bytes:
+    """Ascending slots as compressed gaps, less than half their size."""
+    return zlib.compress(np.diff(slots, prepend=0).astype(np.int32).tobytes(), 1)
+
 
-    found = (labelled.where("label IS NOT NULL").select("text", F.col("label").cast("double"), "doc_id")
-             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.sample).select("text", "label")
-             .coalesce(1).mapInArrow(run, "slot long, weight float").toArrow())
-    weights = np.zeros(settings.slots + 1, dtype=np.float32)
-    weights[found["slot"].to_numpy()] = found["weight"].to_numpy()
-    return weights
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zlib.decompress(packed), dtype=np.int32), dtype=np.int32)
 
 
-def sampled_labels(documents: DataFrame, labels: DataFrame, label: str, learn_from: Column, sample: int) -> DataFrame:
-    """(doc_id, text, label) of at most ``sample`` labelled documents that satisfy ``learn_from``.
+def fit(labelled: DataFrame, features: Features, settings: Settings) -> np.ndarray:
+    """Weights of every slot, the intercept last, fitted to all of ``labelled`` (doc_id, text, label).
 
-    The sample is drawn from the narrow label table first, so only its texts move.
+    The documents are dealt to shards by a hash of doc_id. In every epoch each shard
+    learns on from the common state, and a slot's new state is the mean over the
+    shards that have it: a word known to one shard alone keeps what was learned
+    there. With no labelled rows the weights are all 0.
     """
-    few = (labels.where(learn_from & F.col(label).isNotNull()).select("doc_id", F.col(label).alias("label"))
-           .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
-    return documents.select("doc_id", "text").join(F.broadcast(few), "doc_id")
+    labelled = labelled.where("label IS NOT NULL")
+    shards = math.ceil(labelled.count() / settings.sample)
+    if not shards:
+        return np.zeros(settings.slots + 1, dtype=np.float32)
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, data, offsets in text_chunks(batch.column(0)):
+                row, slot = row_slots(*features(data, offsets), settings.slots)
+                packed = [_packed(r) for r in np.split(slot, np.searchsorted(row, np.arange(1, len(offsets) - 1)))]
+                yield pa.record_batch([*(c.slice(start, len(packed)) for c in batch.columns[1:]), pa.array(packed, pa.binary())], names=["label", "doc_id", "place", "slots"])
+
+    texts = labelled.select("text", F.col("label").cast("double"), F.col("doc_id").cast("long"), F.xxhash64("doc_id").alias("place"))
+    known = checkpoint_table(map_texts(texts, extract, "label double, doc_id long, place long, slots binary")
+                             .withColumn("shard", F.pmod("place", F.lit(shards))).repartition("shard")
+                             .sortWithinPartitions("shard", "place", "doc_id").select("shard", "label", "slots"))
+    z, n = np.zeros(settings.slots + 1), np.zeros(settings.slots + 1)
+
+    def learner(epoch: int, state: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            documents = (d for batch in batches for d in zip(*(c.to_pylist() for c in batch.columns)))
+            for _, shard in groupby(documents, key=itemgetter(0)):
+                _, labels, packed = zip(*shard)
+                own_z, own_n = (a.copy() for a in state.value)
+                learn([np.append(_unpacked(p), settings.slots) for p in packed], np.array(labels), own_z, own_n, epoch, settings)
+                at = np.flatnonzero(own_n != state.value[1])
+                yield pa.record_batch([pa.array(at), pa.array(own_z[at]), pa.array(own_n[at])], names=["slot", "z", "n"])
+
+        return run
+
+    for epoch in range(settings.epochs):
+        state = labelled.sparkSession.sparkContext.broadcast((z, n))
+        found = (map_texts(known, learner(epoch, state), "slot long, z double, n double")
+                 .groupBy("slot").agg(F.avg("z").alias("z"), F.avg("n").alias("n")).toArrow())
+        at = found["slot"].to_numpy()
+        z[at], n[at] = found["z"].to_numpy(), found["n"].to_numpy()
+        state.unpersist()
+    return _weights(z, n, settings).astype(np.float32)
+
+
+def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, learn_from: Column) -> DataFrame:
+    """(doc_id, text, label) of all labelled documents that satisfy ``learn_from``."""
+    known = (labels.where(learn_from & F.col(label).isNotNull()).select("doc_id", F.col(label).alias("label"))
+             .dropDuplicates(["doc_id"]))
+    return join_listed(documents.select("doc_id", "text"), known, "doc_id", "inner")
 
 
 def _chances(texts: pa.Array, features: Features, weights: np.ndarray) -> np.ndarray:

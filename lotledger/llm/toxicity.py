@@ -23,8 +23,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.llm.corpus import map_texts, read_table
-from lotledger.llm.hashed_logistic import Features, Settings, fit, sampled_labels, score, scored_below
+from lotledger.llm.hashed_logistic import Features, Settings, fit, labelled_texts, score, scored_below
 from lotledger.llm.textspans import ALNUM_WORD, LOWER, mix, span_hashes, text_chunks, word_bounds, word_rows
+from lotledger.session import checkpoint_table
 
 #: A document counts as toxic from this score on.
 THRESHOLD = 0.7
@@ -36,6 +37,8 @@ SWAP_COST = -1.0
 PUNCTUATION_COST = -6.0
 #: Log probability that each letter adds to an unknown word.
 UNSEEN_COST = -3.4
+#: A known word makes up at least one in so many words.
+RAREST = 1 << 22
 #: Bytes of the word beginnings that are features of their own.
 BEGINNINGS = (4, 5, 6)
 
@@ -96,10 +99,12 @@ def character_model(documents: DataFrame) -> np.ndarray:
 
 
 def word_model(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of all words in ``labelled`` (text), and their log probabilities.
+    """Sorted hashes of the words in ``labelled`` (text), and their log probabilities.
 
     Only words that the classifier learns from can change a score, so the labelled
-    sample holds every word worth finding.
+    texts hold every word worth finding. All are counted; those rarer than one in
+    ``RAREST`` are no words to look for in spaced-out letters, which also bounds the
+    table that every task holds.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,10 +114,12 @@ def word_model(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
                 words, times = np.unique(span_hashes(data, *word_bounds(data, offsets, ALNUM_WORD)[:2]), return_counts=True)
                 yield pa.record_batch([pa.array(words.view(np.int64)), pa.array(times)], names=["word", "times"])
 
-    found = labelled.select("text").mapInArrow(run, "word long, times long").groupBy("word").agg(F.sum("times").alias("times")).toArrow()
+    counted = checkpoint_table(map_texts(labelled.select("text"), run, "word long, times long").groupBy("word").agg(F.sum("times").alias("times")))
+    total = counted.agg(F.sum("times")).first()[0] or 1
+    found = counted.where(F.col("times") * RAREST >= total).toArrow()
     words, times = found["word"].to_numpy().view(np.uint64), found["times"].to_numpy()
     order = np.argsort(words)
-    return words[order], np.log(times[order] / max(times.sum(), 1)).astype(np.float32)
+    return words[order], np.log(times[order] / total).astype(np.float32)
 
 
 def _slots(word: str) -> Iterator[list[tuple[str, float]]]:
@@ -264,7 +271,7 @@ def _decoder(characters: bytes):
 
 
 def _fitted(documents: DataFrame, labels: DataFrame, learn_from: Column, settings: Settings) -> tuple[Features, np.ndarray]:
-    labelled = sampled_labels(documents, labels, "toxic", learn_from, settings.sample)
+    labelled = labelled_texts(documents, labels, "toxic", learn_from)
     features = partial(restored_features, Language(character_model(documents), *word_model(labelled)))
     return features, fit(labelled, features, settings)
 

@@ -314,6 +314,16 @@ def test_disguised_words_are_restored_and_scored(spark, odd):
     assert toxicity.toxicity_scores(odd, labels.limit(0), settings=SMALL).count() == odd.count()
 
 
+def test_every_label_is_learned_from(spark):
+    docs, labels = labelled(spark, ["word1"], "toxic")
+    place = {r.doc_id: i for i, r in enumerate(docs.orderBy(F.xxhash64("doc_id")).select("doc_id").collect())}
+    # Made-up texts: the word that marks a document is another one after the first 200 in hash order.
+    rows = [(i, f"plain{i % 7} " + ("" if i % 3 else "grumbleton" if place[i] < 200 else "snarkwort")) for i in range(600)]
+    docs = spark.createDataFrame([*rows, (1000, "plain1 grumbleton"), (1001, "plain1 snarkwort"), (1002, "plain1")], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in toxicity.toxicity_scores(docs, labels, settings=hashed_logistic.Settings(sample=200, slots=1 << 16)).collect()}
+    assert min(scores[1000], scores[1001]) > 0.5 > scores[1002]
+
+
 def toxic_scores(spark, marks, disguised):
     """The scores of ``disguised`` texts, made up for the test, once ``marks`` are learned; the last text is clean."""
     docs, labels = labelled(spark, marks, "toxic")
