@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.llm.corpus import read_table
-from lotledger.llm.hashed_logistic import Settings, fit, labelled_texts, score
+from lotledger.llm.hashed_logistic import Settings, fit, score
 from lotledger.llm.textspans import SPACED_WORD, gram_hashes, span_hashes, word_bounds, word_rows
 
 #: A document counts as good from this score on.
@@ -61,8 +61,8 @@ def quality_scores(documents: DataFrame, labels: DataFrame, learn_from: Column |
     score is 0.5.
     """
     learn_from = F.lit(True) if learn_from is None else learn_from
-    labelled = labelled_texts(documents, labels, "quality", learn_from)
-    return score(documents, word_features, fit(labelled, word_features, settings))
+    known = labels.where(learn_from).select("doc_id", F.col("quality").alias("label"))
+    return score(documents, word_features, fit(documents, known, word_features, settings))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

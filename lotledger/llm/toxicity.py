@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.llm.corpus import map_texts, read_table
-from lotledger.llm.hashed_logistic import Features, Settings, fit, labelled_texts, score, scored_below
+from lotledger.llm.hashed_logistic import Features, Settings, fit, score, scored_below
 from lotledger.llm.textspans import ALNUM_WORD, LOWER, mix, span_hashes, text_chunks, word_bounds, word_rows
 from lotledger.session import checkpoint_table
 
@@ -98,13 +98,11 @@ def character_model(documents: DataFrame) -> np.ndarray:
     return np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32).reshape(-1)
 
 
-def word_model(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of the words in ``labelled`` (text), and their log probabilities.
+def word_model(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the words in all ``documents`` (text), and their log probabilities.
 
-    Only words that the classifier learns from can change a score, so the labelled
-    texts hold every word worth finding. All are counted; those rarer than one in
-    ``RAREST`` are no words to look for in spaced-out letters, which also bounds the
-    table that every task holds.
+    All words are counted; those rarer than one in ``RAREST`` are no words to look for
+    in spaced-out letters, which also bounds the table that every task holds.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +112,7 @@ def word_model(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
                 words, times = np.unique(span_hashes(data, *word_bounds(data, offsets, ALNUM_WORD)[:2]), return_counts=True)
                 yield pa.record_batch([pa.array(words.view(np.int64)), pa.array(times)], names=["word", "times"])
 
-    counted = checkpoint_table(map_texts(labelled.select("text"), run, "word long, times long").groupBy("word").agg(F.sum("times").alias("times")))
+    counted = checkpoint_table(map_texts(documents.select("text"), run, "word long, times long").groupBy("word").agg(F.sum("times").alias("times")))
     total = counted.agg(F.sum("times")).first()[0] or 1
     found = counted.where(F.col("times") * RAREST >= total).toArrow()
     words, times = found["word"].to_numpy().view(np.uint64), found["times"].to_numpy()
@@ -271,9 +269,8 @@ def _decoder(characters: bytes):
 
 
 def _fitted(documents: DataFrame, labels: DataFrame, learn_from: Column, settings: Settings) -> tuple[Features, np.ndarray]:
-    labelled = labelled_texts(documents, labels, "toxic", learn_from)
-    features = partial(restored_features, Language(character_model(documents), *word_model(labelled)))
-    return features, fit(labelled, features, settings)
+    features = partial(restored_features, Language(character_model(documents), *word_model(documents)))
+    return features, fit(documents, labels.where(learn_from).select("doc_id", F.col("toxic").alias("label")), features, settings)
 
 
 def toxicity_scores(documents: DataFrame, labels: DataFrame, learn_from: Column | None = None, settings: Settings = Settings()) -> DataFrame:

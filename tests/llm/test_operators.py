@@ -353,3 +353,30 @@ def test_letters_are_one_word_however_far_apart(spark):
 def test_signs_at_the_end_of_a_word_may_be_letters(spark):
     *toxic, clean = toxic_scores(spark, ["grass", "oasis"], ["gra$$", "gr@$$!", "0@$!$", "word1 word2!"])
     assert min(toxic) > 0.5 > clean
+
+
+def test_shards_agree_on_the_mean_of_their_steps():
+    size = hashed_logistic.BLOCK + 1
+    z, n = np.zeros((2, 2, size))
+    z[0, :2], n[0, :2], z[1, 1], n[1, 1], z[1, -1], n[1, -1] = (1, 2), (1, 3), 4, 5, -2, 0.5
+    rows = [hashed_logistic._steps(a, b, b != 0) for a, b in zip(z, n)]
+    assert [r.num_rows for r in rows] == [1, 2]
+    found = {slot: own for b in hashed_logistic._mean_steps(iter(rows)) for slot, *own in zip(*(c.to_pylist() for c in b.columns))}
+    assert found == {0: [1, 1], 1: [3, 4], size - 1: [-2, 0.5]}
+
+
+def test_texts_stay_in_place_while_labels_are_learned(spark, monkeypatch):
+    """Only features are stored and shuffled, so the room for learning does not depend on how many labels there are."""
+    stored = []
+    monkeypatch.setattr(hashed_logistic, "checkpoint_table", lambda df: stored.append(df.columns) or df.checkpoint())
+    docs, labels = labelled(spark, ["fine!!", "good!!"], "quality")
+    twice = docs.union(docs.where("doc_id < 300"))
+    weights = hashed_logistic.fit(twice, labels.withColumnRenamed("quality", "label"), quality_model.word_features, SMALL)
+    assert weights.any() and stored == [["doc_id", "label"], ["shard", "label", "slots"]]
+
+
+def test_words_are_known_from_unlabelled_texts_too(spark):
+    docs = spark.createDataFrame([(1, "word1 word1"), (2, "snarkwort")], "doc_id long, text string")
+    features, _ = toxicity._fitted(docs, spark.createDataFrame([(1, 0)], "doc_id long, toxic int"), F.lit(True), SMALL)
+    model = features.args[0]
+    assert toxicity.split_words(b"word1snarkwort", model.words, model.chances) == [b"word1", b"snarkwort"]
