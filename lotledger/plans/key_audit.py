@@ -31,18 +31,31 @@ def _keys(t: PropertyTables, column: str) -> DataFrame:
     return getattr(t, table).select(F.col(name).cast("string").alias("key"))
 
 
+def _linked_columns() -> list[list[str]]:
+    """The columns of ``LINKS`` in groups, of which no link leads from one to another."""
+    groups: list[list[str]] = []
+    for link in LINKS:
+        near = [g for g in groups if set(link) & set(g)]
+        groups = [g for g in groups if g not in near] + [list(dict.fromkeys(c for g in [*near, link] for c in g))]
+    return groups
+
+
 def orphan_keys(t: PropertyTables) -> DataFrame:
     """``child, parent, key, rows``: each key of a child column that its parent column lacks.
 
-    Keys compare exactly. Each is counted before it meets the parents, so a frequent
-    one moves as one row per task.
+    Keys compare exactly. Columns that links connect are counted together, so each
+    is read and shuffled once however many links it has, and no join has to hold
+    both sides of one. A frequent key moves as one row per task.
     """
-    def orphans(child, parent):
-        counted = _keys(t, child).where("key IS NOT NULL").groupBy("key").agg(F.count(F.lit(1)).alias("rows"))
-        return counted.join(_keys(t, parent).distinct(), "key", "left_anti").select(
-            F.lit(child).alias("child"), F.lit(parent).alias("parent"), "key", "rows")
+    def orphans(columns):
+        rows = reduce(DataFrame.unionByName, (_keys(t, c).withColumn("_at", F.lit(i)) for i, c in enumerate(columns)))
+        counted = rows.where("key IS NOT NULL").groupBy("key").agg(*(F.count_if(F.col("_at") == i).alias(f"_{i}") for i in range(len(columns))))
+        links = [F.when((F.col(f"_{columns.index(c)}") > 0) & (F.col(f"_{columns.index(p)}") == 0),
+                        F.struct(F.lit(c).alias("child"), F.lit(p).alias("parent"), F.col(f"_{columns.index(c)}").alias("rows")))
+                 for c, p in LINKS if c in columns]
+        return counted.select("key", F.explode(F.array_compact(F.array(*links))).alias("_link")).select("_link.child", "_link.parent", "key", "_link.rows")
 
-    return reduce(DataFrame.unionByName, (orphans(*link) for link in LINKS))
+    return reduce(DataFrame.unionByName, map(orphans, _linked_columns()))
 
 
 def orphan_key_audit(t: PropertyTables, orphans: DataFrame) -> DataFrame:
