@@ -10,14 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotledger.operators.graph import spread_join
+from lotledger.operators.key_lists import free_name
 from lotledger.session import checkpoint_table
 
 #: Rows of a key list up to which it is sent to every task: a few MB.
 BROADCAST_KEYS = 100_000
 
-#: Bits of the table that says which keys may be in a list; it takes a few MB however long the list is.
-LIST_BITS = 1 << 24
-
 #: Bytes of rows that a Python worker gets at once, and the session setting for it.
 BATCH_BYTES = 4 << 20
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -48,14 +46,6 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def free_name(df: DataFrame, wanted: str) -> str:
-    """``wanted``, with underscores added until no column of ``df`` has that name."""
-    taken = {c.lower() for c in df.columns}
-    while wanted.lower() in taken:
-        wanted += "_"
-    return wanted
-
-
 def set_aside(rows: DataFrame, names: set[str]) -> tuple[DataFrame, dict[str, str]]:
     """``rows`` with columns named like one of ``names`` renamed, and how to name them back afterwards."""
     moved = {c: free_name(rows, f"{c}_input") for c in rows.columns if c.lower() in names}
@@ -72,19 +62,3 @@ def join_listed(left: DataFrame, listed: DataFrame, on: str, how: str) -> DataFr
     if listed.count() <= BROADCAST_KEYS:
         return left.join(F.broadcast(listed), on, how)
     return spread_join(left, listed, [on], how)
-
-
-def split_by_list(rows: DataFrame, listed: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
-    """``rows`` whose key may be in ``listed``, and those whose key certainly is not.
-
-    Every task gets a table of bits that the listed keys set by their hash. So rows
-    that a join with the list would not change need not be shuffled for it.
-    """
-    bit = F.pmod(F.xxhash64(on), F.lit(LIST_BITS))
-    word, bits = free_name(rows, "_word"), free_name(rows, "_bits")
-    table = listed.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias(word)).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias(bits))
-    marked = rows.withColumn(word, F.shiftright(bit, 6)).join(F.broadcast(table), word, "left")
-    own = F.lit(1).cast("long").bitwiseAND(F.call_function("shiftright", F.col(bits), bit.bitwiseAND(63).cast("int")))
-    held = F.coalesce(own == 1, F.lit(False))
-    return marked.where(held).select(*rows.columns), marked.where(~held).select(*rows.columns)

@@ -20,8 +20,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.llm.corpus import map_texts, split_by_list
+from lotledger.llm.corpus import map_texts
 from lotledger.llm.textspans import text_chunks
+from lotledger.operators.key_lists import split_by_list
 from lotledger.session import checkpoint_table
 
 #: (bytes, row offsets) to (hashes, row of each hash).

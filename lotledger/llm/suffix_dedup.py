@@ -25,9 +25,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.llm.corpus import read_table, split_by_list
+from lotledger.llm.corpus import read_table
 from lotledger.llm.textspans import mix, span_hashes, text_chunks
 from lotledger.operators.graph import spread_join
+from lotledger.operators.key_lists import split_by_list
 from lotledger.session import checkpoint_table, new_run_dir
 
 #: Bytes of a string that counts as repeated, and of the grams that anchor it.

@@ -42,6 +42,7 @@ from lotledger.functions.predicates import (
 from lotledger.operators.aggregates import deed_date
 from lotledger.operators.filters import filter_amount, filter_doctype, filter_since
 from lotledger.operators.joins import join_legals, join_lots, join_parties_master
+from lotledger.operators.key_lists import split_by_list
 from lotledger.operators.lots import lot_attributes
 from lotledger.rules import DEFAULT_RULES, Rules
 from lotledger.sources.tables import PropertyTables
@@ -55,6 +56,17 @@ def sale_rows(t: PropertyTables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return filter_amount(filter_since(filter_doctype(t.deed_master, rules.doctype), rules.since), rules.min_amount)
 
 
+def with_rows_of_sales(t: PropertyTables, rules: Rules = DEFAULT_RULES) -> PropertyTables:
+    """``t`` without most party and legal rows of documents that are no sales.
+
+    A table of bits finds them where they lie, so they are in no shuffle of the
+    joins that follow. A few such rows may stay; those joins drop them.
+    """
+    sales = sale_rows(t, rules).select("documentid")
+    return t.with_tables(deed_parties=split_by_list(t.deed_parties, sales, "documentid")[0],
+                         deed_legals=split_by_list(t.deed_legals, sales, "documentid")[0])
+
+
 def qualifying_deeds(t: PropertyTables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Master rows that count as sales, repeats included."""
     return sale_rows(t, rules).select("documentid", "doctype", "docdate", "docamount")

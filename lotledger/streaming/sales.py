@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lotledger.operators.deeds import buyer_lot_years
+from lotledger.operators.deeds import buyer_lot_years, with_rows_of_sales
 from lotledger.operators.lots import lot_attributes
 from lotledger.plans.buyers import sale_points
 from lotledger.plans.keystore import DistinctKeyStore
@@ -57,7 +57,7 @@ def zip_sales_store(spark: SparkSession, root: str) -> DistinctKeyStore:
 def zip_sale_keys(t: PropertyTables, master_batch: DataFrame, rules: Rules = DEFAULT_RULES,
                   min_units: int = 3) -> DataFrame:
     """Distinct (year, zipcode, bbl, corp) keys contributed by a batch of master rows."""
-    tb = t.with_tables(deed_master=master_batch)
+    tb = with_rows_of_sales(t.with_tables(deed_master=master_batch), rules)
     lots = lot_attributes(t, min_units=min_units, with_zip=True).select("bbl", "zipcode")
     rows = buyer_lot_years(tb, lots, rules)
     return rows.select("year", "zipcode", "bbl", (F.col("ptype") == "corp").alias("corp")).distinct()
@@ -91,7 +91,8 @@ def start_sale_points(master_stream: DataFrame, load: Callable[[], PropertyTable
     """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        write_table(sale_points(load().with_tables(deed_master=batch), rules), f"{out_path}/batch={batch_id:012d}")
+        arrived = with_rows_of_sales(load().with_tables(deed_master=batch), rules)
+        write_table(sale_points(arrived, rules), f"{out_path}/batch={batch_id:012d}")
 
     w = master_stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "1 minute")
