@@ -33,7 +33,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.operators.deeds import buyer_doc_years, deed_rollup
+from lotledger.operators.deeds import buyer_doc_years, deed_rollup, with_rows_of_sales
 from lotledger.operators.filters import filter_amount, filter_doctype, filter_since
 from lotledger.operators.geometry import base_map_layer, simplify_boundaries
 from lotledger.operators.joins import join_legals
@@ -66,10 +66,11 @@ def stage_sale_inputs(spark: SparkSession, t: PropertyTables, path: str, rules:
     master = filter_amount(filter_since(filter_doctype(t.deed_master, rules.doctype), rules.since),
                            rules.min_amount)
     docs = master.select("documentid").distinct()
+    near = with_rows_of_sales(t, rules)
     staged = {
         "deed_master": master,
-        "deed_parties": t.deed_parties.join(docs, "documentid", "left_semi"),
-        "deed_legals": join_legals(docs, t.deed_legals).select(*t.deed_legals.columns),
+        "deed_parties": near.deed_parties.join(docs, "documentid", "left_semi"),
+        "deed_legals": join_legals(docs, near.deed_legals).select(*t.deed_legals.columns),
     }
     out = {}
     for name, df in staged.items():
