@@ -97,7 +97,7 @@ def building_profiles(t: PropertyTables, rules: Rules = DEFAULT_RULES, min_units
               .groupBy("bbl").agg(F.sort_array(F.collect_set("corporationname")).alias("corporate_owners")))
     stabilized = stabilized_units(t).groupBy("bbl").agg(F.sort_array(F.collect_list(F.struct("year", "units"))).alias("stabilized_units"))
     filed = t.eviction_filings.where("bbl IS NOT NULL").groupBy("bbl").agg(F.count(F.lit(1)).alias("filings"))
-    portfolios = owner_portfolios(t).select("bbl", "portfolio", F.col("lots").alias("portfolio_lots"))
+    portfolios = stored_table(owner_portfolios(t).select("bbl", "portfolio", F.col("lots").alias("portfolio_lots")), "building_profiles")
     for per_lot in (sales, owners, portfolios, stabilized, filed):
         lots = lots.join(per_lot, "bbl", "left")
     return lots.select(
