@@ -9,10 +9,12 @@ byte dozens of times, so three steps narrow down what has to be sorted:
 2. Around an anchor lies a zone, all strings of ``SPAN`` bytes that contain it. Where
    an earlier document has the same zone, all of it is repeated, and that settles
    nearly all copies.
-3. Zones that share an anchor and differ elsewhere are cut into suffixes, which
-   deep-shallow sorting (Manzini and Ferragina, 2004) groups: multikey quicksort to a
-   shallow depth, then blind tries for the groups that are still equal there. What is
-   equal after ``SPAN`` bytes repeats.
+3. A string around an anchor contains the ``HALF`` bytes before it or the ``HALF`` after
+   it. Zones that share an anchor with those bytes, its core on that side, and differ
+   elsewhere are cut into suffixes, which deep-shallow sorting (Manzini and Ferragina,
+   2004) groups: multikey quicksort to a shallow depth, then blind tries for the groups
+   that are still equal there. What is equal after ``SPAN`` bytes repeats. Anchors alone
+   are short phrases that most documents share with some other; cores are not.
 """
 
 from __future__ import annotations
@@ -29,13 +31,15 @@ from lotledger.llm.corpus import read_table
 from lotledger.llm.textspans import mix, span_hashes, text_chunks
 from lotledger.operators.graph import spread_join
 from lotledger.operators.key_lists import split_by_list
-from lotledger.session import checkpoint_table, new_run_dir
+from lotledger.session import checkpoint_table, freed_shuffles, new_run_dir
 
 #: Bytes of a string that counts as repeated, and of the grams that anchor it.
 SPAN = 50
 GRAM = 16
 #: Starts that a string around an anchor can have.
 STARTS = SPAN - GRAM + 1
+#: Bytes beside an anchor that belong to its core: strings that start this far before it, or farther, are early, the rest late.
+HALF = STARTS // 2
 #: Bytes that multikey quicksort sorts by before blind tries take over; a multiple of 8.
 SHALLOW = 16
 #: Bytes of text in which a task looks for shared zones before others do.
@@ -47,10 +51,10 @@ ZONES_PER_BUCKET = 20_000
 _PLACE = np.uint64((1 << 28) - 1)
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(row, place in the text, gram hash, zone hash) of every anchor."""
+def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(row, place in the text, gram hash, zone hash, hashes of the cores of early and of late strings) of every anchor."""
     if len(data) < SPAN:
-        return tuple(np.zeros(0, dtype=t) for t in (np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.zeros(0, dtype=t) for t in (np.int64, np.int64, *[np.uint64] * 4))
     at = np.arange(len(data) - GRAM + 1)
     grams = span_hashes(data, at, at + GRAM)
     # The smallest hash of each run of grams, with its place in the low bits; doubling finds it in few passes.
@@ -63,9 +67,12 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     room = np.repeat(offsets[1:], np.diff(offsets))[: len(least)]
     place = np.unique(least[at[: len(least)] + SPAN <= room] & _PLACE).astype(np.int64)
     row = np.searchsorted(offsets, place, side="right") - 1
-    start, end = np.maximum(place - STARTS + 1, offsets[row]), np.minimum(place + SPAN, offsets[row + 1])
-    zone = span_hashes(data, start, end) ^ mix((place - start).astype(np.uint64))
-    return row, place - offsets[row], grams[place], zone
+    first, last = offsets[row], offsets[row + 1]
+    start, end = np.maximum(place - STARTS + 1, first), np.minimum(place + SPAN, last)
+    # A core that the text cuts off has no strings; equal ones are harmless.
+    cores = np.maximum(place - HALF, first), np.minimum(place + GRAM + HALF, last)
+    zone, early, late = np.split(span_hashes(data, np.concatenate([start, cores[0], place]), np.concatenate([end, place + GRAM, cores[1]])), 3)
+    return row, place - first, grams[place], zone ^ mix((place - start).astype(np.uint64)), early, late
 
 
 class _SharedZones:
@@ -93,36 +100,38 @@ class _SharedZones:
 
 
 def _anchor_lists(documents: DataFrame, buckets: int) -> DataFrame:
-    """Anchors in lists by bucket of their hash: bucket, gram, zone, doc_id, at.
+    """Anchors in lists by bucket of their hash: bucket, early, late, zone, doc_id, at.
 
     Zones that a task has seen in an earlier document are repeated, whatever others
-    hold. They need no comparison, so they go to any bucket, without gram and zone:
+    hold. They need no comparison, so they go to any bucket, without hashes:
     a passage in a third of all documents reaches its own bucket about once per task.
     """
 
+    names = ["bucket", "early", "late", "zone", "doc_id", "at"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = _SharedZones()
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for start, data, offsets in text_chunks(batch.column(1), TEXT_PER_PIECE):
-                row, at, gram, zone = anchors(data, offsets)
+                row, at, gram, zone, early, late = anchors(data, offsets)
                 repeated = shared.repeated(zone, ids[start + row])
                 if repeated.any():
                     anywhere = int(mix(ids[start : start + 1].astype(np.uint64))[0] % np.uint64(buckets))
-                    yield pa.record_batch([pa.array([anywhere], pa.int32()), pa.array([[]], pa.list_(pa.int32())), pa.array([[]], pa.list_(pa.int64())),
+                    yield pa.record_batch([pa.array([anywhere], pa.int32()), *(pa.array([[]], pa.list_(t)) for t in (pa.int32(), pa.int32(), pa.int64())),
                                            pa.array([ids[start + row[repeated]]], pa.list_(pa.int64())), pa.array([at[repeated]], pa.list_(pa.int32()))],
-                                          names=["bucket", "gram", "zone", "doc_id", "at"])
-                    row, at, gram, zone = (x[~repeated] for x in (row, at, gram, zone))
+                                          names=names)
+                    row, at, gram, zone, early, late = (x[~repeated] for x in (row, at, gram, zone, early, late))
                 bucket = ((gram >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
                 order = np.argsort(bucket, kind="stable")
                 bucket = bucket[order]
                 new = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1]))) if len(bucket) else np.zeros(0, dtype=np.int64)
                 cuts = pa.array(np.append(new, len(bucket)).astype(np.int32))
-                lists = [gram.astype(np.uint32).view(np.int32), zone.view(np.int64), ids[start + row], at.astype(np.int32)]
+                lists = [*(x.astype(np.uint32).view(np.int32) for x in (early, late)), zone.view(np.int64), ids[start + row], at.astype(np.int32)]
                 yield pa.record_batch([pa.array(bucket[new]), *(pa.ListArray.from_arrays(cuts, pa.array(x[order])) for x in lists)],
-                                      names=["bucket", "gram", "zone", "doc_id", "at"])
+                                      names=names)
 
-    return documents.mapInArrow(run, "bucket int, gram array<int>, zone array<long>, doc_id array<long>, at array<int>")
+    return documents.mapInArrow(run, "bucket int, early array<int>, late array<int>, zone array<long>, doc_id array<long>, at array<int>")
 
 
 def _runs(*keys: np.ndarray) -> np.ndarray:
@@ -141,10 +150,10 @@ def _settle(table: pa.Table) -> pa.Table:
     """Of one bucket's anchors: zones that an earlier document has too, and zones still to be compared.
 
     Rows: doc_id, at (places with the same zone, or with zones known to be repeated),
-    family (the anchor's gram, if the zone is to be compared with others around the
-    same gram).
+    family (the anchor's core of early or of late strings, if those are to be compared
+    with others around the same core).
     """
-    known = pc.equal(pc.list_value_length(table["gram"]), 0)
+    known = pc.equal(pc.list_value_length(table["zone"]), 0)
     doc, at = _flat(table.filter(known), "doc_id", "at")
     new = np.flatnonzero(np.diff(doc, prepend=doc[:1] - 1))
     repeated = pa.table({"doc_id": pa.array(doc[new], pa.int64()), "family": pa.nulls(len(new), pa.int64()),
@@ -155,27 +164,36 @@ def _settle(table: pa.Table) -> pa.Table:
 
 def _settle_bucket(table: pa.Table) -> pa.Table:
     bucket = table["bucket"][0].as_py()
-    gram, zone, doc, at = _flat(table, "gram", "zone", "doc_id", "at")
-    order = np.lexsort((at, doc, zone, gram))
-    gram, zone, doc, at = gram[order], zone[order], doc[order], at[order]
-    family, same = _runs(gram), _runs(gram, zone)
-    first = np.flatnonzero(np.concatenate(([True], same[1:] != same[:-1])))
-    earliest = doc[first][same]
-    oldest = np.minimum.reduceat(doc, np.flatnonzero(np.concatenate(([True], family[1:] != family[:-1]))))
-    newest = np.maximum.reduceat(doc[first], np.flatnonzero(np.concatenate(([True], family[first][1:] != family[first][:-1]))))
-    # Zones of one family are compared if it has several zones, of several documents.
-    several = np.bincount(family[first]) > 1
-    open_family = several & (newest > oldest)
-    repeated = doc > earliest
-    asked = ~repeated & open_family[family]
-    keep = repeated | asked
-    doc, at, same, asked, gram = doc[keep], at[keep], same[keep], asked[keep], gram[keep]
-    if not len(doc):
-        return pa.table({"doc_id": pa.array([], pa.int64()), "at": pa.array([], pa.list_(pa.int32())), "family": pa.array([], pa.int64())})
-    new = np.flatnonzero(np.concatenate(([True], (doc[1:] != doc[:-1]) | (same[1:] != same[:-1]))))
-    key = (np.int64(bucket) << 32) | gram[new].view(np.uint32).astype(np.int64)
-    return pa.table({"doc_id": pa.array(doc[new]), "at": pa.ListArray.from_arrays(pa.array(np.append(new, len(doc)).astype(np.int32)), pa.array(at)),
-                     "family": pa.array(key, mask=~asked[new])})
+    early, late, zone, doc, at = _flat(table, "early", "late", "zone", "doc_id", "at")
+    order = np.lexsort((at, doc, early, zone))
+    zone, doc, at = zone[order], doc[order], at[order]
+    same = _runs(zone, early[order])
+    first = np.flatnonzero(np.diff(same, prepend=-1))
+    earliest = doc[first]
+    repeated = doc > earliest[same]
+    found = [(repeated, None)]
+    for late_side, core in enumerate((early, late)):
+        core = core[order[first]]
+        # Zones around one core are compared if they are of several documents.
+        asked = ~repeated & _of_several(core, earliest)[same]
+        found.append((asked, (np.int64(2 * bucket + late_side) << 32) | core.view(np.uint32).astype(np.int64)))
+    tables = []
+    for keep, family in found:
+        kept_doc, kept_at, kept_zone = doc[keep], at[keep], same[keep]
+        new = np.flatnonzero(np.diff(kept_zone, prepend=-1) | np.diff(kept_doc, prepend=kept_doc[:1]))
+        tables.append(pa.table({"doc_id": pa.array(kept_doc[new]), "at": pa.ListArray.from_arrays(pa.array(np.append(new, len(kept_doc)).astype(np.int32)), pa.array(kept_at)),
+                                "family": pa.nulls(len(new), pa.int64()) if family is None else pa.array(family[kept_zone[new]])}))
+    return pa.concat_tables(tables)
+
+
+def _of_several(core: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Whether some place with the same ``core`` has another ``doc``."""
+    order = np.argsort(core, kind="stable")
+    kind = _runs(core[order])
+    new = np.flatnonzero(np.diff(kind, prepend=-1))
+    several = np.zeros(len(core), dtype=bool)
+    several[order] = (np.minimum.reduceat(doc[order], new) < np.maximum.reduceat(doc[order], new))[kind]
+    return several
 
 
 def equal_suffixes(kind: np.ndarray, starts: np.ndarray, data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -263,7 +281,7 @@ def _compare(table: pa.Table) -> pa.Table:
 
 
 def _compare_frequent(zones: DataFrame) -> DataFrame:
-    """What ``_compare`` finds, for anchors that have too many zones for one task.
+    """What ``_compare`` finds, for cores that have too many zones for one task.
 
     Every string of ``SPAN`` bytes is hashed, and its smallest doc_id is found where
     the strings lie before any of them meet.
@@ -304,7 +322,7 @@ def without_repeats(documents: DataFrame, zones_per_task: int = ZONES_PER_BUCKET
     remaining bytes; a cut may fall within a character. A NULL text is empty. Texts
     shorter than ``SPAN`` bytes stay whole. Rows of one doc_id never remove from
     each other, and they must have equal texts: the id stands for the text. Rows
-    without a doc_id stay whole. An anchor with more than ``zones_per_task`` different
+    without a doc_id stay whole. A core with more than ``zones_per_task`` different
     zones is compared by many tasks.
     """
     spark = documents.sparkSession
@@ -313,18 +331,21 @@ def without_repeats(documents: DataFrame, zones_per_task: int = ZONES_PER_BUCKET
     size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     run = new_run_dir(spark, "suffix_dedup")
     settled = f"{run}/zones"
-    (_anchor_lists(known, size // TEXT_PER_BUCKET + 1).groupBy("bucket")
-     .applyInArrow(_settle, "doc_id long, at array<int>, family long").write.parquet(settled))
+    with freed_shuffles(spark):
+        (_anchor_lists(known, size // TEXT_PER_BUCKET + 1).groupBy("bucket")
+         .applyInArrow(_settle, "doc_id long, at array<int>, family long").write.parquet(settled))
     zones = spark.read.parquet(settled)
     asked = zones.where("family IS NOT NULL")
 
     def with_text(asked: DataFrame) -> DataFrame:
         wanted = asked.groupBy("doc_id").agg(F.collect_list(F.struct("at", "family")).alias("zones"))
-        before = lambda z: F.least(z["at"][0], F.lit(STARTS - 1))
+        late = lambda z: F.shiftright(z["family"], 32) % 2 == 1
+        farthest = lambda z: F.when(late(z), HALF - 1).otherwise(STARTS - 1)
+        before = lambda z: F.least(z["at"][0], farthest(z))
         return split_by_list(known, asked, "doc_id")[0].join(wanted, "doc_id").withColumn("data", F.encode("text", "UTF-8")).select(
             "doc_id", F.explode(F.transform("zones", lambda z: F.named_struct(
                 F.lit("at"), z["at"], F.lit("family"), z["family"], F.lit("before"), before(z),
-                F.lit("zone"), F.substring(F.col("data"), F.greatest(z["at"][0] - STARTS + 2, F.lit(1)), before(z) + SPAN)))).alias("z")).select("doc_id", "z.*")
+                F.lit("zone"), F.substring(F.col("data"), F.greatest(z["at"][0] - farthest(z) + 1, F.lit(1)), before(z) + F.when(late(z), SPAN).otherwise(SPAN - HALF))))).alias("z")).select("doc_id", "z.*")
 
     frequent = checkpoint_table(asked.groupBy("family").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > zones_per_task).select("family"))
     some_frequent = not frequent.isEmpty()
@@ -338,7 +359,8 @@ def without_repeats(documents: DataFrame, zones_per_task: int = ZONES_PER_BUCKET
     whole = zones.where("family IS NULL").select("doc_id", "at", F.lit(1 - STARTS).alias("from"), F.lit(SPAN).alias("until"))
     spans = whole.unionByName(compared).groupBy("doc_id").agg(F.flatten(F.collect_list(F.transform("at", lambda a: F.named_struct(
         F.lit("from"), a + F.col("from"), F.lit("until"), a + F.col("until"))))).alias("spans"))
-    spans.write.parquet(f"{run}/spans")
+    with freed_shuffles(spark):
+        spans.write.parquet(f"{run}/spans")
     spans = spark.read.parquet(f"{run}/spans")
     some, none = split_by_list(documents, spans, "doc_id")
     cut = some.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +26,28 @@ def shared_work_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+#: Session setting by which a query removes its shuffle files when it ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Tables written within leave no shuffle files behind.
+
+    Otherwise those stay on the executors' disks until the driver happens to collect
+    its garbage, so a job of several steps holds the shuffles of all of them.
+    """
+    before = spark.conf.get(FREE_SHUFFLES, None)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(FREE_SHUFFLES)
+        else:
+            spark.conf.set(FREE_SHUFFLES, before)
+
+
 def has_shared_dir(spark: SparkSession) -> bool:
     """Whether the session names a shared folder (see :func:`shared_work_dir`)."""
     sc = spark.sparkContext

@@ -4,7 +4,10 @@ import base64
 import hashlib
 import io
 import re
+import time
 from collections import Counter
+from contextlib import suppress
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -24,6 +27,7 @@ from lotledger.llm import (
     url_filters,
     warc,
 )
+from lotledger.session import FREE_SHUFFLES
 
 SCHEMA = "doc_id long, text string, source string, n_chars long, size string"
 SHARED = "a passage of more than fifty bytes that several of the documents have in common "
@@ -156,6 +160,42 @@ def test_repeats_equal_brute_force(spark, odd, empty, zones_per_task):
     assert suffix_dedup.without_repeats(empty).count() == 0
 
 
+def random_texts(spark, n, length, phrase=""):
+    """Documents of random letters, made up for the test, around ``phrase``."""
+    rng = np.random.default_rng(n)
+    side = lambda: rng.integers(97, 123, length, dtype=np.uint8).tobytes().decode()
+    return spark.createDataFrame([(i, side() + phrase + side()) for i in range(n)], "doc_id long, text string")
+
+
+def test_short_phrases_are_not_compared(spark):
+    """Phrases that cannot belong to a common string of 50 bytes leave nothing to compare; longer ones do."""
+    for phrase, compared in (("As everyone KNOWS, IN BRIEF", False), ("As everyone KNOWS, IN BRIEF, AND SO ON AND ON", True)):
+        lists = suffix_dedup._anchor_lists(random_texts(spark, 40, 80, phrase), 1)
+        settled = lists.groupBy("bucket").applyInArrow(suffix_dedup._settle, "doc_id long, at array<int>, family long")
+        assert settled.isEmpty() != compared
+
+
+def test_finished_steps_leave_no_shuffle_files(spark):
+    folders = [str(d) for d in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
+    docs, setting = random_texts(spark, 40, 10_000), spark.conf.get(FREE_SHUFFLES)
+
+    def shuffles():
+        sizes = {}
+        for f in (f for d in folders for f in Path(d).glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                sizes[f] = f.stat().st_size
+        return sizes
+
+    before = shuffles()
+    suffix_dedup.without_repeats(docs)
+    for _ in range(20):
+        left = sum(size for f, size in shuffles().items() if f not in before)
+        if left < 100_000:
+            break
+        time.sleep(0.2)
+    assert left < 100_000 and spark.conf.get(FREE_SHUFFLES) == setting
+
+
 def test_zones_are_repeated_after_their_smallest_document():
     shared = suffix_dedup._SharedZones()
     pieces = [([7, 7, 8], [3, 5, 9]), ([7, 8, 7], [3, 9, 4]), ([8, 7, 7, 7], [1, 2, 2, 3]), ([7], [3]), ([], []), ([7], [4])]
