Incremental buyer sales: a batch's own rows are no longer compared with its documents

Symptom: incremental_sales_by_buyer_type read and shuffled every batch several times after storing it.
Evidence: each of the three stored tables was joined with the list of the batch's documents, though all rows of the batch are in that list; over 1.0 million documents the job read 51.3 million rows, with 157 shuffles and 52 sort-merge joins in its plans.
Fix: a batch's own rows are taken as they are, its buckets are known from folder names, and only rows of other batches in these buckets are joined with the list, if there are any.
Effect: at 1 GB of input CPU 1528 -> 1127 s, shuffle 5.32 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 5.24 -> 4.96 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 342 -> 201 MB; at 6 GB of input CPU 6407 -> 4142 s, shuffle 33.09 -> 25.14 GB, spill 0.00 -> 0.00 GB, read 30.50 -> 28.87 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 1553 -> 1101 s, shuffle 5.26 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 5.20 -> 4.92 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 342 -> 201 MB.

@@ -23,7 +23,7 @@ from lotledger.operators.lots import lot_attributes
 from lotledger.plans.keystore import latest_version
 from lotledger.plans.lot_bitmaps import LotBitmaps
 from lotledger.rules import DEFAULT_RULES, Rules
-from lotledger.sources.sinks import is_committed, write_table
+from lotledger.sources.sinks import is_committed, partition_values, write_table
 from lotledger.sources.tables import PropertyTables
 
 BUYER_GROUPS = ["ptype", "year"]
@@ -52,9 +52,10 @@ class IncrementalBuyerSales:
         """Keep the rows of a batch; return all rows received of the documents in it.
 
         A bucket holds the documents whose ids begin with the same digits, which are
-        the date of recording. Only buckets with documents of the batch are read.
+        the date of recording. The batch's own rows are all wanted, so only rows of other
+        batches in its buckets are compared with its documents.
         """
-        arrived, stored = {}, {}
+        arrived, others, buckets = {}, {}, set()
         for name in DOCUMENT_TABLES:
             schema = (getattr(self.lots, name, None) or getattr(batch, name)).schema
             path = f"{self.received}/{name}/batch={batch_id:012d}"
@@ -62,15 +63,18 @@ class IncrementalBuyerSales:
                 rows = getattr(batch, name).withColumn("bucket", F.coalesce(F.substring("documentid", 1, self.bucket_digits), F.lit("")))
                 # Tasks gather whole buckets, and several share a very large one.
                 write_table(rows.hint("rebalance", "bucket"), path, partition_by=["bucket"])
-            reader = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("bucket", T.StringType())]))
-            arrived[name] = reader.option("basePath", path).parquet(path)
+            # As many as there are recording months, or years, in the batch.
+            buckets |= partition_values(self.spark, path, "bucket")
             reader = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", T.StringType()), T.StructField("bucket", T.StringType())]))
-            stored[name] = reader.parquet(f"{self.received}/{name}").drop("batch")
-        touched = reduce(DataFrame.union, (df.select("bucket", "documentid") for df in arrived.values())).distinct()
-        # As many as there are recording months, or years, in the batch.
-        buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
-        documents = touched.select("documentid")
-        return batch.with_tables(**{n: df.where(F.col("bucket").isin(buckets)).drop("bucket").join(documents, "documentid", "left_semi") for n, df in stored.items()})
+            stored = reader.parquet(f"{self.received}/{name}")
+            own = F.col("batch") == f"{batch_id:012d}"
+            arrived[name], others[name] = stored.where(own), stored.where(~own)
+        documents = reduce(DataFrame.union, (df.select("documentid") for df in arrived.values())).distinct()
+        rows = {}
+        for name in DOCUMENT_TABLES:
+            mine, near = (df.where(F.col("bucket").isin(buckets)).drop("batch", "bucket") for df in (arrived[name], others[name]))
+            rows[name] = mine if near.isEmpty() else mine.union(near.join(documents, "documentid", "left_semi"))
+        return batch.with_tables(**rows)
 
     def document_keys(self, rows: PropertyTables) -> DataFrame:
         """Distinct (buyer type, year, lot) of whole documents."""

@@ -8,6 +8,8 @@ is the leftover of a stopped job and is rewritten on restart.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -35,6 +37,17 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> set[str]:
+    """The values of the partition column ``column`` in the table at ``path``, by the names of its folders.
+
+    No rows are read. NULL and empty values, which share a folder, are left out.
+    """
+    fs, hpath = _fs_and_path(spark, path)
+    names = (status.getPath().getName() for status in fs.listStatus(hpath))
+    values = {unquote(n.partition("=")[2]) for n in names if n.startswith(f"{column}=")}
+    return values - {"__HIVE_DEFAULT_PARTITION__"}
+
+
 def write_table(df: DataFrame, path: str, partition_by=None, fmt: str = "parquet") -> str:
     """Write ``df`` as a whole table at ``path`` (replacing a partial leftover there)."""
     w = df.write.mode("overwrite").format(fmt)

@@ -27,7 +27,7 @@ from lotledger.sources.jdbc import conform, jdbc_options_from_env, key_ranges
 from lotledger.sources.schemas import SCHEMAS
 from lotledger.sources.sinks import write_csv
 from lotledger.sources.sql_files import run_sql_file
-from lotledger.sources.tables import load_tables
+from lotledger.sources.tables import PropertyTables, load_tables
 from lotledger.streaming.sales import (
     read_master_stream,
     sale_point_events,
@@ -35,6 +35,8 @@ from lotledger.streaming.sales import (
     start_sales_by_zip,
     zip_sales_store,
 )
+from tests.golden_case import _frame, golden_tables
+from tests.test_plans import physical
 
 
 def sorted_rows(df, cols=None):
@@ -152,6 +154,27 @@ def test_a_batch_reads_only_the_months_of_its_documents(spark, sf001, scratch, c
     assert re.search(r"PartitionFilters: \[[^]]*bucket#\d+ = 201005", capsys.readouterr().out)
 
 
+def test_only_rows_of_other_batches_are_compared_with_the_documents_of_a_batch(spark, scratch):
+    names = ("deed_master", "deed_parties", "deed_legals")
+
+    def batch(*ids):
+        return PropertyTables(**{n: _frame(spark, n, [{"documentid": i} for i in ids]) for n in names})
+
+    def ids(rows):
+        return sorted(r.documentid for r in rows.collect())
+
+    # Made-up ids: one comes twice, one has signs that folder names cannot hold, two are missing.
+    inc = IncrementalBuyerSales(spark, scratch, golden_tables(spark))
+    first = inc.receive(1, batch("201005a", "201005a", "201005b", "20/0=%c", "", None))
+    for n in names:
+        assert ids(getattr(first, n)) == ["20/0=%c", "201005a", "201005a", "201005b"]
+        assert not re.search("Join|Exchange", physical(getattr(first, n)))
+    second = inc.receive(2, batch("201005a", "201006d"))
+    for n in names:
+        assert ids(getattr(second, n)) == ["201005a", "201005a", "201005a", "201006d"]
+    assert ids(inc.receive(3, batch()).deed_legals) == []
+
+
 def test_lots_are_numbered_without_gaps(spark):
     lots = spark.createDataFrame([(b,) for b in ("1000010001", "1000010007", "1000010007", "1000020001", "5000010009", None)], "bbl string")
     assert sorted(map(tuple, number_lots(lots).collect())) == [("1000010001", 1), ("1000010007", 2), ("1000010007", 2), ("1000020001", 3), ("5000010009", 4)]
