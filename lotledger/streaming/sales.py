Sales by ZIP from a stream: party and legal rows are read once per micro-batch

Symptom: streaming_sales_by_zip read the whole table of legal rows three times for each micro-batch, and the arriving documents again in every step.
Evidence: the search for hot documents and the join with the sales each scanned the legal rows anew, also for micro-batches without a sale; over 100,000 documents the job read 5.5 million rows.
Fix: a micro-batch's sales and their legal rows are kept on the executors' disks until it is merged; party and legal files without ids in the range of the batch are skipped, and none are read if nothing was sold.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 790 -> 603 s, shuffle 0.34 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 2.55 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 2507 -> 1544 s, shuffle 3.21 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 24.75 -> 15.44 GB, longest task 44 -> 49 s, peak JVM execution memory of a task 352 -> 199 MB; with hot keys, at 1 GB of input CPU 744 -> 570 s, shuffle 0.38 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 2.56 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -17,13 +17,15 @@ are exactly-once across a stop and restart from their checkpoint:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lotledger.operators.deeds import buyer_lot_years, with_rows_of_sales
+from lotledger.operators.deeds import buyer_lot_years, qualifying_deeds, with_rows_of_sales
 from lotledger.operators.lots import lot_attributes
 from lotledger.plans.buyers import sale_points
 from lotledger.plans.keystore import DistinctKeyStore
@@ -43,6 +45,28 @@ def read_master_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     return r.parquet(path)
 
 
+@contextmanager
+def arrived_sales(t: PropertyTables, master_batch: DataFrame, rules: Rules = DEFAULT_RULES) -> Iterator[PropertyTables]:
+    """The sales of a micro-batch as ``deed_master``, with their party and legal rows.
+
+    The sales and their legal rows are read repeatedly by the analyses, so both are kept
+    on the executors' disks until the block ends. Ids begin with the date of recording:
+    of party and legal tables that grow in this order, only the files are read that hold
+    ids between the least and the greatest one of the batch.
+    """
+    sales = qualifying_deeds(t.with_tables(deed_master=master_batch), rules).persist(StorageLevel.DISK_ONLY)
+    kept = [sales]
+    try:
+        least, greatest = sales.agg(F.min("documentid"), F.max("documentid")).first()
+        near = {n: getattr(t, n).where(F.col("documentid").between(least, greatest)) for n in ("deed_parties", "deed_legals")}
+        arrived = with_rows_of_sales(t.with_tables(deed_master=sales, **near), rules)
+        kept.append(arrived.deed_legals.select("documentid", "bbl").persist(StorageLevel.DISK_ONLY))
+        yield arrived.with_tables(deed_legals=kept[-1])
+    finally:
+        for rows in kept:
+            rows.unpersist()
+
+
 def _zip_counts(keys: DataFrame) -> DataFrame:
     per_lot = keys.groupBy("year", "zipcode", "bbl").agg(F.bool_or("corp").alias("corp"))
     return (per_lot.groupBy("year", "zipcode")
@@ -57,9 +81,13 @@ def zip_sales_store(spark: SparkSession, root: str) -> DistinctKeyStore:
 def zip_sale_keys(t: PropertyTables, master_batch: DataFrame, rules: Rules = DEFAULT_RULES,
                   min_units: int = 3) -> DataFrame:
     """Distinct (year, zipcode, bbl, corp) keys contributed by a batch of master rows."""
-    tb = with_rows_of_sales(t.with_tables(deed_master=master_batch), rules)
+    return zip_lot_keys(with_rows_of_sales(t.with_tables(deed_master=master_batch), rules), rules, min_units)
+
+
+def zip_lot_keys(t: PropertyTables, rules: Rules = DEFAULT_RULES, min_units: int = 3) -> DataFrame:
+    """Distinct (year, zipcode, bbl, corp) keys of all sales in ``t``."""
     lots = lot_attributes(t, min_units=min_units, with_zip=True).select("bbl", "zipcode")
-    rows = buyer_lot_years(tb, lots, rules)
+    rows = buyer_lot_years(t, lots, rules)
     return rows.select("year", "zipcode", "bbl", (F.col("ptype") == "corp").alias("corp")).distinct()
 
 
@@ -75,7 +103,8 @@ def start_sales_by_zip(master_stream: DataFrame, load: Callable[[], PropertyTabl
     store = zip_sales_store(spark, store_root)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch_id, zip_sale_keys(load(), batch, rules))
+        with arrived_sales(load(), batch, rules) as arrived:
+            store.merge(batch_id, zip_lot_keys(arrived, rules))
 
     w = master_stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "1 minute")

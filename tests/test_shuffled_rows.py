@@ -1,5 +1,7 @@
 """What the analyses leave out of their shuffles."""
 
+from pyspark.sql import functions as F
+
 from lotledger.operators.deeds import with_rows_of_sales
 from lotledger.plans import portfolios, report_run
 from lotledger.plans.key_audit import LINKS, orphan_keys
@@ -41,6 +43,27 @@ def test_arriving_and_staged_documents_bring_only_their_own_rows(spark, scratch,
     assert "d11" not in {r.documentid for r in staged.deed_parties.collect()}
 
 
+def test_rows_of_arriving_sales_are_read_once(spark, scratch):
+    t = golden_tables(spark)
+    for name in ("deed_parties", "deed_legals"):
+        # Rows come twice, and some have no document.
+        rows = getattr(t, name)
+        odd = rows.union(rows).union(rows.withColumn("documentid", F.lit(None).cast("string")))
+        odd.write.parquet(f"{scratch}/{name}")
+        t = t.with_tables(**{name: spark.read.schema(rows.schema).parquet(f"{scratch}/{name}")})
+    without_id = t.deed_master.withColumn("documentid", F.lit(None).cast("string"))
+    batch = t.deed_master.where("documentid IN ('d02', 'd04', 'd10')").union(without_id)
+    with sales.arrived_sales(t, batch) as arrived:
+        kept = (arrived.deed_master, arrived.deed_legals)
+        assert all(rows.storageLevel.useDisk for rows in kept)
+        assert "GreaterThanOrEqual(documentid,d02), LessThanOrEqual(documentid,d04)" in physical(arrived.deed_parties)
+        got = sorted(map(tuple, sales.zip_lot_keys(arrived, min_units=1).collect()))
+    assert got == sorted(map(tuple, sales.zip_sale_keys(t, batch, min_units=1).collect())) != []
+    assert not any(rows.storageLevel.useDisk for rows in kept)
+    with sales.arrived_sales(t, t.deed_master.limit(0)) as arrived:
+        assert sales.zip_lot_keys(arrived).isEmpty() and sales.sale_points(arrived).isEmpty()
+
+
 def test_profiles_join_portfolios_that_are_stored(spark, monkeypatch):
     stored = []
     monkeypatch.setattr(portfolios, "stored_table", lambda df, job: stored.append(df.columns) or df)
